@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.defaults import STUDY_PERIOD
 from candlemill.operators import growth, layers, listing
-from candlemill.operators.bars import in_cents, latest_downloads, with_daily_moves
+from candlemill.operators.bars import current_bars, latest_downloads
 from candlemill.operators.rolling import with_long_indicators
 from candlemill.period import Period
 from candlemill.schemas import BRONZE, SILVER, conform
@@ -32,7 +32,7 @@ class Datasets(InputTables):
     @cached_property
     def bars(self) -> DataFrame:
         """Every current bar in cents, with its daily moves."""
-        return with_daily_moves(in_cents(self.downloads))
+        return current_bars(self.price_bars)
 
     @cached_property
     def study_tickers(self) -> DataFrame:
@@ -46,13 +46,12 @@ class Datasets(InputTables):
 
     def in_study(self, rows: DataFrame) -> DataFrame:
         """The rows of the study's tickers, with their company. Reduce hot tickers first."""
-        return listing.with_company(listing.of_tickers(rows, self.study_tickers))
+        return listing.with_company(rows.join(self.study_tickers, "ticker"))
 
     def narrowed_to(self, tickers: DataFrame) -> "Datasets":
         """The same study for only some of its tickers."""
         narrowed = Datasets(self.spark, self.data_dir, self.period)
-        narrowed.price_bars = self.price_bars
-        narrowed.study_tickers = listing.of_tickers(self.study_tickers, tickers)
+        narrowed.study_downloads = listing.of_tickers(self.study_downloads, tickers)
         return narrowed
 
     @cached_property
@@ -63,7 +62,7 @@ class Datasets(InputTables):
     @cached_property
     def study_bars(self) -> DataFrame:
         """The study's current bars in cents, with their daily moves."""
-        return with_daily_moves(in_cents(self.study_downloads))
+        return self.in_study(current_bars(self.period_rows))
 
     @cached_property
     def study_indicators(self) -> DataFrame:

@@ -15,6 +15,9 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Relative changes that exceed the error of scaling a double by a power of ten.
+_NUDGES = (1e-14, -1e-14)
+
 
 def finite(value: str) -> Column:
     """The value, or null in place of NaN and the infinities."""
@@ -22,23 +25,26 @@ def finite(value: str) -> Column:
 
 
 def rounded(value: str, places: int) -> Column:
-    """A double rounded to ``places``; the same as Spark's ``round``, but several times faster."""
-    is_clear, units = _nearest_units(value, places)
-    return F.expr(f"if({is_clear}, {units} / 1e{places}, round({value}, {places}))")
+    """A double rounded to ``places``; the same as Spark's ``round``, but many times faster."""
+    return _rounded(value, places, by_printing=f"round({value}, {places})")
 
 
 def to_cents(value: str) -> Column:
     """A double rounded to cents; null if it is not finite or too large for ``decimal(38,2)``."""
-    is_clear, units = _nearest_units(value, 2)
-    return F.expr(f"if({is_clear}, {units} / 100, double(try_cast({value} AS decimal(38,2))))")
+    return _rounded(value, 2, by_printing=f"double(try_cast({value} AS decimal(38,2)))")
 
 
-def to_decimal(value: str, places: int) -> Column:
-    """A double as ``decimal(38, places)``; null if it is not finite or does not fit."""
+def decimal_sql(value: str, places: int) -> str:
+    """SQL that casts a double to ``decimal(38, places)`` as ``try_cast`` does, but faster."""
     is_clear, units = _nearest_units(value, places)
-    target = f"decimal(38,{places})"
-    from_units = f"cast(cast(bigint({units}) AS decimal(15,0)) * 1e-{places}BD AS {target})"
-    return F.expr(f"if({is_clear}, {from_units}, try_cast({value} AS {target}))")
+    last_place = f"cast(1e-{places}BD AS decimal(17,{places}))"
+    number = f"""if(
+        {is_clear},
+        cast(floor({units}) AS decimal(20,0)) * {last_place},
+        try_cast({value} AS decimal(38,{places})))"""
+    # Spark compiles a repeated expression once, as a method of its own. Inlined, the casts of a
+    # wide table would make one method of over 8,000 bytes, which the JVM only ever interprets.
+    return f"least({number}, {number})"
 
 
 def whole_units(value: str, places: int) -> Column:
@@ -65,11 +71,16 @@ def exact_mean(value: str, places: int, result_places: int) -> Column:
     return divide_half_up(total, F.expr(f"count({value}) * {10**places}"), result_places)
 
 
+def _rounded(value: str, places: int, by_printing: str) -> Column:
+    is_clear, units = _nearest_units(value, places)
+    return F.expr(f"if({is_clear}, {units} / 1e{places}, {by_printing})")
+
+
 def _nearest_units(value: str, places: int) -> tuple[str, str]:
-    """SQL for whether plain arithmetic rounds ``value`` correctly, and for the count it gives.
+    """SQL for whether plain arithmetic can round a value, and for the whole units that it gives.
 
-    Spark rounds a double by printing it. Only numbers next to a tie, or so large that scaling
-    blurs the tie, need that.
+    It can if a slight nudge either way leads to the same result. Ties, their closest neighbours and
+    very large numbers are left to Spark, which rounds a double by printing it.
     """
-    scaled = f"({value}) * 1e{places}"
-    return f"abs({scaled} - rint({scaled})) < 0.49d AND abs({scaled}) < 1e13", f"rint({scaled})"
+    above, below = (f"rint(({value}) * {10**places * (1 + nudge)!r}d)" for nudge in _NUDGES)
+    return f"{above} - {below} = 0", above

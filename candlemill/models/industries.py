@@ -32,10 +32,9 @@ def predict(
     Returns the predictions, and one row with their accuracy on the labelled tickers. Blocks of
     tickers meet blocks of patterns in tiles, so neither has to fit into one task or a broadcast.
     """
-    scaled = vectors.withColumn("median_move", F.expr(_MEDIAN_MOVE)).selectExpr(
-        "ticker", "days", f"{_SCALED_CHANGES} AS changes"
-    )
-    tickers = materialized(with_known_industry(scaled, companies))
+    labelled = with_known_industry(vectors, companies)
+    measured = materialized(labelled.withColumn("median_move", F.expr(_MEDIAN_MOVE)))
+    tickers = measured.withColumn("changes", F.expr(_SCALED_CHANGES)).drop("median_move")
     sizes = tickers.agg(F.count("*"), F.count_distinct("industry")).first()
     ticker_blocks, pattern_blocks = (max(1, math.ceil(size / block_size)) for size in sizes)
 

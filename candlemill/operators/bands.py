@@ -76,12 +76,13 @@ def breakout_side(
     )
 
 
-def band_series(banded: DataFrame, company: str | None = None) -> DataFrame:
-    """Close and bands for charting, each company's rows together and oldest first."""
-    chosen = banded if company is None else banded.where(F.col("company") == company)
-    key = series_key(chosen)
+def band_series(banded: DataFrame) -> DataFrame:
+    """Close and bands for charting, each company's rows oldest first.
+
+    Each company's rows must lie in one partition, as they do after ``with_bands``.
+    """
     return conform(
-        chosen.repartition(key).sortWithinPartitions(key, "trade_date"),
+        banded.sortWithinPartitions(series_key(banded), "trade_date"),
         """company string, trade_date date, close_price decimal(38,2), band_sma decimal(38,6),
         upper_band double, lower_band double""",
     )

@@ -1,6 +1,8 @@
 """From raw downloads to one clean bar per ticker and date."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.returns import percent_move
@@ -19,8 +21,8 @@ def unplaceable(updates: DataFrame) -> DataFrame:
     return updates.where("ticker IS NULL OR trade_date IS NULL").withColumn("reason", reason)
 
 
-def latest_downloads(price_bars: DataFrame) -> DataFrame:
-    """The most recently fetched version of each dated bar, with non-finite prices as null.
+def latest_downloads(price_bars: DataFrame, clean: Callable[[str], Column] = finite) -> DataFrame:
+    """The most recently fetched version of each dated bar, its prices passed through ``clean``.
 
     Each task reduces its own rows before the shuffle, and the shuffle is by ticker *and* date, so
     a ticker that was downloaded over and over cannot overload a task. Rows fetched at the same
@@ -30,13 +32,18 @@ def latest_downloads(price_bars: DataFrame) -> DataFrame:
         dated(price_bars)
         .groupBy(*BAR_KEY)
         .agg(
-            *[F.max_by(finite(price), "fetched_at").alias(price) for price in PRICES],
+            *[F.max_by(clean(price), "fetched_at").alias(price) for price in PRICES],
             F.max_by("volume", "fetched_at").alias("volume"),
             F.max("fetched_at").alias("fetched_at"),
         )
     )
 
 
+def current_bars(price_bars: DataFrame) -> DataFrame:
+    """The latest download of each bar in cents, with its daily moves: what most operators take."""
+    return with_daily_moves(latest_downloads(price_bars, clean=to_cents))
+
+
 def latest_versions(price_bars: DataFrame, updates: DataFrame) -> DataFrame:
     """The winning version of each dated bar among downloads and updates.
 

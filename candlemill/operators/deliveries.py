@@ -9,11 +9,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructType
+from pyspark.sql.types import DecimalType
 
 from candlemill.functions import csv_text
 from candlemill.operators.listing import company_files
-from candlemill.schemas import BAR_KEY, BAR_VALUES, CSV_LABELS, TYPED_VALUES, conform
+from candlemill.schemas import BAR_KEY, BAR_VALUES, CSV_LABELS, TYPED_VALUES, conform, fields_of
 
 # The columns that a delivered file should have, in order.
 DELIVERED = ["trade_date", *BAR_VALUES, "industry"]
@@ -50,7 +50,7 @@ def records_of_lines(lines: DataFrame, universe: DataFrame) -> DataFrame:
         .select("file_name", "block", "ticker", "company", "skip", _layout("names").alias("layout"))
     )
     return (
-        numbered.join(headers, ["file_name", "block"])
+        numbered.join(headers.hint("shuffle_hash"), ["file_name", "block"])
         .where("NOT number <=> skip")
         .select("file_name", "ticker", "company", "layout", "line")
     )
@@ -61,7 +61,9 @@ def records_of_files(files: DataFrame, universe: DataFrame) -> DataFrame:
     listed = _with_lines(files.join(company_files(universe), "file_name"))
     laid_out = listed.where("size(lines) > 1").withColumn("layout", _layout("names"))
     data_lines = F.expr("explode(slice(lines, 2, size(lines))) AS line")
-    return laid_out.select("file_name", "ticker", "company", "layout", data_lines)
+    records = laid_out.select("file_name", "ticker", "company", "layout", data_lines)
+    # Files differ widely in length, so their lines are dealt out evenly before they are parsed.
+    return records.hint("rebalance")
 
 
 def with_texts(records: DataFrame, columns: Iterable[str] = DELIVERED) -> DataFrame:
@@ -87,7 +89,7 @@ def checked(records: DataFrame, schema: str = TYPED_LINES) -> DataFrame:
 
     Only a rejected record keeps its ``line``.
     """
-    fields = [field for field in StructType.fromDDL(schema) if field.name != "company"]
+    fields = [field for field in fields_of(schema) if field.name != "company"]
     places = {f.name: f.dataType.scale for f in fields if isinstance(f.dataType, DecimalType)}
     numbers = {f"_{name}": csv_text.parse_decimal(F.col(name), places[name]) for name in places}
     unreadable = " OR ".join(f"{name} IS NOT NULL AND _{name} IS NULL" for name in places)

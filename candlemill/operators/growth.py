@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from candlemill.defaults import YARDSTICK_RATE, YARDSTICK_YEARS
 from candlemill.functions.names import industry_or_unknown
 from candlemill.functions.returns import compounded, percent_move, present_value
-from candlemill.functions.rounding import divide_half_up, to_decimal
+from candlemill.functions.rounding import divide_half_up
 from candlemill.operators.ordering import with_descending_rank
 from candlemill.schemas import conform
 
@@ -52,8 +52,7 @@ def growth_between(ends: DataFrame) -> DataFrame:
 def with_percent_growth(prices: DataFrame) -> DataFrame:
     """Add ``percent_growth`` from ``starting_price`` to ``final_price``, to two places."""
     move = percent_move("starting_price", "final_price", base="starting_price")
-    unrounded = prices.withColumn("percent_growth", move)
-    return unrounded.withColumn("percent_growth", to_decimal("percent_growth", 2))
+    return prices.withColumn("percent_growth", move.try_cast("decimal(38,2)"))
 
 
 def with_present_value(growth: DataFrame, investment: int | Decimal = 1) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.names import known_industry
 from candlemill.functions.rounding import to_cents
 from candlemill.operators.bands import with_bands
-from candlemill.operators.bars import with_daily_moves
+from candlemill.operators.bars import in_cents, with_daily_moves
 from candlemill.operators.rolling import with_long_indicators
 from candlemill.schemas import LONG_INDICATORS, PRICES
 
@@ -26,13 +26,13 @@ def to_staged(bars: DataFrame) -> DataFrame:
 
 
 def with_rounded_indicators(staged: DataFrame) -> DataFrame:
-    """Round prices and long indicators to cents, now that the indicators have been computed."""
+    """Round prices and long indicators to cents, so that they compare as they do in bronze."""
     return staged.withColumns({name: to_cents(name) for name in [*PRICES, *LONG_INDICATORS]})
 
 
 def to_bronze(staged: DataFrame) -> DataFrame:
-    """Round staged rows to cents and turn the stand-in industry into null."""
-    return with_rounded_indicators(staged).withColumn("industry", known_industry())
+    """Round the prices of staged rows to cents, and turn the stand-in industry into null."""
+    return in_cents(staged).withColumn("industry", known_industry())
 
 
 def to_silver(bronze: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.returns import percent_move
-from candlemill.functions.rounding import to_decimal
 from candlemill.functions.series import earliness, series_key
 from candlemill.operators.layers import with_market_cap
 from candlemill.operators.listing import with_metadata
@@ -82,7 +81,7 @@ def largest_by_year(bars: DataFrame, companies: DataFrame, count: int = 20) -> D
     largest_first = Window.partitionBy("trade_year").orderBy(F.desc("market_cap"), "ticker")
     largest = (
         with_market_cap(with_metadata(year_ends, companies))
-        .withColumn("market_cap", to_decimal("market_cap", 0))
+        .withColumn("market_cap", F.col("market_cap").try_cast("decimal(38,0)"))
         .withColumn("place", F.row_number().over(largest_first))
         .where(F.col("place") <= count)
     )

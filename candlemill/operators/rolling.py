@@ -18,6 +18,7 @@ from candlemill.functions.series import in_date_order, series_key, so_far
 AVERAGE_ROWS = (SHORT_AVERAGE_ROWS, LONG_AVERAGE_ROWS)
 
 _TILE_ROWS = 25
+_ADDITIVE = ("sum", "count")
 
 # Exponential weights grow to at most e to this power before they are started afresh.
 _MAX_LOG_WEIGHT = 300
@@ -64,12 +65,14 @@ def with_trailing(bars: DataFrame, frames: Mapping[str, Trailing]) -> DataFrame:
     for name, (function, column, rows) in frames.items():
         if rows < 1:
             raise ValueError(f"The frame of {name} must hold at least one row")
+        nothing = "0" if function in _ADDITIVE else "null"
         parts = []
         for offset in range(0, rows, _TILE_ROWS):
             length = min(_TILE_ROWS, rows - offset)
             tile = f"_{function}_{column}_{length}"
-            tiles[tile] = f"{function}({column}) OVER ({sequence} ROWS {length - 1} PRECEDING)"
-            parts.append(f"lag({tile}, {offset}) OVER ({sequence})" if offset else tile)
+            aggregate = f"{function}({column}) OVER ({sequence} ROWS {length - 1} PRECEDING)"
+            tiles[tile] = f"coalesce({aggregate}, {nothing})"
+            parts.append(f"lag({tile}, {offset}, {nothing}) OVER ({sequence})" if offset else tile)
         combined[name] = F.expr(_combination(function, parts))
     tiled = bars.withColumns({tile: F.expr(sql) for tile, sql in tiles.items()})
     return tiled.withColumns(combined).drop(*tiles)
@@ -106,8 +109,8 @@ def with_exponential_average(bars: DataFrame, span: int) -> DataFrame:
 
 
 def _combination(function: str, parts: list[str]) -> str:
-    if function in ("sum", "count"):
-        return " + ".join(f"coalesce({part}, 0)" for part in parts)
+    if function in _ADDITIVE:
+        return " + ".join(parts)
     if len(parts) == 1:
         return parts[0]
     return f"{'greatest' if function == 'max' else 'least'}({', '.join(parts)})"

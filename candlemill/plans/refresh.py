@@ -80,7 +80,7 @@ def _reports(warehouse: Warehouse, year: int) -> dict[str, Callable[[], DataFram
         "combined_report": warehouse.combined_report,
         "bronze_quality_report": lambda: profiling.value_report(warehouse.read("bronze")),
         "silver_quality_report": lambda: profiling.schema_report(silver),
-        "company_band_series": lambda: bands.band_series(silver),
+        "company_band_series": lambda: bands.band_series(silver.repartition("company")),
         "investment_report": lambda: growth.investment_report(stakes),
         "portfolio_total": lambda: growth.portfolio_total(stakes),
         "portfolio_share": lambda: growth.portfolio_shares(stakes),

@@ -30,8 +30,9 @@ def company_band_series(
     width: float = BAND_WIDTH,
 ) -> DataFrame:
     """Give the close and its Bollinger bands, ready for a chart, for one company or for all."""
-    banded = bands.with_bands(Datasets(spark, data_dir).study_bars, rows, width)
-    return bands.band_series(banded, company)
+    bars = Datasets(spark, data_dir).study_bars
+    chosen = bars if company is None else bars.where(bars.company == company)
+    return bands.band_series(bands.with_bands(chosen, rows, width))
 
 
 def bollinger_bands_pooled(
@@ -76,7 +77,8 @@ def exponential_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame
 
 def latest_snapshot(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Give a screening table of each company's latest close, size, trend and 52-week range."""
-    return rankings.latest_snapshot(layers.to_bronze(Datasets(spark, data_dir, period).staged))
+    bronze = layers.to_bronze(Datasets(spark, data_dir, period).staged)
+    return rankings.latest_snapshot(layers.with_rounded_indicators(bronze))
 
 
 def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:

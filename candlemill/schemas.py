@@ -1,12 +1,12 @@
 """Column names and types of the tables that the jobs pass to one another."""
 
 from collections.abc import Iterable
+from functools import cache
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, DecimalType, DoubleType, StructField, StructType
 
-from candlemill.functions.rounding import to_decimal
+from candlemill.functions.rounding import decimal_sql
 
 BAR_KEY = ["ticker", "trade_date"]
 PRICES = ["open_price", "high_price", "low_price", "close_price", "adj_close"]
@@ -62,42 +62,37 @@ class MissingColumnsError(ValueError):
     """A table lacks columns that a job needs."""
 
 
-def column_names(schema: str) -> list[str]:
-    """The names in a DDL schema, in order."""
-    return StructType.fromDDL(schema).fieldNames()
+@cache
+def fields_of(schema: str) -> tuple[StructField, ...]:
+    """The fields of a DDL schema, in order."""
+    return tuple(StructType.fromDDL(schema))
 
 
 def pick_columns(schema: str, names: Iterable[str]) -> str:
     """The DDL schema of some of another one's columns."""
-    fields = StructType.fromDDL(schema)
-    return ", ".join(f"{name} {fields[name].dataType.simpleString()}" for name in names)
+    types = {field.name: field.dataType.simpleString() for field in fields_of(schema)}
+    return ", ".join(f"{name} {types[name]}" for name in names)
 
 
-def require_columns(rows: DataFrame, columns: Iterable[str], table: str = "The input") -> None:
-    """Fail, naming every absent column, unless ``rows`` has all of ``columns``."""
-    present = set(rows.columns)
-    missing = [name for name in columns if name not in present]
-    if missing:
-        raise MissingColumnsError(f"{table} lacks required columns: {', '.join(missing)}")
-
-
-def conform(rows: DataFrame, schema: str) -> DataFrame:
+def conform(rows: DataFrame, schema: str, table: str = "The input") -> DataFrame:
     """Keep just the columns of a DDL schema, in its order and with its types.
 
-    Numbers that become decimals are rounded half-up; NaN and whatever does not fit become null.
+    Numbers that become decimals are rounded half-up; NaN and whatever does not fit become null. An
+    absent column is an error, in whose message the rows are called ``table``.
     """
-    wanted = StructType.fromDDL(schema)
-    require_columns(rows, wanted.fieldNames())
-    present = rows.schema
-    return rows.select(*[_converted(field, present[field.name].dataType) for field in wanted])
+    present = {field.name: field.dataType for field in rows.schema}
+    missing = [field.name for field in fields_of(schema) if field.name not in present]
+    if missing:
+        raise MissingColumnsError(f"{table} lacks required columns: {', '.join(missing)}")
+    return rows.selectExpr(*[_converted(field, present[field.name]) for field in fields_of(schema)])
 
 
-def _converted(field: StructField, source: DataType) -> Column | str:
+def _converted(field: StructField, source: DataType) -> str:
     name, target = field.name, field.dataType
     if source == target:
         return name
     if not isinstance(target, DecimalType):
-        return F.col(name).cast(target)
-    if isinstance(source, DoubleType) and target.precision == 38:
-        return to_decimal(name, target.scale).alias(name)
-    return F.col(name).try_cast(target).alias(name)
+        return f"cast({name} AS {target.simpleString()}) AS {name}"
+    if source == DoubleType() and target.precision == 38:
+        return f"{decimal_sql(name, target.scale)} AS {name}"
+    return f"try_cast({name} AS {target.simpleString()}) AS {name}"

@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.schemas import RAW_VALUES, UPDATES, column_names, conform, require_columns
+from candlemill.schemas import RAW_VALUES, UPDATES, conform
 
 INPUT_SCHEMAS = {
     "universe": "ticker string",
@@ -32,9 +32,7 @@ class InputTables:
 
     def read(self, table: str) -> DataFrame:
         """Open a table. A missing column is an error here, not a column of nulls later."""
-        rows = self.spark.read.parquet(self.path(table))
-        require_columns(rows, column_names(INPUT_SCHEMAS[table]), table)
-        return conform(rows, INPUT_SCHEMAS[table])
+        return conform(self.spark.read.parquet(self.path(table)), INPUT_SCHEMAS[table], table)
 
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
         """Open a table as a stream of the files that are added to it."""

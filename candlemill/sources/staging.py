@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from candlemill.functions.series import series_key
-from candlemill.schemas import CSV_LABELS, STAGED, conform
+from candlemill.schemas import CSV_LABELS, STAGED, conform, fields_of
 from candlemill.sources import folders
 from candlemill.sources.stored import empty_table
 
@@ -26,13 +25,13 @@ _STRICT = {"enforceSchema": "false", "mode": "FAILFAST", "multiLine": "true"}
 def write_company_files(staged: DataFrame, folder: str) -> None:
     """Write one CSV file per company, in date order, as ``company=<name>/part-*.csv``.
 
-    A company's earlier file is replaced. Files of companies that are not in ``staged`` stay as
-    they are.
+    A company's earlier file is replaced, and those of other companies stay as they are. Each
+    company's rows must lie in one partition, as they do after the rolling windows.
     """
-    by_company = conform(staged.repartition(series_key(staged)), STAGED_WITH_COMPANY)
     labels = {name: label for name, label in CSV_LABELS.items() if name != "company"}
     (
-        by_company.sortWithinPartitions("company", "trade_date")
+        conform(staged, STAGED_WITH_COMPANY)
+        .sortWithinPartitions("company", "trade_date")
         .withColumnsRenamed(labels)
         .write.mode("overwrite")
         .options(**_DIALECT, partitionOverwriteMode="dynamic")
@@ -67,8 +66,7 @@ def read_combined_file(
 
 
 def _labelled(schema: str) -> StructType:
-    fields = StructType.fromDDL(schema)
-    return StructType([StructField(CSV_LABELS[field.name], field.dataType) for field in fields])
+    return StructType([StructField(CSV_LABELS[f.name], f.dataType) for f in fields_of(schema)])
 
 
 def _unlabelled(rows: DataFrame) -> DataFrame:

@@ -1,10 +1,8 @@
 """Plain Parquet tables: results that are replaced whole, and logs that grow batch by batch."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from candlemill.schemas import conform
+from candlemill.schemas import conform, fields_of
 from candlemill.sources import folders
 
 COMPLETE = "_COMPLETE"
@@ -23,9 +21,8 @@ def materialized(rows: DataFrame) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer drops from joins and unions."""
-    fields = StructType.fromDDL(schema)
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(1).select(*nulls).limit(0)
+    nulls = spark.range(1).selectExpr(*[f"null AS {field.name}" for field in fields_of(schema)])
+    return conform(nulls, schema).limit(0)
 
 
 def read_parts(spark: SparkSession, schema: str, paths: list[str]) -> DataFrame:

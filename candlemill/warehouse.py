@@ -28,6 +28,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         self.spark = spark
         self.folder = folders.output_folder(spark, output_dir)
+        self._company_files: DataFrame | None = None
 
     def path(self, name: str) -> str:
         """Where a table lies."""
@@ -66,11 +67,15 @@ class Warehouse:
 
     def write_company_files(self, staged: DataFrame) -> None:
         """Replace the files of the companies in ``staged``."""
+        self._company_files = None
         staging.write_company_files(staged, self.path(COMPANY_FILES))
 
     def staged(self) -> DataFrame:
         """The rows of the company files, less any left over from a company now skipped."""
-        rows = staging.read_company_files(self.spark, self.path(COMPANY_FILES))
+        # Listing a folder per company is slow, so one listing serves until the next write.
+        if self._company_files is None:
+            self._company_files = staging.read_company_files(self.spark, self.path(COMPANY_FILES))
+        rows = self._company_files
         return rows.join(self.staged_tickers(), "company", "left_semi").select(*rows.columns)
 
     def combine(self) -> None:
