@@ -100,11 +100,17 @@ def with_exponential_average(bars: DataFrame, span: int) -> DataFrame:
     block_end = F.when(step == block_rows - 1, F.col("_in_block"))
     carried = F.last(block_end, True).over(history.rowsBetween(Window.unboundedPreceding, -1))
     faded = F.coalesce(carried, F.lit(0.0)) * F.exp((step + 1) * -decay_rate)
+    # A mean lies between its extremes; enforcing that keeps a constant close exactly constant.
+    average = F.least(F.greatest(F.col("_in_block") + faded, "_lowest"), "_highest")
+    counted = {
+        "_index": F.row_number().over(history) - 1,
+        "_lowest": F.min("close_price").over(so_far(history)),
+        "_highest": F.max("close_price").over(so_far(history)),
+    }
     return (
-        bars.withColumn("_index", F.row_number().over(history) - 1)
+        bars.withColumns(counted)
         .withColumn("_in_block", running * F.exp(step * -decay_rate))
-        .withColumn(f"ema_{span}", F.col("_in_block") + faded)
-        .drop("_index", "_in_block")
+        .select(*bars.columns, average.alias(f"ema_{span}"))
     )
 
 

@@ -7,7 +7,7 @@ from candlemill.datasets import Datasets
 from candlemill.defaults import STUDY_PERIOD
 from candlemill.operators import layers, profiling, rankings
 from candlemill.period import Period
-from candlemill.schemas import conform
+from candlemill.schemas import BRONZE, conform
 from candlemill.warehouse import Warehouse
 
 
@@ -35,7 +35,8 @@ def negative_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the bronze rows with a negative adjusted close, for a look before they are repaired."""
     data = Datasets(spark, data_dir)
     suspects = layers.negative_rows(data.period_rows).select("ticker").distinct()
-    return layers.negative_rows(data.narrowed_to(suspects).bronze)
+    bronze = layers.to_bronze(data.narrowed_to(suspects).staged)
+    return conform(layers.negative_rows(bronze), BRONZE)
 
 
 def adj_close_repair(

@@ -46,9 +46,7 @@ def read_company_files(spark: SparkSession, folder: str) -> DataFrame:
         return empty_table(spark, STAGED_WITH_COMPANY)
     # Declaring the folder column as text keeps the leading zeros of numeric names.
     schema = _labelled(STAGED).add("company", "string")
-    rows = _unlabelled(spark.read.schema(schema).options(**_DIALECT, **_STRICT).csv(folder))
-    # Spark reads an empty name back from its folder as null.
-    return rows.withColumn("company", F.coalesce("company", F.lit("")))
+    return _unlabelled(spark.read.schema(schema).options(**_DIALECT, **_STRICT).csv(folder))
 
 
 def write_combined_file(rows: DataFrame, folder: str, schema: str = STAGED_WITH_COMPANY) -> None:
@@ -70,4 +68,6 @@ def _labelled(schema: str) -> StructType:
 
 
 def _unlabelled(rows: DataFrame) -> DataFrame:
-    return rows.withColumnsRenamed({label: name for name, label in CSV_LABELS.items()})
+    named = rows.withColumnsRenamed({label: name for name, label in CSV_LABELS.items()})
+    # Spark reads an empty name back as null, from a field as well as from a folder.
+    return named.withColumn("company", F.coalesce("company", F.lit("")))

@@ -7,12 +7,15 @@ import pytest
 from pyspark.sql import SparkSession
 
 from candlemill.session import build_session
+from tests.markets import awkward_market, write_market
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
+        # The tables are small, so the optimizing compiler would cost more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         # A zone with a half-hour offset and summer time exposes any reliance on UTC.
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -26,16 +29,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_root() -> str:
-    """The folder that holds the sample tables at each scale."""
-    return os.environ["TEST_DATA_DIR"]
+def sample_dir() -> str:
+    """Sample tables of about a hundred tickers."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
 @pytest.fixture(scope="session")
-def small_dir(data_root: str) -> str:
-    return f"{data_root}/sf0.001"
-
-
-@pytest.fixture(scope="session")
-def medium_dir(data_root: str) -> str:
-    return f"{data_root}/sf0.01"
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A small market with every kind of dirty row."""
+    return write_market(tmp_path_factory.mktemp("awkward"), **awkward_market())
