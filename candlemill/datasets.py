@@ -39,6 +39,11 @@ class Datasets(InputTables):
         """The tickers that the study covers."""
         return listing.sound_tickers(self.universe, self.price_bars)
 
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        """For each listed ticker, whether the study covers it and with how many bars."""
+        return listing.ingest_status(self.universe, self.price_bars, self.period)
+
     @cached_property
     def period_rows(self) -> DataFrame:
         """The raw rows that are dated within the period."""
@@ -78,7 +83,7 @@ class Datasets(InputTables):
     @cached_property
     def staged(self) -> DataFrame:
         """The study's bars with metadata, market cap and long indicators, unrounded."""
-        return layers.to_staged(listing.with_metadata(self.study_downloads, self.companies))
+        return layers.to_staged(self.study_downloads, self.companies)
 
     @cached_property
     def bronze(self) -> DataFrame:

@@ -16,6 +16,7 @@ from candlemill.operators.bars import dated, with_finite_prices
 from candlemill.operators.listing import of_tickers
 from candlemill.schemas import BAR_KEY, BAR_VALUES, RAW_VALUES
 from candlemill.sources.keyed_table import KeyedTable
+from candlemill.sources.stored import materialized
 
 # The version of the bars that come from the downloads and that no update has named.
 HISTORY_VERSION = 0
@@ -39,10 +40,7 @@ class BarChanges:
 
     def of_changed_tickers(self) -> DataFrame:
         """Every bar of the tickers of which some bar changed."""
-        if self.changed is None:
-            return self.bars
-        first_changes = self.changed.groupBy("ticker").agg(F.min("version").alias("first_change"))
-        return self.bars.join(first_changes, "ticker")
+        return self.bars if self.changed is None else of_tickers(self.bars, self.changed)
 
     def around_changes(self, frame_rows: int) -> DataFrame:
         """The bars needed to recompute trailing frames of up to ``frame_rows`` rows.
@@ -52,7 +50,7 @@ class BarChanges:
         """
         if self.changed is None:
             return self.bars.withColumn("affected", F.lit(True))
-        bars = self.of_changed_tickers()
+        bars = self._from_first_frames(frame_rows)
         history = in_date_order(bars)
         changes = F.count_if(F.col("version") >= F.col("first_change")).over(so_far(history))
         before_frame = F.lag("changes", frame_rows, 0).over(history)
@@ -64,6 +62,27 @@ class BarChanges:
             .select(*self.bars.columns, F.expr("changes > before_frame AS affected"))
         )
 
+    def _from_first_frames(self, frame_rows: int) -> DataFrame:
+        """The changed tickers' bars, less those from well before the frame of the first change.
+
+        Twice as many days as rows nearly always fill a frame. A ticker for which they do not, as
+        after a halt, keeps its whole history.
+        """
+        firsts = self.changed.groupBy("ticker").agg(
+            F.min("version").alias("first_change"),
+            F.min("trade_date").alias("changed_from"),
+            F.date_sub(F.min("trade_date"), 2 * frame_rows).alias("lead_in"),
+        )
+        filled = (
+            self.bars.join(firsts, "ticker")
+            .where("trade_date BETWEEN lead_in AND changed_from")
+            .groupBy(*firsts.columns)
+            .agg((F.count("*") >= frame_rows).alias("is_filled"))
+        )
+        # Written down, this table has a known size, and Spark broadcasts it if it is small.
+        starts = materialized(filled)
+        return self.bars.join(starts, "ticker").where("trade_date >= lead_in OR NOT is_filled")
+
 
 @dataclass(frozen=True)
 class View:
@@ -87,13 +106,13 @@ class BarStore:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
-        self._bars = KeyedTable(spark, f"{folder}/bars", _STORED_BARS, BAR_KEY)
+        # Date order within each file lets the lookups of a merge skip most Parquet pages.
+        self._bars = KeyedTable(spark, f"{folder}/bars", _STORED_BARS, BAR_KEY, order="trade_date")
 
     def seed(self, downloads: DataFrame) -> None:
         """Start from the latest downloads, unless the store holds bars already."""
         history = downloads.withColumns({"update_id": F.lit(None), "downloaded": F.lit(True)})
-        # Date order within each file lets the lookups of a merge skip most Parquet pages.
-        self._bars.upsert(history.sortWithinPartitions("trade_date"), HISTORY_VERSION)
+        self._bars.upsert(history, HISTORY_VERSION)
 
     def merge(self, updates: DataFrame, tickers: DataFrame | None = None) -> None:
         """Apply the dated updates, of all tickers or only of some.

@@ -12,7 +12,6 @@ from candlemill.incremental.bar_store import HISTORY_VERSION, BarChanges, View
 from candlemill.operators.bands import breakout_side, with_raw_bands
 from candlemill.operators.bars import in_cents, with_daily_moves
 from candlemill.operators.layers import to_bronze, to_silver, to_staged
-from candlemill.operators.listing import with_company, with_metadata
 from candlemill.operators.market import AVERAGES, average_moves
 from candlemill.operators.rankings import record_days
 from candlemill.operators.rolling import with_long_indicators
@@ -26,8 +25,8 @@ def silver(companies: DataFrame) -> View:
     """The silver table. A changed close reaches as many later rows as the longest frame holds."""
 
     def revise(changes: BarChanges) -> DataFrame:
-        bars = with_metadata(with_company(changes.around_changes(_LONGEST_FRAME)), companies)
-        return to_silver(to_bronze(to_staged(bars))).where("affected")
+        staged = to_staged(changes.around_changes(_LONGEST_FRAME), companies)
+        return to_silver(to_bronze(staged)).where("affected")
 
     return View("silver", SILVER, ["company", "trade_date"], revise)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.series import in_date_order
 from candlemill.operators.bars import dated, in_cents
+from candlemill.operators.groups import with_salt
 from candlemill.schemas import BAR_KEY, conform
 
 # Each fault, with the test that finds it. A comparison with null finds nothing.
@@ -85,15 +86,7 @@ def restatements(price_bars: DataFrame) -> DataFrame:
     bound, so changes are counted within each hour of fetching, and then across the hours.
     """
     downloads = in_cents(dated(price_bars)).select(*BAR_KEY, "fetched_at", *_WATCHED)
-    varies = " OR ".join(
-        f"min({name}) < max({name}) OR count({name}) NOT IN (0, count(*))" for name in _WATCHED
-    )
-    restated = downloads.groupBy(*BAR_KEY).agg(F.expr(varies).alias("varies")).where("varies")
-
-    # Unlike a plain one, a null-safe join shuffles both sides, which lets Spark split a hot bar.
-    same_bar = [F.expr(f"download.{name} <=> restated.{name}") for name in BAR_KEY]
-    versions = downloads.alias("download").join(restated.alias("restated"), same_bar, "left_semi")
-    single_runs = versions.distinct().select(
+    single_runs = _versions_of_restated_bars(downloads).select(
         *BAR_KEY,
         "fetched_at",
         F.expr("timestampdiff(HOUR, TIMESTAMP_NTZ '1970-01-01', fetched_at) AS hour"),
@@ -112,6 +105,24 @@ def restatements(price_bars: DataFrame) -> DataFrame:
     )
 
 
+def _versions_of_restated_bars(downloads: DataFrame) -> DataFrame:
+    """One row per version of each bar that has had more than one value.
+
+    The join is salted by fetch time. A 64-bit mask notes which salts occur among a bar's versions.
+    """
+    salted = with_salt(downloads, "fetched_at", salts=64)
+    varies = " OR ".join(
+        f"min({name}) < max({name}) OR count({name}) NOT IN (0, count(*))" for name in _WATCHED
+    )
+    restated = (
+        salted.groupBy(*BAR_KEY)
+        .agg(F.expr(varies).alias("varies"), F.expr("bit_or(shiftleft(1L, salt)) AS mask"))
+        .where("varies")
+        .selectExpr(*BAR_KEY, "explode(filter(sequence(0, 63), bit -> getbit(mask, bit) = 1)) salt")
+    )
+    return salted.distinct().join(restated, [*BAR_KEY, "salt"], "left_semi")
+
+
 def _join_runs(runs: DataFrame, keys: list[str]) -> DataFrame:
     """Join each group's runs of versions into one, counting the changes where two runs meet."""
     by_fetch = Window.partitionBy(*keys).orderBy("fetched_at")

@@ -34,9 +34,14 @@ def with_raw_bands(
     fewer than two closes in it, the sample deviation and both bands are null.
     """
     sequence = in_date_order(bars) if sequence is None else sequence
-    middle, spread = F.col("band_sma"), F.col("band_stddev") * width
-    framed = _with_statistics(bars, sequence, rows, "band_sma", "band_stddev")
-    return framed.withColumns({"upper_band": middle + spread, "lower_band": middle - spread})
+    mean, deviation = F.col(f"mean_{rows}"), F.col(f"deviation_{rows}")
+    bands = {
+        "band_sma": mean,
+        "band_stddev": deviation,
+        "upper_band": mean + deviation * width,
+        "lower_band": mean - deviation * width,
+    }
+    return _with_statistics(bars, sequence, [rows]).withColumns(bands).drop(mean, deviation)
 
 
 def fill_band_nulls(bars: DataFrame) -> DataFrame:
@@ -120,11 +125,10 @@ def parameter_sweep(
     widths: Sequence[float] = (1.5, 2.0, 2.5),
 ) -> DataFrame:
     """Count each ticker's breakouts for every frame length and width, in one pass over its bars."""
-    history = in_date_order(bars)
+    framed = _with_statistics(bars, in_date_order(bars), frame_rows)
     settings = []
     for rows in frame_rows:
         mean, deviation = f"mean_{rows}", f"deviation_{rows}"
-        bars = _with_statistics(bars, history, rows, mean, deviation)
         tested = F.count_if(F.isnotnull("close_price") & F.isnotnull(deviation))
         for width in widths:
             side = breakout_side(mean, deviation, width)
@@ -137,7 +141,7 @@ def parameter_sweep(
                     F.count_if(side == "below").alias("below_count"),
                 )
             )
-    counts = bars.groupBy("ticker").agg(F.array(*settings).alias("settings"))
+    counts = framed.groupBy("ticker").agg(F.array(*settings).alias("settings"))
     return conform(
         counts.select("ticker", F.inline("settings")),
         """ticker string, window_size int, band_width decimal(38,1), tested bigint,
@@ -145,18 +149,19 @@ def parameter_sweep(
     )
 
 
-def _with_statistics(
-    bars: DataFrame, sequence: WindowSpec, rows: int, mean: str, deviation: str
-) -> DataFrame:
-    """Add the mean, to six places, and the sample deviation of the last ``rows`` closes."""
-    if rows < 1:
+def _with_statistics(bars: DataFrame, sequence: WindowSpec, frame_rows: Sequence[int]) -> DataFrame:
+    """Add ``mean_<n>``, to six places, and the sample ``deviation_<n>`` of the last n closes."""
+    if min(frame_rows) < 1:
         raise ValueError("A frame must hold at least one row")
-    frame = sequence.rowsBetween(1 - rows, Window.currentRow)
-    total, count = F.sum("_cents").over(frame), F.count("_cents").over(frame)
-    spread = F.stddev_samp("_cents").over(frame)
+    statistics = {}
+    for rows in frame_rows:
+        frame = sequence.rowsBetween(1 - rows, Window.currentRow)
+        total, count = F.sum("_cents").over(frame), F.count("_cents").over(frame)
+        statistics[f"mean_{rows}"] = F.try_divide(total, count * 100)
+        statistics[f"deviation_{rows}"] = F.stddev_samp("_cents").over(frame) / 100
     return (
         bars.withColumn("_cents", whole_units("close_price", 2))
-        .withColumns({mean: F.try_divide(total, count * 100), deviation: spread / 100})
-        .withColumn(mean, rounded(mean, 6))
+        .withColumns(statistics)
+        .withColumns({f"mean_{rows}": rounded(f"mean_{rows}", 6) for rows in frame_rows})
         .drop("_cents")
     )

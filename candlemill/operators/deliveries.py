@@ -28,17 +28,13 @@ _KNOWN_COLUMNS = list(CSV_LABELS)
 
 
 def records_of_lines(lines: DataFrame, universe: DataFrame) -> DataFrame:
-    """The records of the listed companies, from lines in the order that a scan read them.
+    """The records of the listed companies, from lines with their block and number.
 
     Headers reach their lines through a join by file *and* block, so that no key of the join is
     larger than one split.
     """
-    numbered = (
-        lines.withColumn("line", csv_text.bare_line("line"))
-        .withColumn("number", F.monotonically_increasing_id())
-        .where("line <> ''")
-    )
-    blocks = numbered.groupBy("file_name", "block").agg(
+    filled = lines.withColumn("line", csv_text.bare_line("line")).where("line <> ''")
+    blocks = filled.groupBy("file_name", "block").agg(
         F.min("number").alias("first_number"), F.min_by("line", "number").alias("first_line")
     )
     in_file = Window.partitionBy("file_name").orderBy("block")
@@ -50,7 +46,7 @@ def records_of_lines(lines: DataFrame, universe: DataFrame) -> DataFrame:
         .select("file_name", "block", "ticker", "company", "skip", _layout("names").alias("layout"))
     )
     return (
-        numbered.join(headers.hint("shuffle_hash"), ["file_name", "block"])
+        filled.join(headers.hint("shuffle_hash"), ["file_name", "block"])
         .where("NOT number <=> skip")
         .select("file_name", "ticker", "company", "layout", "line")
     )

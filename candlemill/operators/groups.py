@@ -1,8 +1,8 @@
-"""Giving every row a measure of its group, when one group may hold much of the table.
+"""Joining rows with something about their group, when one group may hold much of the table.
 
-Each row gets a salt from a column that varies within its group. The measure is taken per group and
-salt, combined over the group's few salts, and joined back by group and salt. No step sends a whole
-group to one task.
+Each row gets a salt from a column that varies within its group. The other side of the join gets one
+row for each salt that occurs in a group, and the join is by group and salt. No step then sends a
+whole group to one task, and a small group is not copied for salts that it lacks.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,7 +10,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SALTS = 256
+SALTS = 256
+
+
+def with_salt(rows: DataFrame, column: str, salts: int = SALTS) -> DataFrame:
+    """Add a ``salt`` that depends only on ``column``, and so is the same when a task is rerun."""
+    return rows.withColumn("salt", F.expr(f"pmod(xxhash64({column}), {salts})"))
+
+
+def salted_left_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left-join a table that has one row per ``key`` to rows in which some key may be very common."""
+    salted = with_salt(rows, spread_by)
+    found = salted.select(key, "salt").distinct().join(lookup, key)
+    return salted.join(found, [key, "salt"], "left").drop("salt")
 
 
 def with_group_minimum(rows: DataFrame, name: str, column: str, group: Sequence[str]) -> DataFrame:
@@ -31,8 +43,8 @@ def _with_measure(
     measure: Callable[[str], Column],
     combine: Callable[[str], Column],
 ) -> DataFrame:
-    salted = rows.withColumn("_salt", F.pmod(F.hash(column), F.lit(_SALTS)))
-    twins = {key: f"_same_{key}" for key in [*group, "_salt"]}
+    salted = with_salt(rows, column)
+    twins = {key: f"_same_{key}" for key in [*group, "salt"]}
     measures = (
         salted.groupBy(*twins)
         .agg(measure(column).alias(name))

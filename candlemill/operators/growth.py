@@ -64,7 +64,8 @@ def with_present_value(growth: DataFrame, investment: int | Decimal = 1) -> Data
 def company_stakes(silver: DataFrame, investment: int | Decimal = 1) -> DataFrame:
     """One equal stake per company of a cleaned table, held over the company's own date span."""
     growth = growth_between(end_points(silver, ["company", "industry"]))
-    return with_present_value(growth, investment)
+    stakes = with_present_value(growth, investment)
+    return conform(stakes, f"company string, industry string, {STAKE}")
 
 
 def investment_report(stakes: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Valuing real purchases and the portfolios that they make up."""
+"""Valuing real purchases and the portfolios that they make up.
+
+A purchase enters at its ticker's first positive open on or after its date. It is valued at the
+ticker's last close, provided that is not before the entry.
+"""
 
 import math
 
@@ -8,6 +12,7 @@ from pyspark.sql import functions as F
 from candlemill.defaults import YARDSTICK_RATE, YARDSTICK_YEARS
 from candlemill.functions.returns import compounded, present_value, years_between
 from candlemill.functions.series import so_far
+from candlemill.operators.groups import with_salt
 from candlemill.operators.growth import share_percent, with_percent_growth
 from candlemill.operators.listing import with_metadata
 from candlemill.schemas import conform
@@ -32,41 +37,10 @@ def projected(holdings: DataFrame) -> DataFrame:
     return terms.withColumn("future_value", future_value)
 
 
-def purchase_quotes(holdings: DataFrame, bars: DataFrame) -> DataFrame:
-    """Entry, final price and growth for each distinct ticker and ``bought_on`` that has them.
-
-    A purchase enters at the first positive open on or after its date, and ends at the ticker's
-    last close, provided that is not before the entry.
-
-    This as-of join forms no pairs: the purchase dates are slotted between the bars, and one pass
-    from the newest to the oldest carries the prices to them. Purchases are reduced to distinct
-    dates first, so the calendar bounds the window even for a ticker that everyone holds.
-    """
-    purchases = holdings.select("ticker", F.col("bought_on").alias("day")).dropna().distinct()
-    prices = bars.selectExpr(
-        "ticker",
-        "trade_date AS day",
-        "true AS is_bar",
-        "if(open_price > 0, trade_date, null) AS entry_date",
-        "if(open_price > 0, open_price, null) AS starting_price",
-        "if(close_price IS NOT NULL, trade_date, null) AS final_date",
-        "close_price AS final_price",
-    )
-    later = so_far(Window.partitionBy("ticker").orderBy(F.desc("day"), F.desc_nulls_last("is_bar")))
-    nearest = {name: F.last(name, True).over(later) for name in ("entry_date", "starting_price")}
-    newest = {name: F.first(name, True).over(later) for name in ("final_date", "final_price")}
-    quotes = (
-        prices.unionByName(purchases, allowMissingColumns=True)
-        .withColumns(nearest | newest)
-        .where("is_bar IS NULL AND final_date >= entry_date")
-    )
-    return with_percent_growth(quotes.withColumnRenamed("day", "bought_on").drop("is_bar"))
-
-
 def valuations(holdings: DataFrame, bars: DataFrame) -> DataFrame:
     """Every purchase with its entry, final price and present value; null if it cannot be valued."""
     return conform(
-        _valued(holdings, purchase_quotes(holdings, bars)),
+        _valued(holdings, bars),
         """holding_id bigint, portfolio_id bigint, principal decimal(18,2), entry_date date,
         starting_price decimal(38,2), final_date date, final_price decimal(38,2),
         percent_growth decimal(38,2), present_value decimal(38,2)""",
@@ -75,9 +49,8 @@ def valuations(holdings: DataFrame, bars: DataFrame) -> DataFrame:
 
 def industry_shares(holdings: DataFrame, bars: DataFrame, companies: DataFrame) -> DataFrame:
     """Each portfolio's invested money and present value per industry, with its share of value."""
-    quotes = with_metadata(purchase_quotes(holdings, bars), companies)
     industries = (
-        _valued(holdings, quotes)
+        _valued(holdings, bars, companies)
         .where("present_value IS NOT NULL")
         .groupBy("portfolio_id", "industry")
         .agg(
@@ -101,7 +74,7 @@ def implied_rates(holdings: DataFrame, bars: DataFrame) -> DataFrame:
     Purchases held equally long are added up first. The calendar then bounds the terms of a
     portfolio's equation, however many purchases it has, and they fit into one array.
     """
-    counted = _valued(holdings, purchase_quotes(holdings, bars)).where(
+    counted = _valued(holdings, bars).where(
         "principal > 0 AND final_price > 0 AND final_date > entry_date"
     )
     years = years_between("entry_date", "final_date").alias("years")
@@ -123,10 +96,44 @@ def implied_rates(holdings: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def _valued(holdings: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Both sides of this join are shuffled afresh, so Spark can split a popular purchase date."""
+def _valued(holdings: DataFrame, bars: DataFrame, companies: DataFrame | None = None) -> DataFrame:
+    """Add each purchase's quote and present value, and its metadata if ``companies`` is given.
+
+    Only distinct purchase dates meet the bars, and a salt spreads a popular one on the way back.
+    """
+    salted = with_salt(holdings, "holding_id")
+    key = ["ticker", "bought_on", "salt"]
+    quotes = _quoted(salted.select(*key).dropna().distinct(), bars)
+    if companies is not None:
+        quotes = with_metadata(quotes, companies)
     value = present_value(F.col("principal"), F.col("percent_growth"))
-    return holdings.join(quotes, ["ticker", "bought_on"], "left").withColumn("present_value", value)
+    return salted.join(quotes, key, "left").withColumn("present_value", value)
+
+
+def _quoted(purchases: DataFrame, bars: DataFrame) -> DataFrame:
+    """The purchases that can be valued, with their entry, final price and growth.
+
+    This as-of join forms no pairs: the purchases are slotted between the bars, and one pass from
+    the newest to the oldest carries the prices to them.
+    """
+    prices = bars.selectExpr(
+        "ticker",
+        "trade_date",
+        "if(open_price > 0, trade_date, null) AS entry_date",
+        "if(open_price > 0, open_price, null) AS starting_price",
+        "if(close_price IS NOT NULL, trade_date, null) AS final_date",
+        "close_price AS final_price",
+    )
+    newest_first = [F.coalesce("trade_date", "bought_on").desc(), F.asc_nulls_first("bought_on")]
+    later = so_far(Window.partitionBy("ticker").orderBy(*newest_first))
+    nearest = {name: F.last(name, True).over(later) for name in ("entry_date", "starting_price")}
+    newest = {name: F.first(name, True).over(later) for name in ("final_date", "final_price")}
+    quotes = (
+        prices.unionByName(purchases, allowMissingColumns=True)
+        .withColumns(nearest | newest)
+        .where("bought_on IS NOT NULL AND final_date >= entry_date")
+    )
+    return with_percent_growth(quotes.drop("trade_date"))
 
 
 def _solve_factor(terms: str, value: str) -> Column:

@@ -11,6 +11,7 @@ from candlemill.functions.names import known_industry
 from candlemill.functions.rounding import to_cents
 from candlemill.operators.bands import with_bands
 from candlemill.operators.bars import in_cents, with_daily_moves
+from candlemill.operators.listing import with_company, with_metadata
 from candlemill.operators.rolling import with_long_indicators
 from candlemill.schemas import LONG_INDICATORS, PRICES
 
@@ -20,9 +21,12 @@ def with_market_cap(bars: DataFrame) -> DataFrame:
     return bars.withColumn("market_cap", F.expr("close_price * outstanding_shares"))
 
 
-def to_staged(bars: DataFrame) -> DataFrame:
-    """Enrich unrounded bars that carry their metadata with market cap and the long indicators."""
-    return with_market_cap(with_long_indicators(bars))
+def to_staged(bars: DataFrame, companies: DataFrame) -> DataFrame:
+    """Enrich unrounded bars with the long indicators, company, metadata and market cap.
+
+    The names are attached last, which keeps their text out of the shuffle and the windows.
+    """
+    return with_market_cap(with_metadata(with_company(with_long_indicators(bars)), companies))
 
 
 def with_rounded_indicators(staged: DataFrame) -> DataFrame:

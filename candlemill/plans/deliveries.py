@@ -13,7 +13,7 @@ from candlemill.operators import deliveries
 from candlemill.operators.listing import company_files
 from candlemill.schemas import BRONZE
 from candlemill.sources import delivery_folder, staging
-from candlemill.sources.stored import materialized
+from candlemill.sources.stored import cached
 from candlemill.warehouse import COMBINED, Warehouse
 
 log = logging.getLogger(__name__)
@@ -86,7 +86,7 @@ def _load(
     warehouse = Warehouse(spark, output_dir)
     lines = delivery_folder.read_lines(spark, files_dir)
     records = deliveries.records_of_lines(lines, Datasets(spark, data_dir).universe)
-    checked = materialized(deliveries.checked(records, schema))
-    quarantine = warehouse.store("quarantine", deliveries.rejected(checked))
-    log.info("%d lines went to %s", quarantine.count(), warehouse.path("quarantine"))
-    return warehouse.store(table, deliveries.accepted(checked, schema))
+    with cached(deliveries.checked(records, schema)) as checked:
+        quarantine = warehouse.store("quarantine", deliveries.rejected(checked))
+        log.info("%d lines went to %s", quarantine.count(), warehouse.path("quarantine"))
+        return warehouse.store(table, deliveries.accepted(checked, schema))

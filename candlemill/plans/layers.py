@@ -69,7 +69,9 @@ def silver_table(
 ) -> DataFrame:
     """Store and verify the cleaned table, with daily change, bands, daily range and volatility."""
     data = Datasets(spark, data_dir, period)
-    return Warehouse(spark, output_dir).store_silver(data.silver, data.bronze.count())
+    # Bronze has a row per date of each sound ticker, which can be counted without building it.
+    (bronze_rows,) = data.outcomes.where("status = 'ok'").agg(F.sum("row_count")).first()
+    return Warehouse(spark, output_dir).store_silver(data.silver, bronze_rows or 0)
 
 
 def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,7 @@ def full_refresh(
     progress.once(warehouse.path(COMBINED), warehouse.combine)
     progress.once(warehouse.path("bronze"), lambda: _load_bronze(warehouse))
     progress.once(warehouse.path("silver"), lambda: _clean_bronze(warehouse))
+    progress.once(warehouse.path("stakes"), lambda: _value_stakes(warehouse))
 
     reports = _reports(warehouse, year)
     report_progress = progress_on(data, year)
@@ -70,10 +71,14 @@ def _clean_bronze(warehouse: Warehouse) -> None:
     warehouse.store_silver(conform(layers.to_silver(bronze), SILVER), bronze.count())
 
 
+def _value_stakes(warehouse: Warehouse) -> None:
+    """Three reports show the same stakes, so silver is read for them only once."""
+    warehouse.store("stakes", growth.company_stakes(warehouse.read("silver")))
+
+
 def _reports(warehouse: Warehouse, year: int) -> dict[str, Callable[[], DataFrame]]:
     """How each report follows from the stored layers."""
-    silver = warehouse.read("silver")
-    stakes = growth.company_stakes(silver)
+    silver, stakes = warehouse.read("silver"), warehouse.read("stakes")
     records = rankings.record_days(silver, ["company", "industry"])
     in_year = Period.of_year(year).covers()
     return {

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.names import decoded_file_name
 from candlemill.sources.inputs import file_stream_options
+from candlemill.sources.stored import materialized
 
 _BYTE_ORDER_MARK_SIZE = 3
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of every file in the folder."""
-    return _with_origin(spark.read.text(folder, lineSep="\n"))
+    """The ``numbered`` lines of every file in the folder."""
+    return numbered(_with_origin(spark.read.text(folder, lineSep="\n")))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -25,6 +26,15 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> Data
     return _with_origin(reader.text(folder, lineSep="\n"))
 
 
+def numbered(lines: DataFrame) -> DataFrame:
+    """Give freshly scanned lines a ``number`` that rises within each block.
+
+    The result is written down, because Spark sizes splits by the executors that it has at the
+    moment, so a second scan could yield other blocks and numbers.
+    """
+    return materialized(lines.withColumn("number", F.monotonically_increasing_id()))
+
+
 def file_names(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` of every file in the folder, including empty ones, which scans skip."""
     return _listed_names(spark.read.format("binaryFile").load(folder))

@@ -5,12 +5,13 @@ stops midway. A keyed table therefore only ever gains folders::
 
     00000000-full/     every row
     00000001-change/   rows that replace or withdraw the rows with the same key
+    00000020-folded/   all changes since the full copy, in one place
 
 A folder counts once it is marked complete. Readers apply the changes to the latest full copy. A
 table has one writer at a time.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,11 +20,18 @@ from candlemill.schemas import conform
 from candlemill.sources import folders
 from candlemill.sources.stored import COMPLETE, read_parts
 
-_FULL, _CHANGE = "full", "change"
+# Of the folders of one version, each kind sorts after the kind that it replaces.
+_CHANGE, _FOLDED, _FULL = "change", "folded", "full"
+
+# The whole table is rewritten only once its changes have grown to this share of it.
+_REWRITE_SHARE = 0.25
 
 
 class KeyedTable:
-    """A stored table with one row per non-null key, written in numbered versions."""
+    """A stored table with one row per non-null key, written in numbered versions.
+
+    Each file is sorted by the column ``order``, if given.
+    """
 
     def __init__(
         self,
@@ -31,12 +39,14 @@ class KeyedTable:
         path: str,
         schema: str,
         key: Sequence[str],
-        compact_after: int = 50,
+        order: str | None = None,
+        compact_after: int = 20,
     ) -> None:
         self._spark = spark
         self._path = path
         self._stored_schema = f"{schema}, version bigint, withdrawn boolean"
         self._key = list(key)
+        self._order = order
         self._compact_after = compact_after
 
     def version(self) -> int | None:
@@ -55,8 +65,8 @@ class KeyedTable:
         withdrawn = F.lit(False) if withdraw is None else withdraw.eqNullSafe(True)
         stamped = rows.withColumns({"version": F.lit(version), "withdrawn": withdrawn})
         self._write(stamped, version, _CHANGE if live else _FULL)
-        if len(live) >= self._compact_after:
-            self.compact()
+        if sum(name.endswith(_CHANGE) for name in self._live_folders()) >= self._compact_after:
+            self._compact()
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -65,32 +75,34 @@ class KeyedTable:
     def read_versioned(self, after: int | None = None) -> DataFrame:
         """The current rows with the ``version`` that wrote them; optionally only newer ones."""
         live = self._live_folders()
-        if after is None:
-            return self._merged(live)
-        newer = [name for name in live if _version_of(name) > after]
-        return self._merged(newer).where(F.col("version") > after)
-
-    def compact(self) -> None:
-        """Fold the changes into a new full copy, so that reads stay quick."""
-        live = self._live_folders()
-        if len(live) > 1:
-            rows = self._merged(live).withColumn("withdrawn", F.lit(False))
-            self._write(rows, _version_of(live[-1]), _FULL)
+        if after is not None:
+            live = [name for name in live if _version_of(name) > after]
+        rows = self._merged(live).where("NOT withdrawn").drop("withdrawn")
+        return rows if after is None else rows.where(F.col("version") > after)
 
     def superseded_folders(self) -> list[str]:
         """Folders that new reads no longer use. A retention job may expire them."""
         live = set(self._live_folders())
         return [f"{self._path}/{name}" for name in self._folders() if name not in live]
 
+    def _compact(self) -> None:
+        """Gather the changes into one folder, so that reads stay quick."""
+        copy, *changes = self._live_folders()
+        version = _version_of(changes[-1])
+        if self._read(changes).count() < _REWRITE_SHARE * self._read([copy]).count():
+            self._write(self._merged(changes), version, _FOLDED)
+        else:
+            self._write(self._merged([copy, *changes]), version, _FULL)
+
     def _merged(self, names: list[str]) -> DataFrame:
-        rows = self._read(name for name in names if name.endswith(_FULL))
-        changed = [name for name in names if name.endswith(_CHANGE)]
-        if changed:
-            changes = self._read(changed)
-            latest = changes if len(changed) == 1 else self._latest_per_key(changes)
-            rows = rows.join(changes, self._key, "left_anti").unionByName(latest)
-            rows = rows.select(*changes.columns)
-        return rows.where("NOT withdrawn").drop("withdrawn")
+        """The newest row of each key in some folders, even if it is a withdrawal."""
+        copy = self._read([name for name in names if name.endswith(_FULL)])
+        changed = [name for name in names if not name.endswith(_FULL)]
+        if not changed:
+            return copy
+        changes = self._read(changed)
+        latest = changes if len(changed) == 1 else self._latest_per_key(changes)
+        return latest.unionByName(copy.join(changes, self._key, "left_anti"))
 
     def _latest_per_key(self, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self._key).orderBy(F.desc("version"))
@@ -101,18 +113,25 @@ class KeyedTable:
         return folders.marked_subfolders(self._spark, self._path, COMPLETE)
 
     def _live_folders(self) -> list[str]:
-        """The latest full copy and the changes after it. A copy sorts after the change it holds."""
-        names = self._folders()
-        copies = [index for index, name in enumerate(names) if name.endswith(_FULL)]
-        return names[copies[-1] :] if copies else []
-
-    def _read(self, names: Iterable[str]) -> DataFrame:
+        """The latest full copy, followed by the changes that apply to it."""
+        live: list[str] = []
+        for name in self._folders():
+            if name.endswith(_FULL):
+                live = []
+            elif name.endswith(_FOLDED):
+                live = live[:1]
+            live.append(name)
+        return live
+
+    def _read(self, names: list[str]) -> DataFrame:
         paths = [f"{self._path}/{name}" for name in names]
         return read_parts(self._spark, self._stored_schema, paths)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = f"{self._path}/{version:08d}-{kind}"
         kept = rows.where("NOT withdrawn") if kind == _FULL else rows
+        if self._order:
+            kept = kept.sortWithinPartitions(self._order)
         conform(kept, self._stored_schema).write.mode("overwrite").parquet(folder)
         folders.mark(self._spark, folder, COMPLETE)
 

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from candlemill.functions.names import known_industry
 from candlemill.operators.bars import dated, unplaceable
 from candlemill.operators.deliveries import stack_by_name
+from candlemill.operators.groups import salted_left_join
 from candlemill.operators.layers import with_market_cap
 from candlemill.operators.listing import with_company, with_metadata
 from candlemill.schemas import REJECTED_UPDATES, TYPED_VALUES
 from candlemill.sources.folders import output_folder
 from candlemill.sources.inputs import InputTables
 from candlemill.sources.keyed_table import KeyedTable
-from candlemill.sources.stored import BatchLog, materialized
+from candlemill.sources.stored import BatchLog, cached, materialized
 from candlemill.streaming.runner import CATCH_UP, Pace, run_stream
 
 _LOGGED_UPDATES = f"""
@@ -49,13 +50,12 @@ def stream_bar_ingest(
     listed = materialized(with_metadata(with_company(tables.universe), tables.companies))
 
     def ingest(updates: DataFrame, batch_id: int) -> None:
-        unlisted = dated(updates).join(listed, "ticker", "left_anti")
-        rejected = unplaceable(updates).unionByName(unlisted.withColumn("reason", F.lit("unlisted")))
-        quarantine.append(rejected, batch_id)
-
-        new = _first_arrivals(dated(updates), accepted, batch_id)
-        enriched = with_market_cap(new.join(listed, "ticker"))
-        accepted.append(enriched.withColumn("industry", known_industry()), batch_id)
+        new = _first_arrivals(updates, accepted, batch_id)
+        with cached(salted_left_join(new, listed, "ticker", spread_by="update_id")) as arrived:
+            unlisted = dated(arrived).where("company IS NULL").selectExpr("*", "'unlisted' reason")
+            quarantine.append(unplaceable(arrived).unionByName(unlisted), batch_id)
+            usable = with_market_cap(dated(arrived).where("company IS NOT NULL"))
+            accepted.append(usable.withColumn("industry", known_industry()), batch_id)
 
     run_stream(tables.stream("bar_updates", pace.files_per_batch), folder, pace, ingest)
     return accepted.read()

@@ -8,7 +8,7 @@ from candlemill.sources import delivery_folder
 from candlemill.sources.folders import output_folder
 from candlemill.sources.inputs import InputTables
 from candlemill.sources.keyed_table import KeyedTable
-from candlemill.sources.stored import BatchLog
+from candlemill.sources.stored import BatchLog, cached
 from candlemill.streaming.runner import CATCH_UP, Pace, run_stream
 
 _LEDGER = """
@@ -34,19 +34,17 @@ def stream_price_files(
     quarantine = BatchLog(spark, f"{folder}/quarantine", deliveries.REJECTED_LINES)
     ledger = KeyedTable(spark, f"{folder}/ledger", _LEDGER, ["file_name"])
 
-    def load(lines: DataFrame, batch_id: int) -> None:
+    def load(batch: DataFrame, batch_id: int) -> None:
+        lines = delivery_folder.numbered(batch)
         # An empty file brings no line into the batch, so it has to be found in the folder.
         blank = delivery_folder.blank_file_names(spark, files_dir)
         arrived = lines.select("file_name").union(blank.join(ledger.read(), "file_name", "anti"))
         listed = arrived.distinct().join(company_files(universe), "file_name", "left_semi")
 
-        checked = deliveries.checked(deliveries.records_of_lines(lines, universe)).persist()
-        try:
+        with cached(deliveries.checked(deliveries.records_of_lines(lines, universe))) as checked:
             prices.append(deliveries.accepted(checked), batch_id)
             quarantine.append(deliveries.rejected(checked), batch_id)
             ledger.upsert(deliveries.line_counts(checked, listed), version=batch_id)
-        finally:
-            checked.unpersist()
 
     stream = delivery_folder.stream_lines(spark, files_dir, pace.files_per_batch)
     run_stream(stream, folder, pace, load)

@@ -44,8 +44,7 @@ class Warehouse:
 
     def write_status(self, data: Datasets) -> None:
         """Store every listed ticker's outcome, and log how many there are of each."""
-        outcomes = listing.ingest_status(data.universe, data.price_bars, data.period)
-        counts = self.store(STATUS, outcomes).groupBy("status").count().collect()
+        counts = self.store(STATUS, data.outcomes).groupBy("status").count().collect()
         log.info("Tickers by outcome: %s; see %s", dict(counts), self.path(STATUS))
 
     def status(self) -> DataFrame:

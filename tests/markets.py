@@ -95,7 +95,7 @@ def awkward_market(seed: int = 7) -> dict[str, list[tuple]]:
     long_lived = ["007.BO", "A&B.BO", "X.BO.BO", "Y.NS", "A/B=1%.BO", ".BO", "É 😀.BO", "Ｚ.BO"]
     short_lived = ["ONE.BO", "FLAT.BO", "VOID.BO", "EARLY.BO", "UNDATED.BO"]
     listed = [*long_lived, *short_lived, "NEW.BO", "NOTHING.BO"]
-    industries = ['"Big", Oil ', '"Big", Oil ', "two\nlines", " padded\\", "N/A", "", None]
+    industries = ['"Big", Oil ', '"Big", Oil ', "a\nb\r\nc\rd", " padded\\", "N/A", "", None]
     companies = [
         (ticker, industries[0 if number < 4 else number % 7], rng.choice([0, 7, 2**33, None]))
         for number, ticker in enumerate([*long_lived, *short_lived[1:], "X"])

@@ -53,13 +53,16 @@ def test_a_half_written_version_is_unseen_and_then_redone(spark, tmp_path, pairs
     assert rows_of(table.read()) == [("a", 3)]
 
 
-def test_compaction_keeps_rows_and_their_versions(spark, tmp_path, pairs):
+@pytest.mark.parametrize(("other_rows", "superseded"), [(0, 3), (50, 2)], ids=["rewrite", "fold"])
+def test_compaction_keeps_rows_and_their_versions(spark, tmp_path, pairs, other_rows, superseded):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["name"], compact_after=2)
-    for version, rows in enumerate([pairs(a=0, b=0), pairs(b=1), pairs(c=2), pairs(d=3)]):
-        table.upsert(rows, version)
+    others = {f"other {number}": 0 for number in range(other_rows)}
+    writes = [pairs(a=0, b=0, gone=0, **others), pairs(b=1, gone=-1), pairs(c=2), pairs(d=3)]
+    for version, rows in enumerate(writes):
+        table.upsert(rows, version, withdraw=rows.amount < 0)
 
-    assert len(table.superseded_folders()) == 3
-    assert dict(rows_of(table.read())) == {"a": 0, "b": 1, "c": 2, "d": 3}
+    assert len(table.superseded_folders()) == superseded
+    assert sorted(rows_of(table.read())) == sorted(dict(a=0, b=1, c=2, d=3, **others).items())
     assert sorted(rows_of(table.read_versioned(after=1))) == [("c", 2, 2), ("d", 3, 3)]
 
 

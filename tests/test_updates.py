@@ -57,6 +57,15 @@ def test_a_correction_rewrites_only_the_rows_whose_frames_hold_it(spark, tmp_pat
     ]
 
 
+def test_a_frame_reaches_back_across_a_halt_of_years(spark, tmp_path):
+    history = [bar("A", day(n), 10.0, 10.0 + n % 17) for n in (*range(-3000, -2700), *range(100))]
+    resumed = [(1, *bar("A", day(100), 10.0, 11.0))]
+    data_dir = write_market(tmp_path, universe=[("A",)], price_bars=history, bar_updates=resumed)
+    job = updates.silver_incremental_refresh
+
+    assert_matches_sql(job(spark, data_dir), data_dir, plain_sql(job))
+
+
 def test_a_rerun_touches_only_companies_with_updates_and_survives_a_stop(spark, tmp_path):
     data_dir = write_market(
         tmp_path / "input",
