@@ -27,6 +27,22 @@ def so_far(sequence: WindowSpec) -> WindowSpec:
     return sequence.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def before(sequence: WindowSpec) -> WindowSpec:
+    """The frame from the start of a sequence to the row before the current one."""
+    return sequence.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def mean_of_previous(value: Column | str, rows: int, sequence: WindowSpec) -> Column:
+    """The mean over the ``rows`` rows before the current one, at a cost that ignores ``rows``.
+
+    It subtracts two running sums, so the values must be of bounded size.
+    """
+    longer_ago = sequence.rowsBetween(Window.unboundedPreceding, -rows - 1)
+    total = F.sum(value).over(before(sequence)) - F.zeroifnull(F.sum(value).over(longer_ago))
+    count = F.count(value).over(before(sequence)) - F.count(value).over(longer_ago)
+    return F.try_divide(total, count)
+
+
 def earliness(day: str = "trade_date") -> Column:
     """A number that is larger for earlier dates, so that a maximum can prefer them."""
     return F.negative(F.unix_date(day))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.defaults import BAND_ROWS, BAND_WIDTH
-from candlemill.functions.series import in_date_order, so_far
+from candlemill.functions.series import before, in_date_order, mean_of_previous, so_far
 from candlemill.models.linear import fitted_score
 from candlemill.operators.bands import breakout_side, with_raw_bands
 from candlemill.schemas import BAR_KEY
@@ -55,7 +55,6 @@ def forecast(bars: DataFrame, test_start: date) -> tuple[DataFrame, DataFrame]:
 
 def _cases(bars: DataFrame) -> DataFrame:
     history = in_date_order(bars)
-    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
     rest_of_frame = history.rowsBetween(1 - BAND_ROWS, -1)
     close = F.col("close_price").cast("double")
     move = F.abs(F.try_divide(close, "last_close") - 1)
@@ -65,12 +64,13 @@ def _cases(bars: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "earlier_bars": F.row_number().over(history) - 1,
-                "last_close": F.last(close, True).over(earlier),
+                "last_close": F.last(close, True).over(before(history)),
                 "earlier_mean": F.avg(close).over(rest_of_frame),
                 "earlier_deviation": F.stddev_samp(close).over(rest_of_frame),
             }
         )
-        .withColumn("usual_move", F.avg(credible_move).over(history.rowsBetween(-_STEP_ROWS, -1)))
+        .withColumn("move", credible_move)
+        .withColumn("usual_move", mean_of_previous("move", _STEP_ROWS, history))
         .where(F.col("earlier_bars") >= BAND_ROWS)
         .where("close_price IS NOT NULL AND band_stddev IS NOT NULL")
     )

@@ -8,10 +8,10 @@ on logarithms, where it aims at the median and faulty bars weigh little.
 from datetime import date
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.series import in_date_order
+from candlemill.functions.series import before, in_date_order, mean_of_previous
 from candlemill.models.linear import fitted_score
 from candlemill.schemas import BAR_KEY, conform
 from candlemill.sources.stored import materialized
@@ -21,8 +21,9 @@ MIN_EARLIER_BARS = 10
 # A wider range than this, in percent, is taken for a fault and learned from as if it were this.
 _MAX_CREDIBLE = 50
 
-# Each feature is the mean log volatility from this many bars back up to the previous one.
-_FRAME_STARTS = {"day": -1, "week": -5, "month": -20, "ever": Window.unboundedPreceding}
+# The features are the mean log volatility of so many previous bars, and of all earlier ones.
+_RECENT_ROWS = {"day": 1, "week": 5, "month": 20}
+_FEATURES = [*_RECENT_ROWS, "ever"]
 
 
 def forecast(bars: DataFrame, test_start: date) -> tuple[DataFrame, DataFrame]:
@@ -36,7 +37,7 @@ def forecast(bars: DataFrame, test_start: date) -> tuple[DataFrame, DataFrame]:
     ready = cases.where(F.col("earlier_bars") >= MIN_EARLIER_BARS)
 
     regression = LinearRegression(solver="normal", regParam=1e-6)
-    score = fitted_score(regression, ready.where(~is_test), _FRAME_STARTS, F.col("month"))
+    score = fitted_score(regression, ready.where(~is_test), _FEATURES, F.col("month"))
     credible = F.least(F.greatest(F.expm1(score), F.lit(0.0)), F.lit(float(_MAX_CREDIBLE)))
     tested = ready.where(is_test).withColumn("predicted_pct", credible)
 
@@ -58,10 +59,7 @@ def forecast(bars: DataFrame, test_start: date) -> tuple[DataFrame, DataFrame]:
 def _cases(bars: DataFrame) -> DataFrame:
     history = in_date_order(bars)
     label = F.expr(f"log1p(least(greatest(double(volatility_pct), 0), {_MAX_CREDIBLE}))")
-    means = [
-        F.avg("label").over(history.rowsBetween(start, -1)).alias(name)
-        for name, start in _FRAME_STARTS.items()
-    ]
+    means = [mean_of_previous("label", n, history).alias(name) for name, n in _RECENT_ROWS.items()]
     return (
         bars.where("volatility_pct IS NOT NULL")
         .withColumn("label", label)
@@ -72,5 +70,6 @@ def _cases(bars: DataFrame) -> DataFrame:
             F.lag("volatility_pct").over(history).alias("previous_pct"),
             (F.row_number().over(history) - 1).alias("earlier_bars"),
             *means,
+            F.avg("label").over(before(history)).alias("ever"),
         )
     )

@@ -1,5 +1,6 @@
 """Bollinger bands: the mean close of a short frame, and a number of deviations around it."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -33,15 +34,21 @@ def with_raw_bands(
     The frame is the last ``rows`` rows of ``sequence``, by default of the bar's own series. With
     fewer than two closes in it, the sample deviation and both bands are null.
     """
-    sequence = in_date_order(bars) if sequence is None else sequence
-    mean, deviation = F.col(f"mean_{rows}"), F.col(f"deviation_{rows}")
-    bands = {
-        "band_sma": mean,
-        "band_stddev": deviation,
-        "upper_band": mean + deviation * width,
-        "lower_band": mean - deviation * width,
+    if rows < 1:
+        raise ValueError("A frame must hold at least one row")
+    frame = (sequence or in_date_order(bars)).rowsBetween(1 - rows, Window.currentRow)
+    statistics = {
+        "band_sma": F.try_divide(F.sum("_cents").over(frame), F.count("_cents").over(frame) * 100),
+        "band_stddev": F.stddev_samp("_cents").over(frame) / 100,
     }
-    return _with_statistics(bars, sequence, [rows]).withColumns(bands).drop(mean, deviation)
+    middle, spread = F.col("band_sma"), F.col("band_stddev") * width
+    return (
+        bars.withColumn("_cents", whole_units("close_price", 2))
+        .withColumns(statistics)
+        .withColumn("band_sma", rounded("band_sma", 6))
+        .withColumns({"upper_band": middle + spread, "lower_band": middle - spread})
+        .drop("_cents")
+    )
 
 
 def fill_band_nulls(bars: DataFrame) -> DataFrame:
@@ -125,7 +132,7 @@ def parameter_sweep(
     widths: Sequence[float] = (1.5, 2.0, 2.5),
 ) -> DataFrame:
     """Count each ticker's breakouts for every frame length and width, in one pass over its bars."""
-    framed = _with_statistics(bars, in_date_order(bars), frame_rows)
+    framed = _with_statistics(bars, frame_rows)
     settings = []
     for rows in frame_rows:
         mean, deviation = f"mean_{rows}", f"deviation_{rows}"
@@ -149,19 +156,34 @@ def parameter_sweep(
     )
 
 
-def _with_statistics(bars: DataFrame, sequence: WindowSpec, frame_rows: Sequence[int]) -> DataFrame:
-    """Add ``mean_<n>``, to six places, and the sample ``deviation_<n>`` of the last n closes."""
-    if min(frame_rows) < 1:
-        raise ValueError("A frame must hold at least one row")
-    statistics = {}
+def _with_statistics(bars: DataFrame, frame_rows: Sequence[int]) -> DataFrame:
+    """Add ``mean_<n>`` and ``deviation_<n>``, as the bands define them, for several lengths.
+
+    Only one short frame slides over the closes. The longer ones are pooled from its results on
+    earlier rows: their spread is that within those parts plus that between them.
+    """
+    history, part_rows = in_date_order(bars), math.gcd(*frame_rows)
+    frame = history.rowsBetween(1 - part_rows, Window.currentRow)
+    measures = {"size": F.count, "total": F.sum, "variance": F.var_pop}
+    cents = whole_units("close_price", 2)
+    parts = bars.withColumns({name: of(cents).over(frame) for name, of in measures.items()})
+    earlier = {
+        f"{name}_{back}": F.coalesce(F.lag(name, back).over(history), F.lit(0.0))
+        for back in range(0, max(frame_rows), part_rows)
+        for name in measures
+    }
+    pooled = parts.withColumns(earlier)
     for rows in frame_rows:
-        frame = sequence.rowsBetween(1 - rows, Window.currentRow)
-        total, count = F.sum("_cents").over(frame), F.count("_cents").over(frame)
-        statistics[f"mean_{rows}"] = F.try_divide(total, count * 100)
-        statistics[f"deviation_{rows}"] = F.stddev_samp("_cents").over(frame) / 100
-    return (
-        bars.withColumn("_cents", whole_units("close_price", 2))
-        .withColumns(statistics)
-        .withColumns({f"mean_{rows}": rounded(f"mean_{rows}", 6) for rows in frame_rows})
-        .drop("_cents")
-    )
+        mean, backs = f"mean_{rows}", range(0, rows, part_rows)
+        size, total = (" + ".join(f"{name}_{b}" for b in backs) for name in ("size", "total"))
+        squares = " + ".join(
+            f"size_{b} * (variance_{b} + pow(total_{b} / greatest(size_{b}, 1) - {mean}, 2))"
+            for b in backs
+        )
+        deviation = F.expr(f"sqrt(try_divide({squares}, {size} - 1)) / 100")
+        pooled = (
+            pooled.withColumn(mean, F.expr(f"try_divide({total}, {size})"))
+            .withColumn(f"deviation_{rows}", deviation)
+            .withColumn(mean, rounded(f"try_divide({total}, ({size}) * 100)", 6))
+        )
+    return pooled

@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill.functions.names import known_industry
 from candlemill.functions.returns import percent_move
+from candlemill.functions.rounding import to_cents
 from candlemill.functions.series import earliness, series_key
 from candlemill.operators.layers import with_market_cap
-from candlemill.operators.listing import with_metadata
+from candlemill.operators.listing import with_company, with_metadata
 from candlemill.operators.ordering import with_row_number
+from candlemill.operators.rolling import latest_long_indicators
 from candlemill.schemas import LONG_INDICATORS, conform
 
 
@@ -93,22 +96,21 @@ def largest_by_year(bars: DataFrame, companies: DataFrame, count: int = 20) -> D
     )
 
 
-def latest_snapshot(bronze: DataFrame) -> DataFrame:
-    """Each company's last row with a close, placed in its 52-week range and in its industry."""
-    values = ["close_price", "market_cap", *LONG_INDICATORS]
+def latest_snapshot(bars: DataFrame, companies: DataFrame) -> DataFrame:
+    """Each company's last close, placed in its 52-week range and in its industry.
+
+    It takes unrounded bars, and its values are those that bronze has for that day.
+    """
+    indicators = with_company(latest_long_indicators(bars))
+    as_in_bronze = {
+        **{name: to_cents(name) for name in ["close_price", *LONG_INDICATORS]},
+        "market_cap": F.col("market_cap").try_cast("decimal(38,0)"),
+        "industry": known_industry(),
+    }
     latest = (
-        bronze.where("close_price IS NOT NULL")
-        .groupBy("company", "industry")
-        .agg(
-            F.max("trade_date").alias("trade_date"),
-            *[F.max_by(name, "trade_date").alias(name) for name in values],
-        )
-        .withColumns(
-            {
-                "market_cap": F.col("market_cap").try_cast("decimal(38,0)"),
-                "range_pct": percent_move("low_52w", "close_price", base="high_52w - low_52w"),
-            }
-        )
+        with_market_cap(with_metadata(indicators, companies))
+        .withColumns(as_in_bronze)
+        .withColumn("range_pct", percent_move("low_52w", "close_price", base="high_52w - low_52w"))
     )
     largest_first = [F.desc_nulls_last("market_cap"), "company"]
     return conform(

@@ -8,17 +8,16 @@ import math
 from collections.abc import Mapping, Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.defaults import LONG_AVERAGE_ROWS, ROWS_PER_YEAR, SHORT_AVERAGE_ROWS
 from candlemill.functions.rounding import rounded
-from candlemill.functions.series import in_date_order, series_key, so_far
+from candlemill.functions.series import before, in_date_order, series_key, so_far
 
 AVERAGE_ROWS = (SHORT_AVERAGE_ROWS, LONG_AVERAGE_ROWS)
 
-_TILE_ROWS = 25
-_ADDITIVE = ("sum", "count")
+_TILE_ROWS = (1, 5, 25)
 
 # Exponential weights grow to at most e to this power before they are started afresh.
 _MAX_LOG_WEIGHT = 300
@@ -31,6 +30,11 @@ class Trailing(NamedTuple):
     column: str
     rows: int
 
+    @property
+    def name(self) -> str:
+        """The name of a working column that holds this aggregate."""
+        return f"_{self.function}_{self.column}_{self.rows}"
+
 
 def with_long_indicators(
     bars: DataFrame, range_rows: int = ROWS_PER_YEAR, average_rows: Sequence[int] = AVERAGE_ROWS
@@ -40,42 +44,46 @@ def with_long_indicators(
     Closes are averaged as whole millionths, so that a mean does not depend on the order in which
     they are added up.
     """
-    frames = {
-        "high_52w": Trailing("max", "close_price", range_rows),
-        "low_52w": Trailing("min", "close_price", range_rows),
-    }
-    for rows in average_rows:
-        frames[f"_sum_{rows}"] = Trailing("sum", "_millionths", rows)
-        frames[f"_count_{rows}"] = Trailing("count", "_millionths", rows)
-    millionths = F.rint(rounded("close_price", 6) * 1e6)
-    means = [f"try_divide(_sum_{n}, _count_{n} * 1e6) AS sma_{n}" for n in average_rows]
-    framed = with_trailing(bars.withColumn("_millionths", millionths), frames)
-    return framed.selectExpr(*bars.columns, "high_52w", "low_52w", *means)
+    framed = with_trailing(_with_millionths(bars), _indicator_frames(range_rows, average_rows))
+    return _with_averages(framed, average_rows).drop("_millionths")
+
+
+def latest_long_indicators(bars: DataFrame) -> DataFrame:
+    """Each ticker's last close, with its date and just that bar's long indicators."""
+    newest_first = Window.partitionBy("ticker").orderBy(F.desc("trade_date"))
+    aged = (
+        _with_millionths(bars)
+        .withColumn("closes_since", F.count("close_price").over(so_far(newest_first)))
+        .where("closes_since > 0")
+        .withColumn("age", F.row_number().over(newest_first))
+    )
+    frames = _indicator_frames(ROWS_PER_YEAR, AVERAGE_ROWS).items()
+    latest = aged.groupBy("ticker").agg(
+        F.max("trade_date").alias("trade_date"),
+        F.max_by("close_price", "trade_date").alias("close_price"),
+        *[F.expr(f"{f.function}(if(age <= {f.rows}, {f.column}, null)) {name}") for name, f in frames],
+    )
+    return _with_averages(latest, AVERAGE_ROWS)
 
 
 def with_trailing(bars: DataFrame, frames: Mapping[str, Trailing]) -> DataFrame:
     """Add long trailing aggregates per series, one column per entry of ``frames``.
 
-    Spark aggregates a sliding frame anew for every row. Here a long frame is covered with short
-    tiles instead: each row aggregates the one tile that ends at it, and then combines the tiles
-    of earlier rows. That takes 38 steps for 252 rows, within one shuffle and one sort.
+    Spark aggregates a sliding frame anew for every row. Here a frame is put together from tiles
+    that earlier rows have computed: five rows make a small tile, and five small tiles a large one.
+    That takes 22 steps for 252 rows, within one shuffle and one sort. Unlike the difference of two
+    running sums, it keeps a faulty value from affecting any frame that does not hold it.
     """
+    if min(frame.rows for frame in frames.values()) < 1:
+        raise ValueError("A frame must hold at least one row")
     sequence = f"PARTITION BY {series_key(bars)} ORDER BY trade_date"
-    tiles, combined = {}, {}
-    for name, (function, column, rows) in frames.items():
-        if rows < 1:
-            raise ValueError(f"The frame of {name} must hold at least one row")
-        nothing = "0" if function in _ADDITIVE else "null"
-        parts = []
-        for offset in range(0, rows, _TILE_ROWS):
-            length = min(_TILE_ROWS, rows - offset)
-            tile = f"_{function}_{column}_{length}"
-            aggregate = f"{function}({column}) OVER ({sequence} ROWS {length - 1} PRECEDING)"
-            tiles[tile] = f"coalesce({aggregate}, {nothing})"
-            parts.append(f"lag({tile}, {offset}, {nothing}) OVER ({sequence})" if offset else tile)
-        combined[name] = F.expr(_combination(function, parts))
-    tiled = bars.withColumns({tile: F.expr(sql) for tile, sql in tiles.items()})
-    return tiled.withColumns(combined).drop(*tiles)
+    tiled = bars
+    for level, size in enumerate(_TILE_ROWS):
+        tiles = {frame._replace(rows=size) for frame in frames.values()}
+        smaller = _TILE_ROWS[:level]
+        tiled = tiled.withColumns({t.name: _from_tiles(t, smaller, sequence) for t in sorted(tiles)})
+    results = [_from_tiles(f, _TILE_ROWS, sequence).alias(name) for name, f in frames.items()]
+    return tiled.select(*bars.drop(*frames).columns, *results)
 
 
 def with_exponential_average(bars: DataFrame, span: int) -> DataFrame:
@@ -98,7 +106,7 @@ def with_exponential_average(bars: DataFrame, span: int) -> DataFrame:
     weighted = F.when(index == 0, 1.0).otherwise(weight) * F.col("close_price")
     running = F.sum(weighted * F.exp(step * decay_rate)).over(so_far(block.orderBy("trade_date")))
     block_end = F.when(step == block_rows - 1, F.col("_in_block"))
-    carried = F.last(block_end, True).over(history.rowsBetween(Window.unboundedPreceding, -1))
+    carried = F.last(block_end, True).over(before(history))
     faded = F.coalesce(carried, F.lit(0.0)) * F.exp((step + 1) * -decay_rate)
     # A mean lies between its extremes; enforcing that keeps a constant close exactly constant.
     average = F.least(F.greatest(F.col("_in_block") + faded, "_lowest"), "_highest")
@@ -114,9 +122,39 @@ def with_exponential_average(bars: DataFrame, span: int) -> DataFrame:
     )
 
 
-def _combination(function: str, parts: list[str]) -> str:
-    if function in _ADDITIVE:
-        return " + ".join(parts)
-    if len(parts) == 1:
-        return parts[0]
-    return f"{'greatest' if function == 'max' else 'least'}({', '.join(parts)})"
+def _indicator_frames(range_rows: int, average_rows: Sequence[int]) -> dict[str, Trailing]:
+    frames = {
+        "high_52w": Trailing("max", "close_price", range_rows),
+        "low_52w": Trailing("min", "close_price", range_rows),
+    }
+    for rows in average_rows:
+        frames[f"sma_{rows}"] = Trailing("sum", "_millionths", rows)
+        frames[f"_closes_{rows}"] = Trailing("count", "_millionths", rows)
+    return frames
+
+
+def _with_millionths(bars: DataFrame) -> DataFrame:
+    return bars.withColumn("_millionths", F.rint(rounded("double(close_price)", 6) * 1e6))
+
+
+def _with_averages(framed: DataFrame, average_rows: Sequence[int]) -> DataFrame:
+    """Turn the sums of ``_indicator_frames`` into means."""
+    means = {f"sma_{n}": F.expr(f"try_divide(sma_{n}, _closes_{n} * 1e6)") for n in average_rows}
+    return framed.withColumns(means).drop(*[f"_closes_{n}" for n in average_rows])
+
+
+def _from_tiles(frame: Trailing, tile_rows: Sequence[int], sequence: str) -> Column:
+    """Cover a frame with tiles, largest first. Without any tiles, the frame is the row itself."""
+    function, column, rows = frame
+    if not tile_rows:
+        alone = {"sum": f"coalesce({column}, 0)", "count": f"int({column} IS NOT NULL)"}
+        return F.expr(alone.get(function, column))
+    extreme = {"max": "greatest", "min": "least"}.get(function)
+    nothing = "null" if extreme else "0"
+    parts, covered = [], 0
+    for size in reversed(tile_rows):
+        tile = frame._replace(rows=size).name
+        while covered + size <= rows:
+            parts.append(f"lag({tile}, {covered}, {nothing}) OVER ({sequence})" if covered else tile)
+            covered += size
+    return F.expr(f"{extreme}({', '.join(parts)}, null)" if extreme else " + ".join(parts))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.datasets import Datasets
 from candlemill.defaults import BAND_ROWS, BAND_WIDTH, STUDY_PERIOD
-from candlemill.operators import bands, layers, rankings, rolling, trends
+from candlemill.operators import bands, rankings, rolling, trends
 from candlemill.operators.listing import with_known_industry
 from candlemill.period import Period
 from candlemill.schemas import conform
@@ -77,8 +77,8 @@ def exponential_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame
 
 def latest_snapshot(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Give a screening table of each company's latest close, size, trend and 52-week range."""
-    bronze = layers.to_bronze(Datasets(spark, data_dir, period).staged)
-    return rankings.latest_snapshot(layers.with_rounded_indicators(bronze))
+    data = Datasets(spark, data_dir, period)
+    return rankings.latest_snapshot(data.study_downloads, data.companies)
 
 
 def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
