@@ -17,6 +17,7 @@ from candlemill.plans import (
     refresh,
     signals,
     steps,
+    strategies,
     updates,
 )
 from candlemill.streaming import bars, feed, files
@@ -28,6 +29,7 @@ _JOB_MODULES = (
     extract,
     layers,
     investing,
+    strategies,
     market,
     signals,
     comovement,

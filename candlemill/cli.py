@@ -27,7 +27,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if options["save"]:
         result.write.parquet(options["save"])
     else:
-        result.show(options["show"])
+        result.show(options["show"], truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -180,15 +180,16 @@ priced_holdings AS (
     ASOF JOIN (FROM bars WHERE open_price > 0) AS entry
         ON holdings.ticker = entry.ticker AND holdings.bought_on <= entry.trade_date
     JOIN (
-        SELECT ticker, max(trade_date) AS final_date, arg_max(close_price, trade_date) AS final_price
+        SELECT
+            ticker, max(trade_date) AS final_date, arg_max(close_price, trade_date) AS final_price
         FROM bars WHERE close_price IS NOT NULL GROUP BY ticker
     ) AS finish ON finish.ticker = holdings.ticker AND final_date >= entry.trade_date
 ),
 valued_holdings AS (
     SELECT
         *,
-        round((sign(gain) * ((2000000 * abs(gain) + base) // (2 * base)))::DECIMAL(24,0) * 0.0001, 2)
-            AS percent_growth,
+        round((sign(gain) * ((2000000 * abs(gain) + base) // (2 * base))
+        )::DECIMAL(24,0) * 0.0001, 2) AS percent_growth,
         round(principal * (1 + percent_growth * 0.01), 2) AS present_value
     FROM priced_holdings
 ),
@@ -208,7 +209,8 @@ correlations AS (
 split_files AS (
     SELECT file_name, [
         [
-            if(field LIKE '"%', replace(regexp_replace(field, '^"((?:[^"]|"")*)"?', '\1'), '""', '"'),
+            if(field LIKE '"%',
+                replace(regexp_replace(field, '^"((?:[^"]|"")*)"?', '\1'), '""', '"'),
                 field)
             FOR field IN regexp_extract_all(',' || line, ',("(?:[^"]|"")*"?[^,]*|[^,]*)', 1)
         ]
@@ -224,7 +226,8 @@ file_texts AS (
             if(value IN ('', 'NaN', 'null', 'N/A'), NULL, value)
             FOR value IN [
                 fields[list_position(header, label)]
-                FOR label IN ['Date', 'Open', 'High', 'Low', 'Close', 'Adj Close', 'Volume', 'Industry']
+                FOR label IN
+                    ['Date', 'Open', 'High', 'Low', 'Close', 'Adj Close', 'Volume', 'Industry']
             ]
         ] AS texts
     FROM (SELECT file_name, lines[1] AS header, unnest(lines[2:]) AS fields FROM split_files)

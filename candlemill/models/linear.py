@@ -7,6 +7,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The last digits of a fit depend on the order in which tasks finish, so they are not used.
+_WEIGHT_PLACES = 6
+
 
 def with_feature_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the ``features`` vector that MLlib's estimators read."""
@@ -23,5 +26,6 @@ def fitted_score(
     if training.isEmpty():
         return untrained
     model = estimator.fit(with_feature_vector(training, features).select("features", "label"))
-    weights = zip(features, model.coefficients.toArray().tolist(), strict=True)
-    return sum((F.col(name) * weight for name, weight in weights), F.lit(model.intercept))
+    weights = model.coefficients.toArray().round(_WEIGHT_PLACES).tolist()
+    terms = [F.col(name) * weight for name, weight in zip(features, weights, strict=True)]
+    return sum(terms, F.lit(round(model.intercept, _WEIGHT_PLACES)))

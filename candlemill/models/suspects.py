@@ -6,6 +6,8 @@ usual for its ticker. The market then teaches how large each signal gets on ordi
 whose prices are all ten times too high is consistent in itself, yet scores far above that.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,8 +15,29 @@ from candlemill.functions.series import in_date_order
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.stored import materialized
 
-# A score of 1 is the size that this share of all bars stays below.
-_ORDINARY_SHARE = 0.99
+
+class Signal(NamedTuple):
+    """How far the logarithm ``value`` lies outside the span of some ``anchors``, in a ``unit``."""
+
+    value: str
+    anchors: str
+    unit: str
+
+    def sql(self) -> str:
+        """The signal as an expression. It is zero if the value or all anchors are null."""
+        above = f"{self.value} - greatest({self.anchors})"
+        below = f"least({self.anchors}) - {self.value}"
+        return f"greatest({above}, {below}, 0) / {self.unit}"
+
+
+SIGNALS = {
+    "close_spike": Signal("close", "previous.close, next.open, next.close", "usual_range"),
+    "open_spike": Signal("open", "previous.open, previous.close, next.open", "usual_range"),
+    "high_spike": Signal("high", "open, close", "usual_range"),
+    "low_spike": Signal("low", "open, close", "usual_range"),
+    "adjustment_spike": Signal("adjustment", "previous.adjustment, next.adjustment", "cent_noise"),
+    "volume_spike": Signal("traded", "previous.traded, next.traded, usual_traded", "0.5"),
+}
 
 _LOGARITHMS = {
     "open": "ln(open_price)",
@@ -25,25 +48,13 @@ _LOGARITHMS = {
     "traded": "ln(volume)",
 }
 
+# A signal's ordinary size is the one that this share of all bars stays below, but at least a unit.
+_ORDINARY_SHARE = 0.99
 
-def _overshoot(value: str, *anchors: str) -> str:
-    """SQL for how far a value lies outside the span of some others."""
-    around = ", ".join(anchors)
-    return f"greatest({value} - greatest({around}), least({around}) - {value}, 0)"
-
+# Bounds on a day's log range, so that neither halts nor faulty bars distort the usual one.
+_RANGE_FLOOR, _RANGE_CAP = 0.005, 0.25
 
-# Each signal, and the least that is taken as its ordinary size, so that noise never stands out.
-_SIGNALS = {
-    "close_spike": (_overshoot("close", "previous.close", "next.open", "next.close") + "/ step", 1),
-    "open_spike": (_overshoot("open", "previous.open", "previous.close", "next.open") + "/ step", 1),
-    "high_spike": ("greatest(high - greatest(open, close), 0) / step", 1),
-    "low_spike": ("greatest(least(open, close) - low, 0) / step", 1),
-    "adjustment_spike": (
-        _overshoot("adjustment", "previous.adjustment", "next.adjustment") + "/ cent_noise",
-        1,
-    ),
-    "volume_spike": (_overshoot("traded", "previous.traded", "next.traded", "usual_traded"), 0.5),
-}
+_FAULTY_CLOSE_RANGES = 5
 
 
 def suspect_scores(bars: DataFrame, min_score: float = 5.0) -> DataFrame:
@@ -53,10 +64,11 @@ def suspect_scores(bars: DataFrame, min_score: float = 5.0) -> DataFrame:
     that is missing or not positive raises no signal, since the fixed rules find those.
     """
     signals = materialized(_signals(bars))
-    learned = signals.agg(*[F.percentile_approx(name, _ORDINARY_SHARE) for name in _SIGNALS]).first()
+    sizes = [F.percentile_approx(name, _ORDINARY_SHARE).alias(name) for name in SIGNALS]
+    ordinary = signals.agg(*sizes).first()
     scores = [
-        F.struct((F.col(name) / max(size or 0, least)).alias("score"), F.lit(name).alias("signal"))
-        for (name, (_, least)), size in zip(_SIGNALS.items(), learned, strict=True)
+        F.expr(f"struct({name} / {max(ordinary[name] or 0, 1)}d AS score, '{name}' AS signal)")
+        for name in SIGNALS
     ]
     return signals.select(*BAR_KEY, F.greatest(*scores).alias("strongest")).selectExpr(
         *BAR_KEY,
@@ -72,16 +84,19 @@ def _signals(bars: DataFrame) -> DataFrame:
     logs = bars.selectExpr(
         *BAR_KEY,
         *[f"{logarithm} AS {name}" for name, logarithm in _LOGARITHMS.items()],
+        # One percent, plus what rounding to cents can do to the ratio of two cheap prices.
         "0.01 + coalesce(try_divide(0.01d, abs(least(adj_close, close_price))), 0) AS cent_noise",
     )
-    # Faulty bars must not inflate the usual range, so each day's counts up to a quarter only.
-    day_range = F.expr("if(high >= low, least(high - low, 0.25), null)")
+    day_range = F.expr(f"if(high >= low, least(high - low, {_RANGE_CAP}), null)")
     in_context = logs.withColumns(
         {
             "previous": F.lag(neighbour).over(history),
             "next": F.lead(neighbour).over(history),
-            "step": F.greatest(F.avg(day_range).over(whole_history), F.lit(0.005)),
+            "usual_range": F.greatest(F.avg(day_range).over(whole_history), F.lit(_RANGE_FLOOR)),
             "usual_traded": F.avg("traded").over(whole_history),
         }
     )
-    return in_context.selectExpr(*BAR_KEY, *[f"{sql} AS {n}" for n, (sql, _) in _SIGNALS.items()])
+    measured = [f"{signal.sql()} AS {name}" for name, signal in SIGNALS.items()]
+    # A faulty close throws its ratio to the adjusted close off too, but is itself to blame.
+    own_fault = F.expr(f"if(close_spike > {_FAULTY_CLOSE_RANGES}, 0, adjustment_spike)")
+    return in_context.selectExpr(*BAR_KEY, *measured).withColumn("adjustment_spike", own_fault)

@@ -1,4 +1,4 @@
-"""Connected components of a graph, by alternately contracting it into stars.
+"""Connected components of a graph, by pulling it together into stars.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It
 never adds edges, and the number of passes grows only with the logarithm of a component's size.

@@ -19,7 +19,7 @@ def with_salt(rows: DataFrame, column: str, salts: int = SALTS) -> DataFrame:
 
 
 def salted_left_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left-join a table that has one row per ``key`` to rows in which some key may be very common."""
+    """Left-join a table with one row per ``key`` to rows in which a key may be very common."""
     salted = with_salt(rows, spread_by)
     found = salted.select(key, "salt").distinct().join(lookup, key)
     return salted.join(found, [key, "salt"], "left").drop("salt")

@@ -36,6 +36,15 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return sliced.join(offsets, "_slice").select(*rows.columns, position.alias("position"))
 
 
+def with_neighbour(
+    rows: DataFrame, name: str, value: Column, group: str, order: Sequence[str], offset: int
+) -> DataFrame:
+    """Add the ``value`` of the row ``offset`` places on in its group, like SQL's ``lead``."""
+    placed = with_position(rows, [group, *order])
+    shifted = placed.select(group, F.expr(f"position - {offset} AS position"), value.alias(name))
+    return placed.join(shifted, [group, "position"], "left").select(*rows.columns, name)
+
+
 def with_row_number(
     rows: DataFrame, name: str, group: str, order: Sequence[Column | str]
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.json_text import json_integer, json_string, parse_object
 from candlemill.operators.listing import with_metadata_defaults
+from candlemill.operators.ordering import with_neighbour
 
 # The keys under which a response gives the industry and the share count.
 INDUSTRY_KEY = "industry"
@@ -33,6 +34,22 @@ def latest_metadata(responses: DataFrame) -> DataFrame:
     return with_metadata_defaults(latest.where("latest IS NOT NULL").select("ticker", "latest.*"))
 
 
+def metadata_history(responses: DataFrame) -> DataFrame:
+    """One row per stretch of time in which a ticker's usable ``parsed`` responses agreed.
+
+    The current stretch has no ``valid_until``. Nothing bounds how often a ticker is asked about, so
+    neighbours are found by position rather than by a window per ticker.
+    """
+    values, order = ["industry", "outstanding_shares"], ["fetched_at", "response_id"]
+    answers = with_metadata_defaults(responses.where("usable")).select("ticker", *order, *values)
+    compared = with_neighbour(answers.distinct(), "earlier", F.struct(*values), "ticker", order, -1)
+    changes = compared.where(~F.col("earlier").eqNullSafe(F.struct(*values))).drop("earlier")
+    stretches = with_neighbour(changes, "valid_until", F.col("fetched_at"), "ticker", order, 1)
+    return stretches.selectExpr(
+        "ticker", "response_id", *values, "fetched_at AS valid_from", "valid_until"
+    )
+
+
 def metadata_changes(stored: DataFrame, latest: DataFrame) -> DataFrame:
     """The ``latest`` metadata that is newer than the stored row, with its ``outcome``.
 

@@ -57,11 +57,14 @@ def latest_long_indicators(bars: DataFrame) -> DataFrame:
         .where("closes_since > 0")
         .withColumn("age", F.row_number().over(newest_first))
     )
-    frames = _indicator_frames(ROWS_PER_YEAR, AVERAGE_ROWS).items()
+    frames = [
+        F.expr(f"{function}(if(age <= {rows}, {column}, null)) AS {name}")
+        for name, (function, column, rows) in _indicator_frames(ROWS_PER_YEAR, AVERAGE_ROWS).items()
+    ]
     latest = aged.groupBy("ticker").agg(
         F.max("trade_date").alias("trade_date"),
         F.max_by("close_price", "trade_date").alias("close_price"),
-        *[F.expr(f"{f.function}(if(age <= {f.rows}, {f.column}, null)) {name}") for name, f in frames],
+        *frames,
     )
     return _with_averages(latest, AVERAGE_ROWS)
 
@@ -79,9 +82,9 @@ def with_trailing(bars: DataFrame, frames: Mapping[str, Trailing]) -> DataFrame:
     sequence = f"PARTITION BY {series_key(bars)} ORDER BY trade_date"
     tiled = bars
     for level, size in enumerate(_TILE_ROWS):
-        tiles = {frame._replace(rows=size) for frame in frames.values()}
+        tiles = sorted({frame._replace(rows=size) for frame in frames.values()})
         smaller = _TILE_ROWS[:level]
-        tiled = tiled.withColumns({t.name: _from_tiles(t, smaller, sequence) for t in sorted(tiles)})
+        tiled = tiled.withColumns({t.name: _from_tiles(t, smaller, sequence) for t in tiles})
     results = [_from_tiles(f, _TILE_ROWS, sequence).alias(name) for name, f in frames.items()]
     return tiled.select(*bars.drop(*frames).columns, *results)
 
@@ -155,6 +158,7 @@ def _from_tiles(frame: Trailing, tile_rows: Sequence[int], sequence: str) -> Col
     for size in reversed(tile_rows):
         tile = frame._replace(rows=size).name
         while covered + size <= rows:
-            parts.append(f"lag({tile}, {covered}, {nothing}) OVER ({sequence})" if covered else tile)
+            earlier_tile = f"lag({tile}, {covered}, {nothing}) OVER ({sequence})"
+            parts.append(earlier_tile if covered else tile)
             covered += size
     return F.expr(f"{extreme}({', '.join(parts)}, null)" if extreme else " + ".join(parts))

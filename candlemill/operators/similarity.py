@@ -148,7 +148,7 @@ def _correlations(
 
 
 def _centred(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Changes less their median, which keeps sums small, with zeros for gaps; and a mask of days."""
+    """Changes less their median, which keeps sums small, zero in gaps; and a mask of the days."""
     middles = np.array([np.rint(np.median(row[~np.isnan(row)])) for row in block.changes])
     return np.nan_to_num(block.changes - middles[:, None]), 1.0 - np.isnan(block.changes)
 

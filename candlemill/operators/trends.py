@@ -116,12 +116,13 @@ def max_drawdowns(bars: DataFrame) -> DataFrame:
         .select("ticker", "trade_date", "close_price", "worst.*")
     )
     recovered = "drawdown_pct > 0 AND trade_date > trough_date AND close_price >= peak_close"
-    worst = against_worst.groupBy("ticker", "drawdown_pct", "peak_close", "trough_date", "trough_close")
+    per_ticker = ["ticker", "drawdown_pct", "peak_close", "trough_date", "trough_close"]
+    worst = against_worst.groupBy(*per_ticker).agg(
+        F.min(_date_if("close_price = peak_close")).alias("peak_date"),
+        F.min(_date_if(recovered)).alias("recovery_date"),
+    )
     return conform(
-        worst.agg(
-            F.min(_date_if("close_price = peak_close")).alias("peak_date"),
-            F.min(_date_if(recovered)).alias("recovery_date"),
-        ),
+        worst,
         """ticker string, drawdown_pct decimal(38,6), peak_date date, peak_close decimal(38,2),
         trough_date date, trough_close decimal(38,2), recovery_date date""",
     )

@@ -1,9 +1,9 @@
-"""Audits of the raw downloads."""
+"""Audits of what the source has sent."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.datasets import Datasets
-from candlemill.operators import audits, profiling, sketches
+from candlemill.operators import audits, profiling, responses, sketches
 
 
 def raw_bar_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +36,8 @@ def restatement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def adjustment_events(spark: SparkSession, data_dir: str, min_step: float = 0.005) -> DataFrame:
     """Find the days on which the adjusted close steps: payouts, splits or faulty adjustments."""
     return audits.adjustment_events(Datasets(spark, data_dir).downloads, min_step)
+
+
+def company_metadata_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show from when to when the source gave each industry and share count for a ticker."""
+    return responses.metadata_history(responses.parsed(Datasets(spark, data_dir).info_responses))

@@ -64,7 +64,7 @@ def union_price_files(
 def load_price_files(
     spark: SparkSession, data_dir: str, files_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the files into the typed table ``prices``, and the lines that fail into ``quarantine``."""
+    """Load the files into the typed table ``prices``, and failing lines into ``quarantine``."""
     return _load(spark, data_dir, files_dir, output_dir, "prices", deliveries.TYPED_LINES)
 
 

@@ -19,7 +19,7 @@ def bronze_table(
 
 
 def bronze_preview(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Show bronze's first rows by company and date, building only the companies they can be from."""
+    """Show bronze's first rows by company and date, building only the first few companies."""
     data = Datasets(spark, data_dir)
     companies = data.in_study(data.period_rows.select("ticker").distinct())
     first_companies = data.narrowed_to(rankings.preview(companies, ["company"], count))

@@ -1,6 +1,7 @@
 SELECT
     ticker,
-    CASE WHEN undated_rows > 0 THEN 'error' WHEN row_count = 0 THEN 'missing' ELSE 'ok' END AS status,
+    CASE WHEN undated_rows > 0 THEN 'error' WHEN row_count = 0 THEN 'missing' ELSE 'ok' END
+        AS status,
     row_count, raw_rows, undated_rows
 FROM (
     SELECT

@@ -8,8 +8,8 @@ WITH industries AS (
 )
 SELECT
     * EXCLUDE (part, total),
-    (sign(part * total) * ((2000 * abs(part) + abs(total)) // (2 * abs(total))))::DECIMAL(24,0) * 0.1
-        AS share_pct
+    (sign(part * total) * ((2000 * abs(part) + abs(total)) // (2 * abs(total))))::DECIMAL(24,0)
+        * 0.1 AS share_pct
 FROM (
     SELECT
         *, (present_value * 100)::HUGEINT AS part,

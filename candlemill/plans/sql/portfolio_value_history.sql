@@ -6,7 +6,8 @@ entries AS (
 worths AS (
     SELECT
         trade_date AS since, close_price::DOUBLE / entry_price::DOUBLE AS worth,
-        lead(trade_date, 1, DATE '9999-12-31') OVER (PARTITION BY ticker ORDER BY trade_date) AS ends
+        lead(trade_date, 1, DATE '9999-12-31') OVER (PARTITION BY ticker ORDER BY trade_date)
+            AS ends
     FROM bars JOIN entries USING (ticker)
     WHERE close_price > 0 AND trade_date >= entry_date
 )

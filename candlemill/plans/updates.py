@@ -26,7 +26,7 @@ _STORED_COMPANIES = """
 def bars_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed into the stored bars, so that a stale update never replaces newer data.
 
-    ``outcome`` says whether the feed ``inserted`` or ``updated`` a bar, or its download was ``kept``.
+    ``outcome`` says whether the feed ``inserted`` or ``updated`` a bar, or it was ``kept``.
     """
     data = Datasets(spark, data_dir)
     warehouse = Warehouse(spark, output_dir)

@@ -10,6 +10,11 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lists the folders of many companies in a few tasks rather than in one task each.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # Keeps a company's whole history in a window's fast buffer; the default holds 16 years.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "16384",
+    # The jobs share most of their steps, so they can share the compiled code for them too.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

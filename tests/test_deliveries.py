@@ -82,7 +82,8 @@ def test_a_file_that_spans_many_tasks_has_one_header(spark, awkward_dir, tmp_pat
 
     prices = deliveries.load_price_files(session, awkward_dir, files_dir)
 
-    assert_same_rows(rows_of(prices.select("volume", "trade_date")), enumerate(map(day, range(1000))))
+    expected = [(n, day(n)) for n in range(1000)]
+    assert_same_rows(rows_of(prices.select("volume", "trade_date")), expected)
 
 
 def test_files_enriched_elsewhere_load_into_bronze(spark, awkward_dir, tmp_path):

@@ -120,7 +120,8 @@ def test_coverage_estimates_are_within_five_percent(spark, data_dir):
         data_dir,
         """SELECT span, count(*), count(DISTINCT ticker), count(DISTINCT (ticker, trade_date))
         FROM (
-            SELECT *, unnest([strftime(trade_date, '%Y-%m'), strftime(trade_date, '%Y'), 'all']) span
+            SELECT *,
+                unnest([strftime(trade_date, '%Y-%m'), strftime(trade_date, '%Y'), 'all']) AS span
             FROM price_bars WHERE trade_date IS NOT NULL
         ) GROUP BY span""",
     )

@@ -121,7 +121,8 @@ def test_other_input_or_settings_are_not_served_from_an_earlier_run(spark, tmp_p
     data_dir, output = write_market(tmp_path / "input", **MARKET), str(tmp_path / "output")
 
     def row_counts(**settings) -> tuple[int, int]:
-        counts = dict(rows_of(full_refresh(spark, data_dir, output, **settings).drop("control_total")))
+        stages = full_refresh(spark, data_dir, output, **settings)
+        counts = dict(rows_of(stages.select("stage", "row_count")))
         return counts["silver_table"], counts["market_daily_avg_year"]
 
     assert row_counts(period=Period(FRIDAY), year=2023) == (4, 1)

@@ -19,6 +19,7 @@ WIDE_JOBS = ["bronze_cast", "year_filter", "numeric_min_max"]
 # Jobs that hold a table with one row per date, or per shuffle partition, in a single task.
 BOUNDED_BROADCASTS = {
     "bollinger_bands_pooled",
+    "company_metadata_history",
     "latest_snapshot",
     "market_beta",
     "trading_gaps",
@@ -28,6 +29,7 @@ BOUNDED_BROADCASTS = {
 BOUNDED_GLOBAL_WINDOWS = {
     "bollinger_bands_pooled",
     "cap_weighted_index",
+    "company_metadata_history",
     "latest_snapshot",
     "portfolio_value_history",
     "trading_gaps",
