@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from candlemill.session import build_session
+from candlemill.sources import folders
+from tests.faults import stoppable
 from tests.markets import awkward_market, write_market
 
 
@@ -16,6 +18,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         # The tables are small, so the optimizing compiler would cost more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": "8",
         # A zone with a half-hour offset and summer time exposes any reliance on UTC.
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -28,6 +32,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_jobs() -> Iterator[None]:
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(folders, "mark", stoppable(folders.mark))
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Sample tables of about a hundred tickers."""

@@ -1,27 +1,34 @@
 """Stopping a job at a chosen point, as a lost machine would."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
-from candlemill.sources import folders
+_STOPS: set[str] = set()
 
 
-@contextmanager
-def stopped_before_finishing(folder_part: str) -> Iterator[None]:
-    """Expect the enclosed job to stop after writing a folder, just before marking it complete."""
-    mark = folders.mark
+def stoppable(mark: Callable) -> Callable:
+    """Wrap the function that marks a folder complete, so that it fails for the chosen folders."""
 
     def mark_or_stop(spark, folder: str, marker: str) -> None:
-        if folder_part in folder:
+        if folder in _STOPS:
             raise InterruptedError("stopped for the test")
         mark(spark, folder, marker)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the"):
-        patch.setattr(folders, "mark", mark_or_stop)
-        yield
+    return mark_or_stop
+
+
+@contextmanager
+def stopped_before_finishing(folder: Path) -> Iterator[None]:
+    """Expect the enclosed job to stop after writing a folder, just before marking it complete."""
+    _STOPS.add(str(folder))
+    try:
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield
+    finally:
+        _STOPS.remove(str(folder))
 
 
 def part_files(folder: Path) -> set[Path]:

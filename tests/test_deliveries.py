@@ -109,7 +109,7 @@ def test_a_stream_loads_each_file_once_however_old_or_empty(spark, awkward_dir,
     deliver(folder, files)
     catch_up()
     deliver(folder, old, modified=10**8)
-    with stopped_before_finishing("/ledger/"):
+    with stopped_before_finishing(output / "ledger" / "00000001-change"):
         catch_up()
     deliver(folder, empty)
 

@@ -1,8 +1,7 @@
 """Every job that reads only the input tables, on sample, awkward and empty tables."""
 
 import inspect
-from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Callable
 
 import pytest
 
@@ -10,6 +9,7 @@ from candlemill.catalog import JOBS
 from candlemill.plain_sql import plain_sql
 from tests.comparing import assert_matches_sql, rows_of
 from tests.markets import write_market
+from tests.parallel import side_by_side
 
 TABLE_JOBS = [n for n, job in JOBS.items() if "files_dir" not in inspect.signature(job).parameters]
 STATED_JOBS = [name for name in TABLE_JOBS if plain_sql(JOBS[name])]
@@ -25,13 +25,6 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-def side_by_side(check: Callable[[str], object], names: list[str]) -> Iterator[dict[str, Future]]:
-    """Start a check of each job. Small jobs mostly wait, so a few run at a time."""
-    pool = ThreadPoolExecutor(5)
-    yield {name: pool.submit(check, name) for name in names}
-    pool.shutdown(cancel_futures=True)
-
-
 def comparison_on(spark, data_dir: str) -> Callable[[str], None]:
     def compare(name: str) -> None:
         assert_matches_sql(JOBS[name](spark, data_dir), data_dir, plain_sql(JOBS[name]))

@@ -106,7 +106,7 @@ def test_a_second_run_redoes_nothing(spark, finished):
 
 def test_a_stopped_run_redoes_only_its_unfinished_stage(spark, finished, tmp_path):
     data_dir, _ = finished
-    with stopped_before_finishing("/silver"):
+    with stopped_before_finishing(tmp_path / "silver"):
         full_refresh(spark, data_dir, str(tmp_path))
     unfinished = part_files(tmp_path / "silver")
     kept = part_files(tmp_path) - unfinished

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from candlemill.catalog import JOBS
+from tests.parallel import side_by_side
 
 READ_ONLY_JOBS = [
     name
@@ -57,9 +58,14 @@ def explain(capsys):
     return text_of
 
 
-@pytest.mark.parametrize("name", [*READ_ONLY_JOBS, *WIDE_JOBS])
-def test_nothing_in_the_plan_stops_scaling(large, awkward_dir, explain, name):
-    result = JOBS[name](large, awkward_dir)
+@pytest.fixture(scope="module")
+def results(large, awkward_dir):
+    yield from side_by_side(lambda name: JOBS[name](large, awkward_dir), READ_ONLY_JOBS + WIDE_JOBS)
+
+
+@pytest.mark.parametrize("name", READ_ONLY_JOBS + WIDE_JOBS)
+def test_nothing_in_the_plan_stops_scaling(results, explain, name):
+    result = results[name].result()
     plan = explain(result)
 
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)

@@ -2,37 +2,39 @@
 
 import pytest
 
+from candlemill.catalog import JOBS
 from candlemill.plain_sql import plain_sql
 from candlemill.streaming import bars, feed
 from candlemill.streaming.runner import Pace
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.faults import stopped_before_finishing
 from tests.markets import add_rows, awkward_market, bar, day, write_market
+from tests.parallel import side_by_side
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
-
-@pytest.mark.parametrize(
-    ("job", "unfinished"),
-    [
-        (feed.stream_bar_ingest, "/updates/batch=1"),
-        (feed.stream_feed_health, "/hourly_counts/00000001"),
-        (bars.stream_bars_upsert, "/bars/00000002"),
-        (bars.stream_market_daily_avg, "/market_averages/00000002"),
-        (bars.stream_best_day, "/best_days/00000002"),
-        (bars.stream_rolling_indicators, "/indicators/00000002"),
-        (bars.stream_band_alerts, "/alerts/00000002"),
-        (bars.stream_present_value, "/present_values/00000002"),
-    ],
-)
-def test_shuffled_batches_with_a_stop_and_a_replay(spark, tmp_path, job, unfinished):
+# For each stream, the last folder that its second batch writes.
+SECOND_BATCH = {
+    "stream_bar_ingest": "updates/batch=1",
+    "stream_feed_health": "hourly_counts/00000001-change",
+    "stream_bars_upsert": "bars/00000002-change",
+    "stream_market_daily_avg": "market_averages/00000002-change",
+    "stream_best_day": "best_days/00000002-change",
+    "stream_rolling_indicators": "indicators/00000002-change",
+    "stream_band_alerts": "alerts/00000002-change",
+    "stream_present_value": "present_values/00000002-change",
+}
+
+
+def check_stop_and_replay(spark, tmp_path, name: str) -> None:
+    job = JOBS[name]
     market = awkward_market()
     updates = market.pop("bar_updates")
     data_dir = write_market(tmp_path / "input", bar_updates=updates[0::3], **market)
     add_rows(data_dir, "bar_updates", updates[1::3])
     output = tmp_path / "output"
 
-    with stopped_before_finishing(unfinished):
+    with stopped_before_finishing(output / SECOND_BATCH[name]):
         job(spark, data_dir, str(output), FILE_BY_FILE)
     job(spark, data_dir, str(output), FILE_BY_FILE)
 
@@ -45,6 +47,17 @@ def test_shuffled_batches_with_a_stop_and_a_replay(spark, tmp_path, job, unfinis
     assert_matches_sql(result, data_dir, plain_sql(job))
 
 
+@pytest.fixture(scope="module")
+def replay_checks(spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("streams")
+    yield from side_by_side(lambda n: check_stop_and_replay(spark, root / n, n), SECOND_BATCH)
+
+
+@pytest.mark.parametrize("name", SECOND_BATCH)
+def test_shuffled_batches_with_a_stop_and_a_replay(replay_checks, name):
+    replay_checks[name].result()
+
+
 def test_a_correction_withdraws_an_alert(spark, tmp_path):
     history = [bar("A", day(n), 10.0, 10.0 + n % 2) for n in range(20)]
     spike = (1, *bar("A", day(20), 10.0, 50.0))

@@ -7,24 +7,26 @@ from candlemill.plans import extract, updates
 from tests.comparing import assert_matches_sql, rows_of
 from tests.faults import part_files, stopped_before_finishing
 from tests.markets import add_rows, awkward_market, bar, day, write_market
+from tests.parallel import side_by_side
 
+# For each job, the table that feeds it and the last folder that its first run writes.
+FIRST_RUN = {
+    "bars_upsert": ("bar_updates", "bars/00000001-change"),
+    "silver_incremental_refresh": ("bar_updates", "silver/00000001-change"),
+    "market_daily_avg_refresh": ("bar_updates", "market_averages/00000001-change"),
+    "company_metadata_upsert": ("info_responses", "companies/00000001-change"),
+}
 
-@pytest.mark.parametrize(
-    ("job", "feed", "unfinished"),
-    [
-        (updates.bars_upsert, "bar_updates", "/bars/00000001"),
-        (updates.silver_incremental_refresh, "bar_updates", "/silver/00000001"),
-        (updates.market_daily_avg_refresh, "bar_updates", "/market_averages/00000001"),
-        (updates.company_metadata_upsert, "info_responses", "/companies/00000001"),
-    ],
-)
-def test_portions_and_a_stop_give_a_full_rebuild(spark, tmp_path, job, feed, unfinished):
+
+def check_portions_and_stop(spark, tmp_path, name: str) -> None:
+    job = getattr(updates, name)
+    feed, unfinished = FIRST_RUN[name]
     market = awkward_market()
     rows = market.pop(feed)
     data_dir, output = write_market(tmp_path / "input", **market), str(tmp_path / "output")
 
     add_rows(data_dir, feed, rows[0::3])
-    with stopped_before_finishing(unfinished):
+    with stopped_before_finishing(tmp_path / "output" / unfinished):
         job(spark, data_dir, output)
     for portion in (rows[1::3], rows[2::3]):
         add_rows(data_dir, feed, portion)
@@ -33,6 +35,17 @@ def test_portions_and_a_stop_give_a_full_rebuild(spark, tmp_path, job, feed, unf
     assert not spark.read.parquet(f"{output}/quarantine").isEmpty()
 
 
+@pytest.fixture(scope="module")
+def portion_checks(spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("updates")
+    yield from side_by_side(lambda n: check_portions_and_stop(spark, root / n, n), FIRST_RUN)
+
+
+@pytest.mark.parametrize("name", FIRST_RUN)
+def test_portions_and_a_stop_give_a_full_rebuild(portion_checks, name):
+    portion_checks[name].result()
+
+
 def test_applying_the_feed_again_writes_no_bar(spark, awkward_dir, tmp_path):
     job = updates.bars_upsert
     job(spark, awkward_dir, str(tmp_path))
