@@ -53,11 +53,10 @@ class Datasets(InputTables):
         """The rows of the study's tickers, with their company. Reduce hot tickers first."""
         return listing.with_company(rows.join(self.study_tickers, "ticker"))
 
-    def narrowed_to(self, tickers: DataFrame) -> "Datasets":
-        """The same study for only some of its tickers."""
-        narrowed = Datasets(self.spark, self.data_dir, self.period)
-        narrowed.study_downloads = listing.of_tickers(self.study_downloads, tickers)
-        return narrowed
+    @cached_property
+    def study_companies(self) -> DataFrame:
+        """Ticker and company of each of the study's tickers that has a bar."""
+        return self.in_study(self.period_rows.select("ticker").distinct())
 
     @cached_property
     def study_downloads(self) -> DataFrame:
@@ -85,6 +84,10 @@ class Datasets(InputTables):
         """The study's bars with metadata, market cap and long indicators, unrounded."""
         return layers.to_staged(self.study_downloads, self.companies)
 
+    def staged_for(self, tickers: DataFrame) -> DataFrame:
+        """The ``staged`` rows of only some tickers, which spares the windows over all others."""
+        return layers.to_staged(listing.of_tickers(self.study_downloads, tickers), self.companies)
+
     @cached_property
     def bronze(self) -> DataFrame:
         """The typed bronze table."""

@@ -77,10 +77,12 @@ def _cases(bars: DataFrame) -> DataFrame:
     step = f"(coalesce(usual_move, 0) * abs(last_close) + {_HALF_CENT})"
     offset = "abs(last_close - earlier_mean)"
     limit = f"coalesce(earlier_deviation, 0) * {_LIMIT}"
+    past = f"{offset} - {limit}"
     return framed.select(
         *BAR_KEY,
         breakout_side().isNotNull().cast("double").alias("label"),
-        F.expr(f"asinh(({offset} - {limit}) / {step}) AS past_near_limit"),
+        # Spark's asinh of a large negative number is infinite, so the sign is applied afterwards.
+        F.expr(f"sign({past}) * asinh(abs({past}) / {step}) AS past_near_limit"),
         F.expr(f"asinh(({offset} + {limit}) / {step}) AS short_of_far_limit"),
         F.expr(f"double({limit} = 0) AS flat"),
     )

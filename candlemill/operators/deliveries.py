@@ -5,7 +5,6 @@ itself and the ``layout`` of its file's header. Values are then found by column
 """
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -192,11 +191,6 @@ def staleness(files: DataFrame, universe: DataFrame, bars: DataFrame) -> DataFra
     )
 
 
-def stack_by_name(tables: Iterable[DataFrame]) -> DataFrame:
-    """Stack a few tables, keeping repeats. A column that a table lacks is null in its rows."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
-
-
 def _with_lines(files: DataFrame) -> DataFrame:
     """Add each file's non-empty ``lines``, and the ``names`` in the first of them."""
     lines = F.array_remove(F.transform(F.split("csv_text", "\n"), csv_text.bare_line), "")

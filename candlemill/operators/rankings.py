@@ -119,8 +119,3 @@ def latest_snapshot(bars: DataFrame, companies: DataFrame) -> DataFrame:
         market_cap decimal(38,0), high_52w decimal(38,2), low_52w decimal(38,2),
         sma_50 decimal(38,2), sma_200 decimal(38,2), range_pct decimal(38,6), size_rank int""",
     )
-
-
-def preview(rows: DataFrame, key: Sequence[str], count: int = 5) -> DataFrame:
-    """The first rows in key order, so that a preview is the same every time."""
-    return rows.orderBy(*key).limit(count)

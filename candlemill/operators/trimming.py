@@ -26,6 +26,8 @@ def trimmed_daily_means(
     range of values that is kept. While more than ``values_per_task`` distinct values lie in a
     date's range, a pass is a distributed aggregation; after that, one task does the rest.
     """
+    if deviations < 1:
+        raise ValueError("A limit below one deviation could drop every value")
     counts = materialized(
         bars.groupBy("trade_date", whole_units("daily_pct_change", PERCENT_PLACES).alias("units"))
         .agg(F.count("daily_pct_change").alias("weight"))

@@ -1,7 +1,8 @@
 """Checking and loading CSV files that others deliver, one per company.
 
 The checks read the ``price_files`` table, which archives the deliveries. The loads read the files
-themselves from ``files_dir``, and only those named after a listed company.
+themselves from ``files_dir``, and only those named after a listed company. Spark does not see a
+file whose name starts with ``_`` or ``.``.
 """
 
 import logging
@@ -13,7 +14,8 @@ from candlemill.operators import deliveries
 from candlemill.operators.listing import company_files
 from candlemill.schemas import BRONZE
 from candlemill.sources import delivery_folder, staging
-from candlemill.sources.stored import cached
+from candlemill.sources.folders import job_folder
+from candlemill.sources.stored import materialized
 from candlemill.warehouse import COMBINED, Warehouse
 
 log = logging.getLogger(__name__)
@@ -48,7 +50,7 @@ def union_price_files(
     Listed companies without a file are skipped, and stored as ``missing_files``.
     """
     universe = Datasets(spark, data_dir).universe
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, job_folder(spark, output_dir, "union_price_files"))
 
     present = delivery_folder.file_names(spark, files_dir)
     absent = company_files(universe).join(present, "file_name", "left_anti")
@@ -65,28 +67,25 @@ def load_price_files(
     spark: SparkSession, data_dir: str, files_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the files into the typed table ``prices``, and failing lines into ``quarantine``."""
-    return _load(spark, data_dir, files_dir, output_dir, "prices", deliveries.TYPED_LINES)
+    folder = job_folder(spark, output_dir, "load_price_files")
+    return _load(spark, data_dir, files_dir, folder, "prices", deliveries.TYPED_LINES)
 
 
 def load_staged_files(
     spark: SparkSession, data_dir: str, files_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load files that were enriched elsewhere, and so have all 13 staged columns, into bronze."""
-    return _load(spark, data_dir, files_dir, output_dir, "bronze", BRONZE)
+    folder = job_folder(spark, output_dir, "load_staged_files")
+    return _load(spark, data_dir, files_dir, folder, "bronze", BRONZE)
 
 
 def _load(
-    spark: SparkSession,
-    data_dir: str,
-    files_dir: str,
-    output_dir: str | None,
-    table: str,
-    schema: str,
+    spark: SparkSession, data_dir: str, files_dir: str, folder: str, table: str, schema: str
 ) -> DataFrame:
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, folder)
     lines = delivery_folder.read_lines(spark, files_dir)
     records = deliveries.records_of_lines(lines, Datasets(spark, data_dir).universe)
-    with cached(deliveries.checked(records, schema)) as checked:
-        quarantine = warehouse.store("quarantine", deliveries.rejected(checked))
-        log.info("%d lines went to %s", quarantine.count(), warehouse.path("quarantine"))
-        return warehouse.store(table, deliveries.accepted(checked, schema))
+    checked = materialized(deliveries.checked(records, schema))
+    quarantine = warehouse.store("quarantine", deliveries.rejected(checked))
+    log.info("%d lines went to %s", quarantine.count(), warehouse.path("quarantine"))
+    return warehouse.store(table, deliveries.accepted(checked, schema))

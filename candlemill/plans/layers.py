@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from candlemill.datasets import Datasets
 from candlemill.defaults import STUDY_PERIOD
-from candlemill.operators import layers, profiling, rankings
+from candlemill.operators import layers, profiling
+from candlemill.operators.tables import preview
 from candlemill.period import Period
 from candlemill.schemas import BRONZE, conform
 from candlemill.warehouse import Warehouse
@@ -21,9 +22,8 @@ def bronze_table(
 def bronze_preview(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Show bronze's first rows by company and date, building only the first few companies."""
     data = Datasets(spark, data_dir)
-    companies = data.in_study(data.period_rows.select("ticker").distinct())
-    first_companies = data.narrowed_to(rankings.preview(companies, ["company"], count))
-    return rankings.preview(first_companies.bronze, ["company", "trade_date"], count)
+    staged = data.staged_for(preview(data.study_companies, ["company"], count))
+    return conform(preview(layers.to_bronze(staged), ["company", "trade_date"], count), BRONZE)
 
 
 def bronze_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def negative_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the bronze rows with a negative adjusted close, for a look before they are repaired."""
     data = Datasets(spark, data_dir)
     suspects = layers.negative_rows(data.period_rows).select("ticker").distinct()
-    bronze = layers.to_bronze(data.narrowed_to(suspects).staged)
+    bronze = layers.to_bronze(data.staged_for(suspects))
     return conform(layers.negative_rows(bronze), BRONZE)
 
 
@@ -81,5 +81,4 @@ def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the companies that silver holds, which is known without building it."""
-    data = Datasets(spark, data_dir)
-    return data.in_study(data.period_rows.select("ticker").distinct()).select("company")
+    return Datasets(spark, data_dir).study_companies.select("company")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.datasets import Datasets
 from candlemill.defaults import REPORT_YEAR, STUDY_PERIOD
 from candlemill.operators import bands, growth, layers, market, profiling, rankings
-from candlemill.operators.deliveries import stack_by_name
+from candlemill.operators.tables import stack_by_name
 from candlemill.period import Period
 from candlemill.schemas import BRONZE, SILVER, conform
 from candlemill.warehouse import COMBINED, Warehouse, progress_on

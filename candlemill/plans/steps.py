@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from candlemill.datasets import Datasets
 from candlemill.defaults import BAND_ROWS, BAND_WIDTH, REPORT_YEAR
 from candlemill.functions import csv_text
-from candlemill.operators import bands, deliveries, growth, layers, listing, profiling, rankings
+from candlemill.operators import bands, deliveries, growth, layers, listing, profiling, tables
 from candlemill.operators.rolling import with_long_indicators
 from candlemill.period import Period
 from candlemill.plans import signals
@@ -106,7 +106,7 @@ def combined_csv_write(
 def union_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack every downloaded and every fed row by column name, tagged with its company."""
     data = Datasets(spark, data_dir)
-    return listing.with_company(deliveries.stack_by_name([data.price_bars, data.bar_updates]))
+    return listing.with_company(tables.stack_by_name([data.price_bars, data.bar_updates]))
 
 
 def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +246,7 @@ def present_value(
 
 def preview(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Show the best days of the first few companies by name."""
-    return rankings.preview(signals.best_day(spark, data_dir), ["company"], count)
+    return tables.preview(signals.best_day(spark, data_dir), ["company"], count)
 
 
 def _long_indicator(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Bringing stored tables up to date without rebuilding them.
 
-Each job stores its starting table on first use. Run again on the same output folder, after a stop
-or with more updates, it writes only what is still missing.
+Each job stores its starting table on first use, in a subfolder of its own name. Run again on the
+same output folder, after a stop or with more updates, it writes only what is still missing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from candlemill.operators import responses
 from candlemill.operators.bars import unplaceable
 from candlemill.operators.listing import with_metadata_defaults
 from candlemill.schemas import BAR_KEY, BAR_VALUES
+from candlemill.sources.folders import job_folder
 from candlemill.sources.keyed_table import KeyedTable
 from candlemill.warehouse import Warehouse
 
@@ -29,7 +30,7 @@ def bars_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     ``outcome`` says whether the feed ``inserted`` or ``updated`` a bar, or it was ``kept``.
     """
     data = Datasets(spark, data_dir)
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, job_folder(spark, output_dir, "bars_upsert"))
     bars = BarStore(spark, warehouse.folder)
     bars.seed(data.downloads)
     warehouse.store("quarantine", unplaceable(data.bar_updates))
@@ -46,16 +47,18 @@ def silver_incremental_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Carry new and corrected bars into silver, with every rolling value that they affect."""
+    folder = job_folder(spark, output_dir, "silver_incremental_refresh")
     data = Datasets(spark, data_dir, OPEN_PERIOD)
-    return _refreshed(data, Warehouse(spark, output_dir), views.silver(data.companies))
+    return _refreshed(data, folder, views.silver(data.companies))
 
 
 def market_daily_avg_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Update the stored market averages for just the dates that the feed touches."""
+    folder = job_folder(spark, output_dir, "market_daily_avg_refresh")
     data = Datasets(spark, data_dir, OPEN_PERIOD)
-    averages = _refreshed(data, Warehouse(spark, output_dir), views.market_averages())
+    averages = _refreshed(data, folder, views.market_averages())
     return averages.withColumnRenamed("ticker_count", "company_count")
 
 
@@ -64,7 +67,7 @@ def company_metadata_upsert(
 ) -> DataFrame:
     """Merge each ticker's latest usable metadata response into the stored company table."""
     data = Datasets(spark, data_dir)
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, job_folder(spark, output_dir, "company_metadata_upsert"))
     table = KeyedTable(spark, warehouse.path("companies"), _STORED_COMPANIES, ["ticker"])
     snapshot = with_metadata_defaults(data.companies).selectExpr(
         "*", "'kept' AS outcome", "null AS response_id", "null AS fetched_at"
@@ -78,12 +81,12 @@ def company_metadata_upsert(
     return table.read().drop("fetched_at")
 
 
-def _refreshed(data: Datasets, warehouse: Warehouse, view: View) -> DataFrame:
+def _refreshed(data: Datasets, folder: str, view: View) -> DataFrame:
     """Store a view of the study's bars, and revise it for the feed."""
-    bars = BarStore(data.spark, warehouse.folder)
+    bars = BarStore(data.spark, folder)
     bars.seed(data.study_downloads)
     bars.refresh(view)
-    warehouse.store("quarantine", unplaceable(data.bar_updates))
+    Warehouse(data.spark, folder).store("quarantine", unplaceable(data.bar_updates))
     bars.merge(data.bar_updates.where(data.period.covers()), data.study_tickers)
     bars.refresh(view)
     return bars.read_view(view)

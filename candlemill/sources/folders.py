@@ -2,24 +2,46 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_brief_scratch: ContextVar[str | None] = ContextVar("brief_scratch", default=None)
 
-def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """Where a job writes: the folder it was given, or else a new scratch folder."""
-    return output_dir or scratch_folder(spark)
+
+def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
+    """Where a job keeps tables that are its alone: under its name, or else in scratch space."""
+    return f"{output_dir}/{job}" if output_dir else scratch_folder(spark)
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder that all executors can reach and that lasts until the application ends."""
-    system, path = _locate(spark, f"{_shared_folder(spark)}/candlemill-{uuid.uuid4().hex}")
+    """A new folder that all executors can reach. It lasts until the application ends."""
+    name = f"candlemill-{uuid.uuid4().hex}"
+    if enclosing := _brief_scratch.get():
+        return f"{enclosing}/{name}"
+    system, path = _locate(spark, f"{_shared_folder(spark)}/{name}")
     system.mkdirs(path)
     system.deleteOnExit(path)
-    return system.makeQualified(path).toString()
+    return path.toString()
+
+
+@contextmanager
+def brief_scratch(spark: SparkSession) -> Iterator[None]:
+    """Let the scratch folders made in a block last only as long as the block."""
+    own_folder = scratch_folder(spark)
+    token = _brief_scratch.set(own_folder)
+    try:
+        yield
+    finally:
+        _brief_scratch.reset(token)
+        system, path = _locate(spark, own_folder)
+        system.cancelDeleteOnExit(path)
+        system.delete(path, True)
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -55,7 +77,7 @@ def _shared_folder(spark: SparkSession) -> str:
     if configured:
         return configured
     if context.master.startswith("local"):
-        return tempfile.gettempdir()
+        return f"file:{tempfile.gettempdir()}"
     raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
 
 

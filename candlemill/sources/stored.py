@@ -1,8 +1,5 @@
 """Plain Parquet tables: results that are replaced whole, and logs that grow batch by batch."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.schemas import conform, fields_of
@@ -22,15 +19,6 @@ def materialized(rows: DataFrame) -> DataFrame:
     return store(rows, f"{folders.scratch_folder(rows.sparkSession)}/rows")
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while several writes use them. Lost parts are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer drops from joins and unions."""
     nulls = spark.range(1).selectExpr(*[f"null AS {field.name}" for field in fields_of(schema)])

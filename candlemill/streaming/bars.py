@@ -10,7 +10,7 @@ from candlemill.operators import growth
 from candlemill.operators.bars import dated, unplaceable
 from candlemill.operators.listing import of_tickers
 from candlemill.schemas import BAR_KEY, BAR_VALUES, REJECTED_UPDATES
-from candlemill.sources.folders import output_folder
+from candlemill.sources.folders import job_folder
 from candlemill.sources.keyed_table import KeyedTable
 from candlemill.sources.stored import BatchLog
 from candlemill.streaming.runner import CATCH_UP, Pace, run_stream
@@ -26,7 +26,8 @@ def stream_bars_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the newest version of every bar that the feed has delivered."""
-    bars = _follow_feed(Datasets(spark, data_dir), output_dir, pace)
+    folder = job_folder(spark, output_dir, "stream_bars_upsert")
+    bars = _follow_feed(Datasets(spark, data_dir), folder, pace)
     return bars.read().select(*BAR_KEY, *BAR_VALUES, "fetched_at", "update_id")
 
 
@@ -34,8 +35,9 @@ def stream_market_daily_avg(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the feed's mean volatility and change per date; a correction replaces its bar's part."""
+    folder = job_folder(spark, output_dir, "stream_market_daily_avg")
     view = views.market_averages()
-    bars = _follow_feed(Datasets(spark, data_dir), output_dir, pace, view)
+    bars = _follow_feed(Datasets(spark, data_dir), folder, pace, view)
     return bars.read_view(view).drop("refreshed")
 
 
@@ -43,16 +45,18 @@ def stream_best_day(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each ticker's best day in the feed, even when a correction takes the record away."""
+    folder = job_folder(spark, output_dir, "stream_best_day")
     view = views.best_days()
-    return _follow_feed(Datasets(spark, data_dir), output_dir, pace, view).read_view(view)
+    return _follow_feed(Datasets(spark, data_dir), folder, pace, view).read_view(view)
 
 
 def stream_rolling_indicators(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Continue the 52-week range and the moving averages from the downloads into the feed."""
+    folder = job_folder(spark, output_dir, "stream_rolling_indicators")
     view = views.feed_indicators()
-    bars = _follow_feed(Datasets(spark, data_dir), output_dir, pace, view, from_history=True)
+    bars = _follow_feed(Datasets(spark, data_dir), folder, pace, view, from_history=True)
     return bars.read_view(view)
 
 
@@ -60,8 +64,9 @@ def stream_band_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Raise an alert when a fed close leaves its bands; withdraw it if a correction undoes that."""
+    folder = job_folder(spark, output_dir, "stream_band_alerts")
     view = views.band_alerts()
-    bars = _follow_feed(Datasets(spark, data_dir), output_dir, pace, view, from_history=True)
+    bars = _follow_feed(Datasets(spark, data_dir), folder, pace, view, from_history=True)
     return bars.read_view(view)
 
 
@@ -73,7 +78,7 @@ def stream_present_value(
     Only a ticker's first and last bar matter, so just those two are kept, beside its value.
     """
     data = Datasets(spark, data_dir)
-    folder = output_folder(spark, output_dir)
+    folder = job_folder(spark, output_dir, "stream_present_value")
     values = KeyedTable(spark, f"{folder}/present_values", _STORED_VALUES, ["ticker"])
     history = data.price_bars.withColumn("update_id", F.lit(None).cast("bigint"))
     values.upsert(_valued(_end_points(history)), version=0)
@@ -90,14 +95,9 @@ def stream_present_value(
 
 
 def _follow_feed(
-    data: Datasets,
-    output_dir: str | None,
-    pace: Pace,
-    view: View | None = None,
-    from_history: bool = False,
+    data: Datasets, folder: str, pace: Pace, view: View | None = None, from_history: bool = False
 ) -> BarStore:
     """Merge the feed into a store of bars, and refresh a view of them after each batch."""
-    folder = output_folder(data.spark, output_dir)
     bars = BarStore(data.spark, folder)
     quarantine = BatchLog(data.spark, f"{folder}/quarantine", REJECTED_UPDATES)
     if from_history:

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.names import known_industry
 from candlemill.operators.bars import dated, unplaceable
-from candlemill.operators.deliveries import stack_by_name
 from candlemill.operators.groups import salted_left_join
 from candlemill.operators.layers import with_market_cap
 from candlemill.operators.listing import with_company, with_metadata
+from candlemill.operators.tables import stack_by_name
 from candlemill.schemas import REJECTED_UPDATES, TYPED_VALUES
-from candlemill.sources.folders import output_folder
+from candlemill.sources.folders import job_folder
 from candlemill.sources.inputs import InputTables
 from candlemill.sources.keyed_table import KeyedTable
-from candlemill.sources.stored import BatchLog, cached, materialized
+from candlemill.sources.stored import BatchLog, materialized
 from candlemill.streaming.runner import CATCH_UP, Pace, run_stream
 
 _LOGGED_UPDATES = f"""
@@ -44,18 +44,18 @@ def stream_bar_ingest(
     the metadata are those at the start of the run.
     """
     tables = InputTables(spark, data_dir)
-    folder = output_folder(spark, output_dir)
+    folder = job_folder(spark, output_dir, "stream_bar_ingest")
     accepted = BatchLog(spark, f"{folder}/updates", _LOGGED_UPDATES)
     quarantine = BatchLog(spark, f"{folder}/quarantine", REJECTED_UPDATES)
     listed = materialized(with_metadata(with_company(tables.universe), tables.companies))
 
     def ingest(updates: DataFrame, batch_id: int) -> None:
         new = _first_arrivals(updates, accepted, batch_id)
-        with cached(salted_left_join(new, listed, "ticker", spread_by="update_id")) as arrived:
-            unlisted = dated(arrived).where("company IS NULL").selectExpr("*", "'unlisted' reason")
-            quarantine.append(unplaceable(arrived).unionByName(unlisted), batch_id)
-            usable = with_market_cap(dated(arrived).where("company IS NOT NULL"))
-            accepted.append(usable.withColumn("industry", known_industry()), batch_id)
+        arrived = materialized(salted_left_join(new, listed, "ticker", spread_by="update_id"))
+        unlisted = dated(arrived).where("company IS NULL").selectExpr("*", "'unlisted' reason")
+        quarantine.append(unplaceable(arrived).unionByName(unlisted), batch_id)
+        usable = with_market_cap(dated(arrived).where("company IS NOT NULL"))
+        accepted.append(usable.withColumn("industry", known_industry()), batch_id)
 
     run_stream(tables.stream("bar_updates", pace.files_per_batch), folder, pace, ingest)
     return accepted.read()
@@ -65,7 +65,7 @@ def stream_feed_health(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Count, per hour of fetching, the feed's deliveries, distinct updates and faulty updates."""
-    folder = output_folder(spark, output_dir)
+    folder = job_folder(spark, output_dir, "stream_feed_health")
     seen = BatchLog(spark, f"{folder}/seen_updates", "update_id bigint")
     hours = KeyedTable(spark, f"{folder}/hourly_counts", _HOURLY_COUNTS, ["hour_start"])
 

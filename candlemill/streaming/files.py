@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.operators import deliveries
 from candlemill.operators.listing import company_files
 from candlemill.sources import delivery_folder
-from candlemill.sources.folders import output_folder
+from candlemill.sources.folders import job_folder
 from candlemill.sources.inputs import InputTables
 from candlemill.sources.keyed_table import KeyedTable
-from candlemill.sources.stored import BatchLog, cached
+from candlemill.sources.stored import BatchLog, materialized
 from candlemill.streaming.runner import CATCH_UP, Pace, run_stream
 
 _LEDGER = """
@@ -29,7 +29,7 @@ def stream_price_files(
     when it appears in ``files_dir``, so write it elsewhere and move it in.
     """
     universe = InputTables(spark, data_dir).universe
-    folder = output_folder(spark, output_dir)
+    folder = job_folder(spark, output_dir, "stream_price_files")
     prices = BatchLog(spark, f"{folder}/prices", deliveries.TYPED_LINES)
     quarantine = BatchLog(spark, f"{folder}/quarantine", deliveries.REJECTED_LINES)
     ledger = KeyedTable(spark, f"{folder}/ledger", _LEDGER, ["file_name"])
@@ -41,10 +41,10 @@ def stream_price_files(
         arrived = lines.select("file_name").union(blank.join(ledger.read(), "file_name", "anti"))
         listed = arrived.distinct().join(company_files(universe), "file_name", "left_semi")
 
-        with cached(deliveries.checked(deliveries.records_of_lines(lines, universe))) as checked:
-            prices.append(deliveries.accepted(checked), batch_id)
-            quarantine.append(deliveries.rejected(checked), batch_id)
-            ledger.upsert(deliveries.line_counts(checked, listed), version=batch_id)
+        checked = materialized(deliveries.checked(deliveries.records_of_lines(lines, universe)))
+        prices.append(deliveries.accepted(checked), batch_id)
+        quarantine.append(deliveries.rejected(checked), batch_id)
+        ledger.upsert(deliveries.line_counts(checked, listed), version=batch_id)
 
     stream = delivery_folder.stream_lines(spark, files_dir, pace.files_per_batch)
     run_stream(stream, folder, pace, load)

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from candlemill.sources.folders import brief_scratch
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -27,10 +29,15 @@ def run_stream(
     """Pass each micro-batch and its id to ``handle``.
 
     After a stop, Spark replays the unfinished batch with the same rows and id. ``handle`` must
-    give the same result however much of it had run before.
+    give the same result however much of it had run before. Its scratch tables end with it.
     """
+
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        with brief_scratch(batch.sparkSession):
+            handle(batch, batch_id)
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(handle_batch).trigger(**trigger)
     query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
     try:
         query.awaitTermination()

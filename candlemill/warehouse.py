@@ -27,7 +27,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         self.spark = spark
-        self.folder = folders.output_folder(spark, output_dir)
+        self.folder = output_dir or folders.scratch_folder(spark)
         self._company_files: DataFrame | None = None
 
     def path(self, name: str) -> str:

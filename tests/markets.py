@@ -123,6 +123,25 @@ def awkward_market(seed: int = 7) -> dict[str, list[tuple]]:
     }
 
 
+def absurd_market() -> dict[str, list[tuple]]:
+    """The awkward market with two twin tickers, whose numbers are at the limits of their types."""
+    rng = random.Random(8)
+    market = awkward_market()
+    prices = [1.7e308, -1.7e308, 9e35, -9e35, 1e30, 1e18, 5e-324, 0.01, 0.01, 1.0]
+    dates = [date(1600, 1, 1), *map(day, range(300)), date(9000, 12, 31)]
+    history = [(on, *rng.choices(prices, k=5), 2**63 - 1, FETCHED) for on in dates]
+    for number, ticker in enumerate(["HUGE.BO", "VAST.BO"], start=1000):
+        bars = [(ticker, *row) for row in history]
+        market["universe"].append((ticker,))
+        market["companies"].append((ticker, "Limits", 2**63 - 1))
+        market["price_bars"] += [*bars, bar(ticker, day(-1), 0.01, 0.01)]
+        market["price_bars"].append(bar(ticker, day(340), 9e35, 9e35))
+        market["bar_updates"] += [(number * 1000 + n, *row) for n, row in enumerate(bars[::9])]
+        principal = Decimal("9999999999999999.99")
+        market["holdings"].append((number, 0, ticker, day(-1), principal, 1e300, 2**31 - 1))
+    return market
+
+
 DELIVERED_FILES = {
     "007_data.csv": f"\ufeff{HEADER}\r\n\r\n"
     '2024-03-01,1.005,2e1,+.5,-2.675,N/A,826.5,"""Big"", Oil "\r\n'

@@ -1,11 +1,18 @@
 """Running the cases of a slow test together. Jobs on small tables leave most cores idle."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 
+import pytest
 
-def side_by_side(run: Callable[[str], object], names: Iterable[str]) -> Iterator[dict[str, Future]]:
-    """The body of a fixture that starts every case. Each test then takes its own case's result."""
+
+def side_by_side(request: pytest.FixtureRequest, run: Callable[[str], object]) -> dict[str, Future]:
+    """Start ``run`` for the ``name`` of every selected test that uses the calling fixture."""
+    names = [
+        test.callspec.params["name"]
+        for test in request.session.items
+        if test.module is request.module and request.fixturename in test.fixturenames
+    ]
     pool = ThreadPoolExecutor(6)
-    yield {name: pool.submit(run, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+    request.addfinalizer(lambda: pool.shutdown(cancel_futures=True))
+    return {name: pool.submit(run, name) for name in names}

@@ -54,7 +54,7 @@ def test_good_lines_are_typed_and_bad_ones_quarantined(spark, awkward_dir, files
     prices = deliveries.load_price_files(spark, awkward_dir, files_dir, str(tmp_path))
 
     assert_same_rows(rows_of(prices), ACCEPTED)
-    quarantine = rows_of(spark.read.parquet(str(tmp_path / "quarantine")))
+    quarantine = rows_of(spark.read.parquet(f"{tmp_path}/load_price_files/quarantine"))
     assert len(quarantine) == 9
     assert ("007_data.csv", "2024-03-06,1,1", "bad_shape") in quarantine
     assert ("007_data.csv", "2024-02-30,1,1,1,1,1,1,x", "bad_date") in quarantine
@@ -70,8 +70,8 @@ def test_stacking_goes_by_name_and_keeps_every_line(spark, awkward_dir, files_di
     assert ("2024-12-31", None, None, None, "7", None, None, None, "A&B") in rows
     assert ("2024-03-02", " 1", "1", "1", "1", "1", "1", "x", "007") in rows
     assert ("2024-03-06", "1", "1", None, None, None, None, None, "007") in rows
-    missing = spark.read.parquet(str(tmp_path / "missing_files")).toPandas()["company"]
-    assert set(missing) == {"A/B=1%", "", "Ｚ", "EARLY", "UNDATED", "NEW", "NOTHING"}
+    missing = spark.read.parquet(f"{tmp_path}/union_price_files/missing_files").toPandas()
+    assert set(missing["company"]) == {"A/B=1%", "", "Ｚ", "EARLY", "UNDATED", "NEW", "NOTHING"}
 
 
 def test_a_file_that_spans_many_tasks_has_one_header(spark, awkward_dir, tmp_path):
@@ -98,13 +98,13 @@ def test_files_enriched_elsewhere_load_into_bronze(spark, awkward_dir, tmp_path)
 
 
 def test_a_stream_loads_each_file_once_however_old_or_empty(spark, awkward_dir, tmp_path):
-    folder, output = tmp_path / "files", tmp_path / "output"
+    folder, output = tmp_path / "files", tmp_path / "stream_price_files"
     files = dict(DELIVERED_FILES)
     empty = {"FLAT_data.csv": files.pop("FLAT_data.csv")}
     old = {name: files.pop(name) for name in ("A&B_data.csv", "X_data.csv")}
 
     def catch_up():
-        return stream_price_files(spark, awkward_dir, str(folder), str(output))
+        return stream_price_files(spark, awkward_dir, str(folder), str(tmp_path))
 
     deliver(folder, files)
     catch_up()

@@ -1,4 +1,4 @@
-"""Every job that reads only the input tables, on sample, awkward and empty tables."""
+"""Every job that reads only the input tables, on sample, awkward, empty and absurd tables."""
 
 import inspect
 from collections.abc import Callable
@@ -8,7 +8,7 @@ import pytest
 from candlemill.catalog import JOBS
 from candlemill.plain_sql import plain_sql
 from tests.comparing import assert_matches_sql, rows_of
-from tests.markets import write_market
+from tests.markets import absurd_market, write_market
 from tests.parallel import side_by_side
 
 TABLE_JOBS = [n for n, job in JOBS.items() if "files_dir" not in inspect.signature(job).parameters]
@@ -33,19 +33,25 @@ def comparison_on(spark, data_dir: str) -> Callable[[str], None]:
 
 
 @pytest.fixture(scope="module")
-def sample_checks(spark, sample_dir):
-    yield from side_by_side(comparison_on(spark, sample_dir), STATED_MAIN_JOBS)
+def sample_checks(request, spark, sample_dir):
+    return side_by_side(request, comparison_on(spark, sample_dir))
 
 
 @pytest.fixture(scope="module")
-def awkward_checks(spark, awkward_dir):
-    yield from side_by_side(comparison_on(spark, awkward_dir), STATED_JOBS)
+def awkward_checks(request, spark, awkward_dir):
+    return side_by_side(request, comparison_on(spark, awkward_dir))
 
 
 @pytest.fixture(scope="module")
-def empty_results(spark, tmp_path_factory):
+def empty_results(request, spark, tmp_path_factory):
     data_dir = write_market(tmp_path_factory.mktemp("empty"))
-    yield from side_by_side(lambda name: rows_of(JOBS[name](spark, data_dir)), MAIN_JOBS)
+    return side_by_side(request, lambda name: rows_of(JOBS[name](spark, data_dir)))
+
+
+@pytest.fixture(scope="module")
+def absurd_results(request, spark, tmp_path_factory):
+    data_dir = write_market(tmp_path_factory.mktemp("absurd"), **absurd_market())
+    return side_by_side(request, lambda name: rows_of(JOBS[name](spark, data_dir)))
 
 
 @pytest.mark.parametrize("name", STATED_MAIN_JOBS)
@@ -63,6 +69,11 @@ def test_copes_with_empty_tables(empty_results, name):
     assert len(empty_results[name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
+@pytest.mark.parametrize("name", MAIN_JOBS)
+def test_is_not_stopped_by_absurd_numbers(absurd_results, name):
+    assert absurd_results[name].result()
+
+
 def test_a_comparison_notices_one_wrong_cent(spark, awkward_dir):
     job = JOBS["investment_report"]
     off_by_a_cent = job(spark, awkward_dir).selectExpr(

@@ -59,8 +59,8 @@ def explain(capsys):
 
 
 @pytest.fixture(scope="module")
-def results(large, awkward_dir):
-    yield from side_by_side(lambda name: JOBS[name](large, awkward_dir), READ_ONLY_JOBS + WIDE_JOBS)
+def results(request, large, awkward_dir):
+    return side_by_side(request, lambda name: JOBS[name](large, awkward_dir))
 
 
 @pytest.mark.parametrize("name", READ_ONLY_JOBS + WIDE_JOBS)

@@ -10,7 +10,7 @@ from candlemill.datasets import Datasets
 from candlemill.schemas import MissingColumnsError
 from candlemill.sources import folders, staging
 from candlemill.sources.keyed_table import KeyedTable
-from candlemill.sources.stored import COMPLETE, BatchLog
+from candlemill.sources.stored import COMPLETE, BatchLog, materialized
 from candlemill.warehouse import QualityError, Warehouse
 from tests.comparing import rows_of
 
@@ -126,6 +126,17 @@ def test_scratch_space_lies_in_the_sessions_shared_folder(spark, tmp_path, monke
     assert scratch.parent == tmp_path
 
 
+def test_brief_scratch_space_takes_only_its_own_tables_with_it(spark, pairs):
+    lasting = materialized(pairs(a=1))
+
+    with folders.brief_scratch(spark):
+        (brief_file,) = materialized(pairs(b=2)).inputFiles()
+        assert folders.exists(spark, brief_file)
+
+    assert not folders.exists(spark, brief_file)
+    assert rows_of(lasting) == [("a", 1)]
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
 

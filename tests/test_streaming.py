@@ -34,12 +34,12 @@ def check_stop_and_replay(spark, tmp_path, name: str) -> None:
     add_rows(data_dir, "bar_updates", updates[1::3])
     output = tmp_path / "output"
 
-    with stopped_before_finishing(output / SECOND_BATCH[name]):
+    with stopped_before_finishing(output / name / SECOND_BATCH[name]):
         job(spark, data_dir, str(output), FILE_BY_FILE)
     job(spark, data_dir, str(output), FILE_BY_FILE)
 
     # Without its commit record, a batch that was written in full is run once more.
-    for record in (output / "checkpoint" / "commits").glob("*1*"):
+    for record in (output / name / "checkpoint" / "commits").glob("*1*"):
         record.unlink()
     add_rows(data_dir, "bar_updates", updates[2::3])
     result = job(spark, data_dir, str(output), FILE_BY_FILE)
@@ -48,9 +48,9 @@ def check_stop_and_replay(spark, tmp_path, name: str) -> None:
 
 
 @pytest.fixture(scope="module")
-def replay_checks(spark, tmp_path_factory):
+def replay_checks(request, spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("streams")
-    yield from side_by_side(lambda n: check_stop_and_replay(spark, root / n, n), SECOND_BATCH)
+    return side_by_side(request, lambda n: check_stop_and_replay(spark, root / n, n))
 
 
 @pytest.mark.parametrize("name", SECOND_BATCH)
@@ -79,6 +79,7 @@ def test_rejected_updates_are_kept_with_their_reason(spark, tmp_path):
 
     logged = feed.stream_bar_ingest(spark, data_dir, str(tmp_path))
 
-    quarantine = spark.read.parquet(str(tmp_path / "quarantine")).select("update_id", "reason")
+    quarantine = spark.read.parquet(f"{tmp_path}/stream_bar_ingest/quarantine")
     assert rows_of(logged.select("update_id")) == [(0,)]
-    assert_same_rows(rows_of(quarantine), [(1, "no_ticker"), (2, "no_date"), (3, "unlisted")])
+    reasons = rows_of(quarantine.select("update_id", "reason"))
+    assert_same_rows(reasons, [(1, "no_ticker"), (2, "no_date"), (3, "unlisted")])

@@ -26,19 +26,19 @@ def check_portions_and_stop(spark, tmp_path, name: str) -> None:
     data_dir, output = write_market(tmp_path / "input", **market), str(tmp_path / "output")
 
     add_rows(data_dir, feed, rows[0::3])
-    with stopped_before_finishing(tmp_path / "output" / unfinished):
+    with stopped_before_finishing(tmp_path / "output" / name / unfinished):
         job(spark, data_dir, output)
     for portion in (rows[1::3], rows[2::3]):
         add_rows(data_dir, feed, portion)
         assert_matches_sql(job(spark, data_dir, output), data_dir, plain_sql(job))
 
-    assert not spark.read.parquet(f"{output}/quarantine").isEmpty()
+    assert not spark.read.parquet(f"{output}/{name}/quarantine").isEmpty()
 
 
 @pytest.fixture(scope="module")
-def portion_checks(spark, tmp_path_factory):
+def portion_checks(request, spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("updates")
-    yield from side_by_side(lambda n: check_portions_and_stop(spark, root / n, n), FIRST_RUN)
+    return side_by_side(request, lambda n: check_portions_and_stop(spark, root / n, n))
 
 
 @pytest.mark.parametrize("name", FIRST_RUN)
@@ -51,7 +51,7 @@ def test_applying_the_feed_again_writes_no_bar(spark, awkward_dir, tmp_path):
     job(spark, awkward_dir, str(tmp_path))
 
     assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), awkward_dir, plain_sql(job))
-    assert spark.read.parquet(str(tmp_path / "bars" / "00000002-change")).isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/bars_upsert/bars/00000002-change").isEmpty()
 
 
 def test_a_correction_rewrites_only_the_rows_whose_frames_hold_it(spark, tmp_path):
@@ -64,7 +64,7 @@ def test_a_correction_rewrites_only_the_rows_whose_frames_hold_it(spark, tmp_pat
 
     assert_matches_sql(job(spark, data_dir, str(tmp_path)), data_dir, plain_sql(job))
 
-    written = spark.read.parquet(str(tmp_path / "silver" / "00000001-change"))
+    written = spark.read.parquet(f"{tmp_path}/{job.__name__}/silver/00000001-change")
     assert sorted(rows_of(written.select("company", "trade_date"))) == [
         ("A", day(start + n)) for start in (300, 1000) for n in range(252)
     ]
