@@ -12,7 +12,8 @@ from typing import get_args, get_origin, get_type_hints
 from pyspark.sql import SparkSession
 
 from candlemill.catalog import JOBS, Job
-from candlemill.session import build_session
+from candlemill.session import build_session, fit_to_input
+from candlemill.sources import folders
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -23,7 +24,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
     job = JOBS[options["job"]]
     arguments = {parameter.name: _argument(parameter, options) for parameter in _parameters(job)}
-    result = job(spark or build_session(options["master"]), **arguments)
+    spark = spark or build_session(options["master"])
+    inputs = [options[name] for name in ("data_dir", "files_dir") if name in options]
+    fit_to_input(spark, sum(folders.size(spark, folder) for folder in inputs))
+
+    result = job(spark, **arguments)
     if options["save"]:
         result.write.parquet(options["save"])
     else:

@@ -19,7 +19,8 @@ _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 def bare_line(line: Column | str) -> Column:
     """A line without a leading byte-order mark or the carriage return of a CRLF ending."""
-    return F.regexp_replace(line, r"\A\x{FEFF}+|\r\z", "")
+    text = F.ltrim(line, F.lit("\ufeff"))
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
 def split_fields(line: Column) -> Column:

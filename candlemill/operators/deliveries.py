@@ -54,7 +54,7 @@ def records_of_lines(lines: DataFrame, universe: DataFrame) -> DataFrame:
 def records_of_files(files: DataFrame, universe: DataFrame) -> DataFrame:
     """The records of the listed companies, from one row of ``csv_text`` per file."""
     listed = _with_lines(files.join(company_files(universe), "file_name"))
-    laid_out = listed.where("size(lines) > 1").withColumn("layout", _layout("names"))
+    laid_out = listed.withColumn("layout", _layout("names"))
     data_lines = F.expr("explode(slice(lines, 2, size(lines))) AS line")
     records = laid_out.select("file_name", "ticker", "company", "layout", data_lines)
     # Files differ widely in length, so their lines are dealt out evenly before they are parsed.

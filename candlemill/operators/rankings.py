@@ -14,6 +14,7 @@ from candlemill.operators.listing import with_company, with_metadata
 from candlemill.operators.ordering import with_row_number
 from candlemill.operators.rolling import latest_long_indicators
 from candlemill.schemas import LONG_INDICATORS, conform
+from candlemill.sources.stored import materialized
 
 
 def record_days(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -107,7 +108,8 @@ def latest_snapshot(bars: DataFrame, companies: DataFrame) -> DataFrame:
         "market_cap": F.col("market_cap").try_cast("decimal(38,0)"),
         "industry": known_industry(),
     }
-    latest = (
+    # Ranking samples its input first, which would otherwise run the windows twice.
+    latest = materialized(
         with_market_cap(with_metadata(indicators, companies))
         .withColumns(as_in_bronze)
         .withColumn("range_pct", percent_move("low_52w", "close_price", base="high_52w - low_52w"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.json_text import json_integer, json_string, parse_object
 from candlemill.operators.listing import with_metadata_defaults
 from candlemill.operators.ordering import with_neighbour
+from candlemill.sources.stored import materialized
 
 # The keys under which a response gives the industry and the share count.
 INDUSTRY_KEY = "industry"
@@ -15,16 +16,18 @@ SHARES_KEY = "sharesOutstanding"
 def parsed(responses: DataFrame) -> DataFrame:
     """Add whether each payload is ``usable`` as a JSON object, and the metadata that it gives.
 
-    Only top-level keys count, and a value of the wrong type counts as absent.
+    Only top-level keys count, and a value of the wrong type counts as absent. Only an unusable
+    response keeps its payload. The result is written down, or each filter on it would parse anew.
     """
     answer = F.col("answer")
     values = {
         "usable": answer.isNotNull(),
+        "payload": F.when(answer.isNull(), F.col("payload")),
         "industry": json_string(answer[INDUSTRY_KEY]),
         "outstanding_shares": json_integer(answer[SHARES_KEY]),
     }
     whole = parse_object(F.col("payload"), [INDUSTRY_KEY, SHARES_KEY])
-    return responses.withColumn("answer", whole).withColumns(values).drop("answer")
+    return materialized(responses.withColumn("answer", whole).withColumns(values).drop("answer"))
 
 
 def latest_metadata(responses: DataFrame) -> DataFrame:

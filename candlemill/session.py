@@ -8,8 +8,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Lists the folders of many companies in a few tasks rather than in one task each.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Keeps a company's whole history in a window's fast buffer; the default holds 16 years.
     "spark.sql.windowExec.buffer.in.memory.threshold": "16384",
     # The jobs share most of their steps, so they can share the compiled code for them too.
@@ -19,6 +17,12 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# This much Parquet holds about four million bars, which one task sorts in under a gigabyte.
+_INPUT_BYTES_PER_PARTITION = 64 * 2**20
+
+# More partitions than this cost more in bookkeeping than they save in spilling.
+_MAX_PARTITIONS = 200_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -28,3 +32,23 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def fit_to_input(spark: SparkSession, input_bytes: int) -> None:
+    """Set the session's parallelism for an input of some size, where nobody has chosen it."""
+    for name, tasks in parallelism(input_bytes, spark.sparkContext.defaultParallelism).items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, tasks)
+
+
+def parallelism(input_bytes: int, cores: int) -> dict[str, int]:
+    """How many tasks should shuffle the input, and how many should list a folder per company.
+
+    Adaptive execution merges partitions that turn out small but never splits those of an aggregate
+    or a window, so Spark's 200 would not do for a large input.
+    """
+    partitions = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+    return {
+        "spark.sql.shuffle.partitions": max(partitions, cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(4 * cores, 32),
+    }

@@ -63,6 +63,12 @@ def marked_subfolders(spark: SparkSession, folder: str, marker: str) -> list[str
     return sorted(status.getPath().getParent().getName() for status in found)
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    system, path = _locate(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
 def change_stamp(spark: SparkSession, location: str) -> tuple[int, int, int]:
     """Modification time, file count and size, which change when a table is rewritten or grows."""
     system, path = _locate(spark, location)

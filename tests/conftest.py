@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from candlemill.session import build_session
+from candlemill.session import build_session, fit_to_input
 from candlemill.sources import folders
 from tests.faults import stoppable
 from tests.markets import awkward_market, write_market
@@ -25,6 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/St_Johns",
     }
     session = build_session("local[*]", settings)
+    fit_to_input(session, input_bytes=0)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

@@ -3,10 +3,11 @@
 from datetime import date
 from decimal import Decimal
 from itertools import groupby
+from pathlib import Path
 
 import pytest
 
-from candlemill import cli
+from candlemill import cli, session
 from candlemill.catalog import JOBS
 from candlemill.period import Period
 from tests.comparing import assert_same_rows, rows_of
@@ -53,6 +54,19 @@ def test_a_period_cannot_run_backwards():
         Period(date(2024, 1, 2), date(2024, 1, 1))
 
 
+def test_shuffles_grow_with_the_input_unless_their_size_was_chosen(spark):
+    setting = "spark.sql.shuffle.partitions"
+    fresh = spark.newSession()
+    fresh.conf.unset(setting)
+
+    session.fit_to_input(fresh, input_bytes=2**40)
+    assert fresh.conf.get(setting) == "16384"
+
+    session.fit_to_input(fresh, input_bytes=0)
+    assert fresh.conf.get(setting) == "16384"
+    assert session.parallelism(input_bytes=0, cores=8)[setting] == 8
+
+
 def test_the_command_line_passes_typed_options(spark, awkward_dir, tmp_path):
     saved = str(tmp_path / "report")
     options = ["--data-dir", awkward_dir, "--investment", "1000", "--start", "2024-01-04"]
@@ -68,3 +82,9 @@ def test_the_command_line_describes_every_job(capsys):
         cli.main(["--help"])
 
     assert set(JOBS) <= set(capsys.readouterr().out.split())
+
+
+def test_the_documentation_lists_every_job():
+    listed = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+
+    assert [name for name in JOBS if f"| `{name}` |" not in listed] == []
