@@ -1,8 +1,5 @@
 """Bollinger bands: the mean close of a short frame, and a number of deviations around it."""
 
-import math
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -74,18 +71,23 @@ def with_pooled_bands(
     return fill_band_nulls(banded.where(F.col("_block") == own_block).drop("_block", "position"))
 
 
-def breakout_side(
-    mean: str = "band_sma", deviation: str = "band_stddev", width: float = BAND_WIDTH
-) -> Column:
-    """``above`` or ``below`` if the close lies beyond that band, else null.
+def closes_above(band: str) -> Column:
+    """Whether the close lies above a band, given as an SQL expression."""
+    return F.expr(f"close_price > {band} + {TOLERANCE}")
+
+
+def closes_below(band: str) -> Column:
+    """Whether the close lies below a band, given as an SQL expression."""
+    return F.expr(f"close_price < {band} - {TOLERANCE}")
+
+
+def breakout_side() -> Column:
+    """``above`` or ``below`` if a bar closes beyond that one of its bands, else null.
 
-    A lone close equals its own mean, so this holds for filled and for raw deviations alike.
+    A frame without any deviation has no breakout, so bands that were filled with zeros are ignored.
     """
-    distance = f"double(close_price) - double({mean})"
-    reach = f"({deviation} * {width}d + {TOLERANCE})"
-    return F.expr(
-        f"CASE WHEN {distance} > {reach} THEN 'above' WHEN {distance} < -{reach} THEN 'below' END"
-    )
+    side = F.when(closes_above("upper_band"), "above").when(closes_below("lower_band"), "below")
+    return F.when(F.col("band_stddev") > 0, side)
 
 
 def band_series(banded: DataFrame) -> DataFrame:
@@ -124,66 +126,3 @@ def breakout_spells(banded: DataFrame) -> DataFrame:
         """company string, start_date date, end_date date, side string, bar_count bigint,
         start_close decimal(38,2), end_close decimal(38,2)""",
     )
-
-
-def parameter_sweep(
-    bars: DataFrame,
-    frame_rows: Sequence[int] = (10, 20, 50),
-    widths: Sequence[float] = (1.5, 2.0, 2.5),
-) -> DataFrame:
-    """Count each ticker's breakouts for every frame length and width, in one pass over its bars."""
-    framed = _with_statistics(bars, frame_rows)
-    settings = []
-    for rows in frame_rows:
-        mean, deviation = f"mean_{rows}", f"deviation_{rows}"
-        tested = F.count_if(F.isnotnull("close_price") & F.isnotnull(deviation))
-        for width in widths:
-            side = breakout_side(mean, deviation, width)
-            settings.append(
-                F.struct(
-                    F.lit(rows).alias("window_size"),
-                    F.lit(float(width)).alias("band_width"),
-                    tested.alias("tested"),
-                    F.count_if(side == "above").alias("above_count"),
-                    F.count_if(side == "below").alias("below_count"),
-                )
-            )
-    counts = framed.groupBy("ticker").agg(F.array(*settings).alias("settings"))
-    return conform(
-        counts.select("ticker", F.inline("settings")),
-        """ticker string, window_size int, band_width decimal(38,1), tested bigint,
-        above_count bigint, below_count bigint""",
-    )
-
-
-def _with_statistics(bars: DataFrame, frame_rows: Sequence[int]) -> DataFrame:
-    """Add ``mean_<n>`` and ``deviation_<n>``, as the bands define them, for several lengths.
-
-    Only one short frame slides over the closes. The longer ones are pooled from its results on
-    earlier rows: their spread is that within those parts plus that between them.
-    """
-    history, part_rows = in_date_order(bars), math.gcd(*frame_rows)
-    frame = history.rowsBetween(1 - part_rows, Window.currentRow)
-    measures = {"size": F.count, "total": F.sum, "variance": F.var_pop}
-    cents = whole_units("close_price", 2)
-    parts = bars.withColumns({name: of(cents).over(frame) for name, of in measures.items()})
-    earlier = {
-        f"{name}_{back}": F.coalesce(F.lag(name, back).over(history), F.lit(0.0))
-        for back in range(0, max(frame_rows), part_rows)
-        for name in measures
-    }
-    pooled = parts.withColumns(earlier)
-    for rows in frame_rows:
-        mean, backs = f"mean_{rows}", range(0, rows, part_rows)
-        size, total = (" + ".join(f"{name}_{b}" for b in backs) for name in ("size", "total"))
-        squares = " + ".join(
-            f"size_{b} * (variance_{b} + pow(total_{b} / greatest(size_{b}, 1) - {mean}, 2))"
-            for b in backs
-        )
-        deviation = F.expr(f"sqrt(try_divide({squares}, {size} - 1)) / 100")
-        pooled = (
-            pooled.withColumn(mean, F.expr(f"try_divide({total}, {size})"))
-            .withColumn(f"deviation_{rows}", deviation)
-            .withColumn(mean, rounded(f"try_divide({total}, ({size}) * 100)", 6))
-        )
-    return pooled

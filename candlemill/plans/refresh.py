@@ -12,6 +12,7 @@ from candlemill.operators import bands, growth, layers, market, profiling, ranki
 from candlemill.operators.tables import stack_by_name
 from candlemill.period import Period
 from candlemill.schemas import BRONZE, SILVER, conform
+from candlemill.sources.progress import Progress
 from candlemill.warehouse import COMBINED, Warehouse, progress_on
 
 # The column of each stored report whose sum is its control total.
@@ -49,16 +50,7 @@ def full_refresh(
     progress.once(warehouse.path("bronze"), lambda: _load_bronze(warehouse))
     progress.once(warehouse.path("silver"), lambda: _clean_bronze(warehouse))
     progress.once(warehouse.path("stakes"), lambda: _value_stakes(warehouse))
-
-    reports = _reports(warehouse, year)
-    report_progress = progress_on(data, year)
-
-    @inheritable_thread_target(spark)
-    def store_report(name: str) -> None:
-        report_progress.once(warehouse.path(name), lambda: warehouse.store(name, reports[name]()))
-
-    with ThreadPoolExecutor(_CONCURRENT_REPORTS) as pool:
-        list(pool.map(store_report, reports))
+    _store_reports(warehouse, year, progress_on(data, year))
     return _control_totals(warehouse)
 
 
@@ -76,6 +68,22 @@ def _value_stakes(warehouse: Warehouse) -> None:
     warehouse.store("stakes", growth.company_stakes(warehouse.read("silver")))
 
 
+def _store_reports(warehouse: Warehouse, year: int, progress: Progress) -> None:
+    """The reports are independent and end in small stages, so a few run at a time."""
+
+    def store(name: str, report: Callable[[], DataFrame]) -> None:
+        progress.once(warehouse.path(name), lambda: warehouse.store(name, report()))
+
+    with ThreadPoolExecutor(_CONCURRENT_REPORTS) as pool:
+        # Each report is wrapped on its own, so that it gets its own copy of the job properties.
+        running = [
+            pool.submit(inheritable_thread_target(warehouse.spark)(store), name, report)
+            for name, report in _reports(warehouse, year).items()
+        ]
+    for outcome in running:
+        outcome.result()
+
+
 def _reports(warehouse: Warehouse, year: int) -> dict[str, Callable[[], DataFrame]]:
     """How each report follows from the stored layers."""
     silver, stakes = warehouse.read("silver"), warehouse.read("stakes")

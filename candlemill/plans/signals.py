@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.datasets import Datasets
 from candlemill.defaults import BAND_ROWS, BAND_WIDTH, STUDY_PERIOD
-from candlemill.operators import bands, rankings, rolling, trends
+from candlemill.operators import band_sweep, bands, rankings, rolling, trends
 from candlemill.operators.listing import with_known_industry
 from candlemill.period import Period
 from candlemill.schemas import conform
@@ -56,7 +56,7 @@ def band_breakouts(spark: SparkSession, data_dir: str, period: Period = STUDY_PE
 
 def band_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare frame lengths and band widths by how often each ticker's close leaves the bands."""
-    return bands.parameter_sweep(Datasets(spark, data_dir).bars)
+    return band_sweep.breakout_counts(Datasets(spark, data_dir).bars)
 
 
 def sma_crossovers(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:

@@ -5,7 +5,8 @@ import pandas as pd
 import pytest
 
 from candlemill.datasets import Datasets
-from candlemill.operators.bands import with_bands
+from candlemill.operators.bands import breakout_spells, with_bands
+from candlemill.operators.listing import with_company
 from candlemill.operators.rolling import with_exponential_average, with_long_indicators
 from candlemill.plans.signals import exponential_moving_averages
 from tests.markets import series
@@ -71,6 +72,13 @@ def test_exponential_averages_skip_null_closes_and_stay_within_the_closes(spark,
         assert average.between(closes.cummin(), closes.cummax()).all()
 
 
+@pytest.mark.parametrize(("width", "spells"), [(1.5, 1), (2.5, 0)])
+def test_breakouts_follow_the_width_of_the_bands(spark, width, spells):
+    bars = with_company(series(spark, "close_price", A=[10, 11] * 10 + [12.5]))
+
+    assert breakout_spells(with_bands(bars, width=width)).count() == spells
+
+
 def test_frames_need_rows(spark):
     bars = series(spark, "close_price", A=[1])
     with pytest.raises(ValueError, match="at least one row"):

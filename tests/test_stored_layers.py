@@ -4,6 +4,7 @@ import pytest
 
 from candlemill.datasets import Datasets
 from candlemill.operators import bands, growth, layers, market, rankings, strategies, trends
+from candlemill.operators.band_sweep import breakout_counts
 from candlemill.operators.trimming import trimmed_daily_means
 from candlemill.sources.stored import materialized
 from tests.comparing import assert_same_rows, rows_of
@@ -13,7 +14,7 @@ OPERATORS = {
     operator.__name__: operator
     for operator in (
         bands.breakout_spells,
-        bands.parameter_sweep,
+        breakout_counts,
         growth.yearly_growth,
         market.betas,
         market.breadth,
