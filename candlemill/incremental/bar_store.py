@@ -29,18 +29,21 @@ _STORED_BARS = f"""
 
 @dataclass(frozen=True)
 class BarChanges:
-    """All stored ``bars``, and the ``changed`` ones. If that is None, all of them are new."""
+    """The ``table`` of bars, and the ``changed`` ones. If that is None, all of them are new."""
 
-    bars: DataFrame
+    table: KeyedTable
     changed: DataFrame | None
 
     def of_changed_dates(self) -> DataFrame:
         """Every bar of the dates on which some bar changed."""
-        return self.bars if self.changed is None else self.bars.where(_on_dates_of(self.changed))
+        bars = self.table.read()
+        return bars if self.changed is None else bars.where(_on_dates_of(self.changed))
 
     def of_changed_tickers(self) -> DataFrame:
         """Every bar of the tickers of which some bar changed."""
-        return self.bars if self.changed is None else of_tickers(self.bars, self.changed)
+        if self.changed is None:
+            return self.table.read()
+        return self.table.read(lambda bars: of_tickers(bars, self.changed))
 
     def around_changes(self, frame_rows: int) -> DataFrame:
         """The bars needed to recompute trailing frames of up to ``frame_rows`` rows.
@@ -49,7 +52,7 @@ class BarChanges:
         their own frames are incomplete, so their results must be discarded.
         """
         if self.changed is None:
-            return self.bars.withColumn("affected", F.lit(True))
+            return self.table.read_versioned().withColumn("affected", F.lit(True))
         bars = self._from_first_frames(frame_rows)
         history = in_date_order(bars)
         changes = F.count_if(F.col("version") >= F.col("first_change")).over(so_far(history))
@@ -59,7 +62,7 @@ class BarChanges:
             bars.withColumn("changes", changes)
             .withColumns({"before_frame": before_frame, "frame_ahead": frame_ahead})
             .where("frame_ahead IS NULL OR frame_ahead > before_frame")
-            .select(*self.bars.columns, F.expr("changes > before_frame AS affected"))
+            .selectExpr(*BAR_KEY, *BAR_VALUES, "version", "changes > before_frame AS affected")
         )
 
     def _from_first_frames(self, frame_rows: int) -> DataFrame:
@@ -73,15 +76,15 @@ class BarChanges:
             F.min("trade_date").alias("changed_from"),
             F.date_sub(F.min("trade_date"), 2 * frame_rows).alias("lead_in"),
         )
-        filled = (
-            self.bars.join(firsts, "ticker")
-            .where("trade_date BETWEEN lead_in AND changed_from")
-            .groupBy(*firsts.columns)
-            .agg((F.count("*") >= frame_rows).alias("is_filled"))
-        )
-        # Written down, this table has a known size, and Spark broadcasts it if it is small.
-        starts = materialized(filled)
-        return self.bars.join(starts, "ticker").where("trade_date >= lead_in OR NOT is_filled")
+        lead_ins = self._bars_where("trade_date BETWEEN lead_in AND changed_from", firsts)
+        is_filled = (F.count("*") >= frame_rows).alias("is_filled")
+        starts = lead_ins.groupBy(*firsts.columns).agg(is_filled)
+        return self._bars_where("trade_date >= lead_in OR NOT is_filled", starts)
+
+    def _bars_where(self, condition: str, per_ticker: DataFrame) -> DataFrame:
+        # Written down, the table has a known size, and Spark broadcasts it if it is small.
+        dates = materialized(per_ticker)
+        return self.table.read_versioned(lambda bars: bars.join(dates, "ticker").where(condition))
 
 
 @dataclass(frozen=True)
@@ -122,11 +125,8 @@ class BarStore:
         writes nothing.
         """
         incoming = with_finite_prices(dated(updates)).withColumn("downloaded", F.lit(False))
-        named = incoming.select(*BAR_KEY).distinct()
-        stored = self.read()
         version = self._bars.version()
-        if version is not None:
-            stored = stored.where(_on_dates_of(incoming)).join(named, BAR_KEY, "left_semi")
+        stored = self.read() if version is None else self._stored_versions_of(incoming)
 
         # An incoming row has no version yet, so it loses against its own stored copy.
         winner = F.max(F.struct("fetched_at", "update_id", "version", *BAR_VALUES))
@@ -156,14 +156,20 @@ class BarStore:
             reached = HISTORY_VERSION
         if version is None or version == reached:
             return
-        changed = None if reached is None else self._bars.read_versioned(after=reached)
-        revised = view.revise(BarChanges(self.read(), changed))
+        changed = None if reached is None else self._bars.written_after(reached)
+        revised = view.revise(BarChanges(self._bars, changed))
         table.upsert(revised, version, withdraw=F.expr(view.withdraw_if))
 
     def read_view(self, view: View) -> DataFrame:
         """A view's rows as of its last refresh."""
         return self._table_of(view).read()
 
+    def _stored_versions_of(self, updates: DataFrame) -> DataFrame:
+        named, on_dates = updates.select(*BAR_KEY).distinct(), _on_dates_of(updates)
+        return self._bars.read_versioned(
+            lambda bars: bars.where(on_dates).join(named, BAR_KEY, "left_semi")
+        )
+
     def _table_of(self, view: View) -> KeyedTable:
         return KeyedTable(self._spark, f"{self._folder}/{view.name}", view.schema, view.key)
 

@@ -11,7 +11,7 @@ A folder counts once it is marked complete. Readers apply the changes to the lat
 table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +26,13 @@ _CHANGE, _FOLDED, _FULL = "change", "folded", "full"
 # The whole table is rewritten only once its changes have grown to this share of it.
 _REWRITE_SHARE = 0.25
 
+# Picks rows by their key columns alone, so that it keeps either all versions of a row or none.
+Narrowing = Callable[[DataFrame], DataFrame]
+
+
+def _everything(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class KeyedTable:
     """A stored table with one row per non-null key, written in numbered versions.
@@ -68,17 +75,22 @@ class KeyedTable:
         if sum(name.endswith(_CHANGE) for name in self._live_folders()) >= self._compact_after:
             self._compact()
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self.read_versioned().drop("version")
+    def read(self, narrow: Narrowing = _everything) -> DataFrame:
+        """The current rows, or those that ``narrow`` picks."""
+        return self.read_versioned(narrow).drop("version")
 
-    def read_versioned(self, after: int | None = None) -> DataFrame:
-        """The current rows with the ``version`` that wrote them; optionally only newer ones."""
-        live = self._live_folders()
-        if after is not None:
-            live = [name for name in live if _version_of(name) > after]
-        rows = self._merged(live).where("NOT withdrawn").drop("withdrawn")
-        return rows if after is None else rows.where(F.col("version") > after)
+    def read_versioned(self, narrow: Narrowing = _everything) -> DataFrame:
+        """The current rows with the ``version`` that wrote them.
+
+        Rows are narrowed before the changes are applied, so a lookup never shuffles the full copy
+        against the changes.
+        """
+        return _present(self._merged(self._live_folders(), narrow))
+
+    def written_after(self, version: int) -> DataFrame:
+        """The current rows that a later ``version`` wrote, with that version."""
+        newer = [name for name in self._live_folders() if _version_of(name) > version]
+        return _present(self._merged(newer)).where(F.col("version") > version)
 
     def superseded_folders(self) -> list[str]:
         """Folders that new reads no longer use. A retention job may expire them."""
@@ -94,13 +106,13 @@ class KeyedTable:
         else:
             self._write(self._merged([copy, *changes]), version, _FULL)
 
-    def _merged(self, names: list[str]) -> DataFrame:
+    def _merged(self, names: list[str], narrow: Narrowing = _everything) -> DataFrame:
         """The newest row of each key in some folders, even if it is a withdrawal."""
-        copy = self._read([name for name in names if name.endswith(_FULL)])
+        copy = narrow(self._read([name for name in names if name.endswith(_FULL)]))
         changed = [name for name in names if not name.endswith(_FULL)]
         if not changed:
             return copy
-        changes = self._read(changed)
+        changes = narrow(self._read(changed))
         latest = changes if len(changed) == 1 else self._latest_per_key(changes)
         return latest.unionByName(copy.join(changes, self._key, "left_anti"))
 
@@ -136,5 +148,9 @@ class KeyedTable:
         folders.mark(self._spark, folder, COMPLETE)
 
 
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.where("NOT withdrawn").drop("withdrawn")
+
+
 def _version_of(folder_name: str) -> int:
     return int(folder_name.split("-")[0])

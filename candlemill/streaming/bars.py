@@ -85,7 +85,7 @@ def stream_present_value(
 
     def revalue(updates: DataFrame, batch_id: int) -> None:
         incoming = _end_points(updates)
-        known = of_tickers(values.read(), incoming).select(*incoming.columns)
+        known = values.read(lambda rows: of_tickers(rows, incoming)).select(*incoming.columns)
         winners = [F.max(end).alias(end) for end in ("first_bar", "last_bar")]
         ends = known.union(incoming).groupBy("ticker").agg(*winners)
         values.upsert(_valued(ends), version=batch_id + 1)

@@ -38,7 +38,17 @@ def test_upserts_replace_insert_and_withdraw(spark, tmp_path, pairs):
     table.upsert(pairs(b=3), version=5)
     table.upsert(pairs(b=99), version=5)
     assert sorted(rows_of(table.read())) == [("a", 2), ("b", 3), ("c", 1), ("d", None)]
-    assert rows_of(table.read_versioned(after=1)) == [("b", 3, 5)]
+    assert rows_of(table.written_after(1)) == [("b", 3, 5)]
+
+
+def test_a_narrowed_read_still_applies_the_changes(spark, tmp_path, pairs):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["name"])
+    for version, rows in enumerate([pairs(a=0, b=0, c=0), pairs(a=1, c=1), pairs(a=2, d=2)]):
+        table.upsert(rows, version)
+
+    narrowed = table.read(lambda rows: rows.join(pairs(a=9, b=9), "name", "left_semi"))
+
+    assert sorted(rows_of(narrowed)) == [("a", 2), ("b", 0)]
 
 
 def test_a_half_written_version_is_unseen_and_then_redone(spark, tmp_path, pairs):
@@ -63,7 +73,7 @@ def test_compaction_keeps_rows_and_their_versions(spark, tmp_path, pairs, other_
 
     assert len(table.superseded_folders()) == superseded
     assert sorted(rows_of(table.read())) == sorted(dict(a=0, b=1, c=2, d=3, **others).items())
-    assert sorted(rows_of(table.read_versioned(after=1))) == [("c", 2, 2), ("d", 3, 3)]
+    assert sorted(rows_of(table.written_after(1))) == [("c", 2, 2), ("d", 3, 3)]
 
 
 def test_a_replayed_batch_is_logged_once(spark, tmp_path, pairs):
