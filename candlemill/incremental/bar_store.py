@@ -84,7 +84,10 @@ class BarChanges:
     def _bars_where(self, condition: str, per_ticker: DataFrame) -> DataFrame:
         # Written down, the table has a known size, and Spark broadcasts it if it is small.
         dates = materialized(per_ticker)
-        return self.table.read_versioned(lambda bars: bars.join(dates, "ticker").where(condition))
+        renamed = dates.withColumnRenamed("ticker", "changed_ticker")
+        wanted = F.expr(f"ticker = changed_ticker AND ({condition})")
+        bars = self.table.read_versioned(lambda rows: rows.join(renamed, wanted, "left_semi"))
+        return bars.join(dates, "ticker")
 
 
 @dataclass(frozen=True)

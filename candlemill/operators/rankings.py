@@ -31,7 +31,7 @@ def record_days(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def best_day_report(records: DataFrame) -> DataFrame:
-    """Each company's record day. The change is cut to two places only after the choice."""
+    """Each company's record day. The change is rounded to two places only after the choice."""
     return conform(
         records, "company string, trade_date date, industry string, daily_pct_change decimal(38,2)"
     )

@@ -27,6 +27,7 @@ _CHANGE, _FOLDED, _FULL = "change", "folded", "full"
 _REWRITE_SHARE = 0.25
 
 # Picks rows by their key columns alone, so that it keeps either all versions of a row or none.
+# Use filters and semi joins: Spark would move an inner join to after the changes are applied.
 Narrowing = Callable[[DataFrame], DataFrame]
 
 

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from candlemill.catalog import JOBS
+from candlemill.datasets import Datasets
+from candlemill.incremental.bar_store import BarStore, View
 from tests.parallel import side_by_side
 
 READ_ONLY_JOBS = [
@@ -108,3 +110,22 @@ def test_the_year_and_the_columns_reach_the_scan(large, awkward_dir, explain):
 def test_top_lists_are_cut_before_the_shuffle(large, awkward_dir, explain):
     for name in ("daily_top_movers", "top_companies_by_year"):
         assert re.search(r"WindowGroupLimit .* Partial", explain(JOBS[name](large, awkward_dir)))
+
+
+def test_a_refresh_narrows_the_stored_bars_before_it_applies_changes(
+    large, awkward_dir, explain, tmp_path
+):
+    data, store = Datasets(large, awkward_dir), BarStore(large, str(tmp_path))
+    store.seed(data.downloads)
+    store.merge(data.bar_updates)
+    plans = []
+
+    def revise(changes):
+        bars = changes.around_changes(10)
+        plans.append(explain(bars))
+        return bars
+
+    store.refresh(View("probe", "ticker string", ["ticker"], revise, covers_history=False))
+
+    above_full_copy, _ = plans[0].split("00000000-full")
+    assert re.findall("LeftAnti|LeftSemi", above_full_copy)[-2:] == ["LeftAnti", "LeftSemi"]
