@@ -20,7 +20,9 @@ def risk_clusters(bars: DataFrame, clusters: int = 4, seed: int = 0) -> DataFram
     calmest to the most volatile.
     """
     profiles = materialized(_profiles(bars))
-    if profiles.isEmpty():
+    # MLlib's k-means fails unless at least two points differ.
+    some_differ = " OR ".join(f"min({name}) < max({name})" for name in _FEATURES)
+    if not profiles.selectExpr(some_differ).first()[0]:
         return profiles.withColumn("cluster_id", F.lit(0))
 
     vectors = with_feature_vector(profiles, _FEATURES)

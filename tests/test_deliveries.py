@@ -74,6 +74,13 @@ def test_stacking_goes_by_name_and_keeps_every_line(spark, awkward_dir, files_di
     assert set(missing["company"]) == {"A/B=1%", "", "Ｚ", "EARLY", "UNDATED", "NEW", "NOTHING"}
 
 
+@pytest.mark.parametrize(
+    "job", [deliveries.union_price_files, deliveries.load_price_files, stream_price_files]
+)
+def test_an_empty_folder_gives_an_empty_table(spark, awkward_dir, tmp_path, job):
+    assert rows_of(job(spark, awkward_dir, str(tmp_path))) == []
+
+
 def test_a_file_that_spans_many_tasks_has_one_header(spark, awkward_dir, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")

@@ -13,7 +13,7 @@ from candlemill.plans.audits import approx_coverage_counts
 from candlemill.plans.investing import portfolio_implied_rate
 from candlemill.plans.market import approx_change_quantiles, trimmed_market_avg
 from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.markets import day
+from tests.markets import bar, day, write_market
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -93,6 +93,24 @@ def test_implied_rates(spark, data_dir):
     assert_same_rows(rows_of(portfolio_implied_rate(spark, data_dir)), expected)
 
 
+def test_implied_rates_of_extreme_and_mixed_terms(spark, tmp_path):
+    stakes = {"DAY": (1, 1.5), "CRASH": (30, 0.01), "DECADES": (9000, 5000.0), "SAME": (400, 1.0)}
+    bars = [bar(ticker, day(-days), 1.0, 1.0) for ticker, (days, _) in stakes.items()]
+    bars += [bar(ticker, day(0), 1.0, close) for ticker, (_, close) in stakes.items()]
+    portfolios = [{"DAY": 1}, {"CRASH": 1}, {"SAME": 1}, {"DAY": 10**9, "DECADES": 1}]
+    purchases = [(n, *stake) for n, held in enumerate(portfolios) for stake in held.items()]
+    holdings = [
+        (number, portfolio, ticker, day(-9999), Decimal(principal), None, None)
+        for number, (portfolio, ticker, principal) in enumerate(purchases)
+    ]
+    data_dir = write_market(tmp_path, price_bars=bars, holdings=holdings)
+
+    factors = portfolio_implied_rate(spark, data_dir).select("portfolio_id", "annual_factor")
+
+    mixed = bisected_factor([[1e9, 1 / 365.25], [1, 9000 / 365.25]], 1.5e9 + 5000)
+    assert_same_rows(rows_of(factors), enumerate([None, None, 1.0, mixed]))
+
+
 def test_quantile_estimates_are_values_of_about_the_right_rank(spark, data_dir):
     groups = ask(
         data_dir,

@@ -15,6 +15,7 @@ from candlemill.plain_sql import over_shared_tables
 from candlemill.plans import learning
 from candlemill.schemas import BAR_KEY, PRICES
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.markets import bar, day, write_market
 
 VOLATILITY_CASES = over_shared_tables(
     """SELECT ticker, trade_date, volatility_pct, lag(volatility_pct) OVER history AS previous_pct
@@ -108,6 +109,34 @@ def test_every_awkward_case_gets_a_prediction(spark, awkward_dir, job, cases):
     assert result.toPandas()[prediction].notna().all()
 
 
+@pytest.mark.parametrize("first_day", [150, 171, 200], ids=["flat past", "one case", "no past"])
+def test_one_ticker_that_never_moves_still_gets_predictions(spark, tmp_path, first_day):
+    flat = [bar("A", day(number), 5.0, 5.0) for number in range(first_day, 270)]
+    data_dir = write_market(tmp_path, price_bars=flat)
+
+    for job in (learning.volatility_forecast, learning.band_breakout_forecast):
+        predictions = job(spark, data_dir).toPandas().iloc[:, -1]
+        assert len(predictions) >= 60
+        assert predictions.between(0, 0.5).all()
+
+
+def test_a_market_of_one_ticker_has_one_cluster_and_one_industry(spark, tmp_path):
+    flat = [bar("A", day(number), 5.0, 5.0) for number in range(60)]
+    data_dir = write_market(tmp_path, price_bars=flat, companies=[("A", "Mills", 1)])
+
+    assert rows_of(learning.company_risk_clusters(spark, data_dir)) == [("A", 0, 0, 0, 0)]
+    assert rows_of(learning.industry_imputation(spark, data_dir)) == [("A", "Mills", "Mills")]
+
+
+def test_fewer_profiles_than_clusters(spark, tmp_path):
+    closes = {"A": 5.0, "B": 5.0, "C": 6.0}
+    bars = [bar(ticker, day(n), 5.0, close) for ticker, close in closes.items() for n in range(60)]
+
+    clusters = learning.company_risk_clusters(spark, write_market(tmp_path, price_bars=bars))
+
+    assert dict(rows_of(clusters.select("ticker", "cluster_id"))) == {"A": 0, "B": 0, "C": 1}
+
+
 def test_industries_are_mostly_right(spark, sample_dir, tmp_path):
     labelled = learning.industry_imputation(spark, sample_dir, str(tmp_path)).toPandas().dropna()
 
