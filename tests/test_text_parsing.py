@@ -68,11 +68,12 @@ def test_a_payload_counts_only_as_one_whole_json_object(spark):
         '{"INDUSTRY": "a", "x": {"industry": "b"}, "x": 1}': (True, None, None),
         **dict.fromkeys(unusable, (False, None, None)),
     }
-    table = spark.createDataFrame([(payload,) for payload in expected], "payload string")
+    table = spark.createDataFrame([(text, text) for text in expected], ["text", "payload"])
 
     parsed = rows_of(responses.parsed(table))
 
-    assert {payload: tuple(values) for payload, *values in parsed} == expected
+    assert {text: tuple(values) for text, _, *values in parsed} == expected
+    assert all(kept == (None if usable else text) for text, kept, usable, *_ in parsed)
 
 
 def test_the_exchange_marker_is_removed_literally_and_everywhere(spark):
