@@ -1,4 +1,4 @@
-"""Other ways to judge an investment than by its first open and last close."""
+"""Other ways to measure an investment than by its first open and last close."""
 
 import math
 from collections.abc import Sequence
