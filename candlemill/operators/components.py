@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.operators.groups import with_group_minimum
-from candlemill.sources.stored import materialized
+from candlemill.sources.stored import RollingTable
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,9 +18,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.toDF("one", "other").where("one <> other")
     downward = ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root")
-    links = materialized(downward.distinct())
+    state = RollingTable(edges.sparkSession)
+    links = state.replace(downward.distinct())
     while not _is_all_stars(links):
-        links = materialized(_small_stars(_large_stars(links)))
+        links = state.replace(_small_stars(_large_stars(links)))
     return links.unionByName(links.selectExpr("root AS node", "root").distinct())
 
 

@@ -12,6 +12,14 @@ from pyspark.sql import functions as F
 
 SALTS = 256
 
+# A million rows of a few short columns make a hash table of some tens of megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(table: DataFrame, most_rows: int) -> DataFrame:
+    """Broadcast a narrow table whose rows are known to be few; let a larger one be shuffled."""
+    return F.broadcast(table) if most_rows <= MAX_BROADCAST_ROWS else table
+
 
 def with_salt(rows: DataFrame, column: str, salts: int = SALTS) -> DataFrame:
     """Add a ``salt`` that depends only on ``column``, and so is the same when a task is rerun."""

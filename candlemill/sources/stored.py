@@ -19,6 +19,19 @@ def materialized(rows: DataFrame) -> DataFrame:
     return store(rows, f"{folders.scratch_folder(rows.sparkSession)}/rows")
 
 
+class RollingTable:
+    """The state of a loop in shared scratch space, of which only the last two versions are kept."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._folder = folders.scratch_folder(spark)
+        self._versions = 0
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Write the next version. It may be computed from the last one, but from none before."""
+        self._versions += 1
+        return store(rows, f"{self._folder}/{self._versions % 2}")
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer drops from joins and unions."""
     nulls = spark.range(1).selectExpr(*[f"null AS {field.name}" for field in fields_of(schema)])
