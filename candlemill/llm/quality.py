@@ -1,8 +1,8 @@
 """A quality classifier on learned subword embeddings.
 
-The model is that of Joulin et al., "Bag of Tricks for Efficient Text Classification" (2017): words
-and character n-grams are hashed into a table of vectors, a text is the mean of its vectors, and a
-softmax layer turns that mean into the chances of poor and good quality.
+The model is that of Joulin et al., "Bag of Tricks for Efficient Text Classification" (2017): words,
+word pairs and character n-grams are hashed into a table of vectors, a text is the mean of its
+vectors, and a softmax layer turns that mean into the chances of poor and good quality.
 """
 
 import zlib
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.columns import with_fields
-from candlemill.llm.sampling import NO_EXAMPLES, SampleLimit, labelled_sample
+from candlemill.llm.sampling import NO_EXAMPLES, Examples, SampleLimit, labelled_sample
 from candlemill.llm.texts import code_points, over_texts
 
 MIN_SCORE = 0.3
@@ -36,7 +36,7 @@ class Training:
 
     dimensions: int = 16
     updates: int = 6_000
-    learning_rate: float = 0.2
+    learning_rate: float = 0.5
     seed: int = 0
 
 
@@ -55,11 +55,11 @@ class QualityModel:
         lead = float(self.bias[1] - self.bias[0])
 
         def score_text(text: str) -> float:
-            total, count = 0.0, 0
-            for buckets in _features(text):
-                total += votes.take(buckets).sum(dtype=np.float64)
-                count += len(buckets)
-            return 0.5 + 0.5 * float(np.tanh((total / count + lead) / 2)) if count else 0.0
+            total = mass = 0.0
+            for buckets, weight in _features(text):
+                total += weight * votes.take(buckets).sum(dtype=np.float64)
+                mass += weight * len(buckets)
+            return 0.5 + 0.5 * float(np.tanh((total / mass + lead) / 2)) if mass else 0.0
 
         def start() -> Callable[[str], float]:
             return score_text
@@ -80,9 +80,13 @@ def fit_quality(
     """
     marked = labels.select("doc_id", F.col("label").cast("int")).where("label IN (0, 1)")
     sample = labelled_sample(docs, marked, limit)
-    classes = [sample.get(label, NO_EXAMPLES) for label in (0, 1)]
-    bags = [[_bag(text) for text in examples.texts if not text.isspace()] for examples in classes]
+    return train(sample.get(0, NO_EXAMPLES), sample.get(1, NO_EXAMPLES), training)
 
+
+def train(poor: Examples, good: Examples, training: Training = Training()) -> QualityModel:
+    """Learn from texts that are already in memory."""
+    classes = (poor, good)
+    bags = [[_bag(text) for text in examples.texts if text.strip()] for examples in classes]
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros((2**_BUCKET_BITS, training.dimensions), np.float32)
     output = random.normal(0, training.dimensions**-0.5, (training.dimensions, 2))
@@ -130,20 +134,28 @@ def _descend(
 
 
 def _bag(text: str) -> _Bag:
-    """A text's distinct buckets, and the share of its features that falls into each."""
-    buckets, counts = np.unique(np.concatenate(list(_features(text))), return_counts=True)
-    return buckets, (counts / counts.sum()).astype(np.float32)
+    """A text's distinct buckets, and the share of its features' weight that falls into each."""
+    groups, weights = zip(*_features(text), strict=True)
+    buckets, bucket_of = np.unique(np.concatenate(groups), return_inverse=True)
+    masses = np.bincount(bucket_of, np.repeat(weights, list(map(len, groups))))
+    return buckets, (masses / masses.sum()).astype(np.float32)
+
 
+def _features(text: str) -> Iterator[tuple[np.ndarray, float]]:
+    """The buckets of each kind of feature with their weight, piece by piece to bound the memory.
 
-def _features(text: str) -> Iterator[np.ndarray]:
-    """The buckets of all words and character n-grams, piece by piece to bound the memory."""
+    Every kind weighs the same in all, lest the many n-grams drown out the words and their pairs.
+    """
     for offset in range(0, len(text), _PIECE_CHARS):
         line = " ".join(text[offset : offset + _PIECE_CHARS].split())
         if not line:
             continue
-        hashes = [np.fromiter(map(zlib.crc32, line.encode().split()), np.uint32)]
+        words = np.fromiter(map(zlib.crc32, line.encode().split()), np.uint32)
+        # A pair's hash is a difference, so a doubled word looks the same whichever word it is.
+        kinds = [words, np.diff(words, append=np.uint32(0))]
         points = ngrams = code_points(f" {line} ")
         for length in range(2, _LONGEST_NGRAM + 1):
             ngrams = ngrams[:-1] * _ROLL + points[length - 1 :]
-            hashes.append(ngrams)
-        yield np.concatenate(hashes) * _SCATTER >> np.uint32(32 - _BUCKET_BITS)
+            kinds.append(ngrams)
+        for hashes in filter(len, kinds):
+            yield hashes * _SCATTER >> np.uint32(32 - _BUCKET_BITS), len(words) / len(hashes)
