@@ -18,15 +18,18 @@ from candlemill.llm.sampling import SampleLimit, labelled_sample
 from candlemill.llm.texts import CharacterMap, over_texts
 
 UNDETERMINED = "und"
-MIN_MARGIN = 0.02
+MIN_MARGIN = 0.05
 DICTIONARY_BYTES = 64 * 2**10
 
+# A text is compressed in pieces. A long one would otherwise soon serve as its own dictionary.
+_PIECE_BYTES = 512
+
 _VERDICT = "struct<closest_language: string, margin: double, language: string>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The dictionary of each language."""
+    """The dictionary of each language, the most common one first."""
 
     dictionaries: dict[str, bytes]
 
@@ -41,9 +44,9 @@ class LanguageModel:
                 if not compressors or not any(map(str.isalpha, text)):
                     return UNDETERMINED, 0.0, UNDETERMINED
                 words = letters.words(text).encode()
-                sizes = sorted((len(way.compress(words)), name) for name, way in compressors.items())
-                smallest, closest = sizes[0]
-                margin = 1 - smallest / sizes[1][0] if len(sizes) > 1 else 1.0
+                sizes = {name: _compressed_size(words, way) for name, way in compressors.items()}
+                closest, *rivals = sorted(sizes, key=sizes.get)
+                margin = 1 - sizes[closest] / sizes[rivals[0]] if rivals else 1.0
                 return closest, margin, closest if margin >= min_margin else UNDETERMINED
 
             return judge
@@ -62,9 +65,10 @@ def fit_languages(
     ``labels(doc_id, label)`` names the languages. One whose texts hold no letter is not learned.
     """
     named = labels.select("doc_id", F.col("label").cast("string"))
+    examples = labelled_sample(docs, named, limit)
     dictionaries = {
-        language: _dictionary(examples.texts, dictionary_bytes)
-        for language, examples in labelled_sample(docs, named, limit).items()
+        name: _dictionary(examples[name].texts, dictionary_bytes)
+        for name in sorted(examples, key=lambda name: -examples[name].population)
     }
     return LanguageModel({name: sample for name, sample in dictionaries.items() if sample})
 
@@ -74,7 +78,7 @@ def with_language(
 ) -> DataFrame:
     """Add what the whole ``text`` of each row is written in. Repeated rows stay.
 
-    ``closest_language`` compresses it best, the first by name in a tie. ``margin`` is the share of
+    ``closest_language`` compresses it best, the more common in a tie. ``margin`` is the share of
     bytes that this saves over the runner-up, or 1 if there is none. ``language`` is the closest
     one, but ``und`` if the margin is under ``min_margin``. If the text is null or has no letter, or
     no language was learned, both are ``und`` and the margin is 0.
@@ -96,11 +100,18 @@ def _dictionary(texts: list[str], size: int) -> bytes:
 
 
 def _compressor(sample: bytes) -> zstandard.ZstdCompressor:
-    """A compressor that finds short words in the sample and wastes few bytes on its frame."""
+    """A compressor that finds short words in the sample and wastes few bytes on its frame.
+
+    The fast strategy with a target length stores unmatched bytes as they are. Were they coded, a
+    match could cost more than it saves, and a useless dictionary would win.
+    """
     settings = zstandard.ZstdCompressionParameters.from_level(
         3,
         dict_size=len(sample),
-        min_match=4,
+        strategy=zstandard.STRATEGY_FAST,
+        target_length=1,
+        hash_log=17,
+        min_match=5,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         write_content_size=False,
     )
@@ -109,6 +120,11 @@ def _compressor(sample: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
+def _compressed_size(words: bytes, compressor: zstandard.ZstdCompressor) -> int:
+    starts = range(0, len(words), _PIECE_BYTES)
+    return sum(len(compressor.compress(words[start : start + _PIECE_BYTES])) for start in starts)
+
+
 def _small_letter(character: str) -> str:
     """Case, digits and punctuation say more about a text's kind than about its language."""
     return character.lower()[0] if unicodedata.category(character)[0] in "LM" else " "
