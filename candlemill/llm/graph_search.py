@@ -1,8 +1,8 @@
 """Nearest neighbours by greedy search in a neighbour graph, and their recall against brute force.
 
 Every query keeps a *beam* of the best nodes that it has met. In each hop it travels to the blocks
-of those that it has not visited, meets their neighbours, and updates its beam. It is done when it
-has visited its whole beam. All queries hop together, so a hop is one Spark job.
+of those that it has not visited, meets their neighbours, and updates its beam. It is done when a
+hop leaves its answer as it was. All queries hop together, so a hop is one Spark job.
 """
 
 import math
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm import embeddings
-from candlemill.llm.embeddings import LINKS, first_rows, flat, link_lists, owners
+from candlemill.llm.embeddings import LINKS, block_of, first_rows, flat, link_lists, owners
 from candlemill.llm.neighbour_graph import NeighbourGraph, Page
 from candlemill.operators.groups import broadcast_if_small, salted_left_join
 from candlemill.sources.stored import RollingTable, materialized
@@ -47,26 +47,17 @@ def nearest_neighbours(
     """
     spark = queries.sparkSession
     beam = max(search.beam, 2 * k)
+    has_improved = F.arrays_overlap("newcomers", F.slice("links.node", 1, k + 1))
+    onward = F.when(has_improved, F.col("newcomers"))
     with embeddings.prompt_shuffle_cleanup(spark):
         asked = materialized(_usable_queries(graph, queries))
         states = RollingTable(spark)
         searches = states.replace(_started(graph, asked, search.entry_points))
         while not searches.where("size(newcomers) > 0").isEmpty():
             met = _visit(graph, searches, beam, search.visits_per_task)
-            searches = states.replace(embeddings.with_best_links(searches, met, "query_id", beam))
-
-    found = searches.join(asked, "query_id").select(
-        "query_id", F.col("embedding").alias("query"), F.explode("links.node").alias("node")
-    )
-    # Only the first few of a node's equal vectors can be among anybody's nearest.
-    copies = first_rows(graph.rows, k + 1, "node", "vec_id").groupBy("node")
-    copies = copies.agg(F.collect_list(F.struct("vec_id", "embedding")).alias("copies"))
-    pairs = salted_left_join(found, copies, "node", "query_id")
-    product = "zip_with(query, embedding, (a, b) -> double(a) * double(b))"
-    scored = pairs.select("query_id", "query", F.inline("copies")).selectExpr(
-        "query_id", "vec_id", f"aggregate({product}, 0D, (total, x) -> total + x) AS score"
-    )
-    return _ranked(scored, k)
+            advanced = embeddings.with_best_links(searches, met, "query_id", beam)
+            searches = states.replace(advanced.withColumn("newcomers", onward))
+    return _ranked(_rescored(graph, searches.join(asked, "query_id"), k), k)
 
 
 def exact_neighbours(
@@ -77,7 +68,7 @@ def exact_neighbours(
     passes = max(1, math.ceil(asked.count() / queries_per_pass))
     result = None
     for number in range(passes):
-        block = asked.where(embeddings.block_of(F.col("query_id"), passes) == number).toArrow()
+        block = asked.where(block_of(F.col("query_id"), passes) == number).toArrow()
         nearest = materialized(_ranked(_best_of_each_batch(graph, block, k + 1), k))
         result = nearest if result is None else result.union(nearest)
     return result
@@ -95,8 +86,23 @@ def _usable_queries(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
     return usable.where(F.size("embedding") == graph.dimensions)
 
 
+def _rescored(graph: NeighbourGraph, searches: DataFrame, k: int) -> DataFrame:
+    """The rows behind the head of each beam, scored on their original vectors."""
+    head = F.explode(F.slice("links.node", 1, 2 * k)).alias("node")
+    found = searches.select("query_id", F.col("embedding").alias("query"), head)
+    # Only the first few of a node's equal vectors can be among anybody's nearest.
+    copies = first_rows(graph.rows, k + 1, "node", "vec_id").groupBy("node")
+    copies = copies.agg(F.collect_list(F.struct("vec_id", "embedding")).alias("copies"))
+    pairs = salted_left_join(found, copies, "node", "query_id")
+    product = "zip_with(query, embedding, (a, b) -> double(a) * double(b))"
+    return pairs.select("query_id", "query", F.inline("copies")).selectExpr(
+        "query_id", "vec_id", f"aggregate({product}, 0D, (total, x) -> total + x) AS score"
+    )
+
+
 def _ranked(scored: DataFrame, k: int) -> DataFrame:
-    nearest = first_rows(scored.where("query_id <> vec_id"), k, "query_id", F.desc("score"), "vec_id")
+    others = scored.where("query_id <> vec_id")
+    nearest = first_rows(others, k, "query_id", F.desc("score"), "vec_id")
     return nearest.select("query_id", "rank", "vec_id", "score")
 
 
@@ -114,12 +120,14 @@ def _started(graph: NeighbourGraph, asked: DataFrame, entry_points: int) -> Data
     )
 
 
-def _visit(graph: NeighbourGraph, searches: DataFrame, beam: int, visits_per_task: int) -> DataFrame:
+def _visit(
+    graph: NeighbourGraph, searches: DataFrame, beam: int, visits_per_task: int
+) -> DataFrame:
     """Send each query to the newcomers in its beam, for their neighbours that could improve it."""
     floor = F.coalesce(F.get("links.score", beam - 1), F.lit(-math.inf)).alias("floor")
-    blocks = F.transform("newcomers", lambda node: embeddings.block_of(node, graph.blocks))
+    blocks = F.transform("newcomers", lambda node: block_of(node, graph.blocks))
     visits = searches.select("*", floor, F.explode(F.array_distinct(blocks)).alias("block"))
-    hubs = F.filter("newcomers", lambda node: embeddings.block_of(node, graph.blocks) == F.col("block"))
+    hubs = F.filter("newcomers", lambda node: block_of(node, graph.blocks) == F.col("block"))
     visits = visits.select("block", "query_id", "vector", "floor", hubs.alias("hubs"))
 
     load = visits.groupBy("block").agg(F.ceil(F.count("*") / visits_per_task).alias("copies"))

@@ -35,7 +35,7 @@ class Descent:
 
     degree: int = 48
     settled_share: float = 0.25
-    block_bytes: int = 64 * 2**20
+    block_bytes: int = 256 * 2**20
 
 
 @dataclass(frozen=True)
@@ -69,13 +69,13 @@ def build_graph(vectors: DataFrame, descent: Descent = Descent()) -> NeighbourGr
         neighbourhood_bytes = (2 * descent.degree + 1) * (4 * dimensions + 16)
         blocks = max(1, math.ceil(count * neighbourhood_bytes / descent.block_bytes))
 
-        graph = nodes.select("node", F.array().cast(LINKS).alias("links"))
+        graph = nodes.withColumn("links", F.array().cast(LINKS))
         around = _random_neighbourhoods(nodes, max(1, count // (2 * descent.degree)))
         introductions, changed = descent.degree, math.inf
         graphs, neighbourhoods = RollingTable(spark), RollingTable(spark)
         while changed > descent.settled_share * count * descent.degree:
             floor = F.coalesce(F.get("links.score", descent.degree - 1), F.lit(-math.inf))
-            members = nodes.join(graph.select("node", floor.alias("floor")), "node")
+            members = graph.select("node", "vector", floor.alias("floor"))
             offers = _introduce(_pages(around, members, blocks), introductions, descent.degree)
             graph = graphs.replace(_improved(graph, offers, descent.degree))
             around = neighbourhoods.replace(_neighbourhoods(graph, descent.degree))
@@ -122,10 +122,11 @@ class Page:
 
     def __init__(self, rows: pa.Table) -> None:
         hubs = rows.select(["node", "members"]).drop_null().sort_by("node")
-        self.members = rows.drop_columns("members").drop_null().sort_by("node")
+        members = rows.drop_columns("members").drop_null().sort_by("node")
         self.hubs = hubs["node"].to_numpy()
-        self.nodes = self.members["node"].to_numpy()
-        self.vectors = embeddings.as_matrix(self.members["vector"])
+        self.nodes = members["node"].to_numpy()
+        self.vectors = embeddings.as_matrix(members["vector"])
+        self.members = members.drop_columns("vector")
 
         sizes = np.bincount(owners(hubs["members"]))
         self.slots = np.full((len(sizes), sizes.max()), -1)
