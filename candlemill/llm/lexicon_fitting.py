@@ -50,7 +50,7 @@ def fit_lexicon(
 
     unexplained = [text for text in toxic if not matcher.density(text)]
     priors = dict.fromkeys(_new_terms(unexplained, clean, clean_weight), 0.0) | dict(start.terms)
-    weighted = replace(start, terms={term: precision(term, prior) for term, prior in priors.items()})
+    weighted = replace(start, terms={term: precision(term, priors[term]) for term in priors})
     return replace(weighted, midpoint=_best_midpoint(weighted, toxic, clean, clean_weight))
 
 
@@ -100,11 +100,14 @@ def _candidates(folded: str) -> set[str]:
 def _log_likelihood_ratio(hits: np.ndarray, misses: np.ndarray, chance: float) -> np.ndarray:
     """How much better a term's own rate explains its hits and misses than ``chance`` does."""
     rate = hits / (hits + misses)
-    ratio = hits * np.log(rate / chance) + misses * np.log(np.maximum(1 - rate, 1e-12) / (1 - chance))
+    miss_rate = np.maximum(1 - rate, 1e-12)
+    ratio = hits * np.log(rate / chance) + misses * np.log(miss_rate / (1 - chance))
     return np.where(rate > chance, ratio, 0.0)
 
 
-def _best_midpoint(lexicon: Lexicon, toxic: list[str], clean: list[str], clean_weight: float) -> float:
+def _best_midpoint(
+    lexicon: Lexicon, toxic: list[str], clean: list[str], clean_weight: float
+) -> float:
     """The density between two observed ones that misjudges the fewest documents."""
     matcher = Matcher(lexicon)
     toxic_densities = np.sort([matcher.density(text) for text in toxic])

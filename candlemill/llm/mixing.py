@@ -122,7 +122,8 @@ def _schedule(docs: DataFrame, weights: Weights, blocks: Blocks) -> DataFrame:
 
     live = [s for s, source in enumerate(sources) if weights[source] > 0 and s in counts]
     shares = whole_shares([weights[sources[stream]] for stream in live])
-    turns = {s: slots for s, slots in zip(live, earliest_deadline_first(shares), strict=True) if slots}
+    scheduled = zip(live, earliest_deadline_first(shares), strict=True)
+    turns = {stream: slots for stream, slots in scheduled if slots}
     period = max(sum(shares), 1)
 
     def first_empty_slot(stream: int) -> int:
@@ -153,9 +154,11 @@ def _schedule(docs: DataFrame, weights: Weights, blocks: Blocks) -> DataFrame:
 def _in_streams(docs: DataFrame, sources: Sequence[str | None], seed: int) -> DataFrame:
     """The packed rows with a random ``lot``, and as their ``stream`` the number of their weight."""
     named = [source for source in sources if source is not None]
-    numbers = {"source": pa.array(named, pa.string()), "stream": pa.array(range(len(named)), pa.int32())}
-    numbers = F.broadcast(docs.sparkSession.createDataFrame(pa.table(numbers)))
-    rows = packed(docs, source=F.col("source").cast("string"), lot=F.xxhash64(F.lit(seed), "doc_id"))
+    schema = pa.schema({"source": pa.string(), "stream": pa.int32()})
+    table = pa.table({"source": named, "stream": list(range(len(named)))}, schema=schema)
+    numbers = F.broadcast(docs.sparkSession.createDataFrame(table))
+    lot = F.xxhash64(F.lit(seed), "doc_id")
+    rows = packed(docs, source=F.col("source").cast("string"), lot=lot)
     return rows.join(numbers, "source", "left").fillna(len(named), "stream").drop("source")
 
 

@@ -51,7 +51,8 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read_table(spark, data_dir, "embeddings")
     queries = vectors.where(F.col("vec_id") % QUERY_STEP == 0)
     queries = queries.selectExpr("vec_id AS query_id", "embedding")
-    return graph_search.nearest_neighbours(neighbour_graph.build_graph(vectors), queries, NEIGHBOURS)
+    graph = neighbour_graph.build_graph(vectors)
+    return graph_search.nearest_neighbours(graph, queries, NEIGHBOURS)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +142,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's chance of being good, by subword embeddings that are fitted to the labels."""
+    """Every document's chance of being good, by subword embeddings fitted to the labels."""
     docs = _texts(spark, data_dir)
     model = quality.fit_quality(docs, training_labels(spark, data_dir, "quality"))
     scored = quality.with_quality(docs, model)

@@ -37,7 +37,9 @@ class Examples:
 NO_EXAMPLES = Examples([], 0)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, limit: SampleLimit) -> dict[object, Examples]:
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, limit: SampleLimit
+) -> dict[object, Examples]:
     """Draw whole texts of ``docs(doc_id, text)`` for each value in ``labels(doc_id, label)``.
 
     The draw depends only on the ids. Null ids and labels are ignored, and so are empty texts. Of

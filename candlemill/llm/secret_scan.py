@@ -48,10 +48,10 @@ class Rule:
     def spans(self, text: str) -> list[tuple[int, int]]:
         """The start and end of each whole match, in code points. Only ASCII letters have a case."""
         matches = re.finditer(self.pattern, text, re.ASCII)
-        return [match.span() for match in matches if len(match[self.group] or "") >= self.min_length]
+        return [hit.span() for hit in matches if len(hit[self.group] or "") >= self.min_length]
 
 
-# Secrets of no particular issuer: an assigned value, an access key id and a long hexadecimal number.
+# Secrets of no particular issuer: an assigned value, an access key id, a long hexadecimal number.
 GENERIC_RULES = (
     Rule(
         "assign",
@@ -153,7 +153,8 @@ def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         results = []
         for content, names in zip(contents, unseen.to_pylist(), strict=True):
             text = decoded(decompressor.decompress(content.as_py()))
-            results.append([(name, *span) for name in names for span in by_version[name].spans(text)])
+            found = [(name, *span) for name in names for span in by_version[name].spans(text)]
+            results.append(found)
         return pa.array(results, arrow_type)
 
     due = blobs.withColumn("rules", F.array_except(_versions(rules), "seen"))
@@ -168,7 +169,7 @@ def _findings(entries: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     def finding(match: Column) -> Column:
         kind = F.element_at(kinds, match["order"].cast("int"))
-        return F.struct(kind.alias("kind"), match["start"].alias("start"), match["end"].alias("end"))
+        return F.struct(kind.alias("kind"), *[match[name].alias(name) for name in ("start", "end")])
 
     in_order = F.array_sort(F.collect_set(F.struct("start", "order", "end")))
     by_blob = current.where("order > 0").groupBy("blob")

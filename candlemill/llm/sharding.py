@@ -92,8 +92,11 @@ def _directory(entries: DataFrame, limit: int, first_depth: int) -> list[_Level]
         buckets = materialized(_buckets(entries, shallowest, deepest, limit))
         is_open = F.col("splits") & (F.col("depth") == deepest)
         width = F.expr(f"shiftleft(1L, {deepest} - depth)")
-        summary = F.count_if(is_open), F.sum(F.when(~F.col("splits"), width)), F.count_if("overflows")
-        open_buckets, cell_count, overflowing = buckets.agg(*summary).first()
+        open_buckets, cell_count, overflowing = buckets.agg(
+            F.count_if(is_open),
+            F.zeroifnull(F.sum(F.when(~F.col("splits"), width))),
+            F.count_if("overflows"),
+        ).first()
 
         first_cell = F.col("prefix") * width
         cells = buckets.where("NOT splits").select(
@@ -101,12 +104,13 @@ def _directory(entries: DataFrame, limit: int, first_depth: int) -> list[_Level]
             F.struct("depth", "prefix", "largest", "overflows").alias("bucket"),
         )
         if cell_count or not (levels or open_buckets):
-            levels.append(_Level(deepest, broadcast_if_small(cells, cell_count or 0), overflowing > 0))
+            levels.append(_Level(deepest, broadcast_if_small(cells, cell_count), overflowing > 0))
         if not open_buckets:
             return levels
 
         still_open = broadcast_if_small(buckets.where(is_open).select("prefix"), open_buckets)
-        entries = materialized(entries.join(still_open, _prefix(deepest) == F.col("prefix"), "semi"))
+        in_open_bucket = _prefix(deepest) == F.col("prefix")
+        entries = materialized(entries.join(still_open, in_open_bucket, "semi"))
         shallowest, deepest = deepest + 1, min(deepest + _BITS_PER_LEVEL, _HASH_BITS)
 
 
@@ -114,7 +118,9 @@ def _buckets(entries: DataFrame, shallowest: int, deepest: int, limit: int) -> D
     """The buckets between two depths that splitting brings about, and whether each ``splits``."""
     measures = {"n_bytes": F.sum, "n_rows": F.sum, "largest": F.max, "low": F.min, "high": F.max}
     totals = [combine(name).alias(name) for name, combine in measures.items()]
-    single = entries.selectExpr("*", "1L AS n_rows", "n_bytes AS largest", "hash AS low", "hash AS high")
+    single = entries.selectExpr(
+        "*", "1L AS n_rows", "n_bytes AS largest", "hash AS low", "hash AS high"
+    )
     cells = single.groupBy(_prefix(deepest).alias("cell")).agg(*totals)
 
     depths = cells.withColumn("depth", F.explode(F.sequence(F.lit(shallowest), F.lit(deepest))))
@@ -143,7 +149,8 @@ def _look_up(rows: DataFrame, levels: list[_Level]) -> DataFrame:
 
 def _with_overflow_shards(placed: DataFrame, limit: int) -> DataFrame:
     """Deal the rows of each overflowing bucket into shards that hold even its largest rows."""
-    crowded = materialized(placed.where("overflows").withColumn("copy", F.monotonically_increasing_id()))
+    copy = F.monotonically_increasing_id()
+    crowded = materialized(placed.where("overflows").withColumn("copy", copy))
     numbered = with_row_number(crowded, "number", "shard", [F.xxhash64("row.text"), "copy"])
     name = F.expr(f"shard || '-' || ((number - 1) div greatest({limit} div largest, 1))")
     dealt = numbered.withColumn("shard", name).drop("copy", "number")

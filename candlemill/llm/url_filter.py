@@ -35,10 +35,11 @@ def rule_table(
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
-    """The ``source`` and ``target`` of all canonical links and redirects in ``pages(url, html)``."""
+    """The ``source`` and ``target`` of canonical links and redirects in ``pages(url, html)``."""
     references = F.explode(urls.alias_references(F.col("html"))).alias("reference")
     found = pages.select(F.col("url").alias("source"), references)
-    return found.select("source", urls.resolved(F.col("source"), F.col("reference")).alias("target"))
+    target = urls.resolved(F.col("source"), F.col("reference"))
+    return found.select("source", target.alias("target"))
 
 
 def with_url_verdict(
@@ -49,7 +50,7 @@ def with_url_verdict(
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to ``pages(page_id, url)``.
 
-    ``rules(rule, action)`` holds a host followed by the start of a path, and ``allow`` or ``block``;
+    ``rules(rule, action)`` holds a host with the start of a path, and ``allow`` or ``block``;
     other rows are ignored. A rule fits its host and all subdomains. The longest that fits decides,
     and in a tie, allowing wins. A URL without a rule is blocked if ``links(source, target)``
     connect it, in any direction, with a URL that a rule blocks, whether that was crawled or not.
@@ -65,7 +66,8 @@ def with_url_verdict(
     seeds = judged.select("address", "action").union(judged_ends.select("address", "action"))
     blocked = _with_aliases(seeds.where(F.col("action") == BLOCK).select("address"), links)
 
-    marked = salted_left_join(judged, blocked.withColumn("alias", F.lit(BLOCK)), "address", "spread")
+    inherited = blocked.withColumn("alias", F.lit(BLOCK))
+    marked = salted_left_join(judged, inherited, "address", "spread")
     decided = marked.withColumn("verdict", F.coalesce("action", "alias", F.lit(ALLOW)))
     return unpacked(decided, "host", "path", "rule", "verdict")
 
@@ -102,13 +104,14 @@ class _Rulebook:
         self._is_small = (total_bytes or 0) <= max_broadcast_bytes
 
     def judge(self, rows: DataFrame) -> DataFrame:
-        """Add the ``host``, ``path``, ``address``, deciding ``rule`` and ``action`` of each ``url``."""
+        """Add each ``url``'s ``host``, ``path``, ``address``, deciding ``rule`` and ``action``."""
         url = F.col("url")
         parts = {"host": urls.host(url), "path": urls.path(url), "address": urls.address(url)}
         nothing = F.lit(None).cast(self._by_site.schema["entries"].dataType.elementType)
         rows = rows.withColumns(parts | {"best": nothing})
         for depth in self._depths:
-            rows = self._with_entries(rows.withColumn("site", F.substring_index("host", ".", -depth)))
+            parent_domain = F.substring_index("host", ".", -depth)
+            rows = self._with_entries(rows.withColumn("site", parent_domain))
             fitting = F.filter("entries", lambda entry: F.col("path").startswith(entry["start"]))
             rows = rows.withColumn("best", F.greatest("best", F.array_max(fitting))).drop("entries")
         return rows.withColumns({"rule": F.col("best.rule"), "action": F.col("best.action")})

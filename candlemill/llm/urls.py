@@ -1,4 +1,4 @@
-"""Column expressions for taking URLs apart and for finding a page's links to its other addresses."""
+"""Column expressions for taking URLs apart and finding a page's links to its other addresses."""
 
 import string
 
@@ -50,7 +50,8 @@ def alias_references(html: Column) -> Column:
         is_canonical = _attribute(tag, "rel").rlike(r"(?i)(?:^|\s)canonical(?:\s|$)")
         is_refresh = F.lower(_attribute(tag, "http-equiv")) == "refresh"
         redirect = F.regexp_extract(_attribute(tag, "content"), r"(?is)url\s*=\s*(.*)", 1)
-        written = F.when(is_canonical, _attribute(tag, "href")).when(is_refresh, _unquoted(redirect))
+        link = _attribute(tag, "href")
+        written = F.when(is_canonical, link).when(is_refresh, _unquoted(redirect))
         return F.replace(written, F.lit("&amp;"), F.lit("&"))
 
     tags = F.regexp_extract_all(html, F.lit(_HEAD_TAGS), 1)
@@ -71,8 +72,9 @@ def resolved(base: Column, reference: Column) -> Column:
 
     folder = F.regexp_extract(path(base), "(?s)^(.*)/", 1)
     own_path = F.regexp_extract(reference, "^[^?#]*", 0)
-    steps = F.when(reference.startswith("/"), own_path).otherwise(F.concat_ws("/", folder, own_path))
-    walked = F.array_join(F.aggregate(F.split(steps, "/"), F.array().cast("array<string>"), walk), "/")
+    from_folder = F.concat_ws("/", folder, own_path)
+    steps = F.split(F.when(reference.startswith("/"), own_path).otherwise(from_folder), "/")
+    walked = F.array_join(F.aggregate(steps, F.array().cast("array<string>"), walk), "/")
     rest = F.substr(reference, F.length(own_path) + 1)
     return (
         F.when(reference.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), reference)
