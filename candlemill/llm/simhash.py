@@ -77,7 +77,8 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     Null ids come last. Rows that share an id are told apart by their texts, and of rows equal in
     both, any one stays. All null and empty texts are one group.
     """
-    identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
+    content = F.xxhash64("text").alias("text")
+    identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", content)
     firsts = _first_members(_fingerprints(docs, identity, likeness), likeness)
     kept = packed(docs, member=identity).join(firsts.where("member = first"), "member", "semi")
     copy = F.row_number().over(Window.partitionBy("member").orderBy("member"))
