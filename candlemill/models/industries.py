@@ -27,7 +27,7 @@ _MEDIAN_MOVE = """greatest(
 def predict(
     vectors: DataFrame, companies: DataFrame, block_size: int = BLOCK_TICKERS
 ) -> tuple[DataFrame, DataFrame]:
-    """Predict the industry of every ticker in ``vectors``.
+    """Give every ticker in ``vectors`` one of the others' industries; null if they have none.
 
     Returns the predictions, and one row with their accuracy on the labelled tickers. Blocks of
     tickers meet blocks of patterns in tiles, so neither has to fit into one task or a broadcast.
@@ -62,13 +62,13 @@ def predict(
 
 
 def _patterns(tickers: DataFrame) -> DataFrame:
-    """One vector per industry. Summing by industry and day keeps a large industry spread out."""
-    points = tickers.where("industry IS NOT NULL").selectExpr(
-        "industry AS pattern", "inline(arrays_zip(days, changes)) AS (day, change)"
-    )
+    """Each industry's vector and ``count`` of tickers. Sums by day keep a large one spread out."""
+    members = tickers.where("industry IS NOT NULL").withColumnRenamed("industry", "pattern")
+    points = members.selectExpr("pattern", "inline(arrays_zip(days, changes)) AS (day, change)")
     sums = points.groupBy("pattern", "day").agg(F.sum("change").alias("change"))
     vectors = sums.groupBy("pattern").agg(F.collect_list(F.struct("day", "change")).alias("points"))
-    return vectors.selectExpr("pattern", "points.day AS days", "points.change AS changes")
+    counted = vectors.join(members.groupBy("pattern").count(), "pattern")
+    return counted.selectExpr("pattern", "count", "points.day AS days", "points.change AS changes")
 
 
 def _nearest_patterns(tickers: pd.DataFrame, patterns: pd.DataFrame) -> pd.DataFrame:
@@ -86,10 +86,13 @@ def _nearest_patterns(tickers: pd.DataFrame, patterns: pd.DataFrame) -> pd.DataF
     overlap[members, own] = (moves[members] * without_self).sum(axis=1)
     lengths[members, own] = np.linalg.norm(without_self, axis=1)
 
-    # An industry with no other member has no pattern left, and is chosen only as a last resort.
-    distance = np.divide(-overlap, lengths, out=np.full_like(overlap, np.inf), where=lengths > 0)
+    # A pattern that never moves is a last resort, and an industry with no other member no choice.
+    last_resort = np.full_like(overlap, np.finfo(float).max)
+    distance = np.divide(-overlap, lengths, out=last_resort, where=lengths > 0)
+    is_alone = patterns["count"].to_numpy()[own] == 1
+    distance[members[is_alone], own[is_alone]] = np.inf
     nearest = {"pattern": names[distance.argmin(axis=1)], "distance": distance.min(axis=1)}
-    return tickers[["ticker"]].assign(**nearest)
+    return tickers[["ticker"]].assign(**nearest)[np.isfinite(nearest["distance"])]
 
 
 def _block_of(key: str, blocks: int) -> Column:

@@ -4,12 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The last digits of a fit depend on the order in which tasks finish, so they are not used.
 _WEIGHT_PLACES = 6
 
+_REWEIGHTINGS = 2
+
 
 def with_feature_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the ``features`` vector that MLlib's estimators read."""
@@ -25,7 +28,23 @@ def fitted_score(
     """
     if training.isEmpty():
         return untrained
-    model = estimator.fit(with_feature_vector(training, features).select("features", "label"))
+    model = estimator.fit(with_feature_vector(training, features))
     weights = model.coefficients.toArray().round(_WEIGHT_PLACES).tolist()
     terms = [F.col(name) * weight for name, weight in zip(features, weights, strict=True)]
     return sum(terms, F.lit(round(model.intercept, _WEIGHT_PLACES)))
+
+
+def robust_score(
+    training: DataFrame, features: Sequence[str], first_guess: Column, ordinary_error: float
+) -> Column:
+    """A regression under Huber's loss, in which errors beyond the ordinary count only linearly.
+
+    This is the two-step estimator: least squares, twice reweighted by the errors so far.
+    """
+    regression = LinearRegression(solver="normal", regParam=1e-6, weightCol="weight")
+    score = first_guess
+    for _ in range(_REWEIGHTINGS):
+        error = F.greatest(F.abs(F.col("label") - score), F.lit(ordinary_error))
+        weighted = training.withColumn("weight", ordinary_error / error)
+        score = fitted_score(regression, weighted, features, score)
+    return score

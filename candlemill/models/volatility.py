@@ -2,24 +2,24 @@
 
 Volatility comes in clusters, so its recent means over a day, a week and a month predict it well
 (Corsi, "A Simple Approximate Long-Memory Model of Realized Volatility", 2009). The regression runs
-on logarithms, where it aims at the median and faulty bars weigh little.
+on logarithms, where it aims at the median, and under a loss by which faulty bars weigh little.
 """
 
+import sys
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.series import before, in_date_order, mean_of_previous
-from candlemill.models.linear import fitted_score
+from candlemill.models.linear import robust_score
 from candlemill.schemas import BAR_KEY, conform
 from candlemill.sources.stored import materialized
 
 MIN_EARLIER_BARS = 10
 
-# A wider range than this, in percent, is taken for a fault and learned from as if it were this.
-_MAX_CREDIBLE = 50
+# A miss of up to this much in the logarithm, a factor of 1.65, is nothing unusual.
+_ORDINARY_ERROR = 0.5
 
 # The features are the mean log volatility of so many previous bars, and of all earlier ones.
 _RECENT_ROWS = {"day": 1, "week": 5, "month": 20}
@@ -36,10 +36,9 @@ def forecast(bars: DataFrame, test_start: date) -> tuple[DataFrame, DataFrame]:
     is_test = F.col("trade_date") >= F.lit(test_start)
     ready = cases.where(F.col("earlier_bars") >= MIN_EARLIER_BARS)
 
-    regression = LinearRegression(solver="normal", regParam=1e-6)
-    score = fitted_score(regression, ready.where(~is_test), _FEATURES, F.col("month"))
-    credible = F.least(F.greatest(F.expm1(score), F.lit(0.0)), F.lit(float(_MAX_CREDIBLE)))
-    tested = ready.where(is_test).withColumn("predicted_pct", credible)
+    score = robust_score(ready.where(~is_test), _FEATURES, F.col("month"), _ORDINARY_ERROR)
+    finite_range = F.least(F.greatest(F.expm1(score), F.lit(0.0)), F.lit(sys.float_info.max))
+    tested = ready.where(is_test).withColumn("predicted_pct", finite_range)
 
     training_mean = cases.where(~is_test).agg(F.avg("volatility_pct")).scalar()
     errors = tested.withColumn("mean_pct", training_mean).selectExpr(
@@ -58,7 +57,7 @@ def forecast(bars: DataFrame, test_start: date) -> tuple[DataFrame, DataFrame]:
 
 def _cases(bars: DataFrame) -> DataFrame:
     history = in_date_order(bars)
-    label = F.expr(f"log1p(least(greatest(double(volatility_pct), 0), {_MAX_CREDIBLE}))")
+    label = F.expr("log1p(greatest(double(volatility_pct), 0))")
     means = [mean_of_previous("label", n, history).alias(name) for name, n in _RECENT_ROWS.items()]
     return (
         bars.where("volatility_pct IS NOT NULL")

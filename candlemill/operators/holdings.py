@@ -20,8 +20,9 @@ from candlemill.schemas import conform
 # A yearly factor outside this range says more about faulty prices than about a portfolio.
 FACTOR_RANGE = (0.01, 100.0)
 
-_NEWTON_STEPS = 100
+# Relative errors in value: the one at which solving stops, and the largest that counts as solved.
 _NEWTON_TOLERANCE = 1e-14
+_ACCEPTED_ERROR = 1e-10
 
 
 def projected(holdings: DataFrame) -> DataFrame:
@@ -47,6 +48,13 @@ def valuations(holdings: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
+def positions(holdings: DataFrame, bars: DataFrame) -> DataFrame:
+    """The ``present_value`` that each portfolio holds in each ticker."""
+    valued = _valued(holdings, bars).where("present_value IS NOT NULL")
+    total = F.try_sum("present_value").alias("present_value")
+    return valued.groupBy("portfolio_id", "ticker").agg(total)
+
+
 def industry_shares(holdings: DataFrame, bars: DataFrame, companies: DataFrame) -> DataFrame:
     """Each portfolio's invested money and present value per industry, with its share of value."""
     industries = (
@@ -68,11 +76,12 @@ def industry_shares(holdings: DataFrame, bars: DataFrame, companies: DataFrame)
     )
 
 
-def implied_rates(holdings: DataFrame, bars: DataFrame) -> DataFrame:
+def implied_rates(holdings: DataFrame, bars: DataFrame, max_steps: int = 100) -> DataFrame:
     """The fixed yearly factor that would have grown each portfolio's purchases to their value.
 
     Purchases held equally long are added up first. The calendar then bounds the terms of a
-    portfolio's equation, however many purchases it has, and they fit into one array.
+    portfolio's equation, however many purchases it has, and they fit into one array. An equation
+    that ``max_steps`` do not solve fails the job.
     """
     counted = _valued(holdings, bars).where(
         "principal > 0 AND final_price > 0 AND final_date > entry_date"
@@ -87,8 +96,8 @@ def implied_rates(holdings: DataFrame, bars: DataFrame) -> DataFrame:
         *[F.sum(name).alias(name) for name in ("holding_count", "invested", "present_value")],
         F.expr("sort_array(collect_list(struct(years, double(invested) AS amount))) AS terms"),
     )
-    factor = F.col("annual_factor")
-    solved = portfolios.withColumn("annual_factor", _solve_factor("terms", "present_value"))
+    factor, solution = F.col("annual_factor"), _solve_factor("terms", "present_value", max_steps)
+    solved = portfolios.withColumn("annual_factor", solution)
     return conform(
         solved.withColumn("annual_factor", F.when(factor.between(*FACTOR_RANGE), factor)),
         """portfolio_id bigint, holding_count bigint, invested decimal(38,2),
@@ -136,7 +145,7 @@ def _quoted(purchases: DataFrame, bars: DataFrame) -> DataFrame:
     return with_percent_growth(quotes.drop("trade_date"))
 
 
-def _solve_factor(terms: str, value: str) -> Column:
+def _solve_factor(terms: str, value: str, max_steps: int) -> Column:
     """The ``x`` at which the sum of ``amount * x ** years`` over the sorted terms is ``value``.
 
     The logarithm of that sum is convex and rising in ``log x``, so Newton's method reaches the one
@@ -160,9 +169,12 @@ def _solve_factor(terms: str, value: str) -> Column:
         improved = F.aggregate(terms, _pair(total=F.lit(0.0), slope=F.lit(0.0)), add, corrected)
         return F.when(state["error"] < _NEWTON_TOLERANCE, state).otherwise(improved)
 
+    def solution(state: Column) -> Column:
+        failure = F.raise_error(f"An implied rate did not converge in {max_steps} steps")
+        return F.when(state["error"] <= _ACCEPTED_ERROR, F.exp(state["rate"])).otherwise(failure)
+
     start = _pair(rate=F.lit(0.0), error=F.lit(math.inf))
-    steps = F.sequence(F.lit(1), F.lit(_NEWTON_STEPS))
-    return F.aggregate(steps, start, newton_step, lambda state: F.exp(state["rate"]))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(max_steps)), start, newton_step, solution)
 
 
 def _pair(**fields: Column) -> Column:

@@ -1,113 +1,63 @@
 """Daily means from which outliers have been dropped, again and again, until none is left."""
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.returns import PERCENT_PLACES
 from candlemill.functions.rounding import divide_half_up, whole_units
-from candlemill.sources.stored import materialized
+from candlemill.sources.stored import RollingTable, materialized
 
 _UNITS_PER_PERCENT = 10**PERCENT_PLACES
 
 # A change must pass the limit by a millionth of a percent, so that noise never drops it.
 _TOLERANCE = 1e-6 * _UNITS_PER_PERCENT
 
-_TRIMMED = "kept_count bigint, kept_units double, passes int"
 
-
-def trimmed_daily_means(
-    bars: DataFrame, deviations: float = 3.0, values_per_task: int = 1_000_000
-) -> DataFrame:
+def trimmed_daily_means(bars: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Per date, the mean change of the values within ``deviations`` of what remains.
 
-    A date's changes are first reduced to a count per distinct value. Trimming only narrows the
-    range of values that is kept. While more than ``values_per_task`` distinct values lie in a
-    date's range, a pass is a distributed aggregation; after that, one task does the rest.
+    Trimming only narrows the range of values that is kept, so a date's state is a single row. Each
+    pass aggregates the dates that still have an outlier, and shuffles nothing but partial sums.
     """
     if deviations < 1:
         raise ValueError("A limit below one deviation could drop every value")
-    counts = materialized(
-        bars.groupBy("trade_date", whole_units("daily_pct_change", PERCENT_PLACES).alias("units"))
-        .agg(F.count("daily_pct_change").alias("weight"))
-        .where("weight > 0")
-    )
-    # One row per date, so the calendar bounds every broadcast of it.
-    dates = materialized(_summaries(counts.withColumn("passes", F.lit(0))))
-    totals = dates.select("trade_date", F.col("kept_count").alias("value_count"))
+    units = whole_units("daily_pct_change", PERCENT_PLACES).alias("units")
+    values = materialized(bars.select("trade_date", units)).dropna()
 
-    is_large = F.col("distinct_values") > values_per_task
+    state = RollingTable(bars.sparkSession)
+    untrimmed = _summaries(values).selectExpr("*", "kept_count AS value_count", "0 AS passes")
+    dates = state.replace(untrimmed)
     reach = F.col("deviation") * deviations + _TOLERANCE
-    needs_pass = is_large & (F.expr("greatest(highest - mean, mean - lowest)") > reach)
-    while not dates.where(needs_pass).isEmpty():
-        remaining = _in_range(counts, dates.where(needs_pass)).where(
-            F.expr("abs(units - mean)") <= reach
-        )
-        narrowed = _summaries(remaining.withColumn("passes", F.expr("passes + 1")))
-        dates = materialized(dates.where(~needs_pass).unionByName(narrowed))
+    has_outlier = F.expr("greatest(highest - mean, mean - lowest)") > reach
+    stays = F.expr("units BETWEEN lowest AND highest") & (F.expr("abs(units - mean)") <= reach)
+    while dates.where(has_outlier).count():
+        # One row per date, so the calendar bounds the broadcast.
+        remaining = values.join(F.broadcast(dates.where(has_outlier)), "trade_date").where(stays)
+        narrowed = _summaries(remaining, "value_count", "passes + 1 AS passes")
+        dates = state.replace(dates.where(~has_outlier).unionByName(narrowed).hint("rebalance"))
 
-    finished = (
-        _in_range(counts, dates.where(~is_large))
-        .groupBy("trade_date", "passes")
-        .agg(F.sort_array(F.collect_list(F.struct("units", "weight"))).alias("values"))
-        .withColumn("rest", _trim_in_task("values.units", "values.weight", deviations))
-        .selectExpr("trade_date", "rest.kept_count", "rest.kept_units", "passes + rest.passes")
-    )
-    settled = dates.where(is_large).select("trade_date", "kept_count", "kept_units", "passes")
     kept_units = F.col("kept_units").try_cast("decimal(38,0)")
     mean = divide_half_up(kept_units, F.col("kept_count") * _UNITS_PER_PERCENT, places=10)
-    return (
-        settled.union(finished)
-        .join(F.broadcast(totals), "trade_date")
-        .select(
-            "trade_date",
-            "kept_count",
-            F.expr("value_count - kept_count AS dropped_count"),
-            F.col("passes").alias("round_count"),
-            mean.cast("decimal(38,10)").alias("avg_daily_change"),
-        )
+    return dates.select(
+        "trade_date",
+        "kept_count",
+        F.expr("value_count - kept_count AS dropped_count"),
+        F.col("passes").alias("round_count"),
+        mean.try_cast("decimal(38,10)").alias("avg_daily_change"),
     )
 
 
-def _in_range(counts: DataFrame, dates: DataFrame) -> DataFrame:
-    return counts.join(F.broadcast(dates), "trade_date").where("units BETWEEN lowest AND highest")
+def _summaries(values: DataFrame, *carried: str) -> DataFrame:
+    """Per date, the range, mean and sample deviation of the values, and some SQL constants of it.
 
-
-def _summaries(counts: DataFrame) -> DataFrame:
-    """Per date, the range, mean and sample deviation of the counted values."""
-    sums = counts.groupBy("trade_date", "passes").agg(
-        F.count("*").alias("distinct_values"),
-        F.min("units").alias("lowest"),
-        F.max("units").alias("highest"),
-        F.sum("weight").alias("kept_count"),
-        F.expr("sum(weight * units) AS kept_units"),
-        F.expr("sum(weight * units * units) AS squares"),
+    Spark sums squares around a running mean, so values that are large and close do not cancel.
+    """
+    return values.groupBy("trade_date", *map(F.expr, carried)).agg(
+        F.expr("min(units) AS lowest"),
+        F.expr("max(units) AS highest"),
+        F.expr("count(*) AS kept_count"),
+        F.expr("sum(units) AS kept_units"),
+        # Rounding must not carry the mean of huge, equal values away from them.
+        F.expr("least(greatest(avg(units), min(units)), max(units)) AS mean"),
+        F.expr("coalesce(stddev_samp(units), 0) AS deviation"),
     )
-    variance = "try_divide(squares - kept_units * mean, kept_count - 1)"
-    with_mean = sums.withColumn("mean", F.expr("kept_units / kept_count"))
-    return with_mean.withColumn("deviation", F.expr(f"sqrt(greatest({variance}, 0))"))
-
-
-def _trim_in_task(units: str, weights: str, deviations: float) -> Column:
-    @F.pandas_udf(_TRIMMED)
-    def trim_dates(all_units: pd.Series, all_weights: pd.Series) -> pd.DataFrame:
-        dates = [_trim(*date, deviations) for date in zip(all_units, all_weights, strict=True)]
-        return pd.DataFrame(dates, columns=["kept_count", "kept_units", "passes"])
-
-    return trim_dates(units, weights)
-
-
-def _trim(units: np.ndarray, weights: np.ndarray, deviations: float) -> tuple[int, float, int]:
-    """Trim one date to the end: the count and sum that remain, and the passes that dropped any."""
-    passes = 0
-    while True:
-        count, total = weights.sum(), weights @ units
-        if count < 2:
-            return count, total, passes
-        distances = np.abs(units - total / count)
-        deviation = np.sqrt(weights @ distances**2 / (count - 1))
-        stays = distances <= deviation * deviations + _TOLERANCE
-        if stays.all():
-            return count, total, passes
-        units, weights, passes = units[stays], weights[stays], passes + 1

@@ -5,7 +5,10 @@ from bisect import bisect_left, bisect_right
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 
+from candlemill.datasets import Datasets
+from candlemill.operators.holdings import implied_rates
 from candlemill.operators.sketches import QUANTILES
 from candlemill.operators.trimming import trimmed_daily_means
 from candlemill.plain_sql import over_shared_tables
@@ -48,20 +51,22 @@ def test_trimmed_means(spark, data_dir):
     assert_same_rows(rows_of(trimmed_market_avg(spark, data_dir)), expected)
 
 
-@pytest.mark.parametrize("values_per_task", [1, 23, 1000])
-def test_trimming_is_the_same_within_a_task_and_across_tasks(spark, values_per_task):
+@pytest.mark.parametrize("tasks", [1, 7])
+def test_trimming_is_the_same_within_a_task_and_across_tasks(spark, tasks):
     usual = [Decimal(n % 21 - 10) / 8 for n in range(200)]
     dates = {
         day(0): usual + [Decimal(value) for value in (9, -90, 900, 9000, 90000)],
         day(1): [Decimal("0.1")] * 30 + [Decimal(5)],
         day(2): [Decimal(7)],
         day(3): usual,
+        day(5): [99900 + Decimal(n) / 10_000 for n in [*range(10)] * 3 + [30]],
     }
     rows = [(on, float(change)) for on, changes in dates.items() for change in changes]
     bars = spark.createDataFrame([*rows, (day(4), None)], ["trade_date", "daily_pct_change"])
 
-    result = trimmed_daily_means(bars, values_per_task=values_per_task)
+    result = trimmed_daily_means(bars.repartition(tasks))
 
+    assert trimmed(dates[day(5)])[:2] == (30, 1)
     assert_same_rows(rows_of(result), [(on, *trimmed(changes)) for on, changes in dates.items()])
 
 
@@ -109,6 +114,9 @@ def test_implied_rates_of_extreme_and_mixed_terms(spark, tmp_path):
 
     mixed = bisected_factor([[1e9, 1 / 365.25], [1, 9000 / 365.25]], 1.5e9 + 5000)
     assert_same_rows(rows_of(factors), enumerate([None, None, 1.0, mixed]))
+    data = Datasets(spark, data_dir)
+    with pytest.raises(PySparkException, match="did not converge"):
+        implied_rates(data.holdings, data.bars, max_steps=2).collect()
 
 
 def test_quantile_estimates_are_values_of_about_the_right_rank(spark, data_dir):

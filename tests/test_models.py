@@ -120,12 +120,31 @@ def test_one_ticker_that_never_moves_still_gets_predictions(spark, tmp_path, fir
         assert predictions.between(0, 0.5).all()
 
 
-def test_a_market_of_one_ticker_has_one_cluster_and_one_industry(spark, tmp_path):
+def test_a_market_of_one_ticker_has_one_cluster_and_no_industry_to_learn(spark, tmp_path):
     flat = [bar("A", day(number), 5.0, 5.0) for number in range(60)]
     data_dir = write_market(tmp_path, price_bars=flat, companies=[("A", "Mills", 1)])
 
     assert rows_of(learning.company_risk_clusters(spark, data_dir)) == [("A", 0, 0, 0, 0)]
-    assert rows_of(learning.industry_imputation(spark, data_dir)) == [("A", "Mills", "Mills")]
+    assert rows_of(learning.industry_imputation(spark, data_dir)) == [("A", "Mills", None)]
+
+
+def test_only_the_industries_of_other_tickers_are_suggested(spark, tmp_path):
+    flat = [bar(ticker, day(number), 5.0, 5.0) for ticker in "ABC" for number in range(60)]
+    companies = [("A", "Banks", 1), ("B", "Mills", 1)]
+    data_dir = write_market(tmp_path, price_bars=flat, companies=companies)
+
+    suggested = learning.industry_imputation(spark, data_dir).drop("industry")
+
+    assert dict(rows_of(suggested)) == {"A": "Mills", "B": "Banks", "C": "Banks"}
+
+
+def test_a_ticker_that_always_swings_widely_is_predicted_to(spark, tmp_path):
+    swings = {"CALM": 2, "LIVELY": 10, "WILD": 80}
+    bars = [bar(t, day(n), 100, 100 + swings[t] + n % 3) for t in swings for n in range(190)]
+
+    predictions = learning.volatility_forecast(spark, write_market(tmp_path, price_bars=bars))
+
+    assert predictions.where("ticker = 'WILD'").toPandas()["predicted_pct"].between(70, 90).all()
 
 
 def test_fewer_profiles_than_clusters(spark, tmp_path):
