@@ -120,7 +120,7 @@ def _versions_of_restated_bars(downloads: DataFrame) -> DataFrame:
         .where("varies")
         .selectExpr(*BAR_KEY, "explode(filter(sequence(0, 63), bit -> getbit(mask, bit) = 1)) salt")
     )
-    return salted.distinct().join(restated, [*BAR_KEY, "salt"], "left_semi")
+    return salted.join(restated, [*BAR_KEY, "salt"], "left_semi").distinct()
 
 
 def _join_runs(runs: DataFrame, keys: list[str]) -> DataFrame:

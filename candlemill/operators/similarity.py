@@ -17,6 +17,7 @@ from candlemill.operators.vectors import (
     Block,
     as_matrix,
     in_tiles,
+    packed,
     tile_sides,
 )
 from candlemill.sources.stored import materialized
@@ -115,10 +116,10 @@ def similar_pairs(
         i, j = np.nonzero(pairs & (cosine >= min_similarity))
         return pd.DataFrame({"a": left.tickers[i], "b": right.tickers[j], "cosine": cosine[i, j]})
 
-    hashed = materialized(moving.withColumn("buckets", _buckets(planes, repeats, seed)))
-    bucketed = hashed.select(*moving.columns, F.posexplode("buckets").alias("repeat", "bucket"))
+    hashed = materialized(packed(moving.withColumn("buckets", _buckets(planes, repeats, seed))))
+    members = hashed.select("ticker", F.posexplode("buckets").alias("repeat", "bucket"))
     return (
-        in_tiles(bucketed, ["repeat", "bucket"], block_tickers)
+        in_tiles(hashed.drop("buckets"), ["repeat", "bucket"], block_tickers, members)
         .applyInPandas(close_pairs, "a string, b string, cosine double")
         .groupBy(F.least("a", "b").alias("ticker"), F.greatest("a", "b").alias("peer"))
         .agg(F.max("cosine").alias("similarity"))
@@ -126,7 +127,8 @@ def similar_pairs(
 
 
 def _labelled(vectors: DataFrame, companies: DataFrame) -> DataFrame:
-    return materialized(with_known_industry(vectors, companies).where("industry IS NOT NULL"))
+    labelled = with_known_industry(vectors, companies).where("industry IS NOT NULL")
+    return materialized(packed(labelled))
 
 
 def _correlations(

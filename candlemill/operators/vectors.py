@@ -5,6 +5,7 @@ task. Instead a group is cut into blocks of bounded size. Each pair of blocks is
 one task compares by matrix multiplication, returning only the few pairs that matter.
 """
 
+import zlib
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -31,9 +32,11 @@ class Block(NamedTuple):
 
     @classmethod
     def of(cls, vectors: pd.DataFrame) -> "Block":
-        """Spread some rows of ``change_vectors`` into a matrix."""
+        """Spread some ``packed`` vectors into a matrix."""
         ordered = vectors.sort_values("ticker")
-        return cls(ordered["ticker"].to_numpy(), as_matrix(ordered["days"], ordered["changes"]))
+        planes = np.frombuffer(b"".join(map(zlib.decompress, ordered["packed"])), np.uint8)
+        by_day = planes.reshape(-1, 8, DAYS_IN_LEAP_YEAR).transpose(0, 2, 1).copy()
+        return cls(ordered["ticker"].to_numpy(), by_day.view("<f8")[:, :, 0])
 
 
 def as_matrix(days: pd.Series, changes: pd.Series) -> np.ndarray:
@@ -63,16 +66,39 @@ def change_vectors(bars: DataFrame, year: int, min_days: int = MIN_DAYS) -> Data
     )
 
 
-def in_tiles(vectors: DataFrame, group: Sequence[str], block_tickers: int) -> GroupedData:
-    """Group vectors into tiles, so that any two tickers of a group face each other in just one."""
+def packed(vectors: DataFrame) -> DataFrame:
+    """Replace ``days`` and ``changes`` with one short ``packed`` value, without losing a digit."""
+
+    @F.pandas_udf("binary")
+    def pack(days: pd.Series, changes: pd.Series) -> pd.Series:
+        by_day = as_matrix(days, changes).astype("<f8")[:, :, None].view(np.uint8)
+        # Most bytes of a whole number in a double are zero, and compress well side by side.
+        return pd.Series([zlib.compress(vector.T.tobytes()) for vector in by_day])
+
+    return vectors.withColumn("packed", pack("days", "changes")).drop("days", "changes")
+
+
+def in_tiles(
+    vectors: DataFrame, group: Sequence[str], block_tickers: int, members: DataFrame | None = None
+) -> GroupedData:
+    """Group vectors into tiles, so that any two tickers of a group face each other in just one.
+
+    A ticker is in the group that its vector names, or in all for which ``members`` has a row. The
+    tiles are worked out on those keys alone, so a vector is copied only for the last shuffle.
+    """
+    keys = (vectors if members is None else members).select("ticker", *group)
     blocks = F.ceil(F.col("group_size") / block_tickers)
-    placed = with_group_size(vectors, "group_size", "ticker", group).select(
-        *vectors.columns,
-        F.pmod(F.xxhash64("ticker"), blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("facing"),
+    own_block = F.pmod(F.xxhash64("ticker"), blocks).alias("block")
+    seats = (
+        with_group_size(keys, "group_size", "ticker", group)
+        .groupBy("ticker")
+        .agg(F.collect_list(F.struct(*group, own_block, blocks.alias("blocks"))).alias("seats"))
     )
+    carried = vectors.drop(*group)
+    seated = carried.join(seats, "ticker").select(*carried.columns, F.inline("seats"))
+    copies = seated.withColumn("facing", F.expr("explode(sequence(0, blocks - 1))"))
     corners = {"low": F.least("block", "facing"), "high": F.greatest("block", "facing")}
-    return placed.withColumns(corners).drop("facing").groupBy(*group, "low", "high")
+    return copies.withColumns(corners).drop("facing", "blocks").groupBy(*group, "low", "high")
 
 
 def tile_sides(tile: pd.DataFrame) -> tuple[Block, Block, np.ndarray]:
