@@ -61,13 +61,6 @@ def with_present_value(growth: DataFrame, investment: int | Decimal = 1) -> Data
     return growth.withColumn("present_value", present_value(stake, F.col("percent_growth")))
 
 
-def company_stakes(silver: DataFrame, investment: int | Decimal = 1) -> DataFrame:
-    """One equal stake per company of a cleaned table, held over the company's own date span."""
-    growth = growth_between(end_points(silver, ["company", "industry"]))
-    stakes = with_present_value(growth, investment)
-    return conform(stakes, f"company string, industry string, {STAKE}")
-
-
 def investment_report(stakes: DataFrame) -> DataFrame:
     """Each company's prices, growth and present value."""
     return conform(stakes, f"company string, {STAKE}")
@@ -92,17 +85,22 @@ def portfolio_total(
 
 
 def portfolio_shares(stakes: DataFrame) -> DataFrame:
-    """Each stake with its share of the portfolio's present value."""
+    """Each company's stake and industry, with its share of the portfolio's present value."""
+    return conform(
+        with_shares(stakes),
+        f"company string, industry string, {STAKE}, value_share double, share_pct decimal(38,1)",
+    )
+
+
+def with_shares(stakes: DataFrame) -> DataFrame:
+    """Add each stake's part of the total present value, as ``value_share`` and ``share_pct``."""
     value, total = F.col("present_value"), F.col("total")
     totalled = stakes.withColumn("total", stakes.agg(F.try_sum("present_value")).scalar())
     shares = {
         "value_share": F.try_divide(value.cast("double"), total.cast("double")),
         "share_pct": share_percent(value, total),
     }
-    return conform(
-        totalled.withColumns(shares),
-        f"company string, industry string, {STAKE}, value_share double, share_pct decimal(38,1)",
-    )
+    return totalled.withColumns(shares).drop("total")
 
 
 def share_percent(part: Column, total: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.names import known_industry
@@ -17,12 +17,17 @@ from candlemill.schemas import LONG_INDICATORS, conform
 from candlemill.sources.stored import materialized
 
 
-def record_days(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, the date and change of the bar that gained most, and the number of bars.
+def record_day() -> Column:
+    """Aggregate: the ``trade_date`` and ``daily_pct_change`` of the bar that gained most.
 
     Null changes come last and the earlier date wins a tie.
     """
-    record = F.max(F.struct("daily_pct_change", earliness(), "trade_date"))
+    return F.max(F.struct("daily_pct_change", earliness(), "trade_date"))
+
+
+def record_days(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, the date and change of its ``record_day``, and the number of bars."""
+    record = record_day()
     return bars.groupBy(*keys).agg(
         record["trade_date"].alias("trade_date"),
         record["daily_pct_change"].alias("daily_pct_change"),

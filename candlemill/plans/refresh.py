@@ -1,19 +1,20 @@
 """The whole run, from raw downloads to stored reports."""
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from functools import cache, partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.concurrency import run_together
 from candlemill.datasets import Datasets
 from candlemill.defaults import REPORT_YEAR, STUDY_PERIOD
-from candlemill.operators import bands, growth, layers, market, profiling, rankings
+from candlemill.operators import layers, market, profiling, reports
 from candlemill.operators.tables import stack_by_name
 from candlemill.period import Period
 from candlemill.schemas import BRONZE, SILVER, conform
 from candlemill.sources.progress import Progress
-from candlemill.warehouse import COMBINED, Warehouse, progress_on
+from candlemill.sources.stored import materialized
+from candlemill.warehouse import COMBINED, QualityError, Warehouse, progress_on
 
 # The column of each stored report whose sum is its control total.
 _REPORT_TOTALS = {
@@ -26,7 +27,10 @@ _REPORT_TOTALS = {
     "company_band_series": "close_price",
 }
 
-_CONCURRENT_REPORTS = 4
+# The stages that pass every row on.
+_LAYERS = ("extract_company_files", "combine_staged_files", "bronze_table", "silver_table")
+
+_CONTENTS, _SUMMARIES, _TOTALS = "combined_contents", "company_summaries", "control_totals"
 
 
 def full_refresh(
@@ -39,85 +43,84 @@ def full_refresh(
     """Stage, load, clean and report, and return each stage's row count and control total.
 
     Each stage reads what the one before it stored. Started again on the same output folder, the
-    run keeps the stages that finished for the same input and settings, and redoes the others.
+    run keeps the stages that finished for the same input and settings, and redoes the others. It
+    fails if a row goes missing between the company files and silver.
     """
     data = Datasets(spark, data_dir, period)
     warehouse = Warehouse(spark, output_dir)
+    progress, progress_for_year = progress_on(data), progress_on(data, year)
+
+    @cache
+    def staged() -> DataFrame:
+        """Three stages need the company files, which are parsed only once for all of them."""
+        return materialized(warehouse.staged())
+
+    def reconcile() -> None:
+        _verify(warehouse.store(_TOTALS, _control_totals(warehouse, staged())))
 
     warehouse.stage_once(data)
-    progress = progress_on(data)
-    progress.once(warehouse.path(COMBINED), warehouse.combine)
-    progress.once(warehouse.path("bronze"), lambda: _load_bronze(warehouse))
-    progress.once(warehouse.path("silver"), lambda: _clean_bronze(warehouse))
-    progress.once(warehouse.path("stakes"), lambda: _value_stakes(warehouse))
-    _store_reports(warehouse, year, progress_on(data, year))
-    return _control_totals(warehouse)
+    progress.once(warehouse.path("bronze"), lambda: _load_bronze(warehouse, staged()))
+    run_together(
+        spark, [lambda: _combine(warehouse, progress, staged), lambda: _clean(warehouse, progress)]
+    )
+    _store_reports(warehouse, progress_for_year, year)
+    progress_for_year.once(warehouse.path(_TOTALS), reconcile)
+    return warehouse.read(_TOTALS)
 
 
-def _load_bronze(warehouse: Warehouse) -> None:
-    warehouse.store_bronze(conform(layers.to_bronze(warehouse.staged()), BRONZE))
+def _load_bronze(warehouse: Warehouse, staged: DataFrame) -> None:
+    warehouse.store_bronze(conform(layers.to_bronze(staged), BRONZE))
 
 
-def _clean_bronze(warehouse: Warehouse) -> None:
+def _combine(warehouse: Warehouse, progress: Progress, staged: Callable[[], DataFrame]) -> None:
+    progress.once(warehouse.path(COMBINED), lambda: warehouse.combine(staged()))
+    _store_once(warehouse, progress, _CONTENTS, warehouse.combined_contents())
+
+
+def _clean(warehouse: Warehouse, progress: Progress) -> None:
     bronze = warehouse.read("bronze")
-    warehouse.store_silver(conform(layers.to_silver(bronze), SILVER), bronze.count())
-
-
-def _value_stakes(warehouse: Warehouse) -> None:
-    """Three reports show the same stakes, so silver is read for them only once."""
-    warehouse.store("stakes", growth.company_stakes(warehouse.read("silver")))
-
-
-def _store_reports(warehouse: Warehouse, year: int, progress: Progress) -> None:
-    """The reports are independent and end in small stages, so a few run at a time."""
-
-    def store(name: str, report: Callable[[], DataFrame]) -> None:
-        progress.once(warehouse.path(name), lambda: warehouse.store(name, report()))
-
-    with ThreadPoolExecutor(_CONCURRENT_REPORTS) as pool:
-        # Each report is wrapped on its own, so that it gets its own copy of the job properties.
-        running = [
-            pool.submit(inheritable_thread_target(warehouse.spark)(store), name, report)
-            for name, report in _reports(warehouse, year).items()
-        ]
-    for outcome in running:
-        outcome.result()
-
-
-def _reports(warehouse: Warehouse, year: int) -> dict[str, Callable[[], DataFrame]]:
-    """How each report follows from the stored layers."""
-    silver, stakes = warehouse.read("silver"), warehouse.read("stakes")
-    records = rankings.record_days(silver, ["company", "industry"])
-    in_year = Period.of_year(year).covers()
-    return {
-        "combined_report": warehouse.combined_report,
-        "bronze_quality_report": lambda: profiling.value_report(warehouse.read("bronze")),
-        "silver_quality_report": lambda: profiling.schema_report(silver),
-        "company_band_series": lambda: bands.band_series(silver.repartition("company")),
-        "investment_report": lambda: growth.investment_report(stakes),
-        "portfolio_total": lambda: growth.portfolio_total(stakes),
-        "portfolio_share": lambda: growth.portfolio_shares(stakes),
-        "best_day": lambda: rankings.best_day_report(records),
-        "market_daily_avg": lambda: market.daily_averages(silver),
-        "market_daily_avg_year": lambda: market.daily_averages(silver.where(in_year)),
+    silver = conform(layers.to_silver(bronze), SILVER)
+    progress.once(warehouse.path("silver"), lambda: warehouse.store_silver(silver, bronze.count()))
+    summaries = reports.company_summaries(warehouse.read("silver"))
+    _store_once(warehouse, progress, _SUMMARIES, summaries)
+
+
+def _store_reports(warehouse: Warehouse, progress: Progress, year: int) -> None:
+    silver = warehouse.read("silver")
+    wanted = {
+        "bronze_quality_report": profiling.value_report(warehouse.read("bronze")),
+        "silver_quality_report": profiling.schema_report(silver),
+        **reports.standard_reports(silver, warehouse.read(_SUMMARIES)),
+        "market_daily_avg_year": market.daily_averages(silver.where(Period.of_year(year).covers())),
+        "combined_report": warehouse.combined_report(warehouse.read(_CONTENTS)),
     }
+    storing = [partial(_store_once, warehouse, progress, *report) for report in wanted.items()]
+    run_together(warehouse.spark, storing)
+
 
+def _store_once(warehouse: Warehouse, progress: Progress, name: str, rows: DataFrame) -> None:
+    progress.once(warehouse.path(name), lambda: warehouse.store(name, rows))
 
-def _control_totals(warehouse: Warehouse) -> DataFrame:
+
+def _control_totals(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Measure every stage on what it stored."""
-    stages = {
-        "extract_company_files": (warehouse.staged(), "volume"),
-        "combine_staged_files": (warehouse.combined(), "volume"),
-        "bronze_table": (warehouse.read("bronze"), "close_price"),
-        "silver_table": (warehouse.read("silver"), "adj_close"),
-        **{name: (warehouse.read(name), column) for name, column in _REPORT_TOTALS.items()},
-    }
+
+    def measured(stage: str, rows: DataFrame, column: str, count: str = "count(*)") -> DataFrame:
+        total = f"try_sum(try_cast({column} AS decimal(38,10))) AS control_total"
+        return rows.selectExpr(f"'{stage}' AS stage", f"zeroifnull({count}) AS row_count", total)
+
+    combined = warehouse.read(_CONTENTS)
     measures = [
-        rows.selectExpr(
-            f"'{stage}' AS stage",
-            "count(*) AS row_count",
-            f"try_sum(try_cast({column} AS decimal(38,10))) AS control_total",
-        )
-        for stage, (rows, column) in stages.items()
+        measured("extract_company_files", staged, "volume"),
+        measured("combine_staged_files", combined, "total_volume", "sum(row_count)"),
+        measured("bronze_table", warehouse.read("bronze"), "close_price"),
+        measured("silver_table", warehouse.read("silver"), "adj_close"),
+        *[measured(name, warehouse.read(name), column) for name, column in _REPORT_TOTALS.items()],
     ]
     return stack_by_name(measures)
+
+
+def _verify(totals: DataFrame) -> None:
+    counts = {row.stage: row.row_count for row in totals.collect() if row.stage in _LAYERS}
+    if len(set(counts.values())) > 1:
+        raise QualityError(f"The stages disagree on the number of rows: {counts}")

@@ -9,6 +9,7 @@ from pyspark.sql.types import DataType, DecimalType, DoubleType, StructField, St
 from candlemill.functions.rounding import decimal_sql
 
 BAR_KEY = ["ticker", "trade_date"]
+LAYER_KEY = ["company", "trade_date"]
 PRICES = ["open_price", "high_price", "low_price", "close_price", "adj_close"]
 BAR_VALUES = [*PRICES, "volume"]
 LONG_INDICATORS = ["high_52w", "low_52w", "sma_50", "sma_200"]

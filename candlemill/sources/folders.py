@@ -50,6 +50,21 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def as_uri(spark: SparkSession, location: str) -> str:
+    """The full address of a location, as Spark would resolve it."""
+    _, path = _locate(spark, location)
+    return path.toUri().toASCIIString()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new, unused name on the same file system."""
+    system, old_path = _locate(spark, source)
+    _, new_path = _locate(spark, target)
+    system.mkdirs(new_path.getParent())
+    if not system.rename(old_path, new_path):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def mark(spark: SparkSession, folder: str, marker: str) -> None:
     """Put an empty marker file into a folder. Spark's readers skip names that start with ``_``."""
     system, path = _locate(spark, f"{folder}/{marker}")

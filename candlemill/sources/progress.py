@@ -1,4 +1,4 @@
-"""Remembering which stages of a run are finished, so that a stopped run can resume."""
+"""Remembering which stages of a run are finished, and on what input, so that it can resume."""
 
 import hashlib
 import logging
@@ -7,10 +7,16 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 
 from candlemill.sources import folders
+from candlemill.sources.inputs import InputTables
+from candlemill.sources.stored import COMPLETE
 
 log = logging.getLogger(__name__)
 
 
+class InputChangedError(RuntimeError):
+    """A job's stored tables were started from other input than it has now."""
+
+
 class Progress:
     """The finished stages of one run, which its ``settings`` identify.
 
@@ -20,13 +26,38 @@ class Progress:
 
     def __init__(self, spark: SparkSession, *settings: object) -> None:
         self._spark = spark
-        self._marker = "_FINISHED-" + hashlib.sha256(repr(settings).encode()).hexdigest()[:16]
+        self._marker = f"_FINISHED-{_digest(settings)}"
 
     def once(self, folder: str, stage: Callable[[], object]) -> None:
         """Run a stage that writes ``folder``, unless it has finished before."""
         if folders.exists(self._spark, f"{folder}/{self._marker}"):
             log.info("Keeping %s, which is finished", folder)
-            return
+        else:
+            self.anew(folder, stage)
+
+    def anew(self, folder: str, stage: Callable[[], object]) -> None:
+        """Run a stage that writes ``folder``, whether or not it has finished before."""
         stage()
         folders.mark(self._spark, folder, self._marker)
         log.info("Finished %s", folder)
+
+
+def pin_input(folder: str, inputs: InputTables, *tables: str) -> None:
+    """Tie a job's folder to the input tables that it starts from, and fail once they have changed.
+
+    Such a job reads those tables only on its first run, so it would pass over the change.
+    """
+    spark = inputs.spark
+    state = _digest([folders.change_stamp(spark, inputs.path(table)) for table in tables])
+    pinned = folders.marked_subfolders(spark, f"{folder}/origin", COMPLETE)
+    if not pinned:
+        folders.mark(spark, f"{folder}/origin/{state}", COMPLETE)
+    elif pinned != [state]:
+        raise InputChangedError(
+            f"{' or '.join(tables)} changed after {folder} was started. Send changes through the "
+            "feed, or start again in a new output folder."
+        )
+
+
+def _digest(settings: object) -> str:
+    return hashlib.sha256(repr(settings).encode()).hexdigest()[:16]

@@ -29,12 +29,14 @@ def write_company_files(staged: DataFrame, folder: str) -> None:
     company's rows must lie in one partition, as they do after the rolling windows.
     """
     labels = {name: label for name, label in CSV_LABELS.items() if name != "company"}
+    # Swapping folders one by one is slow, and needed only if there are others to keep.
+    replacing = "dynamic" if folders.exists(staged.sparkSession, folder) else "static"
     (
         conform(staged, STAGED_WITH_COMPANY)
         .sortWithinPartitions("company", "trade_date")
         .withColumnsRenamed(labels)
         .write.mode("overwrite")
-        .options(**_DIALECT, partitionOverwriteMode="dynamic")
+        .options(**_DIALECT, partitionOverwriteMode=replacing)
         .partitionBy("company")
         .csv(folder)
     )

@@ -1,6 +1,7 @@
 """An output folder, and the steps that fill it with staged files, bronze and silver."""
 
 import logging
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,11 @@ STATUS = "ingest_status"
 COMPANY_FILES = "company_files"
 COMBINED = "combined"
 
+_SILVER_CANDIDATE = "silver_candidate"
+
+# Lies with the status, and says that some company files are no longer those of that extraction.
+_REWRITTEN = "_REWRITTEN"
+
 
 class QualityError(RuntimeError):
     """A stored table does not meet what its consumers rely on."""
@@ -58,16 +64,22 @@ class Warehouse:
     def stage(self, data: Datasets) -> None:
         """Record each ticker's outcome, and write the files of those that are sound."""
         self.write_status(data)
-        self.write_company_files(data.staged)
+        self._write_company_files(data.staged)
 
-    def stage_once(self, data: Datasets) -> None:
-        """Stage the companies, unless that was finished before for the same input and period."""
-        progress_on(data).once(self.path(STATUS), lambda: self.stage(data))
+    def stage_once(self, data: Datasets, keep_rewrites: bool = False) -> None:
+        """Stage the companies, unless that was finished before for the same input and period.
 
-    def write_company_files(self, staged: DataFrame) -> None:
-        """Replace the files of the companies in ``staged``."""
-        self._company_files = None
-        staging.write_company_files(staged, self.path(COMPANY_FILES))
+        Files that were rewritten since then call for staging again, or stay with ``keep_rewrites``.
+        """
+        progress = progress_on(data)
+        is_rewritten = folders.exists(self.spark, f"{self.path(STATUS)}/{_REWRITTEN}")
+        run = progress.anew if is_rewritten and not keep_rewrites else progress.once
+        run(self.path(STATUS), lambda: self.stage(data))
+
+    def rewrite_company_files(self, staged: DataFrame) -> None:
+        """Replace the files of the companies in ``staged``. That is noted before any is touched."""
+        folders.mark(self.spark, self.path(STATUS), _REWRITTEN)
+        self._write_company_files(staged)
 
     def staged(self) -> DataFrame:
         """The rows of the company files, less any left over from a company now skipped."""
@@ -77,31 +89,32 @@ class Warehouse:
         rows = self._company_files
         return rows.join(self.staged_tickers(), "company", "left_semi").select(*rows.columns)
 
-    def combine(self) -> None:
-        """Write the staged rows as one CSV dataset, beside the company files, not among them."""
-        staging.write_combined_file(self.staged(), self.path(COMBINED))
+    def combine(self, staged: DataFrame) -> None:
+        """Write staged rows as one CSV dataset, beside the company files, not among them."""
+        staging.write_combined_file(staged, self.path(COMBINED))
 
     def combined(self) -> DataFrame:
         """The rows of the combined CSV dataset."""
         return staging.read_combined_file(self.spark, self.path(COMBINED))
 
-    def combined_report(self) -> DataFrame:
-        """For each listed ticker, whether the combined dataset has its file, and what it holds."""
-        contents = (
-            self.combined()
-            .groupBy("company")
-            .agg(
-                F.lit(True).alias("found"),
-                F.count("*").alias("row_count"),
-                F.min("trade_date").alias("first_date"),
-                F.max("trade_date").alias("last_date"),
-                F.try_sum("volume").alias("total_volume"),
-                F.max("industry").alias("industry"),
-            )
+    def combined_contents(self) -> DataFrame:
+        """What the combined dataset holds of each company."""
+        by_company = self.combined().groupBy("company")
+        return by_company.agg(
+            F.lit(True).alias("found"),
+            F.count("*").alias("row_count"),
+            F.min("trade_date").alias("first_date"),
+            F.max("trade_date").alias("last_date"),
+            F.sum(F.col("volume").cast("decimal(28,0)")).alias("total_volume"),
+            F.max("industry").alias("industry"),
         )
+
+    def combined_report(self, contents: DataFrame) -> DataFrame:
+        """For each listed ticker, whether ``combined_contents`` has its file, and what it holds."""
         tickers = listing.with_company(self.status().select("ticker"))
         report = tickers.join(contents, "company", "left").fillna({"found": False, "row_count": 0})
-        return report.select("ticker", *contents.columns)
+        volume = F.col("total_volume").try_cast("bigint")
+        return report.select("ticker", *contents.columns).withColumn("total_volume", volume)
 
     def store_bronze(self, bronze: DataFrame) -> DataFrame:
         """Store the bronze table and log its shape."""
@@ -110,15 +123,28 @@ class Warehouse:
         return stored
 
     def store_silver(self, silver: DataFrame, bronze_rows: int) -> DataFrame:
-        """Store the silver table, and fail if it lost a row or kept a negative adjusted close."""
-        stored = self.store("silver", silver)
-        rows, negatives = stored.selectExpr("count(*)", "count_if(adj_close < 0)").first()
+        """Publish the silver table, unless it lost a row or kept a negative adjusted close.
+
+        It is written beside the earlier table and verified as stored. Only then does the earlier
+        one move to ``superseded``, where a retention job may expire it.
+        """
+        candidate = self.store(_SILVER_CANDIDATE, silver)
+        rows, negatives = candidate.selectExpr("count(*)", "count_if(adj_close < 0)").first()
         if rows != bronze_rows:
             raise QualityError(f"Silver has {rows} rows, but bronze has {bronze_rows}")
         if negatives:
             raise QualityError(f"Silver still has {negatives} negative adjusted closes")
-        log.info("Silver has %d rows and %d columns", rows, len(stored.columns))
-        return stored
+        log.info("Silver has %d rows and %d columns", rows, len(candidate.columns))
+
+        published = self.path("silver")
+        if folders.exists(self.spark, published):
+            folders.move(self.spark, published, self.path(f"superseded/silver-{time.time_ns()}"))
+        folders.move(self.spark, self.path(_SILVER_CANDIDATE), published)
+        return self.spark.read.schema(silver.schema).parquet(published)
+
+    def _write_company_files(self, staged: DataFrame) -> None:
+        self._company_files = None
+        staging.write_company_files(staged, self.path(COMPANY_FILES))
 
 
 def progress_on(data: Datasets, *settings: object) -> Progress:

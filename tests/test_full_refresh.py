@@ -1,12 +1,15 @@
 """The whole run on five bars whose results are worked out by hand."""
 
+import shutil
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
 from candlemill.period import Period
+from candlemill.plans import extract
 from candlemill.plans.refresh import full_refresh
+from candlemill.warehouse import QualityError
 from tests.comparing import assert_same_rows, rows_of
 from tests.faults import part_files, stopped_before_finishing
 from tests.markets import FETCHED, add_rows, bar, write_market
@@ -16,6 +19,7 @@ THURSDAY, FRIDAY, TUESDAY = date(2023, 12, 28), date(2023, 12, 29), date(2024, 1
 MARKET = {
     "universe": [("AAA.BO",), ("BBB.BO",), ("CCC.BO",), ("BAD.BO",)],
     "companies": [("AAA.BO", "Banks", 1000)],
+    "bar_updates": [(1, *bar("AAA.BO", date(2025, 1, 10), 50.0, 50.0))],
     "price_bars": [
         ("AAA.BO", THURSDAY, 10.0, 12.0, 9.0, 11.0, -1.0, 100, FETCHED),
         ("AAA.BO", FRIDAY, 11.0, 13.0, 10.0, 12.1, 12.0, 200, FETCHED),
@@ -96,14 +100,43 @@ def test_stored_values(spark, finished, table):
         assert plain == pytest.approx(expected, abs=5e-5)
 
 
-def test_a_second_run_redoes_nothing(spark, finished):
-    data_dir, output = finished
+@pytest.fixture
+def copied_output(finished, tmp_path):
+    return shutil.copytree(finished[1], tmp_path / "copy")
+
+
+def test_a_second_run_redoes_nothing_and_parses_no_file(spark, finished, copied_output):
+    data_dir, output = finished[0], copied_output
     before = part_files(output)
+    for file in output.rglob("*.csv"):
+        file.write_bytes(b"made unreadable for the test")
 
     assert_same_rows(rows_of(full_refresh(spark, data_dir, str(output))), TOTALS)
     assert part_files(output) == before
 
 
+def test_files_that_a_rerun_rewrote_are_staged_again(spark, finished, copied_output):
+    data_dir, output = finished[0], str(copied_output)
+    extract.extract_rerun(spark, data_dir, output)
+    combined = extract.combine_staged_files(spark, data_dir, output)
+    assert combined.agg({"last_date": "max"}).first()[0] == TUESDAY
+
+    # This rerun stops while it swaps a company's folder, and bronze has yet to be loaded.
+    extract.extract_rerun(spark, data_dir, output)
+    for lost in ("company_files/company=AAA", "bronze", "control_totals"):
+        shutil.rmtree(copied_output / lost)
+
+    assert_same_rows(rows_of(full_refresh(spark, data_dir, output)), TOTALS)
+
+
+def test_a_row_lost_between_the_layers_fails_the_run(spark, finished, copied_output):
+    for lost in ("company_files/company=AAA", "control_totals"):
+        shutil.rmtree(copied_output / lost)
+
+    with pytest.raises(QualityError, match="disagree"):
+        full_refresh(spark, finished[0], str(copied_output))
+
+
 def test_a_stopped_run_redoes_only_its_unfinished_stage(spark, finished, tmp_path):
     data_dir, _ = finished
     with stopped_before_finishing(tmp_path / "silver"):
