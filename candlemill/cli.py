@@ -25,7 +25,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     job = JOBS[options["job"]]
     arguments = {parameter.name: _argument(parameter, options) for parameter in _parameters(job)}
     spark = spark or build_session(options["master"])
-    inputs = [options[name] for name in ("data_dir", "files_dir") if name in options]
+    inputs = filter(None, map(options.get, ("data_dir", "files_dir", "warehouse_dir")))
     fit_to_input(spark, sum(folders.size(spark, folder) for folder in inputs))
 
     result = job(spark, **arguments)

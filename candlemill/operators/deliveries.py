@@ -1,18 +1,27 @@
 """Reading delivered CSV files whose columns differ in order and number.
 
-Files are first brought to *records*: one row per data line, with its ``file_name``, the ``line``
-itself and the ``layout`` of its file's header. Values are then found by column name.
+Files come as *blocks*: a ``file_name``, that file's ``header`` line and a ``body`` of whole data
+lines. These become *records*: one row per data line, with the ``line`` itself and the ``layout`` of
+its file's header. Values are then found by column name.
 """
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from candlemill.functions import csv_text
 from candlemill.operators.listing import company_files
-from candlemill.schemas import BAR_KEY, BAR_VALUES, CSV_LABELS, TYPED_VALUES, conform, fields_of
+from candlemill.schemas import (
+    BAR_KEY,
+    BAR_VALUES,
+    CSV_LABELS,
+    STAGED,
+    TYPED_VALUES,
+    conform,
+    fields_of,
+)
 
 # The columns that a delivered file should have, in order.
 DELIVERED = ["trade_date", *BAR_VALUES, "industry"]
@@ -24,41 +33,31 @@ REJECTED_LINES = "file_name string, line string, reason string"
 REASONS = ["bad_shape", "bad_date", "bad_number"]
 
 _KNOWN_COLUMNS = list(CSV_LABELS)
+_UP_TO_HEADER = r"\A(?:﻿*+\r?\n)*+([^\n]*+)"
 
+_ACCEPTED_DATE = "if(reason IS NULL, trade_date, null)"
 
-def records_of_lines(lines: DataFrame, universe: DataFrame) -> DataFrame:
-    """The records of the listed companies, from lines with their block and number.
 
-    Headers reach their lines through a join by file *and* block, so that no key of the join is
-    larger than one split.
-    """
-    filled = lines.withColumn("line", csv_text.bare_line("line")).where("line <> ''")
-    blocks = filled.groupBy("file_name", "block").agg(
-        F.min("number").alias("first_number"), F.min_by("line", "number").alias("first_line")
-    )
-    in_file = Window.partitionBy("file_name").orderBy("block")
-    header_number = F.when(F.row_number().over(in_file) == 1, F.col("first_number"))
-    headers = (
-        blocks.withColumns({"header": F.first("first_line").over(in_file), "skip": header_number})
-        .join(company_files(universe), "file_name")
-        .withColumn("names", csv_text.split_fields(F.col("header")))
-        .select("file_name", "block", "ticker", "company", "skip", _layout("names").alias("layout"))
-    )
-    return (
-        filled.join(headers.hint("shuffle_hash"), ["file_name", "block"])
-        .where("NOT number <=> skip")
-        .select("file_name", "ticker", "company", "layout", "line")
-    )
+def blocks_of_archive(files: DataFrame) -> DataFrame:
+    """One block for each file that is kept as a row of ``csv_text``."""
+    header = F.regexp_extract("csv_text", _UP_TO_HEADER, 1)
+    body = F.regexp_replace("csv_text", _UP_TO_HEADER, "")
+    return files.select("file_name", header.alias("header"), body.alias("body"))
+
+
+def records_of_blocks(blocks: DataFrame) -> DataFrame:
+    """The records of blocks that have their ``ticker`` and ``company``."""
+    laid_out = _with_names(blocks).withColumn("layout", _layout("names"))
+    line = F.explode(F.split("body", "\n")).alias("line")
+    records = laid_out.select("file_name", "ticker", "company", "layout", line)
+    return records.withColumn("line", csv_text.bare_line("line")).where("line <> ''")
 
 
 def records_of_files(files: DataFrame, universe: DataFrame) -> DataFrame:
     """The records of the listed companies, from one row of ``csv_text`` per file."""
-    listed = _with_lines(files.join(company_files(universe), "file_name"))
-    laid_out = listed.withColumn("layout", _layout("names"))
-    data_lines = F.expr("explode(slice(lines, 2, size(lines))) AS line")
-    records = laid_out.select("file_name", "ticker", "company", "layout", data_lines)
+    listed = blocks_of_archive(files).join(company_files(universe), "file_name")
     # Files differ widely in length, so their lines are dealt out evenly before they are parsed.
-    return records.hint("rebalance")
+    return records_of_blocks(listed).hint("rebalance")
 
 
 def with_texts(records: DataFrame, columns: Iterable[str] = DELIVERED) -> DataFrame:
@@ -115,7 +114,7 @@ def rejected(lines: DataFrame) -> DataFrame:
 
 def line_counts(lines: DataFrame, files: DataFrame) -> DataFrame:
     """For each ``file_name`` in ``files``, how its ``checked`` lines fared and what they span."""
-    accepted_date = F.expr("if(reason IS NULL, trade_date, null)")
+    accepted_date = F.expr(_ACCEPTED_DATE)
     counts = lines.groupBy("file_name").agg(
         F.count("*").alias("data_lines"),
         *[F.expr(f"count_if(reason = '{reason}') AS {reason}") for reason in REASONS],
@@ -126,8 +125,8 @@ def line_counts(lines: DataFrame, files: DataFrame) -> DataFrame:
     return files.select("file_name").join(counts, "file_name", "left").fillna(0)
 
 
-def header_report(files: DataFrame) -> DataFrame:
-    """How the header of each file's ``csv_text`` differs from the expected one."""
+def header_report(headers: DataFrame) -> DataFrame:
+    """How each file's ``header`` differs from the expected one."""
     required = F.lit([CSV_LABELS[name] for name in DELIVERED])
     names = F.coalesce("names", F.array())
     missing = F.array_except(required, names)
@@ -137,7 +136,7 @@ def header_report(files: DataFrame) -> DataFrame:
         .when(names != required, "different_layout")
         .otherwise("ok")
     )
-    return _with_lines(files).select(
+    return _with_names(headers).select(
         "file_name",
         status.alias("status"),
         F.size(names).alias("column_count"),
@@ -146,11 +145,13 @@ def header_report(files: DataFrame) -> DataFrame:
     )
 
 
-def staleness(files: DataFrame, universe: DataFrame, bars: DataFrame) -> DataFrame:
-    """How far each listed ticker's file lags behind the stored bars, and how often it disagrees."""
+def staleness(files: DataFrame, lines: DataFrame, bars: DataFrame) -> DataFrame:
+    """How far each ticker's ``checked`` lines lag behind the bars, and how often they disagree.
+
+    ``files`` has every listed ticker, with the ``size`` of its file or null.
+    """
     closes = (
-        checked(records_of_files(files, universe))
-        .groupBy(*BAR_KEY, F.col("close_price").cast("double").alias("file_close"))
+        lines.groupBy(*BAR_KEY, F.col("close_price").cast("double").alias("file_close"))
         .agg(F.count_if(F.isnull("reason")).alias("lines"))
         .where("lines > 0")
     )
@@ -169,33 +170,79 @@ def staleness(files: DataFrame, universe: DataFrame, bars: DataFrame) -> DataFra
             "ticker",
             "file_last_date",
             "array_max(bar_dates) AS stored_last_date",
-            "size(filter(bar_dates, day -> coalesce(day > file_last_date, true))) AS bars_behind",
+            _bars_behind("file_last_date"),
             "changed_closes",
         )
     )
     status = (
-        F.when(F.isnull("delivered"), "no_file")
+        F.when(F.isnull("size"), "no_file")
         .when(F.col("bars_behind") > 0, "stale")
         .when(F.col("changed_closes") > 0, "differs")
         .otherwise("current")
     )
-    tickers = (
-        company_files(universe)
-        .join(files.selectExpr("file_name", "true AS delivered"), "file_name", "left")
-        .join(compared, "ticker", "left")
-    )
     return conform(
-        tickers.fillna(0).withColumn("status", status),
+        files.join(compared, "ticker", "left").withColumn("status", status).fillna(0),
         """ticker string, status string, file_last_date date, stored_last_date date,
         bars_behind bigint, changed_closes bigint""",
     )
 
 
-def _with_lines(files: DataFrame) -> DataFrame:
-    """Add each file's non-empty ``lines``, and the ``names`` in the first of them."""
-    lines = F.array_remove(F.transform(F.split("csv_text", "\n"), csv_text.bare_line), "")
-    with_header = files.withColumn("lines", lines).withColumn("header", F.get("lines", 0))
-    return with_header.withColumn("names", csv_text.split_fields(F.col("header")))
+def folder_report(
+    files: DataFrame, headers: DataFrame, lines: DataFrame, price_bars: DataFrame
+) -> DataFrame:
+    """The first thing that is wrong with each expected or present staged file, if anything.
+
+    In ``files``, an unexpected file has no ``ticker`` and an absent one no ``size``. All others
+    have their ``headers`` and ``checked`` lines, and only those are measured.
+    """
+    counts = lines.groupBy("ticker").agg(
+        F.expr(f"count({_ACCEPTED_DATE}) AS accepted"),
+        F.expr("count(reason) AS rejected"),
+        F.expr(f"count({_ACCEPTED_DATE}) - count(DISTINCT {_ACCEPTED_DATE}) AS repeated_dates"),
+        F.expr(f"max({_ACCEPTED_DATE}) AS last_date"),
+    )
+    by_ticker = price_bars.select(*BAR_KEY).distinct().groupBy("ticker")
+    required = F.lit([CSV_LABELS[field.name] for field in fields_of(STAGED)])
+    measured = (
+        _with_names(headers)
+        .withColumn("missing_columns", F.array_except(required, F.coalesce("names", F.array())))
+        .join(counts, "ticker", "left")
+        .join(by_ticker.agg(F.collect_list("trade_date").alias("bar_dates")), "ticker", "left")
+        .selectExpr(
+            "file_name",
+            "names IS NULL AS is_empty",
+            "missing_columns",
+            *counts.columns[1:],
+            _bars_behind("last_date"),
+        )
+        .fillna(0)
+    )
+    status = (
+        F.when(F.isnull("ticker"), "unexpected")
+        .when(F.isnull("size"), "no_file")
+        .when(F.col("is_empty"), "empty")
+        .when(F.array_size("missing_columns") > 0, "missing_columns")
+        .when(F.col("rejected") > 0, "bad_lines")
+        .when(F.col("repeated_dates") > 0, "repeated_dates")
+        .when(F.col("bars_behind") > 0, "stale")
+        .otherwise("ok")
+    )
+    return conform(
+        files.join(measured, "file_name", "left").withColumn("status", status),
+        """file_name string, status string, missing_columns array<string>, accepted bigint,
+        rejected bigint, repeated_dates bigint, last_date date, bars_behind bigint""",
+    )
+
+
+def _bars_behind(last_date: str) -> str:
+    """SQL for how many ``bar_dates`` follow a date; all of them if it is null."""
+    return f"array_size(filter(bar_dates, day -> coalesce(day > {last_date}, true))) AS bars_behind"
+
+
+def _with_names(blocks: DataFrame) -> DataFrame:
+    """Add the ``names`` in each ``header``; null for a file without one."""
+    bare = blocks.withColumn("header", F.nullif(csv_text.bare_line("header"), F.lit("")))
+    return bare.withColumn("names", csv_text.split_fields(F.col("header")))
 
 
 def _layout(names: str) -> Column:

@@ -1,8 +1,7 @@
 """Checking and loading CSV files that others deliver, one per company.
 
-The checks read the ``price_files`` table, which archives the deliveries. The loads read the files
-themselves from ``files_dir``, and only those named after a listed company. Spark does not see a
-file whose name starts with ``_`` or ``.``.
+The jobs read the files in ``files_dir``, and load only those named after a listed company. Without
+a folder, the checks of price files read the ``price_files`` table, which archives the deliveries.
 """
 
 import logging
@@ -10,8 +9,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.datasets import Datasets
-from candlemill.operators import deliveries
+from candlemill.defaults import STUDY_PERIOD
+from candlemill.operators import deliveries, profiling
 from candlemill.operators.listing import company_files
+from candlemill.period import Period
 from candlemill.schemas import BRONZE
 from candlemill.sources import delivery_folder, staging
 from candlemill.sources.folders import job_folder
@@ -31,15 +32,48 @@ _TEXT_NAMES = {
 }
 
 
-def required_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def required_columns_check(
+    spark: SparkSession, data_dir: str, files_dir: str | None = None
+) -> DataFrame:
     """Check every delivered file's header for missing, unexpected and reordered columns."""
-    return deliveries.header_report(Datasets(spark, data_dir).price_files)
+    if files_dir is None:
+        headers = deliveries.blocks_of_archive(Datasets(spark, data_dir).price_files)
+    else:
+        files = delivery_folder.all_files(spark, files_dir)
+        headers = delivery_folder.read_headers(files, files_dir)
+    return deliveries.header_report(headers)
 
 
-def stale_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_file_report(
+    spark: SparkSession, data_dir: str, files_dir: str | None = None
+) -> DataFrame:
     """Find the files that lag behind the stored bars or contradict them, before they are loaded."""
     data = Datasets(spark, data_dir)
-    return deliveries.staleness(data.price_files, data.universe, data.bars)
+    if files_dir is None:
+        sizes = data.price_files.selectExpr("file_name", "octet_length(csv_text) AS size")
+        files = company_files(data.universe).join(sizes, "file_name", "left")
+        records = deliveries.records_of_files(data.price_files, data.universe)
+    else:
+        files = _listed_files(data, files_dir)
+        records = _records(files, files_dir)
+    return deliveries.staleness(files, deliveries.checked(records), data.bars)
+
+
+def staged_folder_check(
+    spark: SparkSession, data_dir: str, files_dir: str, period: Period = STUDY_PERIOD
+) -> DataFrame:
+    """Check a folder of staged files for absent, stray, incomplete, damaged and stale ones.
+
+    Lines are judged just as ``load_staged_files`` will judge them. A file is stale if its ticker
+    has later bars within the period.
+    """
+    data = Datasets(spark, data_dir, period)
+    present = delivery_folder.all_files(spark, files_dir)
+    files = materialized(company_files(data.universe).join(present, "file_name", "full"))
+    listed = files.where("ticker IS NOT NULL")
+    headers = delivery_folder.read_headers(listed, files_dir)
+    lines = deliveries.checked(_records(listed, files_dir), BRONZE)
+    return deliveries.folder_report(files, headers, lines, data.period_rows)
 
 
 def union_price_files(
@@ -49,14 +83,8 @@ def union_price_files(
 
     Listed companies without a file are skipped, and stored as ``missing_files``.
     """
-    universe = Datasets(spark, data_dir).universe
     warehouse = Warehouse(spark, job_folder(spark, output_dir, "union_price_files"))
-
-    present = delivery_folder.file_names(spark, files_dir)
-    absent = company_files(universe).join(present, "file_name", "left_anti")
-    log.info("%d listed companies have no file", warehouse.store("missing_files", absent).count())
-
-    records = deliveries.records_of_lines(delivery_folder.read_lines(spark, files_dir), universe)
+    records = _receive(warehouse, data_dir, files_dir)
     as_text = ", ".join(f"{name} string" for name in [*deliveries.DELIVERED, "company"])
     staging.write_combined_file(deliveries.with_texts(records), warehouse.path(COMBINED), as_text)
     combined = staging.read_combined_file(spark, warehouse.path(COMBINED), as_text)
@@ -67,25 +95,45 @@ def load_price_files(
     spark: SparkSession, data_dir: str, files_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the files into the typed table ``prices``, and failing lines into ``quarantine``."""
-    folder = job_folder(spark, output_dir, "load_price_files")
-    return _load(spark, data_dir, files_dir, folder, "prices", deliveries.TYPED_LINES)
+    warehouse = Warehouse(spark, job_folder(spark, output_dir, "load_price_files"))
+    records = _receive(warehouse, data_dir, files_dir)
+    return warehouse.store("prices", _accept(warehouse, records, deliveries.TYPED_LINES))
 
 
 def load_staged_files(
     spark: SparkSession, data_dir: str, files_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load files that were enriched elsewhere, and so have all 13 staged columns, into bronze."""
-    folder = job_folder(spark, output_dir, "load_staged_files")
-    return _load(spark, data_dir, files_dir, folder, "bronze", BRONZE)
+    """Load files that were enriched elsewhere, and so have all 13 staged columns, into bronze.
+
+    Beside ``bronze`` it stores the table's ``shape``, the ``quarantine`` of failing lines and the
+    listed companies' ``missing_files``.
+    """
+    warehouse = Warehouse(spark, job_folder(spark, output_dir, "load_staged_files"))
+    records = _receive(warehouse, data_dir, files_dir)
+    bronze = warehouse.store_bronze(_accept(warehouse, records, BRONZE))
+    warehouse.store("shape", profiling.table_shape(bronze))
+    return bronze
 
 
-def _load(
-    spark: SparkSession, data_dir: str, files_dir: str, folder: str, table: str, schema: str
-) -> DataFrame:
-    warehouse = Warehouse(spark, folder)
-    lines = delivery_folder.read_lines(spark, files_dir)
-    records = deliveries.records_of_lines(lines, Datasets(spark, data_dir).universe)
+def _listed_files(data: Datasets, files_dir: str) -> DataFrame:
+    return materialized(delivery_folder.with_size(company_files(data.universe), files_dir))
+
+
+def _records(files: DataFrame, files_dir: str) -> DataFrame:
+    return deliveries.records_of_blocks(delivery_folder.read_blocks(files, files_dir))
+
+
+def _receive(warehouse: Warehouse, data_dir: str, files_dir: str) -> DataFrame:
+    """The records of the listed companies' files, after reporting those that are absent."""
+    files = _listed_files(Datasets(warehouse.spark, data_dir), files_dir)
+    absent = warehouse.store("missing_files", files.where("size IS NULL").drop("size"))
+    log.info("%d listed companies have no file", absent.count())
+    return _records(files, files_dir)
+
+
+def _accept(warehouse: Warehouse, records: DataFrame, schema: str) -> DataFrame:
+    """The typed rows of the sound records, after putting the others into quarantine."""
     checked = materialized(deliveries.checked(records, schema))
     quarantine = warehouse.store("quarantine", deliveries.rejected(checked))
     log.info("%d lines went to %s", quarantine.count(), warehouse.path("quarantine"))
-    return warehouse.store(table, deliveries.accepted(checked, schema))
+    return deliveries.accepted(checked, schema)

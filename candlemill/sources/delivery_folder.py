@@ -1,64 +1,128 @@
-"""A folder of delivered CSV files, read as lines of text.
+"""A folder of delivered CSV files, which the executors open by name.
 
-Lines come with the ``file_name`` and the ``block``, or byte offset, of the split they were read
-from. A very large file is thus spread over many tasks like any other input.
+Spark's own readers open every file of a folder, so that one damaged stray stops the job, and they
+never show a name that starts with ``_`` or ``.``. Here a table of names says what is opened. The
+folder is reached through PyArrow, which serves mounted paths, HDFS and the common object stores.
 """
 
+import io
+import re
+from collections.abc import Iterator
+
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.defaults import FILE_SUFFIX
 from candlemill.functions.names import decoded_file_name
+from candlemill.sources import folders
 from candlemill.sources.inputs import file_stream_options
-from candlemill.sources.stored import materialized
 
-_BYTE_ORDER_MARK_SIZE = 3
+BLOCK_BYTES = 4 * 2**20
+
+_POSSIBLE_NAME = re.compile(rb"[^/\x00]{1,255}")
+_BLANK_LINE = re.compile(rb"(?:\xef\xbb\xbf)*\r?\n?")
+
+
+def with_size(files: DataFrame, folder: str) -> DataFrame:
+    """Add the ``size`` that each ``file_name`` has in the folder; null if it is not there."""
+    uri = _uri_of(files.sparkSession, folder)
 
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            sizes = [
+                system.get_file_info(f"{root}/{name}").size
+                if _POSSIBLE_NAME.fullmatch(name.encode())
+                else None
+                for name in batch["file_name"].to_pylist()
+            ]
+            yield batch.append_column("size", pa.array(sizes, pa.int64()))
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``numbered`` lines of every file in the folder."""
-    return numbered(_with_origin(spark.read.text(folder, lineSep="\n")))
+    return _dealt_out(files, "file_name").mapInArrow(measure, f"{files.schema.toDDL()}, size long")
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The lines of each file that lands in the folder. A file is never split between batches."""
-    reader = spark.readStream.options(**file_stream_options(files_per_batch))
-    return _with_origin(reader.text(folder, lineSep="\n"))
+def all_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` and ``size`` of every file in the folder, hidden and empty ones too."""
+    uri = _uri_of(spark, folder)
 
+    def list_folder(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(uri)
+        for _ in requests:
+            files = [item for item in system.get_file_info(fs.FileSelector(root)) if item.is_file]
+            names = pa.array([file.base_name for file in files], pa.string())
+            sizes = pa.array([file.size for file in files], pa.int64())
+            yield pa.record_batch({"file_name": names, "size": sizes})
 
-def numbered(lines: DataFrame) -> DataFrame:
-    """Give freshly scanned lines a ``number`` that rises within each block.
+    return spark.range(1, numPartitions=1).mapInArrow(list_folder, "file_name string, size long")
 
-    The result is written down, because Spark sizes splits by the executors that it has at the
-    moment, so a second scan could yield other blocks and numbers.
+
+def read_blocks(files: DataFrame, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """One or more rows for each file that has a ``size``, with its ``header`` line and a ``body``.
+
+    A body holds the data lines that start within one stretch of ``block_bytes``, so a very large
+    file is spread over many tasks.
     """
-    return materialized(lines.withColumn("number", F.monotonically_increasing_id()))
+    starts = F.expr(f"explode(sequence(0L, greatest(size - 1, 0L), {block_bytes}L))")
+    blocks = files.where("size IS NOT NULL").withColumn("start", starts)
+    return _read(blocks, folder, block_bytes)
 
 
-def file_names(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of every file in the folder, including empty ones, which scans skip."""
-    return _listed_names(spark.read.format("binaryFile").load(folder))
+def read_headers(files: DataFrame, folder: str) -> DataFrame:
+    """Each file that has a ``size``, with its ``header`` line."""
+    return _read(files.where("size IS NOT NULL").withColumn("start", F.lit(0)), folder, length=0)
 
 
-def blank_file_names(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of every file so short that a scan may find no line in it."""
-    files = spark.read.format("binaryFile").load(folder)
-    filled = files.where(F.col("length") > _BYTE_ORDER_MARK_SIZE).select(
-        decoded_file_name(F.col("_metadata.file_name")).alias("file_name")
+def stream_arrivals(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The ``file_name`` of each company file that lands in the folder. None of them is opened."""
+    reader = spark.readStream.format("binaryFile").options(**file_stream_options(files_per_batch))
+    files = reader.load(
+        folder,
+        schema="path string, modificationTime timestamp, length long, content binary",
+        pathGlobFilter=f"*{FILE_SUFFIX}",
     )
-    return _listed_names(files).join(filled, "file_name", "left_anti")
+    return files.select(decoded_file_name(F.col("_metadata.file_name")).alias("file_name"))
 
 
-def _listed_names(files: DataFrame) -> DataFrame:
-    """Spark's own listing of a scan's files, as a table."""
-    listing = pa.table({"path": pa.array(files.inputFiles(), pa.string())})
-    name = decoded_file_name(F.substring_index("path", "/", -1))
-    return files.sparkSession.createDataFrame(listing).select(name.alias("file_name"))
+def arrives_unannounced() -> Column:
+    """Whether a file is of a kind that ``stream_arrivals`` passes over: hidden or empty."""
+    return F.col("file_name").rlike("^[_.]") | (F.col("size") == 0)
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
-    return text.select(
-        decoded_file_name(F.col("_metadata.file_name")).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line"),
-    )
+def _read(blocks: DataFrame, folder: str, length: int) -> DataFrame:
+    uri = _uri_of(blocks.sparkSession, folder)
+
+    def header_and_body(file: io.BufferedReader, start: int) -> tuple[bytes, bytes]:
+        header = next((line for line in file if not _BLANK_LINE.fullmatch(line)), b"")
+        if file.tell() < start:
+            file.seek(start - 1)
+            file.readline()
+        remaining = start + length - file.tell()
+        body = file.read(remaining - 1) + file.readline() if remaining > 0 else b""
+        return header.removesuffix(b"\n"), body
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            for place, block in enumerate(batch.to_pylist()):
+                path = f"{root}/{block['file_name']}"
+                with io.BufferedReader(system.open_input_file(path)) as file:
+                    texts = header_and_body(file, block["start"])
+                header, body = (pa.array([text.decode("utf-8", "replace")]) for text in texts)
+                row = batch.slice(place, 1)
+                yield row.append_column("header", header).append_column("body", body)
+
+    schema = f"{blocks.schema.toDDL()}, header string, body string"
+    return _dealt_out(blocks, "file_name", "start").mapInArrow(read, schema)
+
+
+def _dealt_out(work: DataFrame, *key: str) -> DataFrame:
+    """Spread rows over all tasks. Judged by their bytes, they would all go to a few."""
+    return work.repartition(int(work.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
+def _uri_of(spark: SparkSession, folder: str) -> str:
+    if not folders.exists(spark, folder):
+        raise FileNotFoundError(f"There is no folder {folder}")
+    return re.sub("^s3[an]:", "s3:", folders.as_uri(spark, folder))

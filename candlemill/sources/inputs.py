@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.schemas import RAW_VALUES, UPDATES, conform
 
+_ARCHIVED_FILES = "file_name string, modified_at timestamp_ntz, csv_text string"
+
 INPUT_SCHEMAS = {
     "universe": "ticker string",
     "companies": "ticker string, industry string, outstanding_shares bigint",
     "price_bars": f"ticker string, trade_date date, {RAW_VALUES}, fetched_at timestamp_ntz",
     "bar_updates": UPDATES,
-    "price_files": "file_name string, modified_at timestamp_ntz, csv_text string",
+    "price_files": _ARCHIVED_FILES,
+    "staged_files": _ARCHIVED_FILES,
     "info_responses": "response_id bigint, ticker string, fetched_at timestamp_ntz, payload string",
     "holdings": """
         holding_id bigint, portfolio_id bigint, ticker string, bought_on date,

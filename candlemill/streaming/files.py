@@ -1,6 +1,7 @@
 """Loading company CSV files as they land in a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlemill.operators import deliveries
 from candlemill.operators.listing import company_files
@@ -8,7 +9,7 @@ from candlemill.sources import delivery_folder
 from candlemill.sources.folders import job_folder
 from candlemill.sources.inputs import InputTables
 from candlemill.sources.keyed_table import KeyedTable
-from candlemill.sources.stored import BatchLog, materialized
+from candlemill.sources.stored import BatchLog, empty_table, materialized
 from candlemill.streaming.runner import CATCH_UP, Pace, run_stream
 
 _LEDGER = """
@@ -26,26 +27,37 @@ def stream_price_files(
     """Load each listed company's file once, and keep a ledger of how its lines fared.
 
     Accepted lines go to ``prices`` and rejected ones to ``quarantine``. A file must be complete
-    when it appears in ``files_dir``, so write it elsewhere and move it in.
+    when it appears in ``files_dir``, so write it elsewhere and move it in. One whose name starts
+    with ``_`` or ``.`` starts no batch: it is loaded with the next one, or when the run ends.
     """
-    universe = InputTables(spark, data_dir).universe
+    listed = company_files(InputTables(spark, data_dir).universe)
     folder = job_folder(spark, output_dir, "stream_price_files")
     prices = BatchLog(spark, f"{folder}/prices", deliveries.TYPED_LINES)
     quarantine = BatchLog(spark, f"{folder}/quarantine", deliveries.REJECTED_LINES)
     ledger = KeyedTable(spark, f"{folder}/ledger", _LEDGER, ["file_name"])
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        lines = delivery_folder.numbered(batch)
-        # An empty file brings no line into the batch, so it has to be found in the folder.
-        blank = delivery_folder.blank_file_names(spark, files_dir)
-        arrived = lines.select("file_name").union(blank.join(ledger.read(), "file_name", "anti"))
-        listed = arrived.distinct().join(company_files(universe), "file_name", "left_semi")
+    def load(arrivals: DataFrame) -> None:
+        awaited = listed.join(ledger.read(), "file_name", "left_anti")
+        files = materialized(_landed(awaited, arrivals, files_dir))
+        if files.isEmpty():
+            return
+        # The ledger is written last, so a load that stops is redone under the same number.
+        number = 0 if ledger.version() is None else ledger.version() + 1
+        records = deliveries.records_of_blocks(delivery_folder.read_blocks(files, files_dir))
+        checked = materialized(deliveries.checked(records))
+        prices.append(deliveries.accepted(checked), number)
+        quarantine.append(deliveries.rejected(checked), number)
+        ledger.upsert(deliveries.line_counts(checked, files), number)
+
+    stream = delivery_folder.stream_arrivals(spark, files_dir, pace.files_per_batch)
+    run_stream(stream, folder, pace, lambda arrivals, _: load(arrivals))
+    load(arrivals=empty_table(spark, "file_name string"))
+    return ledger.read()
 
-        checked = materialized(deliveries.checked(deliveries.records_of_lines(lines, universe)))
-        prices.append(deliveries.accepted(checked), batch_id)
-        quarantine.append(deliveries.rejected(checked), batch_id)
-        ledger.upsert(deliveries.line_counts(checked, listed), version=batch_id)
 
-    stream = delivery_folder.stream_lines(spark, files_dir, pace.files_per_batch)
-    run_stream(stream, folder, pace, load)
-    return ledger.read()
+def _landed(awaited: DataFrame, arrivals: DataFrame, files_dir: str) -> DataFrame:
+    """The awaited files that are there, but for those that a later batch will announce."""
+    announced = arrivals.distinct().withColumn("is_announced", F.lit(True))
+    present = delivery_folder.with_size(awaited, files_dir).where("size IS NOT NULL")
+    is_due = F.col("is_announced") | delivery_folder.arrives_unannounced()
+    return present.join(announced, "file_name", "left").where(is_due).drop("is_announced")

@@ -43,6 +43,8 @@ def stoppable_jobs() -> Iterator[None]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Sample tables of about a hundred tickers."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

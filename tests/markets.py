@@ -30,6 +30,7 @@ _COLUMNS = {
     "price_bars": _BAR,
     "bar_updates": {"update_id": _LONG, **_BAR},
     "price_files": {"file_name": _TEXT, "modified_at": _TIME, "csv_text": _TEXT},
+    "staged_files": {"file_name": _TEXT, "modified_at": _TIME, "csv_text": _TEXT},
     "info_responses": {
         "response_id": _LONG,
         "ticker": _TEXT,
@@ -54,12 +55,19 @@ def day(number: int) -> date:
 
 
 def bar(
-    ticker: str | None, on: date | None, open_price: float, close: float, hours_later: int = 0
+    ticker: str | None,
+    on: date | None,
+    open_price: float | None,
+    close: float | None,
+    hours_later: int = 0,
+    **others: float | None,
 ) -> tuple:
-    """A consistent raw bar, fetched some hours after the usual time."""
-    high, low = max(open_price, close), min(open_price, close)
+    """A raw bar, fetched some hours after the usual time, and consistent but for ``others``."""
+    known = [price for price in (open_price, close) if price is not None]
+    high, low = max(known, default=None), min(known, default=None)
     fetched_at = FETCHED + timedelta(hours=hours_later)
-    return ticker, on, open_price, high, low, close, close, 100, fetched_at
+    usual = (ticker, on, open_price, high, low, close, close, 100, fetched_at)
+    return tuple((dict(zip(_BAR, usual, strict=True)) | others).values())
 
 
 def write_market(folder: Path, **tables: Sequence[tuple]) -> str:

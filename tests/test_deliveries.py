@@ -7,12 +7,14 @@ from pathlib import Path
 
 import pytest
 
+from candlemill.operators.deliveries import accepted, checked, records_of_blocks
 from candlemill.plans import deliveries
 from candlemill.schemas import CSV_LABELS
+from candlemill.sources import delivery_folder
 from candlemill.streaming.files import stream_price_files
 from tests.comparing import assert_same_rows, rows_of
 from tests.faults import stopped_before_finishing
-from tests.markets import DELIVERED_FILES, day
+from tests.markets import DELIVERED_FILES, bar, day, write_market
 
 MARCH_FIRST = date(2024, 3, 1)
 ROUNDED = [*map(Decimal, ["1.01", "20", "0.5", "-2.68"]), None, 827]
@@ -81,13 +83,65 @@ def test_an_empty_folder_gives_an_empty_table(spark, awkward_dir, tmp_path, job)
     assert rows_of(job(spark, awkward_dir, str(tmp_path))) == []
 
 
-def test_a_file_that_spans_many_tasks_has_one_header(spark, awkward_dir, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+@pytest.mark.parametrize(
+    "job", [deliveries.union_price_files, deliveries.load_price_files, stream_price_files]
+)
+def test_exactly_the_listed_files_are_opened(spark, tmp_path, job):
+    companies = ["A", "_B", ".C", "D:E", "F*"]
+    universe = [(name,) for name in (*companies, "../OUTSIDE", "LONG" * 99)]
+    data_dir = write_market(tmp_path / "input", universe=universe)
+    strays = ["old_backup.csv.gz", "backup 10:30.csv", "old 10:30_data.csv", "_A_data.csv"]
+    names = [*strays, *[f"{company}_data.csv" for company in (*companies, "../OUTSIDE")]]
+    files_dir = deliver(tmp_path / "in box", dict.fromkeys(names, "Date\n2024-01-01\n"))
+
+    assert job(spark, data_dir, files_dir).count() == len(companies)
+
+
+def test_a_hidden_file_that_arrives_alone_is_loaded(spark, tmp_path):
+    data_dir = write_market(tmp_path / "input", universe=[("_B",)])
+    files_dir = deliver(tmp_path / "files", {"_B_data.csv": "Date\n2024-01-01\n"})
+
+    ledger = stream_price_files(spark, data_dir, files_dir)
+
+    assert rows_of(ledger.select("file_name", "accepted")) == [("_B_data.csv", 1)]
+
+
+@pytest.mark.parametrize("job", [deliveries.required_columns_check, deliveries.stale_file_report])
+def test_a_folder_is_checked_as_its_archive_is(spark, awkward_dir, files_dir, job):
+    assert_same_rows(rows_of(job(spark, awkward_dir, files_dir)), rows_of(job(spark, awkward_dir)))
+
+
+def test_a_staged_folder_gets_the_first_status_that_applies(spark, tmp_path):
+    labels = list(CSV_LABELS.values())[:-1]
+    header, first, second = ",".join(labels), f"{day(0)}{',' * 12}", f"{day(1)}{',' * 12}"
+    files = {
+        "OK": (f"{header}\n{second}", ("ok", [], 1, 0, 0, day(1), 0)),
+        "STALE": (f"{header}\n{first}", ("stale", [], 1, 0, 0, day(0), 1)),
+        "TWICE": (f"{header}\n{first}\n{first}", ("repeated_dates", [], 2, 0, 1, day(0), 1)),
+        "BAD": (f"{header}\n{first}\n{second}x", ("bad_lines", [], 1, 1, 0, day(0), 1)),
+        "NARROW": ("Date\nnever", ("missing_columns", labels[1:], 0, 1, 0, None, 2)),
+        "EMPTY": ("\r\n", ("empty", labels, 0, 0, 0, None, 2)),
+    }
+    bars = [bar(ticker, on, 1, 1) for ticker in files for on in (day(0), day(1), day(349), None)]
+    universe = [(ticker,) for ticker in (*files, "ABSENT")]
+    data_dir = write_market(tmp_path / "input", universe=universe, price_bars=bars * 2)
+    texts = {f"{company}_data.csv": text for company, (text, _) in files.items()} | {".stray": ""}
+
+    report = deliveries.staged_folder_check(spark, data_dir, deliver(tmp_path / "files", texts))
+
+    expected = [(f"{company}_data.csv", *row) for company, (_, row) in files.items()]
+    expected += [("ABSENT_data.csv", "no_file", *[None] * 6), (".stray", "unexpected", *[None] * 6)]
+    assert_same_rows(rows_of(report), expected)
+
+
+def test_a_file_that_spans_many_tasks_has_one_header(spark, tmp_path):
     lines = [*[""] * 1500, "Volume,Date", *(f"{n},{day(n)}" for n in range(1000))]
     files_dir = deliver(tmp_path / "files", {"ONE_data.csv": "\n".join(lines)})
 
-    prices = deliveries.load_price_files(session, awkward_dir, files_dir)
+    files = delivery_folder.all_files(spark, files_dir).selectExpr("*", "'' ticker", "'' company")
+    blocks = delivery_folder.read_blocks(files, files_dir, block_bytes=11)
+
+    prices = accepted(checked(records_of_blocks(blocks)))
 
     expected = [(n, day(n)) for n in range(1000)]
     assert_same_rows(rows_of(prices.select("volume", "trade_date")), expected)

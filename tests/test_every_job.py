@@ -1,6 +1,5 @@
 """Every job that reads only the input tables, on sample, awkward, empty and absurd tables."""
 
-import inspect
 from collections.abc import Callable
 
 import pytest
@@ -8,10 +7,10 @@ import pytest
 from candlemill.catalog import JOBS
 from candlemill.plain_sql import plain_sql
 from tests.comparing import assert_matches_sql, rows_of
+from tests.jobs import TABLE_JOBS
 from tests.markets import absurd_market, write_market
 from tests.parallel import side_by_side
 
-TABLE_JOBS = [n for n, job in JOBS.items() if "files_dir" not in inspect.signature(job).parameters]
 STATED_JOBS = [name for name in TABLE_JOBS if plain_sql(JOBS[name])]
 MAIN_JOBS = [name for name in TABLE_JOBS if not JOBS[name].__module__.endswith("steps")]
 STATED_MAIN_JOBS = [name for name in MAIN_JOBS if name in STATED_JOBS]
