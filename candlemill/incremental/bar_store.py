@@ -21,29 +21,42 @@ from candlemill.sources.stored import materialized
 # The version of the bars that come from the downloads and that no update has named.
 HISTORY_VERSION = 0
 
-# ``update_id`` is null while a download wins, and ``downloaded`` says if the bar ever had one.
+# ``update_id`` is null while a download wins, ``downloaded`` says if the bar ever had one, and
+# ``first_version`` is the merge that brought it. Year and bucket decide where it is stored.
 _STORED_BARS = f"""
     ticker string, trade_date date, {RAW_VALUES}, fetched_at timestamp_ntz, update_id bigint,
-    downloaded boolean"""
+    downloaded boolean, first_version bigint, trade_year int, ticker_bucket int"""
+
+_TICKER_BUCKET = "pmod(hash(ticker), 256)"
 
 
 @dataclass(frozen=True)
 class BarChanges:
-    """The ``table`` of bars, and the ``changed`` ones. If that is None, all of them are new."""
+    """What a view is revised from.
+
+    ``table`` has all bars, and ``changed`` those written since the view's ``earlier`` rows, each
+    saying whether it ``is_new``. If ``changed`` is None, the view has yet to be built.
+    ``first_dates`` gives each ticker's ``first_date``.
+    """
 
     table: KeyedTable
     changed: DataFrame | None
+    earlier: KeyedTable
+    first_dates: Callable[[], DataFrame]
 
     def of_changed_dates(self) -> DataFrame:
         """Every bar of the dates on which some bar changed."""
-        bars = self.table.read()
-        return bars if self.changed is None else bars.where(_on_dates_of(self.changed))
-
-    def of_changed_tickers(self) -> DataFrame:
-        """Every bar of the tickers of which some bar changed."""
         if self.changed is None:
             return self.table.read()
-        return self.table.read(lambda bars: of_tickers(bars, self.changed))
+        on_dates = _on_dates_of(self.changed)
+        return self.table.read(lambda bars: bars.where(on_dates))
+
+    def histories_of(self, tickers: DataFrame) -> DataFrame:
+        """Every bar of a few tickers. Only their buckets are read."""
+        wanted = materialized(tickers.select("ticker"))
+        (buckets,) = wanted.agg(F.collect_set(F.expr(_TICKER_BUCKET))).first()
+        in_buckets = F.col("ticker_bucket").isin(buckets)
+        return self.table.read(lambda bars: of_tickers(bars.where(in_buckets), wanted))
 
     def around_changes(self, frame_rows: int) -> DataFrame:
         """The bars needed to recompute trailing frames of up to ``frame_rows`` rows.
@@ -76,18 +89,22 @@ class BarChanges:
             F.min("trade_date").alias("changed_from"),
             F.date_sub(F.min("trade_date"), 2 * frame_rows).alias("lead_in"),
         )
-        lead_ins = self._bars_where("trade_date BETWEEN lead_in AND changed_from", firsts)
-        is_filled = (F.count("*") >= frame_rows).alias("is_filled")
-        starts = lead_ins.groupBy(*firsts.columns).agg(is_filled)
-        return self._bars_where("trade_date >= lead_in OR NOT is_filled", starts)
+        lead_ins = self._bars_from("lead_in", firsts).where("trade_date <= changed_from")
+        counted = lead_ins.groupBy(*firsts.columns).count().join(self.first_dates(), "ticker")
+        start = f"if(count >= {frame_rows}, lead_in, first_date) AS start"
+        return self._bars_from("start", counted.selectExpr("ticker", "first_change", start))
 
-    def _bars_where(self, condition: str, per_ticker: DataFrame) -> DataFrame:
+    def _bars_from(self, start: str, per_ticker: DataFrame) -> DataFrame:
+        """Each ticker's bars from the date in its column ``start`` on, with its other columns."""
         # Written down, the table has a known size, and Spark broadcasts it if it is small.
-        dates = materialized(per_ticker)
-        renamed = dates.withColumnRenamed("ticker", "changed_ticker")
-        wanted = F.expr(f"ticker = changed_ticker AND ({condition})")
-        bars = self.table.read_versioned(lambda rows: rows.join(renamed, wanted, "left_semi"))
-        return bars.join(dates, "ticker")
+        starts = materialized(per_ticker)
+        nearby = _from_dates_of(starts, start)
+        renamed = starts.withColumnRenamed("ticker", "changed_ticker")
+        wanted = F.expr(f"ticker = changed_ticker AND trade_date >= {start}")
+        bars = self.table.read_versioned(
+            lambda rows: rows.where(nearby).join(renamed, wanted, "left_semi")
+        )
+        return bars.join(starts, "ticker")
 
 
 @dataclass(frozen=True)
@@ -113,12 +130,22 @@ class BarStore:
         self._spark = spark
         self._folder = folder
         # Date order within each file lets the lookups of a merge skip most Parquet pages.
-        self._bars = KeyedTable(spark, f"{folder}/bars", _STORED_BARS, BAR_KEY, order="trade_date")
+        self._bars = KeyedTable(
+            spark,
+            f"{folder}/bars",
+            _STORED_BARS,
+            BAR_KEY,
+            order="trade_date",
+            layout=["trade_year", "ticker_bucket", "ticker"],
+        )
+        self._views: dict[str, KeyedTable] = {}
 
     def seed(self, downloads: DataFrame) -> None:
         """Start from the latest downloads, unless the store holds bars already."""
-        history = downloads.withColumns({"update_id": F.lit(None), "downloaded": F.lit(True)})
-        self._bars.upsert(history, HISTORY_VERSION)
+        history = downloads.selectExpr(
+            "*", "null AS update_id", "true AS downloaded", "null AS first_version"
+        )
+        self._write(history, HISTORY_VERSION)
 
     def merge(self, updates: DataFrame, tickers: DataFrame | None = None) -> None:
         """Apply the dated updates, of all tickers or only of some.
@@ -139,13 +166,14 @@ class BarStore:
             .agg(
                 winner.alias("winner"),
                 F.bool_or("downloaded").alias("downloaded"),
+                F.max("first_version").alias("first_version"),
                 F.max("version").alias("stored_version"),
             )
             .where(F.isnull("winner.version") | (F.col("stored_version") == HISTORY_VERSION))
-            .select(*BAR_KEY, "winner.*", "downloaded")
+            .select(*BAR_KEY, "winner.*", "downloaded", "first_version")
         )
         wanted = changes if tickers is None else of_tickers(changes, tickers)
-        self._bars.upsert(wanted, (version or HISTORY_VERSION) + 1)
+        self._write(wanted, (version or HISTORY_VERSION) + 1)
 
     def read(self) -> DataFrame:
         """The current bars, each with the ``version`` of the merge that last wrote it."""
@@ -159,14 +187,32 @@ class BarStore:
             reached = HISTORY_VERSION
         if version is None or version == reached:
             return
-        changed = None if reached is None else self._bars.written_after(reached)
-        revised = view.revise(BarChanges(self._bars, changed))
+        changed = None if reached is None else self._changed_after(reached)
+        revised = view.revise(BarChanges(self._bars, changed, table, self._first_dates))
         table.upsert(revised, version, withdraw=F.expr(view.withdraw_if))
 
     def read_view(self, view: View) -> DataFrame:
         """A view's rows as of its last refresh."""
         return self._table_of(view).read()
 
+    def _write(self, bars: DataFrame, version: int) -> None:
+        placing = {
+            "first_version": F.coalesce("first_version", F.lit(version)),
+            "trade_year": F.year("trade_date"),
+            "ticker_bucket": F.expr(_TICKER_BUCKET),
+        }
+        self._bars.upsert(bars.withColumns(placing), version)
+
+    def _changed_after(self, version: int) -> DataFrame:
+        is_new = F.col("first_version") > version
+        return self._bars.written_after(version).withColumn("is_new", is_new)
+
+    def _first_dates(self) -> DataFrame:
+        """Where each history starts, so that a short one is not looked for in earlier years."""
+        view = View("first_dates", "ticker string, first_date date", ["ticker"], _earlier_starts)
+        self.refresh(view)
+        return self.read_view(view)
+
     def _stored_versions_of(self, updates: DataFrame) -> DataFrame:
         named, on_dates = updates.select(*BAR_KEY).distinct(), _on_dates_of(updates)
         return self._bars.read_versioned(
@@ -174,11 +220,42 @@ class BarStore:
         )
 
     def _table_of(self, view: View) -> KeyedTable:
-        return KeyedTable(self._spark, f"{self._folder}/{view.name}", view.schema, view.key)
+        if view.name not in self._views:
+            path = f"{self._folder}/{view.name}"
+            self._views[view.name] = KeyedTable(self._spark, path, view.schema, view.key)
+        return self._views[view.name]
+
+
+def _earlier_starts(changes: BarChanges) -> DataFrame:
+    bars = changes.table.read() if changes.changed is None else changes.changed
+    firsts = bars.groupBy("ticker").agg(F.min("trade_date").alias("first_date"))
+    known = changes.earlier.read().withColumnRenamed("first_date", "known")
+    return firsts.join(known, "ticker", "left").where("known IS NULL OR first_date < known")
 
 
 def _on_dates_of(rows: DataFrame) -> Column:
     """A filter, which reaches the scan, for the dates of some rows. The calendar bounds them."""
-    days = rows.agg(F.collect_set("trade_date").cast("array<string>")).first()[0]
+    days, years = rows.agg(
+        F.collect_set("trade_date").cast("array<string>"), F.collect_set(F.year("trade_date"))
+    ).first()
+    if not days:
+        return F.lit(False)
     literals = ", ".join(f"DATE '{day}'" for day in sorted(days))
-    return F.expr(f"trade_date IN ({literals})") if days else F.lit(False)
+    return F.col("trade_year").isin(years) & F.expr(f"trade_date IN ({literals})")
+
+
+def _from_dates_of(per_ticker: DataFrame, start: str) -> Column:
+    """A filter, which reaches the scan, that keeps at least each ticker's bars from its start on.
+
+    Every bucket is read from the earliest start among its tickers, so one old correction opens the
+    old years of its own bucket only. The number of buckets bounds the filter.
+    """
+    buckets = per_ticker.groupBy(F.expr(_TICKER_BUCKET)).agg(F.min(start)).toDF("bucket", "day")
+    years = buckets.groupBy(F.year("day")).agg(
+        F.min("day").cast("string"), F.expr("array_join(collect_list(string(bucket)), ', ')")
+    )
+    terms = [
+        f"trade_year >= {year} AND trade_date >= DATE '{day}' AND ticker_bucket IN ({members})"
+        for year, day, members in sorted(years.collect())
+    ]
+    return F.expr(" OR ".join(terms) or "false")

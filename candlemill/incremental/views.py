@@ -12,10 +12,12 @@ from candlemill.incremental.bar_store import HISTORY_VERSION, BarChanges, View
 from candlemill.operators.bands import breakout_side, with_raw_bands
 from candlemill.operators.bars import in_cents, with_daily_moves
 from candlemill.operators.layers import to_bronze, to_silver, to_staged
+from candlemill.operators.listing import of_tickers
 from candlemill.operators.market import AVERAGES, average_moves
 from candlemill.operators.rankings import record_days
 from candlemill.operators.rolling import with_long_indicators
-from candlemill.schemas import BAR_KEY, SILVER
+from candlemill.operators.tables import stack_by_name
+from candlemill.schemas import BAR_KEY, LAYER_KEY, SILVER
 
 _LONGEST_FRAME = max(ROWS_PER_YEAR, LONG_AVERAGE_ROWS, BAND_ROWS)
 _AFFECTED_FEED_BARS = f"affected AND version > {HISTORY_VERSION}"
@@ -28,14 +30,14 @@ def silver(companies: DataFrame) -> View:
         staged = to_staged(changes.around_changes(_LONGEST_FRAME), companies)
         return to_silver(to_bronze(staged)).where("affected")
 
-    return View("silver", SILVER, ["company", "trade_date"], revise)
+    return View("silver", SILVER, LAYER_KEY, revise)
 
 
 def market_averages() -> View:
     """Each date's mean volatility and change, and whether an update has a part in them."""
 
     def revise(changes: BarChanges) -> DataFrame:
-        bars = with_daily_moves(in_cents(changes.of_changed_dates()))
+        bars = _with_moves(changes.of_changed_dates())
         return average_moves(bars, ["trade_date"], F.expr("count(update_id) > 0 AS refreshed"))
 
     schema = f"trade_date date, ticker_count bigint, {AVERAGES}, refreshed boolean"
@@ -43,12 +45,28 @@ def market_averages() -> View:
 
 
 def best_days() -> View:
-    """Each ticker's best day. A correction can take a record away, so all its bars are asked."""
+    """Each ticker's best day, with its unrounded change.
 
-    def revise(changes: BarChanges) -> DataFrame:
-        return record_days(with_daily_moves(in_cents(changes.of_changed_tickers())), ["ticker"])
+    Changed bars compete with the stored record. Only if the record's own bar was corrected are the
+    ticker's other bars read again.
+    """
 
-    schema = "ticker string, trade_date date, daily_pct_change decimal(38,2), bar_count bigint"
+    def revise(changes: BarChanges) -> DataFrame:
+        if changes.changed is None:
+            return record_days(_with_moves(changes.table.read()), ["ticker"])
+        changed = changes.changed
+        held = changes.earlier.read(lambda records: of_tickers(records, changed))
+        contenders = [
+            held.join(changed, BAR_KEY, "left_anti"),
+            _with_moves(changed),
+            _with_moves(changes.histories_of(held.join(changed, BAR_KEY, "left_semi"))),
+        ]
+        records = record_days(stack_by_name(contenders), ["ticker"]).drop("bar_count")
+        counts = stack_by_name([held, changed.selectExpr("ticker", "bigint(is_new) AS bar_count")])
+        totals = counts.groupBy("ticker").agg(F.sum("bar_count").alias("bar_count"))
+        return records.join(totals, "ticker")
+
+    schema = "ticker string, trade_date date, daily_pct_change double, bar_count bigint"
     return View("best_days", schema, ["ticker"], revise)
 
 
@@ -80,3 +98,7 @@ def band_alerts() -> View:
         ticker string, trade_date date, side string, close_price decimal(38,2),
         band_sma decimal(38,6), band_value double"""
     return View("alerts", schema, BAR_KEY, revise, "side IS NULL", covers_history=False)
+
+
+def _with_moves(bars: DataFrame) -> DataFrame:
+    return with_daily_moves(in_cents(bars))

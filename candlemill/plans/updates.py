@@ -1,7 +1,8 @@
 """Bringing stored tables up to date without rebuilding them.
 
 Each job stores its starting table on first use, in a subfolder of its own name. Run again on the
-same output folder, after a stop or with more updates, it writes only what is still missing.
+same output folder, after a stop or with more updates, it writes only what is still missing. It
+refuses to go on if the tables that it started from have changed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from candlemill.operators.listing import with_metadata_defaults
 from candlemill.schemas import BAR_KEY, BAR_VALUES
 from candlemill.sources.folders import job_folder
 from candlemill.sources.keyed_table import KeyedTable
+from candlemill.sources.progress import pin_input
 from candlemill.warehouse import Warehouse
 
 _STORED_COMPANIES = """
@@ -31,9 +33,10 @@ def bars_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """
     data = Datasets(spark, data_dir)
     warehouse = Warehouse(spark, job_folder(spark, output_dir, "bars_upsert"))
+    pin_input(warehouse.folder, data, "price_bars")
     bars = BarStore(spark, warehouse.folder)
     bars.seed(data.downloads)
-    warehouse.store("quarantine", unplaceable(data.bar_updates))
+    warehouse.store("quarantine", unplaceable(data.bar_updates).distinct())
     bars.merge(data.bar_updates)
     outcome = (
         F.when(F.isnull("update_id"), "kept")
@@ -68,6 +71,7 @@ def company_metadata_upsert(
     """Merge each ticker's latest usable metadata response into the stored company table."""
     data = Datasets(spark, data_dir)
     warehouse = Warehouse(spark, job_folder(spark, output_dir, "company_metadata_upsert"))
+    pin_input(warehouse.folder, data, "companies")
     table = KeyedTable(spark, warehouse.path("companies"), _STORED_COMPANIES, ["ticker"])
     snapshot = with_metadata_defaults(data.companies).selectExpr(
         "*", "'kept' AS outcome", "null AS response_id", "null AS fetched_at"
@@ -75,7 +79,8 @@ def company_metadata_upsert(
     table.upsert(snapshot, version=0)
 
     answers = responses.parsed(data.info_responses)
-    warehouse.store("quarantine", answers.where("NOT usable").select(*data.info_responses.columns))
+    unusable = answers.where("NOT usable").select(*data.info_responses.columns)
+    warehouse.store("quarantine", unusable.distinct())
     changes = responses.metadata_changes(table.read(), responses.latest_metadata(answers))
     table.upsert(changes, table.version() + 1)
     return table.read().drop("fetched_at")
@@ -83,10 +88,11 @@ def company_metadata_upsert(
 
 def _refreshed(data: Datasets, folder: str, view: View) -> DataFrame:
     """Store a view of the study's bars, and revise it for the feed."""
+    pin_input(folder, data, "price_bars", "universe", "companies")
     bars = BarStore(data.spark, folder)
     bars.seed(data.study_downloads)
     bars.refresh(view)
-    Warehouse(data.spark, folder).store("quarantine", unplaceable(data.bar_updates))
+    Warehouse(data.spark, folder).store("quarantine", unplaceable(data.bar_updates).distinct())
     bars.merge(data.bar_updates.where(data.period.covers()), data.study_tickers)
     bars.refresh(view)
     return bars.read_view(view)

@@ -8,7 +8,8 @@ stops midway. A keyed table therefore only ever gains folders::
     00000020-folded/   all changes since the full copy, in one place
 
 A folder counts once it is marked complete. Readers apply the changes to the latest full copy. A
-table has one writer at a time.
+table has one writer at a time, so the folders are listed only when it is opened, however many
+versions it has had. Open it again to see what another process has written.
 """
 
 from collections.abc import Callable, Sequence
@@ -26,7 +27,7 @@ _CHANGE, _FOLDED, _FULL = "change", "folded", "full"
 # The whole table is rewritten only once its changes have grown to this share of it.
 _REWRITE_SHARE = 0.25
 
-# Picks rows by their key columns alone, so that it keeps either all versions of a row or none.
+# Picks rows by what their key decides alone, so that it keeps either all versions of a row or none.
 # Use filters and semi joins: Spark would move an inner join to after the changes are applied.
 Narrowing = Callable[[DataFrame], DataFrame]
 
@@ -38,7 +39,8 @@ def _everything(rows: DataFrame) -> DataFrame:
 class KeyedTable:
     """A stored table with one row per non-null key, written in numbered versions.
 
-    Each file is sorted by the column ``order``, if given.
+    Each file is sorted by the column ``order``, if given. With a ``layout``, the full copy has a
+    subfolder per value of its first column, and each file there holds a range of the others.
     """
 
     def __init__(
@@ -48,6 +50,7 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         order: str | None = None,
+        layout: Sequence[str] = (),
         compact_after: int = 20,
     ) -> None:
         self._spark = spark
@@ -55,25 +58,25 @@ class KeyedTable:
         self._stored_schema = f"{schema}, version bigint, withdrawn boolean"
         self._key = list(key)
         self._order = order
+        self._layout = list(layout)
         self._compact_after = compact_after
+        self._live = _live_among(self._folders())
 
     def version(self) -> int | None:
         """The number of the latest complete write; None before the first."""
-        live = self._live_folders()
-        return _version_of(live[-1]) if live else None
+        return _version_of(self._live[-1]) if self._live else None
 
     def upsert(self, rows: DataFrame, version: int, withdraw: Column | None = None) -> None:
         """Insert or replace ``rows``, one per key, and remove those for which ``withdraw`` holds.
 
         A version that the table has reached already is skipped, so a write can be replayed.
         """
-        live = self._live_folders()
-        if live and version <= _version_of(live[-1]):
+        if self._live and version <= self.version():
             return
         withdrawn = F.lit(False) if withdraw is None else withdraw.eqNullSafe(True)
         stamped = rows.withColumns({"version": F.lit(version), "withdrawn": withdrawn})
-        self._write(stamped, version, _CHANGE if live else _FULL)
-        if sum(name.endswith(_CHANGE) for name in self._live_folders()) >= self._compact_after:
+        self._write(stamped, version, _CHANGE if self._live else _FULL)
+        if sum(name.endswith(_CHANGE) for name in self._live) >= self._compact_after:
             self._compact()
 
     def read(self, narrow: Narrowing = _everything) -> DataFrame:
@@ -86,21 +89,22 @@ class KeyedTable:
         Rows are narrowed before the changes are applied, so a lookup never shuffles the full copy
         against the changes.
         """
-        return _present(self._merged(self._live_folders(), narrow))
+        return _present(self._merged(self._live, narrow))
 
     def written_after(self, version: int) -> DataFrame:
         """The current rows that a later ``version`` wrote, with that version."""
-        newer = [name for name in self._live_folders() if _version_of(name) > version]
+        newer = [name for name in self._live if _version_of(name) > version]
         return _present(self._merged(newer)).where(F.col("version") > version)
 
     def superseded_folders(self) -> list[str]:
         """Folders that new reads no longer use. A retention job may expire them."""
-        live = set(self._live_folders())
-        return [f"{self._path}/{name}" for name in self._folders() if name not in live]
+        written = self._folders()
+        live = set(_live_among(written))
+        return [f"{self._path}/{name}" for name in written if name not in live]
 
     def _compact(self) -> None:
         """Gather the changes into one folder, so that reads stay quick."""
-        copy, *changes = self._live_folders()
+        copy, *changes = self._live
         version = _version_of(changes[-1])
         if self._read(changes).count() < _REWRITE_SHARE * self._read([copy]).count():
             self._write(self._merged(changes), version, _FOLDED)
@@ -125,28 +129,33 @@ class KeyedTable:
     def _folders(self) -> list[str]:
         return folders.marked_subfolders(self._spark, self._path, COMPLETE)
 
-    def _live_folders(self) -> list[str]:
-        """The latest full copy, followed by the changes that apply to it."""
-        live: list[str] = []
-        for name in self._folders():
-            if name.endswith(_FULL):
-                live = []
-            elif name.endswith(_FOLDED):
-                live = live[:1]
-            live.append(name)
-        return live
-
     def _read(self, names: list[str]) -> DataFrame:
         paths = [f"{self._path}/{name}" for name in names]
         return read_parts(self._spark, self._stored_schema, paths)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        folder = f"{self._path}/{version:08d}-{kind}"
-        kept = rows.where("NOT withdrawn") if kind == _FULL else rows
+        name = f"{version:08d}-{kind}"
+        kept = conform(rows.where("NOT withdrawn") if kind == _FULL else rows, self._stored_schema)
+        subfolders = self._layout[:1] if kind == _FULL else []
+        if subfolders:
+            kept = kept.repartitionByRange(*self._layout)
         if self._order:
-            kept = kept.sortWithinPartitions(self._order)
-        conform(kept, self._stored_schema).write.mode("overwrite").parquet(folder)
-        folders.mark(self._spark, folder, COMPLETE)
+            kept = kept.sortWithinPartitions(*subfolders, self._order)
+        kept.write.mode("overwrite").partitionBy(subfolders).parquet(f"{self._path}/{name}")
+        folders.mark(self._spark, f"{self._path}/{name}", COMPLETE)
+        self._live = _live_among([*self._live, name])
+
+
+def _live_among(written: list[str]) -> list[str]:
+    """The latest full copy, followed by the changes that apply to it."""
+    live: list[str] = []
+    for name in written:
+        if name.endswith(_FULL):
+            live = []
+        elif name.endswith(_FOLDED):
+            live = live[:1]
+        live.append(name)
+    return live
 
 
 def _present(rows: DataFrame) -> DataFrame:

@@ -61,9 +61,7 @@ class BatchLog:
         conform(rows, self._schema).write.mode("overwrite").parquet(folder)
         folders.mark(self._spark, folder, COMPLETE)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all complete batches, or of those with an id below ``before``."""
+    def read(self) -> DataFrame:
+        """The rows of all complete batches."""
         names = folders.marked_subfolders(self._spark, self._path, COMPLETE)
-        batch_ids = [int(name.removeprefix("batch=")) for name in names]
-        wanted = [i for i in batch_ids if before is None or i < before]
-        return read_parts(self._spark, self._schema, [f"{self._path}/batch={i}" for i in wanted])
+        return read_parts(self._spark, self._schema, [f"{self._path}/{name}" for name in names])

@@ -1,4 +1,7 @@
-"""Tables that stay current as unfinished, final and corrected bars stream in."""
+"""Tables that stay current as unfinished, final and corrected bars stream in.
+
+A stream that starts from the downloads refuses to resume once they have changed.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +12,12 @@ from candlemill.incremental.bar_store import BarStore, View
 from candlemill.operators import growth
 from candlemill.operators.bars import dated, unplaceable
 from candlemill.operators.listing import of_tickers
-from candlemill.schemas import BAR_KEY, BAR_VALUES, REJECTED_UPDATES
+from candlemill.schemas import BAR_KEY, BAR_VALUES, REJECTED_UPDATES, conform
 from candlemill.sources.folders import job_folder
 from candlemill.sources.keyed_table import KeyedTable
+from candlemill.sources.progress import pin_input
 from candlemill.sources.stored import BatchLog
+from candlemill.streaming.redeliveries import SeenUpdates
 from candlemill.streaming.runner import CATCH_UP, Pace, run_stream
 
 _END_POINT = """struct<
@@ -47,7 +52,10 @@ def stream_best_day(
     """Keep each ticker's best day in the feed, even when a correction takes the record away."""
     folder = job_folder(spark, output_dir, "stream_best_day")
     view = views.best_days()
-    return _follow_feed(Datasets(spark, data_dir), folder, pace, view).read_view(view)
+    return conform(
+        _follow_feed(Datasets(spark, data_dir), folder, pace, view).read_view(view),
+        "ticker string, trade_date date, daily_pct_change decimal(38,2), bar_count bigint",
+    )
 
 
 def stream_rolling_indicators(
@@ -79,6 +87,7 @@ def stream_present_value(
     """
     data = Datasets(spark, data_dir)
     folder = job_folder(spark, output_dir, "stream_present_value")
+    pin_input(folder, data, "price_bars")
     values = KeyedTable(spark, f"{folder}/present_values", _STORED_VALUES, ["ticker"])
     history = data.price_bars.withColumn("update_id", F.lit(None).cast("bigint"))
     values.upsert(_valued(_end_points(history)), version=0)
@@ -100,11 +109,13 @@ def _follow_feed(
     """Merge the feed into a store of bars, and refresh a view of them after each batch."""
     bars = BarStore(data.spark, folder)
     quarantine = BatchLog(data.spark, f"{folder}/quarantine", REJECTED_UPDATES)
+    quarantined = SeenUpdates(data.spark, folder)
     if from_history:
+        pin_input(folder, data, "price_bars")
         bars.seed(data.downloads)
 
     def apply(updates: DataFrame, batch_id: int) -> None:
-        quarantine.append(unplaceable(updates), batch_id)
+        quarantine.append(quarantined.first_arrivals(unplaceable(updates), batch_id), batch_id)
         bars.merge(updates)
         if view is not None:
             bars.refresh(view)

@@ -14,6 +14,7 @@ from candlemill.sources.folders import job_folder
 from candlemill.sources.inputs import InputTables
 from candlemill.sources.keyed_table import KeyedTable
 from candlemill.sources.stored import BatchLog, materialized
+from candlemill.streaming.redeliveries import SeenUpdates
 from candlemill.streaming.runner import CATCH_UP, Pace, run_stream
 
 _LOGGED_UPDATES = f"""
@@ -47,10 +48,11 @@ def stream_bar_ingest(
     folder = job_folder(spark, output_dir, "stream_bar_ingest")
     accepted = BatchLog(spark, f"{folder}/updates", _LOGGED_UPDATES)
     quarantine = BatchLog(spark, f"{folder}/quarantine", REJECTED_UPDATES)
+    seen = SeenUpdates(spark, folder)
     listed = materialized(with_metadata(with_company(tables.universe), tables.companies))
 
     def ingest(updates: DataFrame, batch_id: int) -> None:
-        new = _first_arrivals(updates, accepted, batch_id)
+        new = seen.first_arrivals(updates, batch_id)
         arrived = materialized(salted_left_join(new, listed, "ticker", spread_by="update_id"))
         unlisted = dated(arrived).where("company IS NULL").selectExpr("*", "'unlisted' reason")
         quarantine.append(unplaceable(arrived).unionByName(unlisted), batch_id)
@@ -66,13 +68,12 @@ def stream_feed_health(
 ) -> DataFrame:
     """Count, per hour of fetching, the feed's deliveries, distinct updates and faulty updates."""
     folder = job_folder(spark, output_dir, "stream_feed_health")
-    seen = BatchLog(spark, f"{folder}/seen_updates", "update_id bigint")
+    seen = SeenUpdates(spark, folder)
     hours = KeyedTable(spark, f"{folder}/hourly_counts", _HOURLY_COUNTS, ["hour_start"])
 
     def count(updates: DataFrame, batch_id: int) -> None:
         timed = updates.withColumn("hour_start", F.expr(_HOUR_START))
-        new = _first_arrivals(timed, seen, batch_id)
-        seen.append(new, batch_id)
+        new = seen.first_arrivals(timed, batch_id)
 
         deliveries = timed.groupBy("hour_start").agg(F.count("*").alias("deliveries"))
         symptoms = new.groupBy("hour_start").agg(
@@ -89,16 +90,3 @@ def stream_feed_health(
     stream = InputTables(spark, data_dir).stream("bar_updates", pace.files_per_batch)
     run_stream(stream, folder, pace, count)
     return hours.read()
-
-
-def _first_arrivals(updates: DataFrame, log: BatchLog, batch_id: int) -> DataFrame:
-    """One copy of each update whose id no earlier batch has logged.
-
-    Ids are handed out on arrival, so the batch's range of ids rules out most of the log by its
-    Parquet statistics alone.
-    """
-    if batch_id == 0:
-        return updates.distinct()
-    lowest, highest = updates.agg(F.min("update_id"), F.max("update_id")).first()
-    earlier = log.read(before=batch_id).where(F.col("update_id").between(lowest, highest))
-    return updates.distinct().join(earlier, "update_id", "left_anti")

@@ -5,12 +5,14 @@ from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from candlemill.datasets import Datasets
 from candlemill.schemas import MissingColumnsError
 from candlemill.sources import folders, staging
 from candlemill.sources.keyed_table import KeyedTable
 from candlemill.sources.stored import COMPLETE, BatchLog, materialized
+from candlemill.streaming.redeliveries import SeenUpdates
 from candlemill.warehouse import QualityError, Warehouse
 from tests.comparing import rows_of
 
@@ -56,6 +58,7 @@ def test_a_half_written_version_is_unseen_and_then_redone(spark, tmp_path, pairs
     table.upsert(pairs(a=1), version=0)
     table.upsert(pairs(a=2, lost=2), version=1)
     (tmp_path / "00000001-change" / COMPLETE).unlink()
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["name"])
     assert rows_of(table.read()) == [("a", 1)]
 
     table.upsert(pairs(a=3), version=1)
@@ -82,7 +85,21 @@ def test_a_replayed_batch_is_logged_once(spark, tmp_path, pairs):
         log.append(pairs(a=batch_id), batch_id)
 
     assert sorted(rows_of(log.read())) == [("a", 2), ("a", 10)]
-    assert rows_of(log.read(before=10)) == [("a", 2)]
+
+
+def test_redeliveries_are_known_without_listing_earlier_batches(spark, tmp_path, monkeypatch):
+    seen = SeenUpdates(spark, str(tmp_path))
+    monkeypatch.delattr(folders, "marked_subfolders")
+
+    def first_arrivals(batch_id: int, *ids: int) -> list[int]:
+        updates = spark.range(1).select(F.explode(F.lit(list(ids)).cast("array<bigint>")))
+        new = seen.first_arrivals(updates.toDF("update_id"), batch_id)
+        return sorted(row.update_id for row in new.collect())
+
+    assert first_arrivals(0, -5, 1, 1, 2) == [-5, 1, 2]
+    for _ in range(2):
+        assert first_arrivals(1, -5, 2, 3, 2**62) == [3, 2**62]
+    assert first_arrivals(2) == []
 
 
 def test_each_company_has_one_file_with_the_header_and_ascending_dates(spark, sample_dir, tmp_path):
@@ -121,11 +138,16 @@ def test_a_missing_input_column_is_named(spark, sample_dir, tmp_path):
 @pytest.mark.parametrize(
     ("adj_close", "bronze_rows", "complaint"), [(1.0, 2, "bronze has 2"), (-1.0, 1, "negative")]
 )
-def test_silver_is_verified_as_stored(spark, tmp_path, adj_close, bronze_rows, complaint):
+def test_faulty_silver_replaces_nothing(spark, tmp_path, adj_close, bronze_rows, complaint):
+    warehouse = Warehouse(spark, str(tmp_path))
+    for sound in (6.0, 7.0):
+        warehouse.store_silver(spark.range(1).select(F.lit(sound).alias("adj_close")), 1)
     silver = spark.createDataFrame([(adj_close,)], "adj_close double")
 
     with pytest.raises(QualityError, match=complaint):
-        Warehouse(spark, str(tmp_path)).store_silver(silver, bronze_rows)
+        warehouse.store_silver(silver, bronze_rows)
+
+    assert rows_of(warehouse.read("silver")) == [(7.0,)]
 
 
 def test_scratch_space_lies_in_the_sessions_shared_folder(spark, tmp_path, monkeypatch):

@@ -45,6 +45,11 @@ def check_stop_and_replay(spark, tmp_path, name: str) -> None:
     result = job(spark, data_dir, str(output), FILE_BY_FILE)
 
     assert_matches_sql(result, data_dir, plain_sql(job))
+    if (quarantine := output / name / "quarantine").exists():
+        rejected = rows_of(spark.read.parquet(str(quarantine)).select("update_id"))
+        unplaceable = {(number,) for number, ticker, on, *_ in updates if None in (ticker, on)}
+        assert len(set(rejected)) == len(rejected)
+        assert set(rejected) >= unplaceable
 
 
 @pytest.fixture(scope="module")

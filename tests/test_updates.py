@@ -2,8 +2,10 @@
 
 import pytest
 
+from candlemill.catalog import JOBS
 from candlemill.plain_sql import plain_sql
 from candlemill.plans import extract, updates
+from candlemill.sources.progress import InputChangedError
 from tests.comparing import assert_matches_sql, rows_of
 from tests.faults import part_files, stopped_before_finishing
 from tests.markets import add_rows, awkward_market, bar, day, write_market
@@ -32,7 +34,8 @@ def check_portions_and_stop(spark, tmp_path, name: str) -> None:
         add_rows(data_dir, feed, portion)
         assert_matches_sql(job(spark, data_dir, output), data_dir, plain_sql(job))
 
-    assert not spark.read.parquet(f"{output}/{name}/quarantine").isEmpty()
+    rejected = spark.read.parquet(f"{output}/{name}/quarantine")
+    assert rejected.count() == rejected.distinct().count() > 0
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +49,27 @@ def test_portions_and_a_stop_give_a_full_rebuild(portion_checks, name):
     portion_checks[name].result()
 
 
+def check_refusal(spark, tmp_path, name: str) -> None:
+    data_dir, output = write_market(tmp_path / "input"), str(tmp_path / "output")
+    JOBS[name](spark, data_dir, output)
+    add_rows(data_dir, "price_bars", [bar("A", day(1), 1.0, 2.0)])
+    add_rows(data_dir, "companies", [("A", "Mills", 1)])
+
+    with pytest.raises(InputChangedError, match="new output folder"):
+        JOBS[name](spark, data_dir, output)
+
+
+@pytest.fixture(scope="module")
+def refusal_checks(request, spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("refusals")
+    return side_by_side(request, lambda name: check_refusal(spark, root / name, name))
+
+
+@pytest.mark.parametrize("name", [*FIRST_RUN, "stream_present_value", "stream_band_alerts"])
+def test_a_change_to_the_starting_tables_is_not_passed_over(refusal_checks, name):
+    refusal_checks[name].result()
+
+
 def test_applying_the_feed_again_writes_no_bar(spark, awkward_dir, tmp_path):
     job = updates.bars_upsert
     job(spark, awkward_dir, str(tmp_path))
