@@ -15,6 +15,7 @@ from candlemill.plans import (
     learning,
     market,
     refresh,
+    reports,
     signals,
     steps,
     strategies,
@@ -26,6 +27,7 @@ Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
     refresh,
+    reports,
     extract,
     layers,
     investing,

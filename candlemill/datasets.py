@@ -3,14 +3,19 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlemill.defaults import STUDY_PERIOD
+from candlemill.functions.names import company_name
 from candlemill.operators import growth, layers, listing
 from candlemill.operators.bars import current_bars, latest_downloads
+from candlemill.operators.groups import MAX_BROADCAST_ROWS
 from candlemill.operators.rolling import with_long_indicators
 from candlemill.period import Period
-from candlemill.schemas import BRONZE, SILVER, conform
+from candlemill.schemas import BRONZE, LAYER_KEY, SILVER, conform
 from candlemill.sources.inputs import InputTables
+from candlemill.sources.keyed_table import KeyedTable
+from candlemill.sources.stored import materialized
 
 
 class Datasets(InputTables):
@@ -68,6 +73,18 @@ class Datasets(InputTables):
         """The study's current bars in cents, with their daily moves."""
         return self.in_study(current_bars(self.period_rows))
 
+    def company_bars(self, company: str) -> DataFrame:
+        """The ``study_bars`` of one company. Its ticker is looked up first, to reach the scans."""
+        listed = self.universe.where(company_name() == company)
+        rows = self.price_bars.where(F.col("ticker").isin([row.ticker for row in listed.take(1)]))
+        bars = current_bars(rows.where(self.period.covers()))
+        return listing.with_company(bars.join(listing.sound_tickers(listed, rows), "ticker"))
+
+    @cached_property
+    def industries(self) -> DataFrame:
+        """Each ticker's industry."""
+        return self.companies.select("ticker", "industry")
+
     @cached_property
     def study_indicators(self) -> DataFrame:
         """The prices and long indicators of bronze, for jobs that need no metadata."""
@@ -84,9 +101,19 @@ class Datasets(InputTables):
         """The study's bars with metadata, market cap and long indicators, unrounded."""
         return layers.to_staged(self.study_downloads, self.companies)
 
-    def staged_for(self, tickers: DataFrame) -> DataFrame:
-        """The ``staged`` rows of only some tickers, which spares the windows over all others."""
-        return layers.to_staged(listing.of_tickers(self.study_downloads, tickers), self.companies)
+    def bronze_of(self, tickers: DataFrame) -> DataFrame:
+        """The values of bronze for just some distinct tickers, built from their raw rows.
+
+        If the tickers are few enough to broadcast, all others are dropped at the scan. Otherwise
+        the repeats go first, lest the join send a hot ticker's raw rows to one task.
+        """
+        wanted = materialized(tickers.select("ticker"))
+        if wanted.count() <= MAX_BROADCAST_ROWS:
+            rows = listing.of_tickers(self.period_rows, F.broadcast(wanted))
+            downloads = self.in_study(latest_downloads(rows))
+        else:
+            downloads = listing.of_tickers(self.study_downloads, wanted)
+        return layers.to_bronze(layers.to_staged(downloads, self.companies))
 
     @cached_property
     def bronze(self) -> DataFrame:
@@ -97,3 +124,67 @@ class Datasets(InputTables):
     def silver(self) -> DataFrame:
         """The typed silver table."""
         return conform(layers.to_silver(layers.to_bronze(self.staged)), SILVER)
+
+
+class StoredDatasets(Datasets):
+    """The study as the ``bronze`` and ``silver`` tables in a folder hold it, without raw rows.
+
+    Values are taken as stored, so rolling columns reach back before the period. The layers have no
+    tickers, and each company stands in for its own.
+    """
+
+    def __init__(self, spark: SparkSession, warehouse_dir: str, period: Period) -> None:
+        super().__init__(spark, warehouse_dir, period)
+
+    def whole_layer(self, name: str) -> DataFrame:
+        """All dates of a layer, whether it was stored at once or is refreshed from the feed."""
+        path = f"{self.data_dir}/{name}"
+        refreshed = KeyedTable(self.spark, path, SILVER, LAYER_KEY)
+        return self.spark.read.parquet(path) if refreshed.version() is None else refreshed.read()
+
+    @cached_property
+    def bronze(self) -> DataFrame:
+        return self._for_inspection("bronze")
+
+    @cached_property
+    def silver(self) -> DataFrame:
+        return self._for_inspection("silver")
+
+    @cached_property
+    def study_bars(self) -> DataFrame:
+        in_period = self.whole_layer("silver").where(self.period.covers())
+        return in_period.withColumn("ticker", F.col("company"))
+
+    def company_bars(self, company: str) -> DataFrame:
+        return self.study_bars.where(F.col("company") == company)
+
+    @cached_property
+    def study_indicators(self) -> DataFrame:
+        return self.study_bars
+
+    @cached_property
+    def study_companies(self) -> DataFrame:
+        return self.study_bars.select("ticker", "company").distinct()
+
+    @cached_property
+    def industries(self) -> DataFrame:
+        latest = F.max_by("industry", "trade_date").alias("industry")
+        return self.study_bars.groupBy("ticker").agg(latest)
+
+    @cached_property
+    def stakes(self) -> DataFrame:
+        ends = growth.end_points(self.study_bars, ["ticker", "company"])
+        return growth.with_present_value(growth.growth_between(ends))
+
+    def _for_inspection(self, name: str) -> DataFrame:
+        """A layer within the period. Rows without a date are faults, and stay in sight."""
+        return self.whole_layer(name).where(self.period.covers() | F.isnull("trade_date"))
+
+
+def open_study(
+    spark: SparkSession, data_dir: str, period: Period, warehouse_dir: str | None
+) -> Datasets:
+    """The study from the layers stored in ``warehouse_dir``, or else from the raw tables."""
+    if warehouse_dir is None:
+        return Datasets(spark, data_dir, period)
+    return StoredDatasets(spark, warehouse_dir, period)

@@ -9,6 +9,9 @@ STUDY_PERIOD = Period(date(2000, 1, 1), date(2024, 12, 15))
 OPEN_PERIOD = Period(STUDY_PERIOD.start)
 REPORT_YEAR = 2024
 
+# The months that the fact sheets cover. They run on from the downloads into the feed.
+RECENT_PERIOD = Period(date(2024, 7, 1), date(2025, 2, 1))
+
 # How a ticker becomes a company name and a file name.
 EXCHANGE_MARKER = ".BO"
 FILE_SUFFIX = "_data.csv"

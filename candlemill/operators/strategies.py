@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 
 from candlemill.defaults import YARDSTICK_RATE
 from candlemill.functions.returns import DAYS_PER_YEAR, percent_move
-from candlemill.functions.series import in_date_order
+from candlemill.functions.series import in_date_order, so_far
+from candlemill.operators.bars import dated
+from candlemill.operators.groups import broadcast_if_small
+from candlemill.operators.growth import end_points, growth_between
 from candlemill.schemas import conform
+from candlemill.sources.stored import materialized
 
 
 def total_returns(bars: DataFrame) -> DataFrame:
@@ -123,3 +127,51 @@ def crossover_backtest(bronze: DataFrame) -> DataFrame:
         F.expr("exp(sum(if(invested, gain, 0))) AS strategy_multiple"),
         F.expr("exp(sum(gain)) AS holding_multiple"),
     )
+
+
+def yearly_list_backtest(
+    lists: DataFrame, price_bars: DataFrame, investment: float, rate: float = YARDSTICK_RATE
+) -> DataFrame:
+    """Holding each year's ``lists(trade_year, ticker)`` through the next year, in equal stakes.
+
+    Beside that stand the latest list held all along, which nobody could have known in advance, and
+    a fixed rate. A stake lies idle in a year for which its ticker has no growth figure.
+    """
+    key = ["ticker", "trade_year"]
+    rows = dated(price_bars).withColumn("trade_year", F.year("trade_date"))
+    traded_years = rows.select("trade_year").distinct()
+    stakes = materialized(_yearly_stakes(lists).join(traded_years, "trade_year", "left_semi"))
+
+    held = rows.join(broadcast_if_small(stakes, stakes.count()), key, "left_semi")
+    growth = growth_between(end_points(held, key, precedence=["fetched_at"]))
+    factor = "1 + coalesce(double(percent_growth), 0) / 100"
+    by_year = stakes.join(growth, key, "left").groupBy("trade_year")
+    years = by_year.agg(
+        F.expr("count_if(is_chosen) AS member_count"),
+        F.expr("count_if(is_chosen AND percent_growth IS NULL) AS idle_count"),
+        F.expr(f"avg(if(is_chosen, {factor}, null)) AS year_factor"),
+        F.expr(f"avg(if(is_latest, {factor}, null)) AS hindsight_factor"),
+    )
+    # One row per year, so a single task may chain them.
+    until_now = so_far(Window.orderBy("trade_year"))
+    values = {
+        "portfolio_value": investment * F.product("year_factor").over(until_now),
+        "hindsight_value": investment * F.product("hindsight_factor").over(until_now),
+        "yardstick_value": investment * F.pow(F.lit(1 + rate), F.count("*").over(until_now)),
+    }
+    return years.withColumns(values).drop("hindsight_factor")
+
+
+def _yearly_stakes(lists: DataFrame) -> DataFrame:
+    """For the year after each list, the tickers on it (``is_chosen``) or on the latest one."""
+    years = materialized(lists.groupBy("trade_year").agg(F.collect_list("ticker").alias("chosen")))
+    return (
+        years.withColumn("latest", years.agg(F.max_by("chosen", "trade_year")).scalar())
+        .withColumn("ticker", F.explode(F.array_union("chosen", "latest")))
+        .selectExpr(
+            "trade_year + 1 AS trade_year",
+            "ticker",
+            "array_contains(chosen, ticker) AS is_chosen",
+            "array_contains(latest, ticker) AS is_latest",
+        )
+    )

@@ -4,9 +4,9 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.datasets import Datasets
-from candlemill.defaults import STUDY_PERIOD, YARDSTICK_RATE, YARDSTICK_YEARS
-from candlemill.operators import growth, holdings, market, trends
+from candlemill.datasets import Datasets, open_study
+from candlemill.defaults import REPORT_YEAR, STUDY_PERIOD, YARDSTICK_RATE, YARDSTICK_YEARS
+from candlemill.operators import growth, holdings, market, scenarios, trends
 from candlemill.operators.listing import with_known_industry
 from candlemill.period import Period
 
@@ -16,10 +16,11 @@ def investment_report(
     data_dir: str,
     period: Period = STUDY_PERIOD,
     investment: Decimal = Decimal(1),
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Show what an investment in each company at its first open is worth at its last close."""
-    stakes = Datasets(spark, data_dir, period).stakes
-    return growth.investment_report(growth.with_present_value(stakes, investment))
+    data = open_study(spark, data_dir, period, warehouse_dir)
+    return growth.investment_report(growth.with_present_value(data.stakes, investment))
 
 
 def portfolio_total(
@@ -28,21 +29,33 @@ def portfolio_total(
     period: Period = STUDY_PERIOD,
     rate: float = YARDSTICK_RATE,
     years: int = YARDSTICK_YEARS,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Total one unit in every company, beside the same money compounded at a fixed rate."""
-    return growth.portfolio_total(Datasets(spark, data_dir, period).stakes, rate, years)
+    data = open_study(spark, data_dir, period, warehouse_dir)
+    return growth.portfolio_total(data.stakes, rate, years)
 
 
-def portfolio_share(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
+def portfolio_share(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = STUDY_PERIOD,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
     """Show how much of the equal-stake portfolio's value each company has come to make up."""
-    data = Datasets(spark, data_dir, period)
-    return growth.portfolio_shares(with_known_industry(data.stakes, data.companies))
+    data = open_study(spark, data_dir, period, warehouse_dir)
+    return growth.portfolio_shares(with_known_industry(data.stakes, data.industries))
 
 
-def industry_growth(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
+def industry_growth(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = STUDY_PERIOD,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
     """Total the equal stakes by industry, and name each industry's best company."""
-    data = Datasets(spark, data_dir, period)
-    return growth.industry_totals(with_known_industry(data.stakes, data.companies))
+    data = open_study(spark, data_dir, period, warehouse_dir)
+    return growth.industry_totals(with_known_industry(data.stakes, data.industries))
 
 
 def yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +96,12 @@ def portfolio_implied_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the fixed yearly rate that would have matched each portfolio's result."""
     data = Datasets(spark, data_dir)
     return holdings.implied_rates(data.holdings, data.bars)
+
+
+def portfolio_value_at_risk(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, tail_percent: int = 5
+) -> DataFrame:
+    """Replay a year's trading days on each portfolio, to show what it may lose on a bad day."""
+    data = Datasets(spark, data_dir)
+    positions = holdings.positions(data.holdings, data.bars)
+    return scenarios.value_at_risk(positions, data.bars, year, tail_percent)

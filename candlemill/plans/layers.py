@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.datasets import Datasets
+from candlemill.datasets import Datasets, open_study
 from candlemill.defaults import STUDY_PERIOD
 from candlemill.operators import layers, profiling
 from candlemill.operators.tables import preview
 from candlemill.period import Period
-from candlemill.schemas import BRONZE, conform
+from candlemill.schemas import BRONZE, LAYER_KEY, conform
 from candlemill.warehouse import Warehouse
 
 
@@ -19,31 +19,58 @@ def bronze_table(
     return Warehouse(spark, output_dir).store_bronze(Datasets(spark, data_dir, period).bronze)
 
 
-def bronze_preview(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+def bronze_preview(
+    spark: SparkSession,
+    data_dir: str,
+    count: int = 5,
+    period: Period = STUDY_PERIOD,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
     """Show bronze's first rows by company and date, building only the first few companies."""
-    data = Datasets(spark, data_dir)
-    staged = data.staged_for(preview(data.study_companies, ["company"], count))
-    return conform(preview(layers.to_bronze(staged), ["company", "trade_date"], count), BRONZE)
-
-
-def bronze_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = open_study(spark, data_dir, period, warehouse_dir)
+    if warehouse_dir is None:
+        bronze = data.bronze_of(preview(data.study_companies, ["company"], count))
+    else:
+        bronze = data.bronze
+    return conform(preview(bronze, LAYER_KEY, count), BRONZE)
+
+
+def bronze_quality_report(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = STUDY_PERIOD,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
     """Profile bronze before it is cleaned: nulls, ranges and negative values per column."""
-    return profiling.value_report(Datasets(spark, data_dir).bronze)
+    data = open_study(spark, data_dir, period, warehouse_dir)
+    return profiling.value_report(data.bronze)
 
 
-def negative_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def negative_rows(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = STUDY_PERIOD,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
     """Show the bronze rows with a negative adjusted close, for a look before they are repaired."""
-    data = Datasets(spark, data_dir)
-    suspects = layers.negative_rows(data.period_rows).select("ticker").distinct()
-    bronze = layers.to_bronze(data.staged_for(suspects))
+    data = open_study(spark, data_dir, period, warehouse_dir)
+    if warehouse_dir is None:
+        bronze = data.bronze_of(layers.negative_rows(data.period_rows).select("ticker").distinct())
+    else:
+        bronze = data.bronze
     return conform(layers.negative_rows(bronze), BRONZE)
 
 
 def adj_close_repair(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: Period = STUDY_PERIOD,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Store bronze with negative adjusted closes set to zero, and account for that per company."""
-    bronze = Datasets(spark, data_dir).bronze
+    data = open_study(spark, data_dir, period, warehouse_dir)
+    bronze = data.bronze
     repaired = Warehouse(spark, output_dir).store("repaired", layers.clamp_negative(bronze))
     before = bronze.groupBy("company").agg(
         F.expr("count_if(adj_close < 0) AS negatives_before"),
@@ -74,11 +101,23 @@ def silver_table(
     return Warehouse(spark, output_dir).store_silver(data.silver, bronze_rows or 0)
 
 
-def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_quality_report(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = STUDY_PERIOD,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
     """Check silver before it is reported on: its shape, schema and missing values."""
-    return profiling.schema_report(Datasets(spark, data_dir).silver)
+    data = open_study(spark, data_dir, period, warehouse_dir)
+    return profiling.schema_report(data.silver)
 
 
-def distinct_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_companies(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = STUDY_PERIOD,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
     """List the companies that silver holds, which is known without building it."""
-    return Datasets(spark, data_dir).study_companies.select("company")
+    data = open_study(spark, data_dir, period, warehouse_dir)
+    return data.study_companies.select("company")

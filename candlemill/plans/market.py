@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.datasets import Datasets
+from candlemill.datasets import Datasets, open_study
 from candlemill.defaults import REPORT_YEAR, STUDY_PERIOD
 from candlemill.operators import market, rankings, sketches, trimming
 from candlemill.operators.listing import with_metadata
@@ -10,18 +10,26 @@ from candlemill.period import Period
 
 
 def market_daily_avg(
-    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = STUDY_PERIOD,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Track the companies' mean intraday volatility and mean daily change, date by date."""
-    return market.daily_averages(Datasets(spark, data_dir, period).study_bars)
+    data = open_study(spark, data_dir, period, warehouse_dir)
+    return market.daily_averages(data.study_bars)
 
 
 def market_daily_avg_year(
-    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, period: Period = STUDY_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    year: int = REPORT_YEAR,
+    period: Period = STUDY_PERIOD,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Track the mean volatility and mean change through one calendar year of the period."""
-    bars = Datasets(spark, data_dir, period).study_bars
-    return market.daily_averages(bars.where(Period.of_year(year).covers()))
+    data = open_study(spark, data_dir, period, warehouse_dir)
+    return market.daily_averages(data.study_bars.where(Period.of_year(year).covers()))
 
 
 def industry_daily_avg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +48,15 @@ def approx_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.move_quantiles(Datasets(spark, data_dir).bars)
 
 
-def market_breadth(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
+def market_breadth(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = STUDY_PERIOD,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
     """Count the companies that rose, fell or stood at an extreme, to see how broad a move is."""
-    return market.breadth(Datasets(spark, data_dir, period).study_indicators)
+    data = open_study(spark, data_dir, period, warehouse_dir)
+    return market.breadth(data.study_indicators)
 
 
 def cap_weighted_index(spark: SparkSession, data_dir: str) -> DataFrame:

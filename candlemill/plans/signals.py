@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.datasets import Datasets
+from candlemill.datasets import Datasets, open_study
 from candlemill.defaults import BAND_ROWS, BAND_WIDTH, STUDY_PERIOD
 from candlemill.operators import band_sweep, bands, rankings, rolling, trends
 from candlemill.operators.listing import with_known_industry
@@ -10,16 +10,27 @@ from candlemill.period import Period
 from candlemill.schemas import conform
 
 
-def best_day(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
+def best_day(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = STUDY_PERIOD,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
     """Find the day on which each company gained most from open to close."""
-    data = Datasets(spark, data_dir, period)
+    data = open_study(spark, data_dir, period, warehouse_dir)
     records = rankings.record_days(data.study_bars, ["ticker", "company"])
-    return rankings.best_day_report(with_known_industry(records, data.companies))
+    return rankings.best_day_report(with_known_industry(records, data.industries))
 
 
-def rank_daily_gain(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
+def rank_daily_gain(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = STUDY_PERIOD,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
     """Number all of each company's trading days from the best to the worst."""
-    return rankings.gain_ranks(Datasets(spark, data_dir, period).study_bars)
+    data = open_study(spark, data_dir, period, warehouse_dir)
+    return rankings.gain_ranks(data.study_bars)
 
 
 def company_band_series(
@@ -28,30 +39,44 @@ def company_band_series(
     company: str | None = None,
     rows: int = BAND_ROWS,
     width: float = BAND_WIDTH,
+    period: Period = STUDY_PERIOD,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Give the close and its Bollinger bands, ready for a chart, for one company or for all."""
-    bars = Datasets(spark, data_dir).study_bars
-    chosen = bars if company is None else bars.where(bars.company == company)
+    data = open_study(spark, data_dir, period, warehouse_dir)
+    chosen = data.study_bars if company is None else data.company_bars(company)
     return bands.band_series(bands.with_bands(chosen, rows, width))
 
 
 def bollinger_bands_pooled(
-    spark: SparkSession, data_dir: str, rows: int = BAND_ROWS, width: float = BAND_WIDTH
+    spark: SparkSession,
+    data_dir: str,
+    rows: int = BAND_ROWS,
+    width: float = BAND_WIDTH,
+    period: Period = STUDY_PERIOD,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Compute the bands with one frame that runs over all companies' rows in date order.
 
     Such a frame mixes companies, so use this only to reconcile with figures that were made so.
     """
-    closes = Datasets(spark, data_dir).study_bars.select("company", "trade_date", "close_price")
+    data = open_study(spark, data_dir, period, warehouse_dir)
+    closes = data.study_bars.select("company", "trade_date", "close_price")
     pooled = bands.with_pooled_bands(closes, rows, width)
     return conform(
         pooled, f"company string, trade_date date, close_price decimal(38,2), {bands.BANDS}"
     )
 
 
-def band_breakouts(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
+def band_breakouts(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = STUDY_PERIOD,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
     """Find each spell in which a company closed outside its bands, with its side and length."""
-    return bands.breakout_spells(bands.with_raw_bands(Datasets(spark, data_dir, period).study_bars))
+    data = open_study(spark, data_dir, period, warehouse_dir)
+    return bands.breakout_spells(bands.with_raw_bands(data.study_bars))
 
 
 def band_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +84,15 @@ def band_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return band_sweep.breakout_counts(Datasets(spark, data_dir).bars)
 
 
-def sma_crossovers(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
+def sma_crossovers(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = STUDY_PERIOD,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
     """Find the days on which a company's 50-row average crossed its 200-row average."""
-    return trends.sma_crossovers(Datasets(spark, data_dir, period).study_indicators)
+    data = open_study(spark, data_dir, period, warehouse_dir)
+    return trends.sma_crossovers(data.study_indicators)
 
 
 def exponential_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,17 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.datasets import Datasets
-from candlemill.defaults import BAND_ROWS, BAND_WIDTH, REPORT_YEAR
+from candlemill.defaults import BAND_ROWS, BAND_WIDTH, REPORT_YEAR, STUDY_PERIOD
 from candlemill.functions import csv_text
 from candlemill.operators import bands, deliveries, growth, layers, listing, profiling, tables
 from candlemill.operators.rolling import with_long_indicators
 from candlemill.period import Period
 from candlemill.plans import signals
-from candlemill.schemas import BAR_KEY, BAR_VALUES, BRONZE, SILVER, STAGED, conform, pick_columns
-from candlemill.sources import staging
-from candlemill.warehouse import COMBINED, Warehouse
+from candlemill.schemas import (
+    BAR_KEY,
+    BAR_VALUES,
+    BRONZE,
+    LAYER_KEY,
+    SILVER,
+    STAGED,
+    conform,
+    pick_columns,
+)
+from candlemill.warehouse import Warehouse
 
-_KEY = ["company", "trade_date"]
 _BAND_COLUMNS = ["band_sma", "band_stddev", "upper_band", "lower_band"]
 
 
@@ -29,54 +36,56 @@ def company_from_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing.company_files(Datasets(spark, data_dir).universe)
 
 
-def attach_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_metadata(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Give every bar its company's industry and share count."""
-    data = Datasets(spark, data_dir)
+    data = Datasets(spark, data_dir, period)
     return listing.with_metadata(data.study_downloads.select(*BAR_KEY, *BAR_VALUES), data.companies)
 
 
-def market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_cap(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Multiply every unrounded close by today's share count."""
-    staged = Datasets(spark, data_dir).staged
-    return staged.select(*_KEY, "close_price", "outstanding_shares", "market_cap")
+    staged = Datasets(spark, data_dir, period).staged
+    return staged.select(*LAYER_KEY, "close_price", "outstanding_shares", "market_cap")
 
 
-def high_52w(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_52w(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Give the highest close of each company's last 252 rows, unrounded."""
-    return _long_indicator(spark, data_dir, "high_52w")
+    return _long_indicator(Datasets(spark, data_dir, period), "high_52w")
 
 
-def low_52w(spark: SparkSession, data_dir: str) -> DataFrame:
+def low_52w(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Give the lowest close of each company's last 252 rows, unrounded."""
-    return _long_indicator(spark, data_dir, "low_52w")
+    return _long_indicator(Datasets(spark, data_dir, period), "low_52w")
 
 
-def sma_50(spark: SparkSession, data_dir: str) -> DataFrame:
+def sma_50(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Give the mean close of each company's last 50 rows, unrounded."""
-    return _long_indicator(spark, data_dir, "sma_50")
+    return _long_indicator(Datasets(spark, data_dir, period), "sma_50")
 
 
-def sma_200(spark: SparkSession, data_dir: str) -> DataFrame:
+def sma_200(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Give the mean close of each company's last 200 rows, unrounded."""
-    return _long_indicator(spark, data_dir, "sma_200")
+    return _long_indicator(Datasets(spark, data_dir, period), "sma_200")
 
 
-def enrich_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_prices(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Add industry, market cap and all long indicators to the bars, without writing any file."""
-    return conform(Datasets(spark, data_dir).staged, f"company string, {STAGED}")
+    return conform(Datasets(spark, data_dir, period).staged, f"company string, {STAGED}")
 
 
-def required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def required_columns(
+    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
+) -> DataFrame:
     """Reduce the enriched bars to the 13 columns of a company file, in file order."""
-    return conform(Datasets(spark, data_dir).staged, STAGED)
+    return conform(Datasets(spark, data_dir, period).staged, STAGED)
 
 
 def company_csv_write(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = STUDY_PERIOD
 ) -> DataFrame:
     """Write the company files, and give the number of rows and the dates that each one holds."""
     warehouse = Warehouse(spark, output_dir)
-    warehouse.stage(Datasets(spark, data_dir))
+    warehouse.stage(Datasets(spark, data_dir, period))
     by_file = warehouse.staged().groupBy("company")
     return by_file.agg(
         F.count("*").alias("row_count"),
@@ -86,20 +95,20 @@ def company_csv_write(
 
 
 def company_csv_read(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = STUDY_PERIOD
 ) -> DataFrame:
     """Read the company files of an output folder, extracting them first if they are not current."""
     warehouse = Warehouse(spark, output_dir)
-    warehouse.stage_once(Datasets(spark, data_dir))
+    warehouse.stage_once(Datasets(spark, data_dir, period))
     return warehouse.staged()
 
 
 def combined_csv_write(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = STUDY_PERIOD
 ) -> DataFrame:
     """Write the enriched bars straight to one CSV dataset, and return what it holds."""
     warehouse = Warehouse(spark, output_dir)
-    staging.write_combined_file(Datasets(spark, data_dir).staged, warehouse.path(COMBINED))
+    warehouse.combine(Datasets(spark, data_dir, period).staged)
     return warehouse.combined()
 
 
@@ -119,140 +128,161 @@ def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bronze_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_cast(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Give the enriched bars their decimal types, without storing them."""
-    return Datasets(spark, data_dir).bronze
+    return Datasets(spark, data_dir, period).bronze
 
 
-def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_shape(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Count bronze's rows and columns."""
-    return profiling.table_shape(Datasets(spark, data_dir).bronze)
+    return profiling.table_shape(Datasets(spark, data_dir, period).bronze)
 
 
-def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_counts(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Count the missing values in each bronze column."""
-    return profiling.null_counts(Datasets(spark, data_dir).bronze)
+    return profiling.null_counts(Datasets(spark, data_dir, period).bronze)
 
 
-def non_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def non_null_counts(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Count the values that are present in each bronze column."""
-    return profiling.non_null_counts(Datasets(spark, data_dir).bronze)
+    return profiling.non_null_counts(Datasets(spark, data_dir, period).bronze)
 
 
-def numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def numeric_columns(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Keep just bronze's decimal columns."""
-    return profiling.decimal_columns(Datasets(spark, data_dir).bronze)
+    return profiling.decimal_columns(Datasets(spark, data_dir, period).bronze)
 
 
-def numeric_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
+def numeric_min_max(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Give the smallest and the largest value of each decimal column in bronze."""
-    return profiling.decimal_ranges(Datasets(spark, data_dir).bronze)
+    return profiling.decimal_ranges(Datasets(spark, data_dir, period).bronze)
 
 
-def negative_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def negative_count(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Count bronze's negative adjusted closes."""
-    return profiling.negative_count(Datasets(spark, data_dir).bronze)
+    return profiling.negative_count(Datasets(spark, data_dir, period).bronze)
 
 
-def clamp_negative(spark: SparkSession, data_dir: str) -> DataFrame:
+def clamp_negative(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Give every adjusted close after negative ones have been set to zero."""
-    repaired = layers.clamp_negative(Datasets(spark, data_dir).study_bars)
-    return conform(repaired, pick_columns(BRONZE, [*_KEY, "adj_close"]))
+    repaired = layers.clamp_negative(Datasets(spark, data_dir, period).study_bars)
+    return conform(repaired, pick_columns(BRONZE, [*LAYER_KEY, "adj_close"]))
 
 
-def daily_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_change(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Give each bar's close minus its open."""
-    bars = Datasets(spark, data_dir).study_bars
+    bars = Datasets(spark, data_dir, period).study_bars
     return _as_in_silver(bars, "open_price", "close_price", "daily_change")
 
 
-def daily_pct_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_pct_change(
+    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
+) -> DataFrame:
     """Give each bar's move from open to close, as a percentage of the open."""
-    bars = Datasets(spark, data_dir).study_bars
+    bars = Datasets(spark, data_dir, period).study_bars
     return _as_in_silver(bars, "open_price", "close_price", "daily_pct_change")
 
 
-def daily_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_range(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Give each bar's high minus its low."""
-    bars = Datasets(spark, data_dir).study_bars
+    bars = Datasets(spark, data_dir, period).study_bars
     return _as_in_silver(bars, "high_price", "low_price", "daily_range")
 
 
-def volatility_pct(spark: SparkSession, data_dir: str) -> DataFrame:
+def volatility_pct(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Give each bar's range from low to high, as a percentage of the open."""
-    bars = Datasets(spark, data_dir).study_bars
+    bars = Datasets(spark, data_dir, period).study_bars
     return _as_in_silver(bars, "open_price", "high_price", "low_price", "volatility_pct")
 
 
-def band_sma(spark: SparkSession, data_dir: str, rows: int = BAND_ROWS) -> DataFrame:
+def band_sma(
+    spark: SparkSession, data_dir: str, rows: int = BAND_ROWS, period: Period = STUDY_PERIOD
+) -> DataFrame:
     """Give the middle band: the mean close of each company's last rows."""
-    banded = bands.with_raw_bands(Datasets(spark, data_dir).study_bars, rows)
+    banded = bands.with_raw_bands(Datasets(spark, data_dir, period).study_bars, rows)
     return _as_in_silver(banded, "close_price", "band_sma")
 
 
-def band_stddev(spark: SparkSession, data_dir: str, rows: int = BAND_ROWS) -> DataFrame:
+def band_stddev(
+    spark: SparkSession, data_dir: str, rows: int = BAND_ROWS, period: Period = STUDY_PERIOD
+) -> DataFrame:
     """Give the sample deviation of each company's last closes; null for fewer than two."""
-    banded = bands.with_raw_bands(Datasets(spark, data_dir).study_bars, rows)
+    banded = bands.with_raw_bands(Datasets(spark, data_dir, period).study_bars, rows)
     return _as_in_silver(banded, "close_price", "band_stddev")
 
 
 def bollinger_bands(
-    spark: SparkSession, data_dir: str, rows: int = BAND_ROWS, width: float = BAND_WIDTH
+    spark: SparkSession,
+    data_dir: str,
+    rows: int = BAND_ROWS,
+    width: float = BAND_WIDTH,
+    period: Period = STUDY_PERIOD,
 ) -> DataFrame:
     """Give each company's middle band, deviation and both outer bands."""
-    banded = bands.with_bands(Datasets(spark, data_dir).study_bars, rows, width)
+    banded = bands.with_bands(Datasets(spark, data_dir, period).study_bars, rows, width)
     return _as_in_silver(banded, "close_price", *_BAND_COLUMNS)
 
 
-def fill_band_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_band_nulls(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Give the bands, and say on which rows their zeros were ``filled`` in for lack of closes."""
-    raw = bands.with_raw_bands(Datasets(spark, data_dir).study_bars)
+    raw = bands.with_raw_bands(Datasets(spark, data_dir, period).study_bars)
     filled = bands.fill_band_nulls(raw.withColumn("filled", F.isnull("band_stddev")))
     return conform(filled, f"company string, trade_date date, {bands.BANDS}, filled boolean")
 
 
-def year_filter(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def year_filter(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, period: Period = STUDY_PERIOD
+) -> DataFrame:
     """Give one calendar year of silver. Its rolling columns still reach back into earlier years."""
-    return Datasets(spark, data_dir).silver.where(Period.of_year(year).covers())
+    return Datasets(spark, data_dir, period).silver.where(Period.of_year(year).covers())
 
 
-def date_ordered_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_ordered_series(
+    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
+) -> DataFrame:
     """Give all companies' closes in one sequence, by date and then company."""
-    closes = Datasets(spark, data_dir).study_bars.orderBy("trade_date", "company")
+    closes = Datasets(spark, data_dir, period).study_bars.orderBy("trade_date", "company")
     return _as_in_silver(closes, "close_price")
 
 
-def company_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_growth(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Give each company's first open, last close and the growth between them."""
-    return conform(Datasets(spark, data_dir).stakes, f"company string, {growth.GROWTH}")
+    return conform(Datasets(spark, data_dir, period).stakes, f"company string, {growth.GROWTH}")
 
 
-def company_industry_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_industry_growth(
+    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
+) -> DataFrame:
     """Give each company's growth together with its industry."""
-    data = Datasets(spark, data_dir)
+    data = Datasets(spark, data_dir, period)
     stakes = listing.with_known_industry(data.stakes, data.companies)
     return conform(stakes, f"company string, industry string, {growth.GROWTH}")
 
 
 def present_value(
-    spark: SparkSession, data_dir: str, investment: Decimal = Decimal(1)
+    spark: SparkSession,
+    data_dir: str,
+    investment: Decimal = Decimal(1),
+    period: Period = STUDY_PERIOD,
 ) -> DataFrame:
     """Apply each company's growth to the same investment."""
-    stakes = growth.with_present_value(Datasets(spark, data_dir).stakes, investment)
+    stakes = growth.with_present_value(Datasets(spark, data_dir, period).stakes, investment)
     return conform(
         stakes, "company string, percent_growth decimal(38,2), present_value decimal(38,2)"
     )
 
 
-def preview(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+def preview(
+    spark: SparkSession, data_dir: str, count: int = 5, period: Period = STUDY_PERIOD
+) -> DataFrame:
     """Show the best days of the first few companies by name."""
-    return tables.preview(signals.best_day(spark, data_dir), ["company"], count)
+    return tables.preview(signals.best_day(spark, data_dir, period), ["company"], count)
 
 
-def _long_indicator(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    indicators = with_long_indicators(Datasets(spark, data_dir).study_downloads)
-    return indicators.select(*_KEY, "close_price", name)
+def _long_indicator(data: Datasets, name: str) -> DataFrame:
+    indicators = with_long_indicators(data.study_downloads)
+    return indicators.select(*LAYER_KEY, "close_price", name)
 
 
 def _as_in_silver(rows: DataFrame, *columns: str) -> DataFrame:
-    return conform(rows, pick_columns(SILVER, [*_KEY, *columns]))
+    return conform(rows, pick_columns(SILVER, [*LAYER_KEY, *columns]))

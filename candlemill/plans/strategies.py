@@ -2,17 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.datasets import Datasets
+from candlemill.datasets import Datasets, open_study
 from candlemill.defaults import STUDY_PERIOD, YARDSTICK_RATE
-from candlemill.operators import strategies
+from candlemill.operators import rankings, strategies
 from candlemill.period import Period
 
 
 def total_return_report(
-    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = STUDY_PERIOD,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Show each company's growth with payouts reinvested, beside the growth of its price alone."""
-    return strategies.total_returns(Datasets(spark, data_dir, period).study_bars)
+    data = open_study(spark, data_dir, period, warehouse_dir)
+    return strategies.total_returns(data.study_bars)
 
 
 def holding_period_odds(
@@ -28,7 +32,24 @@ def savings_plan_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crossover_backtest(
-    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = STUDY_PERIOD,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Test, per company, whether trading on the two moving averages beats simply holding."""
-    return strategies.crossover_backtest(Datasets(spark, data_dir, period).study_indicators)
+    data = open_study(spark, data_dir, period, warehouse_dir)
+    return strategies.crossover_backtest(data.study_indicators)
+
+
+def top_companies_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    count: int = 20,
+    investment: float = 20.0,
+    rate: float = YARDSTICK_RATE,
+) -> DataFrame:
+    """Test holding each previous year's largest companies, against hindsight and a fixed rate."""
+    data = Datasets(spark, data_dir)
+    largest = rankings.largest_by_year(data.downloads, data.companies, count)
+    return strategies.yearly_list_backtest(largest, data.price_bars, investment, rate)

@@ -2,29 +2,38 @@
 
 import inspect
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrame
 
 from candlemill.catalog import JOBS
 from candlemill.datasets import Datasets
+from candlemill.incremental import views
 from candlemill.incremental.bar_store import BarStore, View
+from tests.comparing import rows_of
+from tests.jobs import TABLE_JOBS
+from tests.markets import bar, day, write_market
 from tests.parallel import side_by_side
 
 READ_ONLY_JOBS = [
     name
-    for name, job in JOBS.items()
+    for name, job in TABLE_JOBS.items()
     if "output_dir" not in inspect.signature(job).parameters
     and not job.__module__.endswith(("learning", "steps"))
 ]
 WIDE_JOBS = ["bronze_cast", "year_filter", "numeric_min_max"]
 
-# Jobs that hold a table with one row per date, or per shuffle partition, in a single task.
+# Jobs that hold in a single task a table that they have counted, or one with a row per date or per
+# shuffle partition.
 BOUNDED_BROADCASTS = {
     "bollinger_bands_pooled",
+    "bronze_preview",
     "company_metadata_history",
     "latest_snapshot",
     "market_beta",
+    "negative_rows",
+    "top_companies_backtest",
     "trading_gaps",
     "trimmed_market_avg",
     "yearly_growth",
@@ -35,10 +44,11 @@ BOUNDED_GLOBAL_WINDOWS = {
     "company_metadata_history",
     "latest_snapshot",
     "portfolio_value_history",
+    "top_companies_backtest",
     "trading_gaps",
     "yearly_growth",
 }
-NUMPY_JOBS = {"approx_similar_companies", "industry_peers", "trimmed_market_avg"}
+NUMPY_JOBS = {"approx_similar_companies", "industry_peers"}
 
 
 @pytest.fixture(scope="module")
@@ -129,3 +139,66 @@ def test_a_refresh_narrows_the_stored_bars_before_it_applies_changes(
 
     above_full_copy, _ = plans[0].split("00000000-full")
     assert re.findall("LeftAnti|LeftSemi", above_full_copy)[-2:] == ["LeftAnti", "LeftSemi"]
+
+
+def scans_of(plan: str, table: str) -> list[str]:
+    return [line for line in plan.splitlines() if "FileScan" in line and table in line]
+
+
+def test_one_companys_ticker_reaches_the_scans(large, awkward_dir, explain):
+    plan = explain(JOBS["company_band_series"](large, awkward_dir, company="007"))
+
+    assert ["EqualTo(ticker,007.BO)" in scan for scan in scans_of(plan, "price_bars")] == [True] * 2
+
+
+def test_suspect_tickers_are_picked_before_any_shuffle_of_bars(large, awkward_dir, explain):
+    above_scan = explain(JOBS["negative_rows"](large, awkward_dir)).split("FileScan")[0]
+
+    assert re.findall("Exchange|LeftSemi", above_scan)[-1] == "LeftSemi"
+
+
+def test_versions_are_shuffled_once_before_restated_bars_are_picked(large, awkward_dir, explain):
+    above_scan = explain(JOBS["restatement_audit"](large, awkward_dir)).split("FileScan")[0]
+
+    assert above_scan.split("LeftSemi")[1].count("Exchange") == 1
+
+
+def test_new_bars_open_only_the_years_that_their_frames_reach(large, explain, tmp_path):
+    history = [bar("OLD", day(n), 1, 2) for n in range(-800, 100)] + [bar("YOUNG", day(99), 1, 2)]
+    fed = [(n, *bar(ticker, day(100), 1, 2)) for n, ticker in enumerate(["OLD", "YOUNG", "NEW"])]
+    data = Datasets(large, write_market(tmp_path, price_bars=history, bar_updates=fed))
+    store, alerts, plans = BarStore(large, str(tmp_path)), views.band_alerts(), []
+    store.seed(data.downloads)
+    store.merge(data.bar_updates)
+
+    def revise(changes):
+        revised = alerts.revise(changes)
+        plans.append(explain(revised))
+        return revised
+
+    store.refresh(replace(alerts, revise=revise))
+
+    (scan,) = scans_of(plans[0], "bars/00000000-full")
+    assert re.search(r"PartitionFilters: \[[^\]]*trade_year#\d+ >= 2024", scan)
+    assert re.search(r"PushedFilters: .*trade_date,2024-03-21.*In\(ticker_bucket", scan)
+
+
+def test_stored_bars_are_read_again_only_for_a_corrected_record(large, explain, tmp_path):
+    history = [bar("A", day(0), 10, 12), bar("A", day(1), 10, 15)]
+    fed = [(1, *bar("A", day(2), 10, 11)), (2, *bar("A", day(1), 10, 10, hours_later=1))]
+    data = Datasets(large, write_market(tmp_path, price_bars=history, bar_updates=fed))
+    store, records, plans = BarStore(large, str(tmp_path)), views.best_days(), []
+    store.seed(data.downloads)
+    store.refresh(records)
+
+    def revise(changes):
+        revised = records.revise(changes)
+        plans.append(explain(revised))
+        return revised
+
+    for update_id, record in ((1, ("A", day(1), 50.0, 3)), (2, ("A", day(0), 20.0, 3))):
+        store.merge(data.bar_updates.where(f"update_id = {update_id}"))
+        store.refresh(replace(records, revise=revise))
+        assert rows_of(store.read_view(records)) == [record]
+
+    assert ["bars/00000000-full" in plan for plan in plans] == [False, True]
