@@ -85,10 +85,16 @@ def best_links(owner: np.ndarray, nodes: np.ndarray, scores: np.ndarray, count:
     return ordered[place < count]
 
 
+def as_lists(owner: np.ndarray, count: int, items: pa.Array) -> pa.Array:
+    """A list for each of ``count`` owners, from items that are sorted by owner."""
+    offsets = np.searchsorted(owner, np.arange(count + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, items)
+
+
 def link_lists(owner: np.ndarray, count: int, nodes: np.ndarray, scores: np.ndarray) -> pa.Array:
     """A list of links for each of ``count`` owners, from items that are sorted by owner."""
     links = pa.StructArray.from_arrays([pa.array(nodes), pa.array(scores)], ["node", "score"])
-    return _lists(owner, count, links)
+    return as_lists(owner, count, links)
 
 
 def with_best_links(rows: DataFrame, offers: DataFrame, key: str, count: int) -> DataFrame:
@@ -131,9 +137,4 @@ def _merged(old: pa.Array, offered: pa.Array, count: int) -> tuple[pa.Array, pa.
     best = best_links(owner, nodes, scores, count)
     new = best[best >= len(old.flatten())]
     links = link_lists(owner[best], len(old), nodes[best], scores[best])
-    return links, _lists(owner[new], len(old), pa.array(nodes[new]))
-
-
-def _lists(owner: np.ndarray, count: int, items: pa.Array) -> pa.Array:
-    offsets = np.searchsorted(owner, np.arange(count + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, items)
+    return links, as_lists(owner[new], len(old), pa.array(nodes[new]))

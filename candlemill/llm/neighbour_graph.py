@@ -6,7 +6,8 @@ and lets every node keep its best links. See Dong, Charikar and Li, "Efficient K
 Graph Construction for Generic Similarity Measures" (2011).
 
 Neighbourhoods have a bounded size and are dealt into blocks. A block receives each vector that it
-needs once, however many of its neighbourhoods hold it, so a popular vector makes no hot key.
+needs once, however many of its neighbourhoods hold it, so a popular vector makes no hot key. The
+links that it finds go back in one *parcel* to each block that is the *home* of some of their nodes.
 """
 
 import math
@@ -26,16 +27,22 @@ _RANDOM_GROUPINGS = 4
 _BEST_INTRODUCTIONS = 2
 _NEIGHBOURHOODS_AT_ONCE = 32
 
+_PARCELS = """
+    block bigint, home bigint, nodes array<bigint>, partners array<bigint>, scores array<double>"""
+
 
 @dataclass(frozen=True)
 class Descent:
     """The links per node, the share of new ones at which the graph counts as settled, and the most
     bytes of vectors that a task may need for one block.
+
+    Parcels from more than ``fan_in`` blocks are merged in several steps, with the same result.
     """
 
     degree: int = 48
     settled_share: float = 0.25
     block_bytes: int = 256 * 2**20
+    fan_in: int = 4_096
 
 
 @dataclass(frozen=True)
@@ -75,9 +82,10 @@ def build_graph(vectors: DataFrame, descent: Descent = Descent()) -> NeighbourGr
         graphs, neighbourhoods = RollingTable(spark), RollingTable(spark)
         while changed > descent.settled_share * count * descent.degree:
             floor = F.coalesce(F.get("links.score", descent.degree - 1), F.lit(-math.inf))
-            members = graph.select("node", "vector", floor.alias("floor"))
-            offers = _introduce(_pages(around, members, blocks), introductions, descent.degree)
-            graph = graphs.replace(_improved(graph, offers, descent.degree))
+            home = embeddings.block_of(F.col("node"), blocks)
+            members = graph.select("node", "vector", floor.alias("floor"), home.alias("home"))
+            parcels = _introduce(_pages(around, members, blocks), introductions, descent.degree)
+            graph = graphs.replace(_improved(graph, parcels, blocks, descent))
             around = neighbourhoods.replace(_neighbourhoods(graph, descent.degree))
             introductions = _BEST_INTRODUCTIONS
             changed = graph.agg(F.sum(F.size("newcomers"))).first()[0] or 0
@@ -135,7 +143,7 @@ class Page:
 
 
 def _introduce(pages: DataFrame, introductions: int, degree: int) -> DataFrame:
-    """Per block and node, the ``offered`` links that beat the node's weakest, its ``floor``."""
+    """Each block's parcels of links that beat their node's weakest, its ``floor``."""
 
     def introduce_block(rows: pa.Table) -> pa.Table:
         page = Page(rows)
@@ -146,13 +154,11 @@ def _introduce(pages: DataFrame, introductions: int, degree: int) -> DataFrame:
         ]
         member, partner, score = map(np.concatenate, zip(*found, strict=True))
         best = best_links(member, partner, score, degree)
-        members, owner = np.unique(member[best], return_inverse=True)
-        links = link_lists(owner, len(members), page.nodes[partner[best]], score[best])
-        block = pa.repeat(rows["block"][0], len(members))
-        return pa.table({"block": block, "node": page.nodes[members], "offered": links})
+        homes = page.members["home"].to_numpy()[member[best]]
+        offers = page.nodes[member[best]], page.nodes[partner[best]], score[best]
+        return _parcels(rows["block"][0], homes, *offers)
 
-    schema = f"block bigint, node bigint, offered {LINKS}"
-    return pages.groupBy("block").applyInArrow(introduce_block, schema)
+    return pages.groupBy("block").applyInArrow(introduce_block, _PARCELS)
 
 
 def _partners(
@@ -185,9 +191,46 @@ def _partners(
     return tuple(map(np.concatenate, zip(*offers, strict=True)))
 
 
-def _improved(graph: DataFrame, offers: DataFrame, degree: int) -> DataFrame:
-    """The graph with the offers taken up. A popular node, which hears from every block, considers
-    only the most promising ones in each pass.
+def _improved(graph: DataFrame, parcels: DataFrame, blocks: int, descent: Descent) -> DataFrame:
+    """The graph with the best offers taken up.
+
+    A popular node hears from every block, so the parcels for a home are merged as a tree.
     """
-    heard = first_rows(offers, 4 * degree, "node", F.expr("offered[0].score").desc(), "block")
-    return embeddings.with_best_links(graph, heard, "node", degree)
+
+    def merge(arrived: pa.Table) -> pa.Table:
+        nodes, partners, scores = _best_offers(arrived, descent.degree)
+        homes = np.full(len(nodes), arrived["home"][0].as_py())
+        return _parcels(arrived["block"][0], homes, nodes, partners, scores)
+
+    def unpack(arrived: pa.Table) -> pa.Table:
+        nodes, partners, scores = _best_offers(arrived, descent.degree)
+        distinct, owner = np.unique(nodes, return_inverse=True)
+        offered = link_lists(owner, len(distinct), partners, scores)
+        return pa.table({"node": distinct, "offered": offered})
+
+    senders = blocks
+    while senders > descent.fan_in:
+        pooled = parcels.withColumn("block", F.expr(f"block div {descent.fan_in}"))
+        parcels = pooled.groupBy("home", "block").applyInArrow(merge, _PARCELS)
+        senders = math.ceil(senders / descent.fan_in)
+    offers = parcels.groupBy("home").applyInArrow(unpack, f"node bigint, offered {LINKS}")
+    return embeddings.with_best_links(graph, offers, "node", descent.degree)
+
+
+def _parcels(
+    block: pa.Scalar, homes: np.ndarray, nodes: np.ndarray, partners: np.ndarray, scores: np.ndarray
+) -> pa.Table:
+    by_home = np.argsort(homes, kind="stable")
+    distinct, owner = np.unique(homes[by_home], return_inverse=True)
+    contents = {
+        name: embeddings.as_lists(owner, len(distinct), pa.array(values[by_home]))
+        for name, values in (("nodes", nodes), ("partners", partners), ("scores", scores))
+    }
+    return pa.table({"block": pa.repeat(block, len(distinct)), "home": distinct, **contents})
+
+
+def _best_offers(parcels: pa.Table, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Node, partner and score of each node's ``count`` best offers, sorted by node."""
+    nodes, partners, scores = (flat(parcels[name]) for name in ("nodes", "partners", "scores"))
+    best = best_links(np.unique(nodes, return_inverse=True)[1], partners, scores, count)
+    return nodes[best], partners[best], scores[best]

@@ -28,7 +28,7 @@ def recall_over_many_blocks(spark, _: Path) -> None:
     vectors = dict(enumerate(points.astype(np.float32).tolist()))
     rows = table(spark, "embeddings", vectors.items())
     asked = rows.where("vec_id < 60").selectExpr("vec_id AS query_id", "embedding")
-    graph = build_graph(rows, Descent(degree=12, block_bytes=2**18))
+    graph = build_graph(rows, Descent(degree=12, block_bytes=2**18, fan_in=3))
 
     search = graph_search.Search(beam=40, visits_per_task=25)
     found = graph_search.nearest_neighbours(graph, asked, 10, search)
