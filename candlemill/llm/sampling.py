@@ -1,8 +1,9 @@
 """A bounded, repeatable sample of labelled texts, on which the classifiers are fitted."""
 
+from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.texts import decoded
@@ -56,31 +57,43 @@ def labelled_sample(
 
     drawn = _draw(known, populations, limit.texts // len(populations))
     drawn = docs.select("doc_id", "text").join(broadcast_if_small(drawn, limit.texts), "doc_id")
+    chosen = _within_bytes(drawn, limit.text_bytes // len(populations))
     texts: dict[object, dict[str, None]] = {}
-    for label, text in _within_bytes(drawn, limit.text_bytes // len(populations)).collect():
+    for label, _, text in sorted(chosen.collect()):
         texts.setdefault(label, {})[decoded(text)] = None
-    return {label: Examples(list(texts[label]), populations[label]) for label in sorted(texts)}
+    return {label: Examples(list(texts[label]), populations[label]) for label in texts}
 
 
 def _draw(known: DataFrame, populations: dict[object, int], quota: int) -> DataFrame:
-    """The ``quota`` ids of each label with the smallest hashes.
+    """The ``quota`` ids of each label with the smallest hashes, their ``lot``.
 
-    A threshold first thins each label to about twice that, so that no task sorts a large label.
+    A threshold first thins each label to about twice that, however many ids it has.
     """
-    cutoffs = [F.lit((2 * quota + 50) / count) for count in populations.values()]
-    cutoff = F.map_from_arrays(F.array(*map(F.lit, populations)), F.array(*cutoffs))
-    likely = known.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= cutoff[F.col("label")])
-    place = F.row_number().over(_in_drawing_order())
-    return likely.withColumn("place", place).where(F.col("place") <= quota).drop("place")
+    chances = {label: (2 * quota + 50) / count for label, count in populations.items()}
+    lots = known.withColumn("lot", F.xxhash64("doc_id"))
+    return _leading(lots.where(F.col("lot") / 2.0**64 + 0.5 <= _by_label(chances)), F.lit(1), quota)
 
 
 def _within_bytes(drawn: DataFrame, budget: int) -> DataFrame:
     size = F.octet_length("text")
     fitting = drawn.where(size.between(1, int(budget * _LARGEST_SHARE)))
-    texts = fitting.groupBy("label", "doc_id").agg(F.max("text").alias("text"))
-    spent = texts.withColumn("spent", F.sum(size).over(_in_drawing_order()))
-    return spent.where(F.col("spent") <= budget).select("label", F.col("text").cast("binary"))
+    texts = fitting.groupBy("label", "lot").agg(F.max("text").cast("binary").alias("text"))
+    return _leading(materialized(texts), size, budget)
 
 
-def _in_drawing_order() -> Window:
-    return Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
+def _leading(few: DataFrame, cost: Column, allowance: int) -> DataFrame:
+    """Each label's rows in the order of their lots, for as long as its ``allowance`` lasts.
+
+    Only lots and costs are gathered, to find where each label ends. No task gets a label's rows.
+    """
+    spent, last_lots = Counter(), {}
+    for label, lot, price in sorted(few.select("label", "lot", cost).collect()):
+        spent[label] += price
+        if spent[label] <= allowance:
+            last_lots[label] = lot
+    return few.where(F.col("lot") <= _by_label(last_lots)) if last_lots else few.limit(0)
+
+
+def _by_label(values: dict[object, float]) -> Column:
+    labels, numbers = (F.array(*map(F.lit, items)) for items in (values, values.values()))
+    return F.map_from_arrays(labels, numbers)[F.col("label")]
