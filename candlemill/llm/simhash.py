@@ -17,7 +17,7 @@ from itertools import combinations, islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.columns import packed, unpacked
@@ -80,9 +80,10 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     content = F.xxhash64("text").alias("text")
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", content)
     firsts = _first_members(_fingerprints(docs, identity, likeness), likeness)
-    kept = packed(docs, member=identity).join(firsts.where("member = first"), "member", "semi")
-    copy = F.row_number().over(Window.partitionBy("member").orderBy("member"))
-    return unpacked(kept.withColumn("copy", copy).where("copy = 1"))
+    kept = firsts.where("member = first").select(_spelled(F.col("member")).alias("name"))
+    # Repeated rows collapse before the texts' only shuffle, which then serves the join as well.
+    rows = packed(docs, name=_spelled(identity)).dropDuplicates(["name"])
+    return unpacked(rows.join(kept, "name"))
 
 
 def fingerprint_links(distinct: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -112,6 +113,10 @@ def fingerprint_links(distinct: DataFrame, likeness: Likeness = Likeness()) -> D
     return members.mapInArrow(link_tiles, "one bigint, other bigint")
 
 
+def _spelled(identity: Column) -> Column:
+    return F.concat_ws(":", identity["doc_id"], identity["text"])
+
+
 def _fingerprints(docs: DataFrame, member: Column, likeness: Likeness) -> DataFrame:
     bits = fingerprint(F.col("text"), likeness.shingle_words)
     return materialized(docs.select(member.alias("member"), bits.alias("fingerprint")))

@@ -3,6 +3,8 @@
 import random
 import re
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from itertools import combinations
 
 import pytest
@@ -75,3 +77,15 @@ def test_one_row_of_each_group_stays(spark):
     kept = simhash.drop_near_duplicates(docs)
 
     assert_same_rows(rows_of(kept), [ODD_DOCUMENTS[place] for place in (0, 3, 4, 5, 7, 8)])
+
+
+def test_texts_are_shuffled_once(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = queries.read_table(session, write_corpus(tmp_path, documents=ODD_DOCUMENTS), "documents")
+
+    with redirect_stdout(StringIO()) as plan:
+        simhash.drop_near_duplicates(docs).explain("formatted")
+
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
+    assert len([columns for columns in shuffled if re.search("row#|valueSet#|lang#", columns)]) == 1
