@@ -13,7 +13,7 @@ from candlemill.llm.toxicity import Lexicon, Matcher
 # A term must mark toxic documents at least this reliably to be learned.
 MIN_PRECISION = 0.7
 
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = range(4, 10)
 
 # The log of how much less likely than luck among all candidates a new term's record must be.
 _EVIDENCE_MARGIN = 1.0

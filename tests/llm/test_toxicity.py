@@ -5,8 +5,9 @@ import random
 import pytest
 
 from candlemill.llm import queries
+from candlemill.llm.lexicon_fitting import fit_lexicon
 from candlemill.llm.toxicity import Lexicon, Matcher
-from tests.llm.corpora import fold_of, prose, write_corpus
+from tests.llm.corpora import fold_of, prose, table, write_corpus
 
 MATCHER = Matcher(Lexicon({"idiot*": 1.0, "trash": 0.5, "trash bag": 0.75}, ["trash can"]))
 
@@ -45,6 +46,18 @@ def test_learned_insults_find_held_out_texts_whose_labels_were_never_read(spark,
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
 
 
+def test_a_long_stem_is_learned_although_harmless_words_start_like_it(spark):
+    rng = random.Random(7)
+    stems = ["zorgblat", "zorgblan", "zorgblum"]
+    docs = [(n, f"{prose(rng, 30)} {stems[n % 3]}{prose(rng, 1)}") for n in range(150)]
+    labels = spark.createDataFrame([(n, int(n % 3 == 0)) for n in range(150)], ["doc_id", "label"])
+
+    matcher = Matcher(fit_lexicon(table(spark, "documents", docs), labels))
+
+    assert matcher.density(matcher.fold("zorgblatesque")) > 0
+    assert matcher.density(matcher.fold("zorgblanesque")) == 0
+
+
 def test_held_out_accuracy_on_the_sample_tables(spark, sample_dir):
     labels = queries.read_table(spark, sample_dir, "labels")
     judged = queries.toxicity_scores(spark, sample_dir).where("held_out").join(labels, "doc_id")
