@@ -6,10 +6,11 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlemill.llm.texts import bounded_slices
+from candlemill.operators.groups import broadcast_if_small
 
 LINKS = "array<struct<node: bigint, score: double>>"
 
@@ -38,6 +39,23 @@ def block_of(node: Column, blocks: int) -> Column:
     return F.pmod(F.xxhash64(node), F.lit(blocks))
 
 
+def split_cogroup(
+    guests: DataFrame, hosts: DataFrame, key: str, keys: int, load: Column, spread_by: str
+) -> PandasCogroupedOps:
+    """Bring guests together with all hosts of their ``key``, which has at most ``keys`` values.
+
+    ``load`` aggregates a key's guests into the number of tasks that they fill. If that is more than
+    one, they are dealt to several tasks, each with a copy of the hosts.
+    """
+    copies = guests.groupBy(key).agg(F.ceil(load).alias("copies"))
+    copies = broadcast_if_small(copies, keys)
+    one_copy = F.expr(f"pmod(xxhash64({spread_by}), copies)")
+    every_copy = F.expr("explode(sequence(0L, copies - 1))")
+    guests = guests.join(copies, key).withColumn("copy", one_copy).drop("copies")
+    hosts = hosts.join(copies, key).withColumn("copy", every_copy).drop("copies")
+    return guests.groupBy(key, "copy").cogroup(hosts.groupBy(key, "copy"))
+
+
 def first_rows(rows: DataFrame, count: int, group: str, *order: Column | str) -> DataFrame:
     """The first rows of each group with their ``rank``. Each task drops its surplus unshuffled."""
     rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
@@ -97,6 +115,19 @@ def link_lists(owner: np.ndarray, count: int, nodes: np.ndarray, scores: np.ndar
     return as_lists(owner, count, links)
 
 
+def merged_links(
+    old: pa.Array, owner: np.ndarray, nodes: np.ndarray, scores: np.ndarray, count: int
+) -> tuple[pa.Array, pa.Array]:
+    """The ``count`` best of each list of links and the offers to it, and the nodes new to each."""
+    owner = np.concatenate([owners(old), owner])
+    nodes = np.concatenate([flat(old, "node"), nodes])
+    scores = np.concatenate([flat(old, "score"), scores])
+    best = best_links(owner, nodes, scores, count)
+    new = best[best >= len(old.flatten())]
+    links = link_lists(owner[best], len(old), nodes[best], scores[best])
+    return links, as_lists(owner[new], len(old), pa.array(nodes[new]))
+
+
 def with_best_links(rows: DataFrame, offers: DataFrame, key: str, count: int) -> DataFrame:
     """Keep each row's ``count`` best among its ``links`` and those ``offered`` under its key.
 
@@ -110,7 +141,9 @@ def with_best_links(rows: DataFrame, offers: DataFrame, key: str, count: int) ->
         for batch in batches:
             sizes = batch["offered"].value_lengths().fill_null(0).to_numpy() + count
             for run in bounded_slices(sizes, _LINKS_AT_ONCE):
-                links, newcomers = _merged(batch["links"][run], batch["offered"][run], count)
+                offered = batch["offered"][run]
+                found = owners(offered), flat(offered, "node"), flat(offered, "score")
+                links, newcomers = merged_links(batch["links"][run], *found, count)
                 kept = batch[run].select(names)
                 yield kept.append_column("links", links).append_column("newcomers", newcomers)
 
@@ -128,13 +161,3 @@ def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
-def _merged(old: pa.Array, offered: pa.Array, count: int) -> tuple[pa.Array, pa.Array]:
-    owner = np.concatenate([owners(old), owners(offered)])
-    nodes = np.concatenate([flat(old, "node"), flat(offered, "node")])
-    scores = np.concatenate([flat(old, "score"), flat(offered, "score")])
-    best = best_links(owner, nodes, scores, count)
-    new = best[best >= len(old.flatten())]
-    links = link_lists(owner[best], len(old), nodes[best], scores[best])
-    return links, as_lists(owner[new], len(old), pa.array(nodes[new]))

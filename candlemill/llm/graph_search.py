@@ -15,9 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm import embeddings
-from candlemill.llm.embeddings import LINKS, block_of, first_rows, flat, link_lists, owners
+from candlemill.llm.embeddings import (
+    LINKS,
+    block_of,
+    first_rows,
+    flat,
+    link_lists,
+    owners,
+    split_cogroup,
+)
 from candlemill.llm.neighbour_graph import NeighbourGraph, Page
-from candlemill.operators.groups import broadcast_if_small, salted_left_join
+from candlemill.operators.groups import salted_left_join
 from candlemill.sources.stored import RollingTable, materialized
 
 _SCORES_AT_ONCE = 2**22
@@ -130,13 +138,6 @@ def _visit(
     hubs = F.filter("newcomers", lambda node: block_of(node, graph.blocks) == F.col("block"))
     visits = visits.select("block", "query_id", "vector", "floor", hubs.alias("hubs"))
 
-    load = visits.groupBy("block").agg(F.ceil(F.count("*") / visits_per_task).alias("copies"))
-    load = broadcast_if_small(load, graph.blocks)
-    one_copy = F.expr("pmod(xxhash64(query_id), copies)")
-    every_copy = F.expr("explode(sequence(0L, copies - 1))")
-    visits = visits.join(load, "block").withColumn("copy", one_copy).drop("copies")
-    pages = graph.pages.join(load, "block").withColumn("copy", every_copy).drop("copies")
-
     def meet_neighbours(visitors: pa.Table, rows: pa.Table) -> pa.Table:
         page = Page(rows)
         hubs = np.searchsorted(page.hubs, flat(visitors["hubs"]))
@@ -155,7 +156,8 @@ def _visit(
         met = link_lists(owner, len(nodes), np.concatenate(nodes), np.concatenate(scores))
         return pa.table({"query_id": visitors["query_id"], "offered": met})
 
-    together = visits.groupBy("block", "copy").cogroup(pages.groupBy("block", "copy"))
+    load = F.count("*") / visits_per_task
+    together = split_cogroup(visits, graph.pages, "block", graph.blocks, load, "query_id")
     return together.applyInArrow(meet_neighbours, f"query_id bigint, offered {LINKS}")
 
 

@@ -5,9 +5,10 @@ directions, into its *neighbourhood*, introduces the members of each neighbourho
 and lets every node keep its best links. See Dong, Charikar and Li, "Efficient K-Nearest Neighbor
 Graph Construction for Generic Similarity Measures" (2011).
 
-Neighbourhoods have a bounded size and are dealt into blocks. A block receives each vector that it
-needs once, however many of its neighbourhoods hold it, so a popular vector makes no hot key. The
-links that it finds go back in one *parcel* to each block that is the *home* of some of their nodes.
+Neighbourhoods have a bounded size and are dealt into blocks, and every node has one block as its
+*home*. A block orders each vector that it needs once, however many of its neighbourhoods hold it,
+and gets one *parcel* of vectors from each home. The links that it finds go back in parcels too. So
+a pass moves no more vectors than all neighbourhoods have members, and fewer while blocks are few.
 """
 
 import math
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.llm import embeddings
@@ -27,6 +28,8 @@ _RANDOM_GROUPINGS = 4
 _BEST_INTRODUCTIONS = 2
 _NEIGHBOURHOODS_AT_ONCE = 32
 
+_GRAPH = f"home bigint, node bigint, vector binary, links {LINKS}, newcomers array<bigint>"
+_SUPPLIES = "block bigint, home bigint, nodes array<bigint>, floors array<double>, vectors binary"
 _PARCELS = """
     block bigint, home bigint, nodes array<bigint>, partners array<bigint>, scores array<double>"""
 
@@ -51,7 +54,7 @@ class NeighbourGraph:
 
     ``rows`` has every indexed ``vec_id`` with its ``embedding``, ``content`` hash and ``node``;
     equal vectors share a node. In ``pages``, each ``block`` has rows with a node's ``members`` and
-    rows with the ``vector`` of each such member.
+    parcels with the ``vectors`` of all such members.
     """
 
     rows: DataFrame
@@ -73,23 +76,24 @@ def build_graph(vectors: DataFrame, descent: Descent = Descent()) -> NeighbourGr
         packed = embeddings.as_bytes(F.col("embedding")).alias("vector")
         nodes = materialized(rows.where("vec_id = node").select("node", packed))
         count = nodes.count()
-        neighbourhood_bytes = (2 * descent.degree + 1) * (4 * dimensions + 16)
+        vector_bytes = 4 * dimensions + 16
+        neighbourhood_bytes = (2 * descent.degree + 1) * vector_bytes
         blocks = max(1, math.ceil(count * neighbourhood_bytes / descent.block_bytes))
 
-        graph = nodes.withColumn("links", F.array().cast(LINKS))
+        home = embeddings.block_of(F.col("node"), blocks)
+        graph = nodes.withColumns({"home": home, "links": F.array().cast(LINKS)})
         around = _random_neighbourhoods(nodes, max(1, count // (2 * descent.degree)))
         introductions, changed = descent.degree, math.inf
         graphs, neighbourhoods = RollingTable(spark), RollingTable(spark)
+        supply = _Supply(spark, blocks, descent.degree, descent.block_bytes / vector_bytes)
         while changed > descent.settled_share * count * descent.degree:
-            floor = F.coalesce(F.get("links.score", descent.degree - 1), F.lit(-math.inf))
-            home = embeddings.block_of(F.col("node"), blocks)
-            members = graph.select("node", "vector", floor.alias("floor"), home.alias("home"))
-            parcels = _introduce(_pages(around, members, blocks), introductions, descent.degree)
+            parcels = _introduce(supply.pages(around, graph), introductions, descent.degree)
             graph = graphs.replace(_improved(graph, parcels, blocks, descent))
             around = neighbourhoods.replace(_neighbourhoods(graph, descent.degree))
             introductions = _BEST_INTRODUCTIONS
             changed = graph.agg(F.sum(F.size("newcomers"))).first()[0] or 0
-        return NeighbourGraph(rows, materialized(_pages(around, nodes, blocks)), blocks, dimensions)
+        pages = materialized(supply.pages(around, graph))
+        return NeighbourGraph(rows, pages, blocks, dimensions)
 
 
 def _indexed_rows(vectors: DataFrame) -> tuple[DataFrame, int]:
@@ -118,11 +122,41 @@ def _neighbourhoods(graph: DataFrame, degree: int) -> DataFrame:
     return graph.join(incoming, "node", "left").selectExpr("node", members)
 
 
-def _pages(neighbourhoods: DataFrame, nodes: DataFrame, blocks: int) -> DataFrame:
-    """Put each neighbourhood into its block, together with the rows of its members."""
-    placed = neighbourhoods.withColumn("block", embeddings.block_of(F.col("node"), blocks))
-    wanted = placed.repartition("block").select("block", F.explode("members").alias("node"))
-    return placed.unionByName(wanted.distinct().join(nodes, "node"), allowMissingColumns=True)
+class _Supply:
+    """Brings blocks their members' vectors. A home in great demand is served by several tasks."""
+
+    def __init__(
+        self, spark: SparkSession, blocks: int, degree: int, vectors_per_task: float
+    ) -> None:
+        self._blocks = blocks
+        self._floor = F.coalesce(F.get("links.score", degree - 1), F.lit(-math.inf))
+        self._load = F.sum(F.size("nodes")) / vectors_per_task
+        self._orders = RollingTable(spark)
+
+    def pages(self, neighbourhoods: DataFrame, graph: DataFrame) -> DataFrame:
+        """Each block's neighbourhoods, and the parcels with their members' vectors and floors."""
+        block = embeddings.block_of(F.col("node"), self._blocks)
+        placed = neighbourhoods.withColumn("block", block)
+        wanted = placed.repartition("block").select("block", F.explode("members").alias("node"))
+        by_home = wanted.distinct().groupBy("block", block.alias("home"))
+        orders = self._orders.replace(by_home.agg(F.collect_list("node").alias("nodes")))
+        stock = graph.select("home", "node", "vector", self._floor.alias("floor"))
+        homes = embeddings.split_cogroup(orders, stock, "home", self._blocks, self._load, "block")
+        return placed.unionByName(homes.applyInArrow(_filled, _SUPPLIES), allowMissingColumns=True)
+
+
+def _filled(orders: pa.Table, stock: pa.Table) -> pa.Table:
+    """One home's orders, each with the floors and the vectors of its nodes."""
+    stock = stock.sort_by("node")
+    places = np.searchsorted(stock["node"].to_numpy(), flat(orders["nodes"]))
+    order = owners(orders["nodes"])
+    floors = embeddings.as_lists(order, len(orders), pa.array(stock["floor"].to_numpy()[places]))
+    matrix = embeddings.as_matrix(stock["vector"])
+    offsets = floors.offsets.to_numpy() * np.int32(matrix[0].nbytes)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(matrix[places].ravel())]
+    vectors = pa.Array.from_buffers(pa.binary(), len(orders), buffers)
+    addressed = orders.select(["block", "home", "nodes"])
+    return addressed.append_column("floors", floors).append_column("vectors", vectors)
 
 
 class Page:
@@ -130,11 +164,15 @@ class Page:
 
     def __init__(self, rows: pa.Table) -> None:
         hubs = rows.select(["node", "members"]).drop_null().sort_by("node")
-        members = rows.drop_columns("members").drop_null().sort_by("node")
+        parcels = rows.select(["home", "nodes", "floors"]).drop_null()
+        nodes = flat(parcels["nodes"])
+        in_order = np.argsort(nodes)
+        vectors = b"".join(parcel.as_buffer() for parcel in rows["vectors"].drop_null())
         self.hubs = hubs["node"].to_numpy()
-        self.nodes = members["node"].to_numpy()
-        self.vectors = embeddings.as_matrix(members["vector"])
-        self.members = members.drop_columns("vector")
+        self.nodes = nodes[in_order]
+        self.vectors = np.frombuffer(vectors, "<f4").reshape(len(nodes), -1)[in_order]
+        self.floors = flat(parcels["floors"])[in_order]
+        self.homes = parcels["home"].to_numpy()[owners(parcels["nodes"])[in_order]]
 
         sizes = np.bincount(owners(hubs["members"]))
         self.slots = np.full((len(sizes), sizes.max()), -1)
@@ -147,14 +185,14 @@ def _introduce(pages: DataFrame, introductions: int, degree: int) -> DataFrame:
 
     def introduce_block(rows: pa.Table) -> pa.Table:
         page = Page(rows)
-        floors = np.append(page.members["floor"].to_numpy(), np.inf)
+        floors = np.append(page.floors, np.inf)
         found = [
             _partners(page.vectors, floors, slots, introductions)
             for slots in np.array_split(page.slots, len(page.slots) // _NEIGHBOURHOODS_AT_ONCE + 1)
         ]
         member, partner, score = map(np.concatenate, zip(*found, strict=True))
         best = best_links(member, partner, score, degree)
-        homes = page.members["home"].to_numpy()[member[best]]
+        homes = page.homes[member[best]]
         offers = page.nodes[member[best]], page.nodes[partner[best]], score[best]
         return _parcels(rows["block"][0], homes, *offers)
 
@@ -202,19 +240,22 @@ def _improved(graph: DataFrame, parcels: DataFrame, blocks: int, descent: Descen
         homes = np.full(len(nodes), arrived["home"][0].as_py())
         return _parcels(arrived["block"][0], homes, nodes, partners, scores)
 
-    def unpack(arrived: pa.Table) -> pa.Table:
-        nodes, partners, scores = _best_offers(arrived, descent.degree)
-        distinct, owner = np.unique(nodes, return_inverse=True)
-        offered = link_lists(owner, len(distinct), partners, scores)
-        return pa.table({"node": distinct, "offered": offered})
+    def take_up(residents: pa.Table, arrived: pa.Table) -> pa.Table:
+        residents = residents.sort_by("node")
+        owner = np.searchsorted(residents["node"].to_numpy(), flat(arrived["nodes"]))
+        offers = owner, flat(arrived["partners"]), flat(arrived["scores"])
+        old = residents["links"].combine_chunks()
+        links, newcomers = embeddings.merged_links(old, *offers, descent.degree)
+        kept = residents.select(["home", "node", "vector"])
+        return kept.append_column("links", links).append_column("newcomers", newcomers)
 
     senders = blocks
     while senders > descent.fan_in:
         pooled = parcels.withColumn("block", F.expr(f"block div {descent.fan_in}"))
         parcels = pooled.groupBy("home", "block").applyInArrow(merge, _PARCELS)
         senders = math.ceil(senders / descent.fan_in)
-    offers = parcels.groupBy("home").applyInArrow(unpack, f"node bigint, offered {LINKS}")
-    return embeddings.with_best_links(graph, offers, "node", descent.degree)
+    homes = graph.drop("newcomers").groupBy("home").cogroup(parcels.groupBy("home"))
+    return homes.applyInArrow(take_up, _GRAPH)
 
 
 def _parcels(
