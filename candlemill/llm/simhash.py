@@ -7,9 +7,11 @@ pairs are discarded by their largest difference in a coordinate, and only the su
 The coordinates also say which pairs to look at. The 64 bits are cut into two more zones than bits
 may differ, and each pivot departs from a common origin within one zone only. Its coordinate minus
 the origin's therefore depends on that zone alone. Linked fingerprints agree on two whole zones at
-least, so they meet in the *cell* named by those zones' coordinates, and no link is missed.
+least, so they meet in the *cell* named by those zones' coordinates, and no link is missed. That
+holds for any cut into zones, so a cell that near copies crowd is divided again by another cut.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import combinations, islice, repeat
@@ -93,16 +95,6 @@ def fingerprint_links(distinct: DataFrame, likeness: Likeness = Likeness()) -> D
     as many edges as it has members.
     """
     origin, zones = _pivots(likeness.max_distance)
-    cells = distinct.select("fingerprint", F.explode(_cells(origin, zones)).alias("cell"))
-    shared = with_group_size(cells, "size", "fingerprint", ["cell"]).where("size > 1")
-
-    # A crowded cell is cut into parts, and every two parts meet in a tile.
-    parts = F.ceil(F.col("size") / likeness.tile_rows)
-    copies = shared.withColumn("part", F.pmod(F.xxhash64("fingerprint"), parts))
-    copies = copies.withColumn("partner", F.explode(F.sequence(F.lit(0), parts - 1)))
-    copies = copies.where((F.col("part") != F.col("partner")) | (parts == 1))
-    tiles = copies.groupBy("cell", F.least("part", "partner"), F.greatest("part", "partner"))
-    members = tiles.agg(F.collect_list("fingerprint").alias("members")).select("members")
     pivots = np.concatenate([[origin], *zones])
 
     def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +102,20 @@ def fingerprint_links(distinct: DataFrame, likeness: Likeness = Likeness()) -> D
             for run in bounded_slices(batch["members"].value_lengths().to_numpy(), _BATCH):
                 yield _spanning_links(batch["members"][run], pivots, likeness.max_distance)
 
-    return members.mapInArrow(link_tiles, "one bigint, other bigint")
+    return comparison_tiles(distinct, likeness).mapInArrow(link_tiles, "one bigint, other bigint")
+
+
+def comparison_tiles(distinct: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+    """Short lists of ``members``, such that every two linked fingerprints share at least one."""
+    shared = _shared_cells(distinct.withColumn("cell", F.lit(0)), likeness)
+
+    # A cell that is too large for one tile is cut into parts, and every two parts meet in a tile.
+    parts = F.ceil(F.col("size") / likeness.tile_rows)
+    copies = shared.withColumn("part", F.pmod(F.xxhash64("fingerprint"), parts))
+    copies = copies.withColumn("partner", F.explode(F.sequence(F.lit(0), parts - 1)))
+    copies = copies.where((F.col("part") != F.col("partner")) | (parts == 1))
+    tiles = copies.groupBy("cell", F.least("part", "partner"), F.greatest("part", "partner"))
+    return tiles.agg(F.collect_list("fingerprint").alias("members")).select("members")
 
 
 def _spelled(identity: Column) -> Column:
@@ -144,18 +149,39 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(2 * votes > len(hashes)).view("<i8")[0])
 
 
-def _pivots(max_distance: int) -> tuple[np.int64, list[np.ndarray]]:
-    """The origin, and for each zone the pivots that differ from it only there."""
+def _shared_cells(members: DataFrame, likeness: Likeness, stride: int = 1) -> DataFrame:
+    """Divide each ``cell`` by one cut into zones, and keep the new cells of a ``size`` above one.
+
+    A cell is divided further if that takes fewer copies of its members than tiling it would.
+    """
+    origin, zones = _pivots(likeness.max_distance, stride)
+    cells = members.select("fingerprint", F.explode(_cells(origin, zones)).alias("cell"))
+    shared = materialized(with_group_size(cells, "size", "fingerprint", ["cell"]).where("size > 1"))
+
+    is_crowded = F.col("size") > math.comb(len(zones), 2) * likeness.tile_rows
+    crowded, next_stride = shared.where(is_crowded), stride * len(zones)
+    leaves_a_zone_empty = next_stride * (len(zones) - 1) >= 64
+    if leaves_a_zone_empty or crowded.isEmpty():
+        return shared
+    return shared.where(~is_crowded).union(_shared_cells(crowded, likeness, next_stride))
+
+
+def _pivots(max_distance: int, stride: int = 1) -> tuple[np.int64, list[np.ndarray]]:
+    """The origin, and for each zone the pivots that differ from it only there.
+
+    The zones take turns at runs of ``stride`` bits.
+    """
     random = np.random.default_rng(_HASH_SEED)
     count = max_distance + 2
     origin = np.frombuffer(random.bytes(8), "<i8")[0]
-    masks = [np.packbits(np.arange(64) % count == zone).view("<i8") for zone in range(count)]
+    zone_of_bit = np.arange(64) // stride % count
+    masks = [np.packbits(zone_of_bit == zone).view("<i8") for zone in range(count)]
     noise = np.frombuffer(random.bytes(8 * count * _PIVOTS_PER_ZONE), "<i8").reshape(count, -1)
     return origin, [origin ^ (flips & mask) for flips, mask in zip(noise, masks, strict=True)]
 
 
 def _cells(origin: np.int64, zones: list[np.ndarray]) -> Column:
-    """A fingerprint's cell for each two zones."""
+    """A fingerprint's cell for each two zones, within the ``cell`` that it is in already."""
 
     def coordinate(pivot: np.int64) -> str:
         return f"bit_count(fingerprint ^ {pivot}L)"
@@ -163,8 +189,8 @@ def _cells(origin: np.int64, zones: list[np.ndarray]) -> Column:
     relative = [
         ", ".join(f"{coordinate(pivot)} - {coordinate(origin)}" for pivot in zone) for zone in zones
     ]
-    pairs = enumerate(combinations(relative, 2))
-    return F.array(*[F.expr(f"xxhash64({pair}, {one}, {other})") for pair, (one, other) in pairs])
+    pairs = enumerate(map(", ".join, combinations(relative, 2)))
+    return F.array(*[F.expr(f"xxhash64(cell, {number}, {pair})") for number, pair in pairs])
 
 
 def _spanning_links(tiles: pa.ListArray, pivots: np.ndarray, max_distance: int) -> pa.RecordBatch:

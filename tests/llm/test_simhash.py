@@ -71,6 +71,21 @@ def test_no_link_is_lost_in_crowds_or_chains(spark, distance, tile_rows):
     assert smallest_reachable(prints, links) == expected
 
 
+def test_a_crowded_cell_is_divided_without_parting_any_pair(spark):
+    rng = random.Random(5)
+    # These bits make up two zones, so the whole crowd shares the cell of the other two.
+    free_bits = [bit for bit in range(64) if bit % 4 < 2]
+    crowd = {sum(1 << bit for bit in rng.sample(free_bits, 5)) for _ in range(2_000)}
+    distinct = spark.createDataFrame([(bits,) for bits in crowd], "fingerprint bigint")
+
+    tiles = rows_of(simhash.comparison_tiles(distinct, simhash.Likeness(tile_rows=8)))
+
+    compared = {pair for (members,) in tiles for pair in combinations(sorted(members), 2)}
+    assert compared >= set(near_pairs({bits: bits for bits in sorted(crowd)}, 2))
+    # Tiling the undivided cell would take 250 copies of each fingerprint.
+    assert sum(len(members) for (members,) in tiles) < 40 * len(crowd)
+
+
 def test_one_row_of_each_group_stays(spark):
     docs = table(spark, "documents", [*ODD_DOCUMENTS, (None, "TARU mino kase howa")])
 
