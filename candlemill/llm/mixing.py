@@ -21,10 +21,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.llm.columns import packed, unpacked
+from candlemill.operators.groups import MAX_BROADCAST_ROWS
 from candlemill.sources.stored import materialized
 
-# The longest period, and so the finest step of a weight and the most sources with one of their own.
-MAX_PERIOD = 10_000
+# Weights are rounded to shares of so many slots, unless the smallest needs more to get one.
+STANDARD_PERIOD = 10_000
+
+# The longest period, whose slots are broadcast as a row each.
+MAX_PERIOD = MAX_BROADCAST_ROWS
 
 Weights = Mapping[str | None, float]
 
@@ -42,11 +46,13 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.5, max_boost: float =
 
     No source gets more than ``max_boost`` times its natural share, since a tiny one would otherwise
     run out at once and end the mix. Null and the sources too small for a weight of their own are
-    pooled under None.
+    pooled under None. If the pool is too small as well, the next smallest source joins it.
     """
     sizes = materialized(docs.groupBy(F.col("source").cast("string").alias("source")).count())
     total = sizes.agg(F.sum("count")).first()[0] or 0
-    counts = dict(sizes.dropna().where(F.col("count") >= total / MAX_PERIOD).collect())
+    counts = dict(sizes.dropna().where(F.col("count") >= total / STANDARD_PERIOD).collect())
+    if 0 < total - sum(counts.values()) < total / STANDARD_PERIOD:
+        del counts[min(sorted(counts), key=counts.get)]
     if pooled := total - sum(counts.values()):
         counts[None] = pooled
 
@@ -70,7 +76,7 @@ def with_mix_schedule(docs: DataFrame, weights: Weights, blocks: Blocks = Blocks
     The mix ends at the first slot whose source has run out, so that no document is used twice;
     later rows keep their slots but are not ``in_mix``. A source's last block may be short. Rows
     without a weight have a null schedule. Rows that share an id, or lack one, are scheduled next to
-    each other in any order.
+    each other in any order. No positive weight rounds to zero: one under a millionth is refused.
     """
     results = ("weight", "block", "release", "deadline", "slot", "in_mix")
     return unpacked(_schedule(docs, weights, blocks), *results)
@@ -85,13 +91,17 @@ def whole_shares(weights: Sequence[float]) -> list[int]:
     """Whole numbers in the proportions of positive weights: exactly, if a period can hold them."""
     total = sum(map(Fraction, weights))
     exact = [Fraction(weight) / total for weight in weights]
-    simple = [part.limit_denominator(MAX_PERIOD) for part in exact]
+    slots = max(STANDARD_PERIOD, math.ceil(1 / min(exact, default=1)))
+    if slots > MAX_PERIOD:
+        raise ValueError(f"A weight is under 1/{MAX_PERIOD} of all; pool its source under None")
+
+    simple = [part.limit_denominator(slots) for part in exact]
     period = math.lcm(*[part.denominator for part in simple])
-    if period <= MAX_PERIOD and sum(simple) == 1:
+    if period <= slots and sum(simple) == 1:
         return [int(part * period) for part in simple]
-    shares = [int(part * MAX_PERIOD) for part in exact]
-    by_remainder = sorted(range(len(exact)), key=lambda i: shares[i] - exact[i] * MAX_PERIOD)
-    for source in by_remainder[: MAX_PERIOD - sum(shares)]:
+    shares = [int(part * slots) for part in exact]
+    by_remainder = sorted(range(len(exact)), key=lambda i: shares[i] - exact[i] * slots)
+    for source in by_remainder[: slots - sum(shares)]:
         shares[source] += 1
     return shares
 
@@ -122,8 +132,7 @@ def _schedule(docs: DataFrame, weights: Weights, blocks: Blocks) -> DataFrame:
 
     live = [s for s, source in enumerate(sources) if weights[source] > 0 and s in counts]
     shares = whole_shares([weights[sources[stream]] for stream in live])
-    scheduled = zip(live, earliest_deadline_first(shares), strict=True)
-    turns = {stream: slots for stream, slots in scheduled if slots}
+    turns = dict(zip(live, earliest_deadline_first(shares), strict=True))
     period = max(sum(shares), 1)
 
     def first_empty_slot(stream: int) -> int:
@@ -131,26 +140,33 @@ def _schedule(docs: DataFrame, weights: Weights, blocks: Blocks) -> DataFrame:
         return cycle * period + turns[stream][turn]
 
     end = min(map(first_empty_slot, turns), default=0)
-    table = pa.table(
-        {
-            "stream": pa.array(list(turns), pa.int32()),
-            "turns": pa.array(list(turns.values()), pa.list_(pa.int32())),
-        }
-    )
-    rows = rows.join(F.broadcast(docs.sparkSession.createDataFrame(table)), "stream", "left")
-    rows = rows.withColumn("share", F.array_size("turns"))
-    rows = rows.withColumn("block", F.expr(f"if(share > 0, position div {blocks.rows}, null)"))
-    return rows.selectExpr(
+    placed = _with_turn(rows, turns, blocks)
+    return placed.selectExpr(
         "row",
         "position",
         f"coalesce(share, 0) / {period} AS weight",
         "block",
         f"block * {period} div share AS release",
         f"((block + 1) * {period} + share - 1) div share AS deadline",
-        f"block div share * {period} + turns[int(block % share)] AS slot",
+        f"block div share * {period} + slot_in_period AS slot",
     ).withColumn("in_mix", F.coalesce(F.col("slot") < end, F.lit(False)))
 
 
+def _with_turn(rows: DataFrame, turns: Mapping[int, list[int]], blocks: Blocks) -> DataFrame:
+    """Add the ``share`` of each row's stream, the row's ``block``, and its ``slot_in_period``."""
+    schema = pa.schema({"stream": pa.int32(), "turns": pa.list_(pa.int32())})
+    table = pa.table({"stream": list(turns), "turns": list(turns.values())}, schema=schema)
+    streams = rows.sparkSession.createDataFrame(table)
+    shares = streams.selectExpr("stream", "size(turns) AS share")
+    slots = streams.selectExpr("stream", "posexplode(turns) AS (turn, slot_in_period)")
+    return (
+        rows.join(F.broadcast(shares), "stream", "left")
+        .withColumn("block", F.expr(f"if(share > 0, position div {blocks.rows}, null)"))
+        .withColumn("turn", F.expr("int(block % share)"))
+        .join(F.broadcast(slots), ["stream", "turn"], "left")
+    )
+
+
 def _in_streams(docs: DataFrame, sources: Sequence[str | None], seed: int) -> DataFrame:
     """The packed rows with a random ``lot``, and as their ``stream`` the number of their weight."""
     named = [source for source in sources if source is not None]

@@ -83,3 +83,34 @@ def test_standard_weights_damp_large_sources_and_limit_tiny_ones(spark, tmp_path
 def test_a_negative_weight_is_refused(spark):
     with pytest.raises(ValueError, match="not negative"):
         mixing.mixed(table(spark, "documents", []), {"web": -1})
+
+
+def test_a_tiny_weight_lengthens_the_period(spark):
+    docs = spark.range(120_003).selectExpr("id AS doc_id", "if(id < 3, 'rare', 'web') AS source")
+
+    schedule = mixing.with_mix_schedule(docs, {"web": 40_000, "rare": 1}, mixing.Blocks(rows=1))
+
+    on_time = schedule.where("in_mix AND release <= slot AND slot < deadline")
+    assert dict(rows_of(on_time.groupBy("source").count())) == {"web": 120_000, "rare": 3}
+
+
+@given(st.lists(st.floats(1e-5, 1), min_size=1, max_size=8))
+def test_no_weight_rounds_to_zero(weights):
+    shares = mixing.whole_shares(weights)
+
+    assert min(shares) >= 1
+    targets = [weight / sum(weights) for weight in weights]
+    assert [share / sum(shares) for share in shares] == pytest.approx(targets, abs=1e-4)
+
+
+def test_a_weight_too_fine_for_any_period_is_refused():
+    with pytest.raises(ValueError, match="pool its source"):
+        mixing.whole_shares([1, 1e-7])
+
+
+def test_a_few_stray_rows_share_the_weight_of_the_smallest_source(spark):
+    source = "CASE WHEN id = 0 THEN 'stray' WHEN id < 10000 THEN 'books' ELSE 'web' END AS source"
+
+    weights = mixing.tempered_weights(spark.range(50_000).selectExpr(source))
+
+    assert weights == pytest.approx({"web": 2 / 3, None: 1 / 3})
