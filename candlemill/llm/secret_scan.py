@@ -19,7 +19,7 @@ from pyspark.sql.types import DataType
 
 from candlemill.llm.columns import packed, unpacked
 from candlemill.llm.texts import decoded, over_chunks
-from candlemill.operators.groups import salted_left_join
+from candlemill.operators.groups import MAX_BROADCAST_ROWS, salted_left_join
 from candlemill.sources import folders
 from candlemill.sources.stored import materialized, read_parts
 
@@ -110,14 +110,15 @@ def scan_secrets(
     null text is the empty blob.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    address = {"blob": F.unhex(F.sha2(text, 256)), "version": F.xxhash64(*key)}
-    listing = packed(versions, **address).withColumn("row", F.col("row").dropFields("text"))
-    listing = materialized(listing)
+    rows = packed(versions, text=text, blob=F.unhex(F.sha2(text, 256)), version=F.xxhash64(*key))
+    listing = materialized(rows.drop("text").withColumn("row", F.col("row").dropFields("text")))
 
     due = materialized(_due(listing, ledger.entries(), rules))
-    if not due.isEmpty():
-        contents = packed(versions, **address, content=_compressed(text)).drop("row")
-        ledger.append(_scan(contents.join(due, ["blob", "version"]), rules))
+    if due_count := due.count():
+        # When little is new, the other versions are passed over where they lie.
+        if due_count <= min(MAX_BROADCAST_ROWS, listing.count() // 2):
+            rows = rows.join(F.broadcast(due.select("version")), "version", "semi")
+        ledger.append(_scan(_contents(rows).join(due, "blob"), rules))
 
     found = salted_left_join(listing, _findings(ledger.entries(), rules), "blob", "version")
     report = {"blob": F.lower(F.hex("blob")), "findings": F.coalesce("findings", F.array())}
@@ -132,6 +133,11 @@ def _due(listing: DataFrame, entries: DataFrame, rules: Sequence[Rule]) -> DataF
     return blobs.where(F.size(F.array_except(_versions(rules), "seen")) > 0)
 
 
+def _contents(rows: DataFrame) -> DataFrame:
+    """One ``content`` per blob. Copies collapse within each task before any is shuffled."""
+    return rows.select("blob", _compressed(F.col("text")).alias("content")).dropDuplicates(["blob"])
+
+
 def _compressed(text: Column) -> Column:
     """Contents cross the network at about half the size that the shuffle's own codec leaves."""
 

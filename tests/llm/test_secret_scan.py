@@ -4,7 +4,9 @@ import hashlib
 from collections import Counter
 from dataclasses import replace
 
-from candlemill.llm import queries
+from pyspark.sql import functions as F
+
+from candlemill.llm import queries, secret_scan
 from candlemill.llm.secret_scan import BlobLedger, Rule, scan_secrets
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import write_corpus
@@ -65,3 +67,28 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
         found = kinds_found(later, [shorter, word])
         assert found == [["word", "pin"], ["pin"], ["word", "pin"], ["word"]]
         assert scans() == {pin.version: 2, shorter.version: 3, word.version: 3}
+
+
+def test_repeated_rows_are_scanned_once_and_all_reported(spark, tmp_path):
+    ledger = BlobLedger(spark, str(tmp_path / "ledger"))
+    copies = spark.range(300).selectExpr("bigint(null) AS doc_id", "'AKIA0123456789ABCD' AS text")
+
+    report = scan_secrets(copies, ledger)
+
+    assert ledger.entries().count() == 1
+    assert rows_of(report.select("findings.kind")) == [(["access"],)] * 300
+
+
+def test_a_small_change_ships_only_the_new_contents(spark, tmp_path, monkeypatch):
+    ledger = BlobLedger(spark, str(tmp_path / "ledger"))
+    history = spark.range(42).selectExpr("id AS doc_id", "if(id < 40, 'old', 'new') || id AS text")
+    scan_secrets(history.where("doc_id < 40"), ledger)
+    compressed = secret_scan._compressed
+
+    def only_new(text):
+        return compressed(F.when(text.startswith("old"), F.raise_error(text)).otherwise(text))
+
+    monkeypatch.setattr(secret_scan, "_compressed", only_new)
+
+    assert scan_secrets(history, ledger).count() == 42
+    assert ledger.entries().count() == 42
