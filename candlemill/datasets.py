@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candlemill.defaults import STUDY_PERIOD
 from candlemill.functions.names import company_name
 from candlemill.operators import growth, layers, listing
-from candlemill.operators.bars import current_bars, latest_downloads
+from candlemill.operators.bars import current_bars, latest_downloads, latest_histories
 from candlemill.operators.groups import MAX_BROADCAST_ROWS
 from candlemill.operators.rolling import with_long_indicators
 from candlemill.period import Period
@@ -34,6 +34,11 @@ class Datasets(InputTables):
         """The latest download of every bar, unrounded."""
         return latest_downloads(self.price_bars)
 
+    @cached_property
+    def histories(self) -> DataFrame:
+        """The ``downloads`` by ticker and in date order, for jobs that follow whole series."""
+        return latest_histories(self.price_bars)
+
     @cached_property
     def bars(self) -> DataFrame:
         """Every current bar in cents, with its daily moves."""
@@ -68,6 +73,11 @@ class Datasets(InputTables):
         """The study's current bars, unrounded."""
         return self.in_study(latest_downloads(self.period_rows))
 
+    @cached_property
+    def study_histories(self) -> DataFrame:
+        """The ``study_downloads`` by ticker and in date order."""
+        return self.in_study(latest_histories(self.period_rows))
+
     @cached_property
     def study_bars(self) -> DataFrame:
         """The study's current bars in cents, with their daily moves."""
@@ -88,7 +98,7 @@ class Datasets(InputTables):
     @cached_property
     def study_indicators(self) -> DataFrame:
         """The prices and long indicators of bronze, for jobs that need no metadata."""
-        return layers.with_rounded_indicators(with_long_indicators(self.study_downloads))
+        return layers.with_rounded_indicators(with_long_indicators(self.study_histories))
 
     @cached_property
     def stakes(self) -> DataFrame:
@@ -99,7 +109,7 @@ class Datasets(InputTables):
     @cached_property
     def staged(self) -> DataFrame:
         """The study's bars with metadata, market cap and long indicators, unrounded."""
-        return layers.to_staged(self.study_downloads, self.companies)
+        return layers.to_staged(self.study_histories, self.companies)
 
     def bronze_of(self, tickers: DataFrame) -> DataFrame:
         """The values of bronze for just some distinct tickers, built from their raw rows.

@@ -4,9 +4,12 @@ A series has one bar per date, so the calendar bounds its length however large t
 however often a ticker was downloaded. That is what makes a window per series safe from skew.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# A task sorts this many of the widest rows in a few hundred megabytes, and so without spilling.
+ROWS_PER_TASK = 500_000
+
 
 def series_key(rows: DataFrame) -> str:
     """The column that tells one series from another.
@@ -17,6 +20,23 @@ def series_key(rows: DataFrame) -> str:
     return "ticker" if "ticker" in rows.columns else "company"
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """How many tasks keep all cores busy, and each one's share within ``ROWS_PER_TASK``.
+
+    Beyond the number of cores it is a power of two, so that a task's tickers lie in few buckets.
+    """
+    needed, cores = -(-row_count // ROWS_PER_TASK), spark.sparkContext.defaultParallelism
+    return cores if needed <= cores else 1 << (needed - 1).bit_length()
+
+
+def by_series(rows: DataFrame, row_count: int) -> DataFrame:
+    """Give each series to one task, in as many tasks as ``row_count`` rows call for.
+
+    Left to a window, the shuffle has a fixed number of partitions, which grow with the table.
+    """
+    return rows.repartition(tasks_for(rows.sparkSession, row_count), series_key(rows))
+
+
 def in_date_order(rows: DataFrame) -> WindowSpec:
     """The window over each series of ``rows``, oldest bar first."""
     return Window.partitionBy(series_key(rows)).orderBy("trade_date")

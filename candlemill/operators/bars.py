@@ -2,11 +2,12 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.returns import percent_move
 from candlemill.functions.rounding import finite, rounded, to_cents
+from candlemill.functions.series import by_series, tasks_for
 from candlemill.schemas import BAR_KEY, PRICES
 
 
@@ -44,14 +45,28 @@ def current_bars(price_bars: DataFrame) -> DataFrame:
     return with_daily_moves(latest_downloads(price_bars, clean=to_cents))
 
 
+def latest_histories(price_bars: DataFrame) -> DataFrame:
+    """The rows of ``latest_downloads``, each ticker's in one partition and in date order.
+
+    The shuffle and the sort that drop the repeats also serve all windows and joins by ticker.
+    """
+    row_count = price_bars.count()
+    return _newest(_thinned(price_bars, row_count), row_count, "fetched_at")
+
+
 def latest_versions(price_bars: DataFrame, updates: DataFrame) -> DataFrame:
     """The winning version of each dated bar among downloads and updates.
 
-    The latest fetch wins. On a tie an update beats a download, and a higher id a lower one.
+    The latest fetch wins. On a tie an update beats a download, and a higher id a lower one. The
+    rows lie as those of ``latest_histories`` do.
     """
-    versions = dated(price_bars.unionByName(updates, allowMissingColumns=True))
+    row_count = price_bars.count() + updates.count()
     winner = F.max(F.struct("fetched_at", "update_id", *PRICES, "volume")).alias("winner")
-    return with_finite_prices(versions).groupBy(*BAR_KEY).agg(winner).select(*BAR_KEY, "winner.*")
+    fed = with_finite_prices(dated(updates)).groupBy(*BAR_KEY).agg(winner)
+    versions = _thinned(price_bars, row_count).unionByName(
+        fed.select(*BAR_KEY, "winner.*"), allowMissingColumns=True
+    )
+    return _newest(versions, row_count, "fetched_at", "update_id")
 
 
 def with_finite_prices(bars: DataFrame) -> DataFrame:
@@ -78,3 +93,25 @@ def with_daily_moves(bars: DataFrame) -> DataFrame:
             "volatility_pct": percent_move("low_price", "high_price", base="open_price"),
         }
     )
+
+
+def _thinned(price_bars: DataFrame, row_count: int) -> DataFrame:
+    """The dated downloads, less the repeats of the tickers that could overload a task.
+
+    As many of the most downloaded tickers as there are tasks are reduced to a bar per date. No
+    other ticker can then have more rows than a task's even share.
+    """
+    rows = dated(price_bars)
+    most_first = rows.groupBy("ticker").count().orderBy(F.desc("count"), "ticker")
+    heaviest = most_first.take(tasks_for(rows.sparkSession, row_count))
+    is_heavy = F.col("ticker").isin([row.ticker for row in heaviest])
+    reduced = latest_downloads(rows.where(is_heavy))
+    return reduced.union(with_finite_prices(rows.where(~is_heavy)).select(*reduced.columns))
+
+
+def _newest(versions: DataFrame, row_count: int, *precedence: str) -> DataFrame:
+    """Of each bar, one version with the highest ``precedence``, in which null ranks lowest."""
+    sequence = Window.partitionBy("ticker").orderBy("trade_date", *map(F.desc, precedence))
+    is_first = ~F.lag("trade_date").over(sequence).eqNullSafe(F.col("trade_date"))
+    marked = by_series(versions, row_count).withColumn("_is_first", is_first)
+    return marked.where("_is_first").drop("_is_first")

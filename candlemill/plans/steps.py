@@ -280,7 +280,7 @@ def preview(
 
 
 def _long_indicator(data: Datasets, name: str) -> DataFrame:
-    indicators = with_long_indicators(data.study_downloads)
+    indicators = with_long_indicators(data.study_histories)
     return indicators.select(*LAYER_KEY, "close_price", name)
 
 
