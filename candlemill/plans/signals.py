@@ -6,6 +6,7 @@ from candlemill.datasets import Datasets, open_study
 from candlemill.defaults import BAND_ROWS, BAND_WIDTH, STUDY_PERIOD
 from candlemill.operators import band_sweep, bands, rankings, rolling, trends
 from candlemill.operators.listing import with_known_industry
+from candlemill.operators.bars import in_cents
 from candlemill.period import Period
 from candlemill.schemas import conform
 
@@ -97,7 +98,7 @@ def sma_crossovers(
 
 def exponential_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the recency-weighted counterparts of the two moving averages, which react sooner."""
-    closes = Datasets(spark, data_dir).bars.where("close_price IS NOT NULL")
+    closes = in_cents(Datasets(spark, data_dir).histories).where("close_price IS NOT NULL")
     for span in rolling.AVERAGE_ROWS:
         closes = rolling.with_exponential_average(closes, span)
     return conform(

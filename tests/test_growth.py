@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from candlemill.datasets import Datasets
 from candlemill.functions import series
-from candlemill.plans import steps
+from candlemill.plans import signals, steps
 from tests.comparing import assert_same_rows, rows_of
 from tests.markets import bar, day, write_market
 
@@ -74,3 +74,11 @@ def test_histories_hold_the_latest_downloads_of_light_and_heavy_tickers(spark, t
 
 def test_typing_bars_is_not_bound_to_the_sessions_partitions(large, market):
     assert_shared_out(steps.bronze_cast(large, market))
+
+
+def test_exponential_averages_get_more_tasks_for_more_rows(large, market, monkeypatch):
+    monkeypatch.setattr(series, "ROWS_PER_TASK", DAYS)
+
+    averages = signals.exponential_moving_averages(large, market)
+
+    assert averages.rdd.getNumPartitions() >= len(TICKERS)
