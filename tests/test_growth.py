@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from candlemill.datasets import Datasets
 from candlemill.functions import series
-from candlemill.plans import signals, steps
+from candlemill.plans import extract, signals, steps
+from candlemill.warehouse import Warehouse
 from tests.comparing import assert_same_rows, rows_of
 from tests.markets import bar, day, write_market
 
@@ -82,3 +83,17 @@ def test_exponential_averages_get_more_tasks_for_more_rows(large, market, monkey
     averages = signals.exponential_moving_averages(large, market)
 
     assert averages.rdd.getNumPartitions() >= len(TICKERS)
+
+
+def test_a_rerun_swaps_single_files_and_leaves_the_folders(spark, market, tmp_path):
+    Warehouse(spark, str(tmp_path)).stage_once(Datasets(spark, market))
+    kept, rerun = (tmp_path / "company_files" / f"company={name}" for name in TICKERS[:2])
+
+    def identities() -> list[int]:
+        return [path.stat().st_ino for path in (rerun, *kept.iterdir(), *rerun.iterdir())]
+
+    before = identities()
+    extract.extract_rerun(spark, market, str(tmp_path))
+
+    unchanged = [old == new for old, new in zip(before, identities(), strict=True)]
+    assert unchanged == [True, True, False]
