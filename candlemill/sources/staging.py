@@ -6,7 +6,7 @@ from pyspark.sql.types import StructField, StructType
 
 from candlemill.functions.series import by_series
 from candlemill.schemas import CSV_LABELS, STAGED, conform, fields_of
-from candlemill.sources import csv_files, folders
+from candlemill.sources import csv_files, delivery_folder, folders
 from candlemill.sources.stored import empty_table
 
 STAGED_WITH_COMPANY = f"{STAGED}, company string"
@@ -22,6 +22,8 @@ _DIALECT = {
 # A reordered header or a damaged line is an error; by default Spark would swap or null the values.
 _STRICT = {"enforceSchema": "false", "mode": "FAILFAST", "multiLine": "true"}
 
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 
 def write_company_files(staged: DataFrame, folder: str) -> None:
     """Write one CSV file per company, in date order, as ``company=<name>/part-*.csv``.
@@ -57,10 +59,12 @@ def read_company_files(spark: SparkSession, folder: str) -> DataFrame:
     return _unlabelled(spark.read.schema(schema).options(**_DIALECT, **_STRICT).csv(folder))
 
 
-def write_combined_file(rows: DataFrame, folder: str, schema: str = STAGED_WITH_COMPANY) -> None:
+def write_combined_file(
+    rows: DataFrame, folder: str, schema: str = STAGED_WITH_COMPANY, gzip: bool = False
+) -> None:
     """Write all companies as one CSV dataset in place of the old one, a part file per task."""
     labelled = conform(rows, schema).withColumnsRenamed(CSV_LABELS)
-    labelled.write.mode("overwrite").options(**_DIALECT).csv(folder)
+    labelled.write.mode("overwrite").options(**_DIALECT, **(_GZIP if gzip else {})).csv(folder)
 
 
 def read_combined_file(
@@ -71,6 +75,14 @@ def read_combined_file(
     return _unlabelled(reader.csv(folder))
 
 
+def read_combined_staged(spark: SparkSession, folder: str) -> DataFrame:
+    """Read back combined staged rows with the parser of the company files, which is faster."""
+    _, file_count, _ = folders.change_stamp(spark, folder)
+    parts = delivery_folder.all_files(spark, folder).where("file_name RLIKE '^[^_.]'")
+    schema = _labelled(_date_as_text(STAGED_WITH_COMPANY))
+    return _with_dates(csv_files.read_named(parts.repartition(max(file_count, 1)), folder, schema))
+
+
 def _date_as_text(schema: str) -> str:
     """Leave the dates to ``_with_dates``, since PyArrow only parses years of four digits."""
     return schema.replace("trade_date date", "trade_date string")

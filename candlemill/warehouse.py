@@ -87,12 +87,12 @@ class Warehouse:
         return staging.read_files_of(self.staged_tickers(), folder, self._staged_rows())
 
     def combine(self, staged: DataFrame) -> None:
-        """Write staged rows as one CSV dataset, beside the company files, not among them."""
-        staging.write_combined_file(staged, self.path(COMBINED))
+        """Write staged rows as one gzipped CSV dataset, beside the company files."""
+        staging.write_combined_file(staged, self.path(COMBINED), gzip=True)
 
     def combined(self) -> DataFrame:
         """The rows of the combined CSV dataset."""
-        return staging.read_combined_file(self.spark, self.path(COMBINED))
+        return staging.read_combined_staged(self.spark, self.path(COMBINED))
 
     def combined_contents(self) -> DataFrame:
         """What the combined dataset holds of each company."""

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from candlemill.datasets import Datasets
 from candlemill.functions import series
+from candlemill.plain_sql import plain_sql
 from candlemill.plans import extract, signals, steps
 from candlemill.warehouse import Warehouse
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.markets import bar, day, write_market
 
 TICKERS = [f"T{number}" for number in range(64)]
@@ -97,3 +98,15 @@ def test_a_rerun_swaps_single_files_and_leaves_the_folders(spark, market, tmp_pa
 
     unchanged = [old == new for old, new in zip(before, identities(), strict=True)]
     assert unchanged == [True, True, False]
+
+
+def test_the_combined_dataset_has_a_part_per_task_however_many_the_companies(
+    spark, market, tmp_path
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    job = extract.combine_staged_files
+
+    assert_matches_sql(job(session, market, str(tmp_path)), market, plain_sql(job))
+
+    assert 0 < len(list(tmp_path.glob("combined/*.csv.gz"))) <= series.tasks_for(spark, 0)
