@@ -7,10 +7,13 @@ from candlemill.sources import folders
 
 COMPLETE = "_COMPLETE"
 
+# For tables that are kept. Wide decimals are mostly padding, of which Snappy leaves much more.
+COMPACT_CODEC = "zstd"
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+
+def store(rows: DataFrame, path: str, codec: str | None = None) -> DataFrame:
     """Write a table in place of the earlier one, and return it as read back."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").parquet(path, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -11,7 +11,7 @@ from candlemill.functions.series import by_series
 from candlemill.operators import listing
 from candlemill.sources import folders, staging
 from candlemill.sources.progress import Progress
-from candlemill.sources.stored import store
+from candlemill.sources.stored import COMPACT_CODEC, store
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +42,7 @@ class Warehouse:
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table in place of the earlier one, and return it as read back."""
-        return store(rows, self.path(name))
+        return store(rows, self.path(name), COMPACT_CODEC)
 
     def read(self, name: str) -> DataFrame:
         """A stored Parquet table."""

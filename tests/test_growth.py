@@ -1,7 +1,9 @@
 """Work and storage keep in step with the input. Tickers and prices are made up for the tests."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +11,10 @@ from pyspark.sql import functions as F
 from candlemill.datasets import Datasets
 from candlemill.functions import series
 from candlemill.plain_sql import plain_sql
-from candlemill.plans import extract, signals, steps
+from candlemill.plans import extract, layers, signals, steps
 from candlemill.warehouse import Warehouse
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.faults import part_files
 from tests.markets import bar, day, write_market
 
 TICKERS = [f"T{number}" for number in range(64)]
@@ -110,3 +113,13 @@ def test_the_combined_dataset_has_a_part_per_task_however_many_the_companies(
     assert_matches_sql(job(session, market, str(tmp_path)), market, plain_sql(job))
 
     assert 0 < len(list(tmp_path.glob("combined/*.csv.gz"))) <= series.tasks_for(spark, 0)
+
+
+def codecs_in(folder: Path) -> set[str]:
+    footers = [pq.read_metadata(file) for file in part_files(folder)]
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+
+def test_bronze_is_written_by_several_tasks_and_compactly(large, market, tmp_path):
+    assert_shared_out(layers.bronze_table(large, market, str(tmp_path)), F.input_file_name)
+    assert codecs_in(tmp_path / "bronze") == {"ZSTD"}
