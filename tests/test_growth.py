@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from candlemill.datasets import Datasets
 from candlemill.functions import series
 from candlemill.plain_sql import plain_sql
-from candlemill.plans import extract, layers, signals, steps
+from candlemill.plans import extract, layers, refresh, signals, steps
+from candlemill.sources import folders
 from candlemill.warehouse import Warehouse
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.faults import part_files
@@ -123,3 +124,10 @@ def codecs_in(folder: Path) -> set[str]:
 def test_bronze_is_written_by_several_tasks_and_compactly(large, market, tmp_path):
     assert_shared_out(layers.bronze_table(large, market, str(tmp_path)), F.input_file_name)
     assert codecs_in(tmp_path / "bronze") == {"ZSTD"}
+
+
+def test_a_full_refresh_keeps_no_scratch_copy(large, market, tmp_path, monkeypatch):
+    monkeypatch.delattr(folders, "scratch_folder")
+
+    assert refresh.full_refresh(large, market, str(tmp_path)).count() == 11
+    assert_shared_out(large.read.parquet(f"{tmp_path}/silver"), F.input_file_name)
