@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.functions.series import in_date_order, so_far
+from candlemill.functions.series import by_series, in_date_order, so_far
+from candlemill.operators import day_sets
 from candlemill.operators.bars import dated, with_finite_prices
 from candlemill.operators.listing import of_tickers
 from candlemill.schemas import BAR_KEY, BAR_VALUES, RAW_VALUES
@@ -141,7 +142,10 @@ class BarStore:
         self._views: dict[str, KeyedTable] = {}
 
     def seed(self, downloads: DataFrame) -> None:
-        """Start from the latest downloads, unless the store holds bars already."""
+        """Start from the latest downloads, unless the store holds bars already.
+
+        They are stored as they lie. Partitioned by ticker, they make files of few buckets each.
+        """
         history = downloads.selectExpr(
             "*", "null AS update_id", "true AS downloaded", "null AS first_version"
         )
@@ -173,6 +177,8 @@ class BarStore:
             .select(*BAR_KEY, "winner.*", "downloaded", "first_version")
         )
         wanted = changes if tickers is None else of_tickers(changes, tickers)
+        if version is None:
+            wanted = by_series(wanted, updates.count())
         self._write(wanted, (version or HISTORY_VERSION) + 1)
 
     def read(self) -> DataFrame:
@@ -214,10 +220,14 @@ class BarStore:
         return self.read_view(view)
 
     def _stored_versions_of(self, updates: DataFrame) -> DataFrame:
-        named, on_dates = updates.select(*BAR_KEY).distinct(), _on_dates_of(updates)
-        return self._bars.read_versioned(
-            lambda bars: bars.where(on_dates).join(named, BAR_KEY, "left_semi")
-        )
+        on_dates, are_few = _on_dates_of(updates), day_sets.can_broadcast(updates, "ticker")
+
+        def named(bars: DataFrame) -> DataFrame:
+            if are_few:
+                return day_sets.match_days(bars, updates, "ticker", "left_semi")
+            return bars.join(updates.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi")
+
+        return self._bars.read_versioned(lambda bars: named(bars.where(on_dates)))
 
     def _table_of(self, view: View) -> KeyedTable:
         if view.name not in self._views:

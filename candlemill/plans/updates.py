@@ -35,7 +35,7 @@ def bars_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     warehouse = Warehouse(spark, job_folder(spark, output_dir, "bars_upsert"))
     pin_input(warehouse.folder, data, "price_bars")
     bars = BarStore(spark, warehouse.folder)
-    bars.seed(data.downloads)
+    bars.seed(data.histories)
     warehouse.store("quarantine", unplaceable(data.bar_updates).distinct())
     bars.merge(data.bar_updates)
     outcome = (

@@ -17,9 +17,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from candlemill.operators import day_sets
 from candlemill.schemas import conform
 from candlemill.sources import folders
-from candlemill.sources.stored import COMPLETE, read_parts
+from candlemill.sources.stored import COMPACT_CODEC, COMPLETE, read_parts
 
 # Of the folders of one version, each kind sorts after the kind that it replaces.
 _CHANGE, _FOLDED, _FULL = "change", "folded", "full"
@@ -40,7 +41,8 @@ class KeyedTable:
     """A stored table with one row per non-null key, written in numbered versions.
 
     Each file is sorted by the column ``order``, if given. With a ``layout``, the full copy has a
-    subfolder per value of its first column, and each file there holds a range of the others.
+    subfolder per value of its first column. The first copy is written as its rows are partitioned;
+    once it is rewritten, each file there holds a range of the other columns.
     """
 
     def __init__(
@@ -61,11 +63,16 @@ class KeyedTable:
         self._layout = list(layout)
         self._compact_after = compact_after
         self._live = _live_among(self._folders())
+        self._can_broadcast: dict[tuple[str, ...], bool] = {}
 
     def version(self) -> int | None:
         """The number of the latest complete write; None before the first."""
         return _version_of(self._live[-1]) if self._live else None
 
+    def stored_rows(self) -> int:
+        """How many rows a read goes through, replaced ones included."""
+        return sum(self._read(names).count() for names in (self._live[:1], self._live[1:]) if names)
+
     def upsert(self, rows: DataFrame, version: int, withdraw: Column | None = None) -> None:
         """Insert or replace ``rows``, one per key, and remove those for which ``withdraw`` holds.
 
@@ -109,7 +116,9 @@ class KeyedTable:
         if self._read(changes).count() < _REWRITE_SHARE * self._read([copy]).count():
             self._write(self._merged(changes), version, _FOLDED)
         else:
-            self._write(self._merged([copy, *changes]), version, _FULL)
+            rows = self._merged([copy, *changes])
+            arranged = rows.repartitionByRange(*self._layout) if self._layout else rows
+            self._write(arranged, version, _FULL)
 
     def _merged(self, names: list[str], narrow: Narrowing = _everything) -> DataFrame:
         """The newest row of each key in some folders, even if it is a withdrawal."""
@@ -119,8 +128,20 @@ class KeyedTable:
             return copy
         changes = narrow(self._read(changed))
         latest = changes if len(changed) == 1 else self._latest_per_key(changes)
+        if len(changed) == len(names):
+            return latest
+        if self._has_few_days(changed):
+            return latest.unionByName(day_sets.match_days(copy, changes, self._key[0], "left_anti"))
         return latest.unionByName(copy.join(changes, self._key, "left_anti"))
 
+    def _has_few_days(self, changed: list[str]) -> bool:
+        """Whether the keys are dates of series, and those in some folders can be broadcast."""
+        if self._key[1:] != ["trade_date"]:
+            return False
+        if (names := tuple(changed)) not in self._can_broadcast:
+            self._can_broadcast = {names: day_sets.can_broadcast(self._read(changed), self._key[0])}
+        return self._can_broadcast[names]
+
     def _latest_per_key(self, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self._key).orderBy(F.desc("version"))
         numbered = changes.withColumn("_age", F.row_number().over(newest_first))
@@ -137,11 +158,10 @@ class KeyedTable:
         name = f"{version:08d}-{kind}"
         kept = conform(rows.where("NOT withdrawn") if kind == _FULL else rows, self._stored_schema)
         subfolders = self._layout[:1] if kind == _FULL else []
-        if subfolders:
-            kept = kept.repartitionByRange(*self._layout)
         if self._order:
             kept = kept.sortWithinPartitions(*subfolders, self._order)
-        kept.write.mode("overwrite").partitionBy(subfolders).parquet(f"{self._path}/{name}")
+        writer = kept.write.mode("overwrite").partitionBy(subfolders)
+        writer.parquet(f"{self._path}/{name}", compression=COMPACT_CODEC)
         folders.mark(self._spark, f"{self._path}/{name}", COMPLETE)
         self._live = _live_among([*self._live, name])
 

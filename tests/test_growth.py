@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from candlemill.datasets import Datasets
 from candlemill.functions import series
+from candlemill.operators import day_sets
 from candlemill.plain_sql import plain_sql
-from candlemill.plans import extract, layers, refresh, signals, steps
+from candlemill.plans import extract, layers, refresh, signals, steps, updates
 from candlemill.sources import folders
+from candlemill.sources.keyed_table import KeyedTable
 from candlemill.warehouse import Warehouse
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.faults import part_files
@@ -131,3 +133,27 @@ def test_a_full_refresh_keeps_no_scratch_copy(large, market, tmp_path, monkeypat
 
     assert refresh.full_refresh(large, market, str(tmp_path)).count() == 11
     assert_shared_out(large.read.parquet(f"{tmp_path}/silver"), F.input_file_name)
+
+
+def test_changes_are_applied_without_shuffling_the_stored_bars(large, market, steps_above):
+    above = steps_above(updates.bars_upsert(large, market), "bars/00000000-full")
+
+    assert "BroadcastHashJoin" in above
+    assert "Exchange" not in above
+
+
+@pytest.mark.parametrize("most_rows", [0, 2, 100], ids=["shuffled", "few series", "few rows"])
+def test_changes_replace_exactly_their_own_days(spark, tmp_path, monkeypatch, most_rows):
+    monkeypatch.setattr(day_sets, "MAX_BROADCAST_ROWS", most_rows)
+    schema = "name string, trade_date date, id bigint"
+    days = spark.range(-130, 130).selectExpr("date_from_unix_date(int(id)) AS trade_date", "id")
+    rows = days.withColumn("name", F.explode(F.lit(["a", "b"])))
+    changed = [-65, -64, -1, 0, 63, 64]
+    table = KeyedTable(spark, str(tmp_path), schema, ["name", "trade_date"])
+
+    table.upsert(rows, version=0)
+    table.upsert(rows.where((rows.name == "a") & rows.id.isin(changed)), version=1)
+
+    assert sorted(rows_of(table.read_versioned().drop("trade_date"))) == [
+        (name, n, int(name == "a" and n in changed)) for name in "ab" for n in range(-130, 130)
+    ]
