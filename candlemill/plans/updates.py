@@ -90,7 +90,7 @@ def _refreshed(data: Datasets, folder: str, view: View) -> DataFrame:
     """Store a view of the study's bars, and revise it for the feed."""
     pin_input(folder, data, "price_bars", "universe", "companies")
     bars = BarStore(data.spark, folder)
-    bars.seed(data.study_downloads)
+    bars.seed(data.study_histories)
     bars.refresh(view)
     Warehouse(data.spark, folder).store("quarantine", unplaceable(data.bar_updates).distinct())
     bars.merge(data.bar_updates.where(data.period.covers()), data.study_tickers)

@@ -157,3 +157,10 @@ def test_changes_replace_exactly_their_own_days(spark, tmp_path, monkeypatch, mo
     assert sorted(rows_of(table.read_versioned().drop("trade_date"))) == [
         (name, n, int(name == "a" and n in changed)) for name in "ab" for n in range(-130, 130)
     ]
+
+
+def test_the_starting_bars_are_stored_by_the_tasks_that_picked_them(large, market, tmp_path):
+    updates.market_daily_avg_refresh(large, market, str(tmp_path))
+
+    stored = large.read.parquet(f"{tmp_path}/market_daily_avg_refresh/bars/00000000-full")
+    assert_shared_out(stored, F.input_file_name)
