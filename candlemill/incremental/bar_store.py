@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.series import by_series, in_date_order, so_far
 from candlemill.operators import day_sets
 from candlemill.operators.bars import dated, with_finite_prices
+from candlemill.operators.groups import broadcast_if_small
 from candlemill.operators.listing import of_tickers
 from candlemill.schemas import BAR_KEY, BAR_VALUES, RAW_VALUES
 from candlemill.sources.keyed_table import KeyedTable
@@ -66,7 +67,8 @@ class BarChanges:
         their own frames are incomplete, so their results must be discarded.
         """
         if self.changed is None:
-            return self.table.read_versioned().withColumn("affected", F.lit(True))
+            bars = by_series(self.table.read_versioned(), self.table.stored_rows())
+            return bars.withColumn("affected", F.lit(True))
         bars = self._from_first_frames(frame_rows)
         history = in_date_order(bars)
         changes = F.count_if(F.col("version") >= F.col("first_change")).over(so_far(history))
@@ -90,22 +92,28 @@ class BarChanges:
             F.min("trade_date").alias("changed_from"),
             F.date_sub(F.min("trade_date"), 2 * frame_rows).alias("lead_in"),
         )
-        lead_ins = self._bars_from("lead_in", firsts).where("trade_date <= changed_from")
+        from_lead_ins = self._bars_from("lead_in", materialized(firsts))
+        lead_ins = from_lead_ins.where("trade_date <= changed_from")
         counted = lead_ins.groupBy(*firsts.columns).count().join(self.first_dates(), "ticker")
         start = f"if(count >= {frame_rows}, lead_in, first_date) AS start"
-        return self._bars_from("start", counted.selectExpr("ticker", "first_change", start))
+        starts = materialized(counted.selectExpr("ticker", "first_change", start))
+        return by_series(self._bars_from("start", starts), self._rows_from(starts))
 
-    def _bars_from(self, start: str, per_ticker: DataFrame) -> DataFrame:
+    def _rows_from(self, starts: DataFrame) -> int:
+        """Roughly how many bars some tickers have from their ``start`` on: one a day at most."""
+        (days,) = starts.selectExpr("sum(greatest(datediff(current_date(), start), 1))").first()
+        return min(days or 0, self.table.stored_rows())
+
+    def _bars_from(self, start: str, starts: DataFrame) -> DataFrame:
         """Each ticker's bars from the date in its column ``start`` on, with its other columns."""
-        # Written down, the table has a known size, and Spark broadcasts it if it is small.
-        starts = materialized(per_ticker)
         nearby = _from_dates_of(starts, start)
-        renamed = starts.withColumnRenamed("ticker", "changed_ticker")
+        per_ticker = broadcast_if_small(starts, starts.count())
+        renamed = per_ticker.withColumnRenamed("ticker", "changed_ticker")
         wanted = F.expr(f"ticker = changed_ticker AND trade_date >= {start}")
         bars = self.table.read_versioned(
             lambda rows: rows.where(nearby).join(renamed, wanted, "left_semi")
         )
-        return bars.join(starts, "ticker")
+        return bars.join(per_ticker, "ticker")
 
 
 @dataclass(frozen=True)

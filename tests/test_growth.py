@@ -164,3 +164,14 @@ def test_the_starting_bars_are_stored_by_the_tasks_that_picked_them(large, marke
 
     stored = large.read.parquet(f"{tmp_path}/market_daily_avg_refresh/bars/00000000-full")
     assert_shared_out(stored, F.input_file_name)
+
+
+def test_silver_is_revised_by_several_tasks_and_read_unshuffled(
+    large, market, tmp_path, steps_above
+):
+    silver = updates.silver_incremental_refresh(large, market, str(tmp_path))
+
+    assert "Exchange" not in steps_above(silver, "silver/00000000-full")
+    for version in ("00000000-full", "00000001-change"):
+        written = large.read.parquet(f"{tmp_path}/silver_incremental_refresh/silver/{version}")
+        assert_shared_out(written, F.input_file_name)
