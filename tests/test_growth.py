@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from candlemill.datasets import Datasets
 from candlemill.functions import series
-from candlemill.operators import day_sets
+from candlemill.operators import day_sets, reports
 from candlemill.plain_sql import plain_sql
 from candlemill.plans import extract, layers, refresh, signals, steps, updates
 from candlemill.sources import folders
@@ -175,3 +175,11 @@ def test_silver_is_revised_by_several_tasks_and_read_unshuffled(
     for version in ("00000000-full", "00000001-change"):
         written = large.read.parquet(f"{tmp_path}/silver_incremental_refresh/silver/{version}")
         assert_shared_out(written, F.input_file_name)
+
+
+def test_the_band_series_is_not_bound_to_the_sessions_partitions(large, market):
+    silver = layers.silver_table(large, market)
+
+    wanted = reports.standard_reports(silver, reports.company_summaries(silver))
+
+    assert_shared_out(wanted["company_band_series"])
