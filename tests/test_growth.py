@@ -106,6 +106,17 @@ def test_a_rerun_swaps_single_files_and_leaves_the_folders(spark, market, tmp_pa
     assert unchanged == [True, True, False]
 
 
+def test_tickers_of_one_company_share_its_file(large, tmp_path):
+    tickers = [f"{name}{marker}" for name in TICKERS[:8] for marker in ("", ".BO")]
+    history = [bar(ticker, day(n), 1.0, 2.0) for n, ticker in enumerate(tickers)]
+    data_dir = write_market(tmp_path, universe=[(t,) for t in tickers], price_bars=history)
+
+    written = steps.company_csv_write(large, data_dir, str(tmp_path))
+
+    assert rows_of(written.select("row_count")) == [(2,)] * 8
+    assert len(list(tmp_path.glob("company_files/*/*"))) == 8
+
+
 def test_the_combined_dataset_has_a_part_per_task_however_many_the_companies(
     spark, market, tmp_path
 ):
