@@ -1,6 +1,7 @@
 """A Spark session for running the jobs on their own. The jobs work in any other session too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,8 @@ _INPUT_BYTES_PER_PARTITION = 64 * 2**20
 # More partitions than this cost more in bookkeeping than they save in spilling.
 _MAX_PARTITIONS = 200_000
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -41,6 +44,23 @@ def fit_to_input(spark: SparkSession, input_bytes: int) -> None:
             spark.conf.set(name, tasks)
 
 
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """List files in a few tasks during a block, unless somebody has chosen how many.
+
+    By default Spark starts a task per path, each of which sends kilobytes back to the driver.
+    """
+    if spark.conf.get(LISTING_TASKS, None) is not None:
+        yield
+        return
+    cores = spark.sparkContext.defaultParallelism
+    spark.conf.set(LISTING_TASKS, parallelism(0, cores)[LISTING_TASKS])
+    try:
+        yield
+    finally:
+        spark.conf.unset(LISTING_TASKS)
+
+
 def parallelism(input_bytes: int, cores: int) -> dict[str, int]:
     """How many tasks should shuffle the input, and how many should list a folder per company.
 
@@ -50,5 +70,5 @@ def parallelism(input_bytes: int, cores: int) -> dict[str, int]:
     partitions = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_PARTITIONS)
     return {
         "spark.sql.shuffle.partitions": max(partitions, cores),
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(4 * cores, 32),
+        LISTING_TASKS: max(4 * cores, 32),
     }

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from candlemill.operators import deliveries
 from candlemill.operators.listing import company_files
+from candlemill.session import few_listing_tasks
 from candlemill.sources import delivery_folder
 from candlemill.sources.folders import job_folder
 from candlemill.sources.inputs import InputTables
@@ -27,8 +28,9 @@ def stream_price_files(
     """Load each listed company's file once, and keep a ledger of how its lines fared.
 
     Accepted lines go to ``prices`` and rejected ones to ``quarantine``. A file must be complete
-    when it appears in ``files_dir``, so write it elsewhere and move it in. One whose name starts
-    with ``_`` or ``.`` starts no batch: it is loaded with the next one, or when the run ends.
+    when it appears in ``files_dir``, so write it elsewhere and move it in. One that is empty, or
+    whose name starts with ``_`` or ``.``, is not announced. It is loaded when the run ends, or with
+    the next batch of a stream that keeps running.
     """
     listed = company_files(InputTables(spark, data_dir).universe)
     folder = job_folder(spark, output_dir, "stream_price_files")
@@ -36,9 +38,15 @@ def stream_price_files(
     quarantine = BatchLog(spark, f"{folder}/quarantine", deliveries.REJECTED_LINES)
     ledger = KeyedTable(spark, f"{folder}/ledger", _LEDGER, ["file_name"])
 
-    def load(arrivals: DataFrame) -> None:
-        awaited = listed.join(ledger.read(), "file_name", "left_anti")
-        files = materialized(_landed(awaited, arrivals, files_dir))
+    def load(arrivals: DataFrame, only_announced: bool) -> None:
+        announced = materialized(arrivals.distinct())
+
+        def in_question(rows: DataFrame) -> DataFrame:
+            """Joined whole, the growing ledger would be broadcast anew for every batch."""
+            return rows.join(announced, "file_name", "left_semi") if only_announced else rows
+
+        awaited = in_question(listed).join(ledger.read(in_question), "file_name", "left_anti")
+        files = materialized(_landed(awaited, announced, files_dir))
         if files.isEmpty():
             return
         # The ledger is written last, so a load that stops is redone under the same number.
@@ -50,14 +58,15 @@ def stream_price_files(
         ledger.upsert(deliveries.line_counts(checked, files), number)
 
     stream = delivery_folder.stream_arrivals(spark, files_dir, pace.files_per_batch)
-    run_stream(stream, folder, pace, lambda arrivals, _: load(arrivals))
-    load(arrivals=empty_table(spark, "file_name string"))
+    with few_listing_tasks(spark):
+        run_stream(stream, folder, pace, lambda arrivals, _: load(arrivals, not pace.interval))
+    load(empty_table(spark, "file_name string"), only_announced=False)
     return ledger.read()
 
 
 def _landed(awaited: DataFrame, arrivals: DataFrame, files_dir: str) -> DataFrame:
     """The awaited files that are there, but for those that a later batch will announce."""
-    announced = arrivals.distinct().withColumn("is_announced", F.lit(True))
+    announced = arrivals.withColumn("is_announced", F.lit(True))
     present = delivery_folder.with_size(awaited, files_dir).where("size IS NOT NULL")
     is_due = F.col("is_announced") | delivery_folder.arrives_unannounced()
     return present.join(announced, "file_name", "left").where(is_due).drop("is_announced")

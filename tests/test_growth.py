@@ -13,8 +13,11 @@ from candlemill.functions import series
 from candlemill.operators import day_sets, reports
 from candlemill.plain_sql import plain_sql
 from candlemill.plans import extract, layers, refresh, signals, steps, updates
-from candlemill.sources import folders
+from candlemill.session import LISTING_TASKS
+from candlemill.sources import delivery_folder, folders
 from candlemill.sources.keyed_table import KeyedTable
+from candlemill.streaming import files
+from candlemill.streaming.runner import Pace
 from candlemill.warehouse import Warehouse
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.faults import part_files
@@ -194,3 +197,37 @@ def test_the_band_series_is_not_bound_to_the_sessions_partitions(large, market):
     wanted = reports.standard_reports(silver, reports.company_summaries(silver))
 
     assert_shared_out(wanted["company_band_series"])
+
+
+def test_a_batch_looks_only_for_its_own_files(spark, market, tmp_path, monkeypatch):
+    for ticker in TICKERS[:2]:
+        (tmp_path / f"{ticker}_data.csv").write_text("Date\n2024-01-01\n")
+    with_size, looked_for = delivery_folder.with_size, []
+
+    def counting(names: DataFrame, folder: str) -> DataFrame:
+        looked_for.append(names.count())
+        return with_size(names, folder)
+
+    monkeypatch.setattr(delivery_folder, "with_size", counting)
+
+    ledger = files.stream_price_files(spark, market, str(tmp_path), pace=Pace(files_per_batch=1))
+
+    assert ledger.count() == 2
+    assert looked_for == [1, 1, len(TICKERS) - 2]
+
+
+def test_a_batch_does_not_start_a_task_per_file(spark, market, tmp_path):
+    session, tracker = spark.newSession(), spark.sparkContext.statusTracker()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    file_count = 40 * spark.sparkContext.defaultParallelism
+    for number in range(file_count):
+        (tmp_path / f"T{number}_data.csv").write_text("Date\n2024-01-01\n")
+    session.range(1).collect()
+    first_job = max(tracker.getJobIdsForGroup())
+
+    assert files.stream_price_files(session, market, str(tmp_path)).count() == len(TICKERS)
+
+    jobs = filter(None, map(tracker.getJobInfo, range(first_job, max(tracker.getJobIdsForGroup()))))
+    stages = filter(None, [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds])
+    assert max(stage.numCompletedTasks for stage in stages) < file_count
+    assert session.conf.get(LISTING_TASKS, None) is None
