@@ -120,6 +120,22 @@ def test_tickers_of_one_company_share_its_file(large, tmp_path):
     assert len(list(tmp_path.glob("company_files/*/*"))) == 8
 
 
+def test_only_the_staged_companies_files_are_looked_at(spark, market, tmp_path):
+    steps.company_csv_write(spark, market, str(tmp_path))
+    (tmp_path / "company_files" / "stray=1").mkdir()
+    (tmp_path / "company_files" / "stray=1" / "part-0.csv").write_text("made up for the test")
+
+    assert steps.company_csv_read(spark, market, str(tmp_path)).count() == len(TICKERS) * DAYS
+
+    (file,) = part_files(tmp_path / "company_files" / "company=T0")
+    sound = file.read_text()
+    # The damage is made up for the test.
+    for old, new, complaint in [("Open,High", "High,Open", "header"), ("-01-", "-13-", "date")]:
+        file.write_text(sound.replace(old, new))
+        with pytest.raises(Exception, match=complaint):
+            steps.company_csv_read(spark, market, str(tmp_path)).collect()
+
+
 def test_the_combined_dataset_has_a_part_per_task_however_many_the_companies(
     spark, market, tmp_path
 ):
