@@ -14,7 +14,7 @@ from candlemill.operators import day_sets, reports
 from candlemill.plain_sql import plain_sql
 from candlemill.plans import extract, layers, refresh, signals, steps, updates
 from candlemill.session import LISTING_TASKS
-from candlemill.sources import delivery_folder, folders
+from candlemill.sources import delivery_folder, folders, staging
 from candlemill.sources.keyed_table import KeyedTable
 from candlemill.streaming import files
 from candlemill.streaming.runner import Pace
@@ -136,6 +136,23 @@ def test_only_the_staged_companies_files_are_looked_at(spark, market, tmp_path):
             steps.company_csv_read(spark, market, str(tmp_path)).collect()
 
 
+def test_files_are_opened_by_name_and_still_serve_as_a_partitioned_table(spark, tmp_path):
+    tickers = ["007.BO", ".BO", "A/B", "..", "50%: [x]=*?", "É 😀", "a\\b"]
+    data_dir = write_market(
+        tmp_path,
+        universe=[(ticker,) for ticker in tickers],
+        companies=[(ticker, ' "Big",\nOil ', 10**9) for ticker in tickers],
+        price_bars=[bar(t, day(n), None, c) for t in tickers for n, c in enumerate([0.1, 1e300])],
+    )
+
+    staged = extract.extract_company_files(spark, data_dir, str(tmp_path))
+
+    assert not [name for name in staged.inputFiles() if name.endswith(".csv")]
+    table = staging.read_company_files(spark, f"{tmp_path}/company_files")
+    for other in (table, Datasets(spark, data_dir).staged):
+        assert_same_rows(rows_of(staged), rows_of(other.select(*staged.columns)))
+
+
 def test_the_combined_dataset_has_a_part_per_task_however_many_the_companies(
     spark, market, tmp_path
 ):
