@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from candlemill.datasets import Datasets
 from candlemill.functions import series
+from candlemill.incremental import views
+from candlemill.incremental.bar_store import BarStore
 from candlemill.operators import day_sets, reports
 from candlemill.plain_sql import plain_sql
 from candlemill.plans import extract, layers, refresh, signals, steps, updates
 from candlemill.session import LISTING_TASKS
 from candlemill.sources import delivery_folder, folders, staging
 from candlemill.sources.keyed_table import KeyedTable
-from candlemill.streaming import files
+from candlemill.streaming import bars, files
 from candlemill.streaming.runner import Pace
 from candlemill.warehouse import Warehouse
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
@@ -232,6 +234,13 @@ def test_the_band_series_is_not_bound_to_the_sessions_partitions(large, market):
     assert_shared_out(wanted["company_band_series"])
 
 
+def test_streamed_indicators_are_revised_by_several_tasks(large, market, tmp_path):
+    bars.stream_rolling_indicators(large, market, str(tmp_path))
+
+    store = BarStore(large, f"{tmp_path}/stream_rolling_indicators")
+    assert_shared_out(store.read_view(views.feed_indicators()), F.input_file_name)
+
+
 def test_a_batch_looks_only_for_its_own_files(spark, market, tmp_path, monkeypatch):
     for ticker in TICKERS[:2]:
         (tmp_path / f"{ticker}_data.csv").write_text("Date\n2024-01-01\n")
