@@ -241,6 +241,10 @@ def test_streamed_indicators_are_revised_by_several_tasks(large, market, tmp_pat
     assert_shared_out(store.read_view(views.feed_indicators()), F.input_file_name)
 
 
+def test_streamed_alerts_are_revised_by_several_tasks(large, market):
+    assert_shared_out(bars.stream_band_alerts(large, market), F.input_file_name)
+
+
 def test_a_batch_looks_only_for_its_own_files(spark, market, tmp_path, monkeypatch):
     for ticker in TICKERS[:2]:
         (tmp_path / f"{ticker}_data.csv").write_text("Date\n2024-01-01\n")
