@@ -1,5 +1,6 @@
 """Work and storage keep in step with the input. Tickers and prices are made up for the tests."""
 
+import gzip
 import re
 from pathlib import Path
 
@@ -167,6 +168,15 @@ def test_the_combined_dataset_has_a_part_per_task_however_many_the_companies(
     assert 0 < len(list(tmp_path.glob("combined/*.csv.gz"))) <= series.tasks_for(spark, 0)
 
 
+def test_the_combined_dataset_is_compressed_and_keeps_its_header(spark, market, tmp_path):
+    assert steps.combined_csv_write(spark, market, str(tmp_path)).count() == len(TICKERS) * DAYS
+
+    packed = [file.read_bytes() for file in part_files(tmp_path / "combined")]
+    texts = [gzip.decompress(content) for content in packed]
+    assert all(re.match(b"Date,.*,Company\n", text) for text in texts)
+    assert sum(map(len, packed)) < sum(map(len, texts)) / 2
+
+
 def codecs_in(folder: Path) -> set[str]:
     footers = [pq.read_metadata(file) for file in part_files(folder)]
     return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
