@@ -108,7 +108,7 @@ def copied_output(finished, tmp_path):
 def test_a_second_run_redoes_nothing_and_parses_no_file(spark, finished, copied_output):
     data_dir, output = finished[0], copied_output
     before = part_files(output)
-    for file in output.rglob("*.csv"):
+    for file in (*output.rglob("*.csv"), *output.rglob("*.csv.gz")):
         file.write_bytes(b"made unreadable for the test")
 
     assert_same_rows(rows_of(full_refresh(spark, data_dir, str(output))), TOTALS)

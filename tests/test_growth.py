@@ -187,6 +187,11 @@ def test_bronze_is_written_by_several_tasks_and_compactly(large, market, tmp_pat
     assert codecs_in(tmp_path / "bronze") == {"ZSTD"}
 
 
+def test_silver_is_written_by_several_tasks_and_compactly(large, market, tmp_path):
+    assert_shared_out(layers.silver_table(large, market, str(tmp_path)), F.input_file_name)
+    assert codecs_in(tmp_path / "silver") == {"ZSTD"}
+
+
 def test_a_full_refresh_keeps_no_scratch_copy(large, market, tmp_path, monkeypatch):
     monkeypatch.delattr(folders, "scratch_folder")
 
