@@ -68,18 +68,39 @@ def write_by_key(lines: DataFrame, folder: str, key: str, header: str) -> None:
 
 
 def read_by_key(keys: DataFrame, folder: str, schema: StructType) -> DataFrame:
-    """The rows that ``write_by_key`` left for the values of a column, each with its value."""
+    """The rows that ``write_by_key`` left for the values of a column, each with its value.
+
+    Starting a parser takes longer than parsing a short file, so files are parsed a block at a time.
+    """
     (key,) = keys.columns
     uri, subfolder_of = uri_of(keys.sparkSession, folder), _subfolder_names(key)
-    parse = _parser(schema)
+    parse, parse_together = _parser(schema), _joint_parser(schema)
+
+    def rows_in(
+        system: fs.FileSystem, block: list[tuple[pa.Scalar, fs.FileInfo]]
+    ) -> Iterator[pa.RecordBatch]:
+        if len(block) > 1 and (parsed := parse_together(system, [file for _, file in block])):
+            table, counts = parsed
+            tags = [pa.repeat(value, n) for (value, _), n in zip(block, counts, strict=True)]
+            yield from table.append_column(key, pa.concat_arrays(tags)).to_batches()
+            return
+        for value, file in block:
+            for rows in parse(system, file):
+                yield rows.append_column(key, pa.repeat(value, rows.num_rows))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(uri)
+        block, size = [], 0
         for value in (value for batch in batches for value in batch[key]):
             subfolder = f"{root}/{subfolder_of(value.as_py())}"
-            for file in system.get_file_info(fs.FileSelector(subfolder, allow_not_found=True)):
-                for rows in parse(system, file):
-                    yield rows.append_column(key, pa.repeat(value, rows.num_rows))
+            files = system.get_file_info(fs.FileSelector(subfolder, allow_not_found=True))
+            for file in (file for file in files if file.base_name[0] not in "_."):
+                if size + (file.size or 0) > BLOCK_BYTES:
+                    yield from rows_in(system, block)
+                    block, size = [], 0
+                block.append((value, file))
+                size += file.size or 0
+        yield from rows_in(system, block)
 
     return keys.mapInArrow(read, StructType(list(schema)).add(key, "string"))
 
@@ -96,7 +117,12 @@ def read_named(files: DataFrame, folder: str, schema: StructType) -> DataFrame:
     return files.mapInArrow(read, schema)
 
 
-# The next two hand out closures, which reach the executors without this package being there.
+def _conversion(schema: StructType) -> csv.ConvertOptions:
+    columns = to_arrow_schema(schema)
+    return csv.ConvertOptions(column_types=columns, null_values=[""], strings_can_be_null=True)
+
+
+# The next three hand out closures, which reach the executors without this package being there.
 def _subfolder_names(key: str) -> Callable[[str], str]:
     """Names subfolders as ``partitionBy`` does, so that any reader of such tables finds the key."""
 
@@ -110,7 +136,7 @@ def _subfolder_names(key: str) -> Callable[[str], str]:
 
 def _parser(schema: StructType) -> Callable[[fs.FileSystem, fs.FileInfo], Iterator[pa.RecordBatch]]:
     """Parses a file block by block, unless it is hidden or empty. Any damage is an error."""
-    columns = to_arrow_schema(schema)
+    names, conversion = schema.names, _conversion(schema)
 
     def parse(system: fs.FileSystem, file: fs.FileInfo) -> Iterator[pa.RecordBatch]:
         if file.base_name[0] in "_." or file.size == 0:
@@ -120,12 +146,39 @@ def _parser(schema: StructType) -> Callable[[fs.FileSystem, fs.FileInfo], Iterat
                 stream,
                 csv.ReadOptions(use_threads=False, block_size=BLOCK_BYTES),
                 csv.ParseOptions(newlines_in_values=True),
-                csv.ConvertOptions(
-                    column_types=columns, null_values=[""], strings_can_be_null=True
-                ),
+                conversion,
             )
-            if blocks.schema.names != columns.names:
+            if blocks.schema.names != names:
                 raise ValueError(f"{file.path} has the header {','.join(blocks.schema.names)}")
             yield from blocks
 
     return parse
+
+
+def _joint_parser(
+    schema: StructType,
+) -> Callable[[fs.FileSystem, list[fs.FileInfo]], tuple[pa.Table, list[int]] | None]:
+    """Parses small files as one text, and says how many of the rows each of them holds.
+
+    That takes the usual header and exactly one sound row per line. For other files it gives None.
+    """
+    names, conversion = schema.names, _conversion(schema)
+    header = f"{','.join(names)}\n".encode()
+
+    def parse(system: fs.FileSystem, files: list[fs.FileInfo]) -> tuple[pa.Table, list[int]] | None:
+        bodies = []
+        for file in files:
+            with system.open_input_file(file.path) as stream:
+                text = stream.read()
+            if not text.startswith(header) or not text.endswith(b"\n") or b"\r" in text:
+                return None
+            bodies.append(text[len(header) :])
+        reading = csv.ReadOptions(use_threads=False, block_size=BLOCK_BYTES, column_names=names)
+        try:
+            table = csv.read_csv(pa.BufferReader(b"".join(bodies)), reading, None, conversion)
+        except pa.ArrowInvalid:
+            return None
+        counts = [body.count(b"\n") for body in bodies]
+        return (table, counts) if table.num_rows == sum(counts) else None
+
+    return parse

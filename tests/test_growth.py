@@ -4,10 +4,12 @@ import gzip
 import re
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from candlemill.datasets import Datasets
 from candlemill.functions import series
@@ -17,7 +19,7 @@ from candlemill.operators import day_sets, reports
 from candlemill.plain_sql import plain_sql
 from candlemill.plans import extract, layers, refresh, signals, steps, updates
 from candlemill.session import LISTING_TASKS
-from candlemill.sources import delivery_folder, folders, staging
+from candlemill.sources import csv_files, delivery_folder, folders, staging
 from candlemill.sources.keyed_table import KeyedTable
 from candlemill.streaming import bars, files
 from candlemill.streaming.runner import Pace
@@ -139,6 +141,31 @@ def test_only_the_staged_companies_files_are_looked_at(spark, market, tmp_path):
             steps.company_csv_read(spark, market, str(tmp_path)).collect()
 
 
+@pytest.fixture
+def batches_read(spark, tmp_path):
+    def of_files(texts: list[str]) -> list[pa.RecordBatch]:
+        """What one task hands to Spark for some files, each keyed by its position."""
+        names = [str(number) for number in range(len(texts))]
+        for name, text in zip(names, texts, strict=True):
+            (tmp_path / f"k={name}").mkdir()
+            (tmp_path / f"k={name}" / "part-0.csv").write_bytes(text.encode())
+        keys = spark.range(0).selectExpr("string(id) AS k")
+        keys.mapInArrow = lambda task, _: list(task([pa.record_batch({"k": names})]))
+        return csv_files.read_by_key(keys, str(tmp_path), StructType.fromDDL("n int, t string"))
+
+    return of_files
+
+
+def test_small_files_are_parsed_together_in_blocks_of_bounded_size(batches_read, monkeypatch):
+    text = "n,t\n1,a\n2,b\n"
+    monkeypatch.setattr(csv_files, "BLOCK_BYTES", 40 * len(text))
+
+    batches = batches_read([text] * 100)
+
+    assert [batch.num_rows for batch in batches] == [80, 80, 40]
+    assert pa.Table.from_batches(batches)["k"].to_pylist() == [str(n // 2) for n in range(200)]
+
+
 def test_files_are_opened_by_name_and_still_serve_as_a_partitioned_table(spark, tmp_path):
     tickers = ["007.BO", ".BO", "A/B", "..", "50%: [x]=*?", "É 😀", "a\\b"]
     data_dir = write_market(
