@@ -166,6 +166,26 @@ def test_small_files_are_parsed_together_in_blocks_of_bounded_size(batches_read,
     assert pa.Table.from_batches(batches)["k"].to_pylist() == [str(n // 2) for n in range(200)]
 
 
+@pytest.mark.parametrize(
+    ("text", "held"),
+    [
+        ("", []),
+        ("n,t\n", []),
+        ("n,t\n1,x", ["x"]),
+        ("n,t\n\n1,x\n", ["x"]),
+        ('n,t\n1,"x\n2,y"\n', ["x\n2,y"]),
+        ("n,t\n1,x\r2,y\n\n", ["x", "y"]),
+        ('"n","t"\n1,x\n', ["x"]),
+    ],
+)
+def test_an_odd_file_shifts_no_row_to_its_neighbours(batches_read, text, held):
+    """The odd files are made up for the test."""
+    table = pa.Table.from_batches(batches_read(["n,t\n1,a\n", text, "n,t\n1,b\n2,c\n"]))
+
+    found = [(row["k"], row["t"]) for row in table.to_pylist()]
+    assert found == [("0", "a"), *[("1", value) for value in held], ("2", "b"), ("2", "c")]
+
+
 def test_files_are_opened_by_name_and_still_serve_as_a_partitioned_table(spark, tmp_path):
     tickers = ["007.BO", ".BO", "A/B", "..", "50%: [x]=*?", "É 😀", "a\\b"]
     data_dir = write_market(
