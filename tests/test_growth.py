@@ -114,6 +114,17 @@ def test_a_rerun_swaps_single_files_and_leaves_the_folders(spark, market, tmp_pa
     assert unchanged == [True, True, False]
 
 
+def test_extracted_bars_are_sorted_once_on_the_way_to_their_files(
+    large, market, steps_above, monkeypatch
+):
+    written = []
+    monkeypatch.setattr(csv_files, "write_by_key", lambda rows, *_: written.append(rows))
+
+    extract.extract_company_files(large, market)
+
+    assert steps_above(*written, "price_bars.parquet").count("Sort") == 1
+
+
 def test_tickers_of_one_company_share_its_file(large, tmp_path):
     tickers = [f"{name}{marker}" for name in TICKERS[:8] for marker in ("", ".BO")]
     history = [bar(ticker, day(n), 1.0, 2.0) for n, ticker in enumerate(tickers)]
