@@ -35,6 +35,20 @@ def test_typed_columns_are_printed_as_standard_csv_across_batches(spark, tmp_pat
     assert file.read_bytes().decode() == "x,n,t,y\n" + "".join(f"{line}\n" for _, line in cases)
 
 
+def test_dates_are_printed_as_spark_spells_them(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    years = [2024, None, 1000, 9999, 10_000, None, 999, 0, -1, -40_000, 5_000_000]
+    rows = session.createDataFrame([("A", year) for year in years], "k string, year int")
+    rows = rows.selectExpr("k", "make_date(year, 12, 31) AS day").coalesce(1)
+
+    csv_files.write_by_key(rows, str(tmp_path), "k", "day")
+
+    (file,) = part_files(tmp_path / "k=A")
+    spelled = [text or "" for (text,) in rows.selectExpr("string(day)").collect()]
+    assert file.read_text().splitlines() == ["day", *spelled]
+
+
 def test_any_double_and_any_year_read_back_exactly(spark, tmp_path):
     closes = np.frombuffer(np.random.default_rng(0).bytes(8 * 5000)).tolist()
     closes += [5e-324, 1.7976931348623157e308, 2.0**53, 1e10, 1e10 - 1, -0.0, math.nan, -math.inf]

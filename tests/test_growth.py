@@ -125,6 +125,17 @@ def test_extracted_bars_are_sorted_once_on_the_way_to_their_files(
     assert steps_above(*written, "price_bars.parquet").count("Sort") == 1
 
 
+def test_extracted_bars_pass_one_shuffle_and_one_window(large, market, steps_above, monkeypatch):
+    written = []
+    monkeypatch.setattr(csv_files, "write_by_key", lambda rows, *_: written.append(rows))
+
+    extract.extract_rerun(large, market)
+
+    paths = [steps_above(rows, "price_bars.parquet") for rows in written]
+    assert [path.count("Window") for path in paths] == [1, 1]
+    assert [path[: path.index("Union")].count("Exchange") for path in paths] == [1, 1]
+
+
 def test_tickers_of_one_company_share_its_file(large, tmp_path):
     tickers = [f"{name}{marker}" for name in TICKERS[:8] for marker in ("", ".BO")]
     history = [bar(ticker, day(n), 1.0, 2.0) for n, ticker in enumerate(tickers)]

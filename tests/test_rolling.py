@@ -34,6 +34,29 @@ def test_tiled_frames_equal_sliding_frames(spark, rows):
     np.testing.assert_allclose(result[f"sma_{rows}"], frames.mean(), atol=1e-10)
 
 
+@pytest.mark.parametrize("batch_rows", [7, 252, 10_000])
+def test_frames_in_batches_equal_the_windows_to_the_last_digit(spark, batch_rows):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+    # The faulty closes are made up for the test.
+    bars = series(
+        session,
+        "close_price",
+        A=closes_with_gaps(600),
+        B=[np.nan, None, np.inf, -np.inf, 1e305, *closes_with_gaps(300)],
+        C=[-np.inf, *[None] * 260, 2.0000005],
+        D=np.random.default_rng(0).lognormal(30, 5, size=300),
+        E=[-1e-9],
+    )
+
+    batched = with_long_indicators(bars.repartition(2, "ticker"), in_batches=True)
+
+    windowed = with_long_indicators(bars)
+    texts = [f"string({name})" for name in windowed.columns]
+    assert batched.dtypes == windowed.dtypes
+    assert in_order(batched.selectExpr(*texts)).equals(in_order(windowed.selectExpr(*texts)))
+
+
 def test_a_year_is_252_rows(spark):
     result = in_order(with_long_indicators(series(spark, "close_price", A=range(1, 301))))
 
